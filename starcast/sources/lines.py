@@ -1,0 +1,36 @@
+"""Giving the rows of keyless files their position as a key."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starcast.operators.joins import lookup
+
+
+def with_file_position(scanned: DataFrame, name: str) -> DataFrame:
+    """Number freshly scanned rows from 1, counting on through the files in name order.
+
+    A first pass counts the rows of each file split. That is one small record per split, which
+    Spark keeps anyway to plan the scan, and it lets the rows be numbered where they are read.
+    """
+    located = scanned.withColumns(
+        {
+            "_file": F.col("_metadata.file_path"),
+            "_start": F.col("_metadata.file_block_start"),
+            "_row": F.monotonically_increasing_id(),
+        }
+    )
+    splits = located.groupBy("_file", "_start").agg(F.min("_row"), F.count("*")).collect()
+    shifts, position = [], 1
+    for file, start, first_row, size in sorted(splits):
+        shifts.append((file, start, position - first_row))
+        position += size
+    shift_table = scanned.sparkSession.createDataFrame(
+        shifts, "_file string, _start bigint, _shift bigint"
+    )
+    numbered = lookup(located, shift_table, ["_file", "_start"], "left")
+    return numbered.select((F.col("_row") + F.col("_shift")).alias(name), *scanned.columns)
+
+
+def read_numbered_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The lines of a text file or folder as (`name`, line). A missing path is an error."""
+    return with_file_position(spark.read.text(path), name).withColumnRenamed("value", "line")
