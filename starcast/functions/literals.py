@@ -18,3 +18,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     names = StructType.fromDDL(schema).names
     records = array_literal((dict(zip(names, row)) for row in rows), f"struct<{schema}>")
     return spark.range(0, 1, numPartitions=1).select(F.inline(records))
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so joins with it fall away."""
+    return literal_table(spark, [], schema).where(F.lit(False))

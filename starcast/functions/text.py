@@ -18,19 +18,20 @@ SUFFIX_TAGS = (
 )
 
 
-def split_tokens(text: Column | str) -> Column:
-    """The runs between spaces, tabs and line breaks, with case and punctuation kept."""
-    return F.regexp_extract_all(text, F.lit(r"[^ \t\r\n]+"), 0)
-
-
 def split_pieces(text: Column | str) -> Column:
     """The text cut at single spaces only. Pieces may be empty or hold tabs and line breaks."""
     return F.split(text, " ")
 
 
-def is_single_token(piece: Column) -> Column:
-    """Whether `split_tokens` would leave a piece whole."""
-    return ~(piece.contains("\t") | piece.contains("\r") | piece.contains("\n"))
+def has_no_break(text: Column) -> Column:
+    """Whether text is free of tabs and line breaks, so that its non-empty pieces are its tokens."""
+    return ~(text.contains("\t") | text.contains("\r") | text.contains("\n"))
+
+
+def split_tokens(text: Column) -> Column:
+    """The runs between spaces, tabs and line breaks, with case and punctuation kept."""
+    runs = F.regexp_extract_all(text, F.lit(r"[^ \t\r\n]+"), 0)
+    return F.when(has_no_break(text), F.array_remove(split_pieces(text), "")).otherwise(runs)
 
 
 def first_word(token: Column | str) -> Column:

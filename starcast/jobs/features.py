@@ -11,7 +11,7 @@ from starcast.operators.context_nouns import parse_nouns_in_context
 from starcast.operators.listings import filter_business, outside_state
 from starcast.operators.nouns import extract_nouns, noun_pieces, noun_vocabulary
 from starcast.operators.tips import tips_in_state, tokenize_tips, tokens_in_vocabulary
-from starcast.session import run_concurrently
+from starcast.session import checkpoint, run_concurrently
 from starcast.sources import files
 from starcast.sources.outputs import write_nouns, write_table
 
@@ -43,7 +43,7 @@ def export_nouns(
 ) -> JobResult:
     """Write every noun occurrence in a state's tips as one line of text."""
     files.require_absent(tips.sparkSession, output)
-    nouns = extract_nouns(tips_in_state(tips, listings, state), lexicon)
+    nouns = checkpoint(extract_nouns(tips_in_state(tips, listings, state), lexicon))
     write_nouns(nouns, output)
     return finish(nouns, output)
 
@@ -85,7 +85,10 @@ def build_combined_features(
     files.require_absent(spark, output)
     taken = filter_business(listings, state)
     _, pieces = _find_nouns(tips_in_state(tips, listings, state), lexicon)
-    fits = [lambda: ListingEncoder.fit(taken, seed), lambda: tip_vectors.tip_embedding(pieces, seed)]
+    fits = [
+        lambda: ListingEncoder.fit(taken, seed),
+        lambda: tip_vectors.tip_embedding(pieces, seed),
+    ]
     encoder, vectors = run_concurrently(spark, fits)
     examples = write_table(tip_vectors.append_tip_vectors(encoder.examples(taken), vectors), output)
     return finish(examples, output, n_examples=examples.count())

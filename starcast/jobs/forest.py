@@ -88,7 +88,9 @@ def listings_to_forest_ratings(
     """
     run = RunFolder(listings.sparkSession, output, train_share=train_share, seed=seed)
     taken, key = filter_business(listings), "business_id"
-    encoder = run.model("model/encoder", lambda: ListingEncoder.fit(taken, seed), ListingEncoder.load)
+    encoder = run.model(
+        "model/encoder", lambda: ListingEncoder.fit(taken, seed), ListingEncoder.load
+    )
     examples = run.table("examples", lambda: encoder.examples(taken))
     split = train_test_split(examples, key, train_share, seed)
     forest = run.model(
@@ -155,5 +157,6 @@ def score_unrated_businesses(listings: DataFrame, output: str, seed: int = SEED)
     """Learn from the rated businesses of all states, save the model, and score the unrated."""
     spark = listings.sparkSession
     files.require_absent(spark, output)
-    RatingModel.fit(filter_business(listings), seed).save(spark, f"{output}/model")
-    return score_listings(with_entries(unrated(listings)), f"{output}/model", f"{output}/predictions")
+    model = f"{output}/model"
+    RatingModel.fit(filter_business(listings), seed).save(spark, model)
+    return score_listings(with_entries(unrated(listings)), model, f"{output}/predictions")

@@ -132,7 +132,8 @@ def listings_to_network_ratings(
     taken = filter_business(listings)
     encoder = run.model("encoder", lambda: ListingEncoder.fit(taken, seed), ListingEncoder.load)
     width = len(encoder.slot_keys)
-    split = holdout_split(run.table("examples", lambda: encoder.examples(taken)), key, holdout, seed)
+    examples = run.table("examples", lambda: encoder.examples(taken))
+    split = holdout_split(examples, key, holdout, seed)
     csv = run.stage("csv", lambda path: write_split_files(split, path, key, width))
     training = read_training_files(spark, f"{csv}/{TRAIN}", width, key, "string")
     held_out = read_training_files(spark, f"{csv}/{TEST}", width, key, "string")

@@ -20,6 +20,9 @@ from starcast.sources import files, json_dumps, quarantine, tables
 from starcast.sources.merge_table import MergeTable, aggregate_by, newest_wins
 
 VERSIONED_LISTING = f"{tables.SCHEMAS['businesses']}, dumped_at timestamp_ntz, line_id bigint"
+CELL_CHANGE = (
+    "business_id string, attr_key string, old_value bigint, new_value bigint, change string"
+)
 
 
 def _take_in(parsed: DataFrame, output: str) -> tuple[DataFrame, str, dict[str, int]]:
@@ -71,8 +74,7 @@ def merge_listing_dump(listings: DataFrame, dump: DataFrame, output: str) -> Job
 
 def _cell_table(spark: SparkSession, output: str) -> MergeTable:
     keys = ["business_id", "attr_key"]
-    schema = "business_id string, attr_key string, old_value bigint, new_value bigint, change string"
-    return MergeTable(spark, f"{output}/cells", schema, keys, newest_wins(keys))
+    return MergeTable(spark, f"{output}/cells", CELL_CHANGE, keys, newest_wins(keys))
 
 
 def read_attribute_cells(spark: SparkSession, output: str) -> DataFrame:
@@ -97,7 +99,9 @@ def refresh_attribute_cells(
 
     lines, _, counts = _take_in(json_dumps.parse_listings(dump), output)
     # Lines of earlier dumps are remembered, since a late dump may be older than they are.
-    dumped = MergeTable(spark, f"{output}/lines", VERSIONED_LISTING, ["business_id"], latest_listings)
+    dumped = MergeTable(
+        spark, f"{output}/lines", VERSIONED_LISTING, ["business_id"], latest_listings
+    )
     named = dumped.add(latest_listings(lines)).select("business_id")
     old = lookup(read_attribute_cells(spark, output), named, "business_id", "left_semi")
     current = lookup(dumped.read(), named, "business_id", "left_semi")

@@ -21,6 +21,14 @@ from starcast.session import checkpoint, run_concurrently, scratch_path
 CANDIDATE_DEPTHS = (2, 5, 8)
 FOLDS = 3
 
+FOLD_ERRORS = (
+    "max_depth int, fold int, n_examples bigint, n_test bigint, "
+    "rmse double, mean_rmse double, is_best boolean"
+)
+MODEL_ERRORS = (
+    "model string, n_train bigint, n_test bigint, baseline_rmse double, rmse double, rank int"
+)
+
 
 def forest_across_states(listings: DataFrame, state: str, seed: int = SEED) -> DataFrame:
     """How a forest trained on one state does in each other, against predicting its mean rating."""
@@ -77,6 +85,7 @@ def cross_validate_depth(
     spark = examples.sparkSession
     dealt = assign_folds(examples, key, folds, seed)
     sizes = dict(dealt.groupBy("fold").count().collect())
+    total = sum(sizes.values())
 
     def fold_error(depth: int, fold: int) -> float | None:
         forest = Forest.fit(dealt.where(F.col("fold") != fold), key, seed, depth)
@@ -91,15 +100,10 @@ def cross_validate_depth(
             means[depth] = fmean(known)
     best = min(means, key=lambda depth: (means[depth], depth), default=min(depths))
     rows = [
-        (depth, fold, sum(sizes.values()), sizes.get(fold, 0), error, means.get(depth), depth == best)
+        (depth, fold, total, sizes.get(fold, 0), error, means.get(depth), depth == best)
         for (depth, fold), error in sorted(errors.items())
     ]
-    return literal_table(
-        spark,
-        rows,
-        "max_depth int, fold int, n_examples bigint, n_test bigint, "
-        "rmse double, mean_rmse double, is_best boolean",
-    )
+    return literal_table(spark, rows, FOLD_ERRORS)
 
 
 def compare_models(
@@ -120,15 +124,16 @@ def compare_models(
         ],
     )
     scored = predict(network, forest.predict(held_out, output="forest"), "mlp")
-    n_test, *errors = scored.agg(F.count("*"), rmse(F.lit(mean)), rmse("forest"), rmse("mlp")).first()
-    baseline = errors[0]
+    answers = {"forest": F.col("forest"), "mean": F.lit(mean), "mlp": F.col("mlp")}
+    n_test, *measured = scored.agg(F.count("*"), *map(rmse, answers.values())).first()
+    errors = dict(zip(answers, measured))
+    baseline = errors["mean"]
     if baseline is None:
-        ranked = [(None, name) for name in ("forest", "mean", "mlp")]
+        ranked = [(None, name) for name in answers]
     else:
-        ranked = sorted(zip(errors, ("mean", "forest", "mlp")))
+        ranked = sorted((error, name) for name, error in errors.items())
     rows = [
         (name, forest.n_train, n_test, baseline, error, rank)
         for rank, (error, name) in enumerate(ranked, 1)
     ]
-    schema = "model string, n_train bigint, n_test bigint, baseline_rmse double, rmse double, rank int"
-    return literal_table(spark, rows, schema)
+    return literal_table(spark, rows, MODEL_ERRORS)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.defaults import SEED
+from starcast.functions.literals import empty_table
 from starcast.functions.numeric import divide_vector, sum_vectors, zeros
 from starcast.operators.joins import lookup
 from starcast.operators.sizing import shard_count
@@ -133,7 +134,7 @@ class Embedding:
     def vectors(self, spark: SparkSession) -> DataFrame:
         """All vectors as a table of (word, vector)."""
         if self.trained is None:
-            table = spark.createDataFrame([], VECTOR_SCHEMA)
+            table = empty_table(spark, VECTOR_SCHEMA)
         else:
             table = self.trained.getVectors().withColumn("vector", vector_to_array(F.col("vector")))
         return table if self.rare is None else table.union(self.rare)

@@ -6,10 +6,11 @@ from typing import Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.defaults import SEED
+from starcast.functions.literals import empty_table, literal_table
 from starcast.operators.sizing import shard_count
 from starcast.operators.splits import is_test
 from starcast.sources import files
@@ -105,28 +106,20 @@ class Forest:
 
 
 def read_forest_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """A saved forest node by node. Values up to `threshold` go left; leaves have no split."""
+    """A saved forest node by node. Values up to `threshold` go left; leaves have no split.
+
+    The number of nodes is set by the forest's shape and does not grow with the data.
+    """
     if not files.read_json(spark, f"{path}/forest.json")["n_train"]:
-        return spark.createDataFrame([], NODE_SCHEMA)
-    stored = spark.read.parquet(f"{path}/trees/data").select("treeID", "nodeData.*")
-    is_inner = F.col("leftChild") >= 0
-    links = F.when(is_inner, F.arrays_zip(F.array("leftChild", "rightChild"), F.array("id", "id")))
-    parents = F.map_from_entries(F.flatten(F.collect_list(links).over(Window.partitionBy("treeID"))))
-    # Children are numbered after their parent, so one sweep down the ids meets every ancestor.
-    ancestry = F.aggregate(
-        F.sequence("id", F.lit(0)),
-        F.array("id"),
-        lambda path, node: F.when(
-            F.col("parents")[path[0]] == node, F.concat(F.array(node), path)
-        ).otherwise(path),
-    )
-    return stored.withColumn("parents", parents).select(
-        F.col("treeID").alias("tree_id"),
-        F.col("id").alias("node_id"),
-        (F.size(ancestry) - 1).alias("depth"),
-        F.when(is_inner, F.col("split.featureIndex")).alias("slot"),
-        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        F.when(is_inner, F.col("leftChild")).alias("left_id"),
-        F.when(is_inner, F.col("rightChild")).alias("right_id"),
-        "prediction",
-    )
+        return empty_table(spark, NODE_SCHEMA)
+    stored = spark.read.parquet(f"{path}/trees/data").select("treeID", "nodeData").collect()
+    rows, depths = [], {}
+    # MLlib numbers a parent before its children.
+    for tree, node in sorted(stored, key=lambda row: (row.treeID, row.nodeData.id)):
+        depth, split = depths.get((tree, node.id), 0), [None] * 4
+        if node.leftChild >= 0:
+            depths[tree, node.leftChild] = depths[tree, node.rightChild] = depth + 1
+            threshold = node.split.leftCategoriesOrThreshold[0]
+            split = [node.split.featureIndex, threshold, node.leftChild, node.rightChild]
+        rows.append((tree, node.id, depth, *split, node.prediction))
+    return literal_table(spark, rows, NODE_SCHEMA)

@@ -102,5 +102,6 @@ class Network:
         if not rows and table.isEmpty():
             raise ValueError(f"the saved network at {path} holds no parameters")
         stored = {(row.param, row.i, row.j): (row.weight, row.velocity) for row in rows}
-        values = np.array([stored.get(name, (0.0, 0.0)) for name in parameter_names(inputs, hidden)])
-        return cls(inputs, hidden, values[:, 0].copy(), values[:, 1].copy(), losses)
+        pairs = [stored.get(name, (0.0, 0.0)) for name in parameter_names(inputs, hidden)]
+        weights, velocity = map(np.array, zip(*pairs))
+        return cls(inputs, hidden, weights, velocity, losses)

@@ -14,6 +14,12 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Minibatch steps run in single precision, which is twice as fast, unless values reach this size.
+SINGLE_PRECISION_LIMIT = 1e4
+
+# An unused slot's velocity fades into subnormal numbers, on which processors are very slow.
+NEGLIGIBLE_VELOCITY = 1e-20
+
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """The non-null lists of an Arrow column, all `width` long, as the rows of a matrix."""
@@ -28,8 +34,9 @@ def unpack(batches: Iterator[pa.RecordBatch], inputs: int) -> Iterator[np.ndarra
 
 
 def layers(parameters: np.ndarray, hidden: int) -> tuple[np.ndarray, np.ndarray]:
-    """Views of the hidden layer and of the output layer. Each bias comes last."""
-    return parameters[: -hidden - 1].reshape(hidden, -1), parameters[-hidden - 1 :]
+    """Views of the hidden layer and the output layer of one network, or of a stack of them."""
+    first = parameters[..., : -hidden - 1].reshape(*parameters.shape[:-1], hidden, -1)
+    return first, parameters[..., -hidden - 1 :]
 
 
 def _hidden_sums(first: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -86,33 +93,33 @@ def best_additions(
 
 
 class SquaredError:
-    """The summed squared error of batches, and its gradient, at weights that change in place.
+    """A batch's summed squared error and its gradient, at weights that change in place.
 
-    A batch has one column per example: its features, a 1 for the bias, and its label.
+    A batch has a row of (features, 1, label) per example; rows of zeros have no effect. With a
+    stack of weights and a stack of batches, each network works on its own batch.
     """
 
-    def __init__(self, weights: np.ndarray, hidden: int):
-        self.first, self.second = layers(weights, hidden)
+    def __init__(self, weights: np.ndarray, hidden: int, batch: np.ndarray):
+        self.first, second = layers(weights, hidden)
+        self.second, self.outgoing = second[..., None, :], second[..., :-1, None]
         self.half_gradient = np.empty_like(weights)
-        self.by_first, self.by_second = layers(self.half_gradient, hidden)
-        self.output_weights = self.second[:-1, None]
-
-    def load(self, batch: np.ndarray) -> None:
-        """Make this the batch that `evaluate` works on."""
-        self.inputs, self.labels = batch[:-1], batch[-1]
-        self.examples = np.ascontiguousarray(self.inputs.T)
-        self.units_and_bias = np.ones((len(self.second), batch.shape[1]))
-        self.units = self.units_and_bias[:-1]
+        self.by_first, by_second = layers(self.half_gradient, hidden)
+        self.by_second = by_second[..., None]
+        columns = np.ascontiguousarray(batch.mT)
+        self.rows, self.columns = batch[..., :-1], columns[..., :-1, :]
+        self.labels = columns[..., -1:, :]
+        self.units_and_bias = np.repeat(columns[..., -2:-1, :], hidden + 1, axis=-2)
+        self.units = self.units_and_bias[..., :-1, :]
 
     def evaluate(self) -> np.ndarray:
-        """Fill `half_gradient` by backpropagation and return the batch's errors."""
-        units = np.tanh(self.first.dot(self.inputs), out=self.units)
-        errors = self.second.dot(self.units_and_bias) - self.labels
-        self.units_and_bias.dot(errors, out=self.by_second)
-        slopes = 1.0 - units * units
+        """Fill `half_gradient` by backpropagation and return the errors."""
+        units = np.tanh(self.first @ self.columns, out=self.units)
+        errors = self.second @ self.units_and_bias - self.labels
+        np.matmul(self.units_and_bias, errors.mT, out=self.by_second)
+        slopes = 1 - units * units
         slopes *= errors
-        slopes *= self.output_weights
-        slopes.dot(self.examples, out=self.by_first)
+        slopes *= self.outgoing
+        np.matmul(slopes, self.rows, out=self.by_first)
         return errors
 
 
@@ -125,32 +132,39 @@ def nesterov_update(
     weights += momentum * velocity - step
 
 
-def run_epochs(
+def train_replicas(
     weights: np.ndarray,
     velocity: np.ndarray,
     hidden: int,
     examples: np.ndarray,
     *,
+    replicas: int,
     epochs: int,
     batch_size: int,
     updates_per_batch: int,
     rate: float,
     momentum: float,
 ) -> np.ndarray:
-    """Train in place on one shard's examples and return each epoch's summed squared error.
+    """Deal a shard's batches to copies of a network and train them side by side.
 
-    A short last batch takes steps in proportion to its size, so every example weighs the same.
+    Returns sums over the examples, end to end: of 1, of their copy's final weights and velocities,
+    and of each epoch's squared error. A short last batch takes steps in proportion to its size.
     """
-    starts = range(0, len(examples), batch_size)
-    batches = [np.ascontiguousarray(examples[start : start + batch_size].T) for start in starts]
-    loss, scale = SquaredError(weights, hidden), 2 * rate / batch_size
-    squared_errors = np.zeros(epochs)
+    precision = np.float32 if np.abs(examples).max() < SINGLE_PRECISION_LIMIT else np.float64
+    padding = -len(examples) % (replicas * batch_size)
+    padded = np.pad(examples.astype(precision), [(0, padding), (0, 0)])
+    steps = padded.reshape(-1, replicas, batch_size, examples.shape[1])
+    weights = np.tile(weights.astype(precision), (replicas, 1))
+    velocity = np.tile(velocity.astype(precision), (replicas, 1))
+    squared_errors, scale = np.zeros(epochs), 2 * rate / batch_size
     for epoch in range(epochs):
-        for batch in batches:
-            loss.load(batch)
+        for batches in steps:
+            loss = SquaredError(weights, hidden, batches)
             for update in range(updates_per_batch):
                 errors = loss.evaluate()
                 if update == 0:
-                    squared_errors[epoch] += errors.dot(errors)
+                    squared_errors[epoch] += np.vdot(errors, errors)
                 nesterov_update(weights, velocity, scale * loss.half_gradient, momentum)
-    return squared_errors
+            velocity[np.abs(velocity) < NEGLIGIBLE_VELOCITY] = 0
+    sizes = steps[..., -2].sum(axis=(0, 2), dtype=np.float64)
+    return np.concatenate([[len(examples)], sizes @ weights, sizes @ velocity, squared_errors])

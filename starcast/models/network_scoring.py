@@ -48,7 +48,7 @@ def attribute_uplift(
             totals = [network_math.switch_totals(weights, hidden, features, slot) for slot in slots]
             offering, off, on = np.reshape(totals, (-1, 3)).T
             n = np.full(len(slots), len(features))
-            yield pa.record_batch({"slot": slots, "n": n, "offering": offering, "off": off, "on": on})
+            yield pa.record_batch(dict(slot=slots, n=n, offering=offering, off=off, on=on))
 
     return (
         _scorable(network, rows)

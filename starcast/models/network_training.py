@@ -1,7 +1,7 @@
 """Training a network across a cluster. Only parameters travel; examples stay on the executors.
 
-Minibatch training uses iterative parameter mixing (McDonald, Hall and Mann, 2010): every shard
-runs some epochs over its own batches, and the results are averaged. Full-batch training sums
+Minibatch training uses iterative parameter mixing (McDonald, Hall and Mann, 2010): copies of the
+network run some epochs over their own batches and are then averaged. Full-batch training sums
 exact gradients. Both save as they go and pick up from the last save.
 """
 
@@ -28,7 +28,10 @@ logger = logging.getLogger(__name__)
 
 # A task holds its shard in memory, so a shard is at most this many numbers (64 MiB).
 MAX_SHARD_CELLS = 2**23
-MIN_SHARD_BATCHES = 2
+
+# The network is tiny, so a task keeps its core busy only by training several copies in each call.
+REPLICAS_PER_SHARD = 8
+MIN_REPLICA_BATCHES = 3
 
 
 @dataclass(frozen=True)
@@ -77,13 +80,13 @@ def _pack_blocks(examples: DataFrame, width: int) -> DataFrame:
 
 
 def _mix_shards(
-    blocks: DataFrame, network: Network, settings: TrainingSettings, epochs: int
+    blocks: DataFrame, network: Network, settings: TrainingSettings, replicas: int
 ) -> Network:
-    """Run `epochs` on every shard from the same start, and average by shard size."""
-    start_weights, start_velocity = network.weights, network.velocity
-    inputs, hidden = network.inputs, network.hidden
+    """Train all replicas from the same start until the next sync, and average them by size."""
+    start, inputs = (network.weights, network.velocity, network.hidden), network.inputs
     schedule = {
-        "epochs": epochs,
+        "replicas": replicas,
+        "epochs": min(settings.epochs_per_sync, settings.epochs - network.epochs),
         "batch_size": settings.batch_size,
         "updates_per_batch": settings.updates_per_batch,
         "rate": settings.rate,
@@ -92,12 +95,10 @@ def _mix_shards(
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         examples = np.concatenate(list(network_math.unpack(batches, inputs)))
-        weights, velocity, n = start_weights.copy(), start_velocity.copy(), len(examples)
-        errors = network_math.run_epochs(weights, velocity, hidden, examples, **schedule)
-        return np.concatenate([[n], n * weights, n * velocity, errors])
+        return network_math.train_replicas(*start, examples, **schedule)
 
     totals = sum_over_partitions(blocks, train_shard)
-    size = len(start_weights)
+    size = len(network.weights)
     weights, velocity, losses = np.split(totals[1:] / totals[0], [size, 2 * size])
     return replace(
         network, weights=weights, velocity=velocity, losses=(*network.losses, *losses.tolist())
@@ -132,12 +133,12 @@ def train_minibatch(
         logger.warning("no training rows, so the network keeps its starting weights")
         return network
     largest = max(1, MAX_SHARD_CELLS // (settings.batch_size * (width + 2)))
-    shards = shard_count(n_batches, MIN_SHARD_BATCHES, largest)
+    shards = shard_count(n_batches, MIN_REPLICA_BATCHES, largest)
+    replicas = max(1, min(REPLICAS_PER_SHARD, n_batches // (shards * MIN_REPLICA_BATCHES)))
     sharded = batched.repartitionById(shards, (F.col("batch") % shards).cast("int"))
     with cached(_pack_blocks(sharded.sortWithinPartitions("batch", "pos"), width)) as blocks:
         while network.epochs < settings.epochs:
-            epochs = min(settings.epochs_per_sync, settings.epochs - network.epochs)
-            network = _mix_shards(blocks, network, settings, epochs)
+            network = _mix_shards(blocks, network, settings, replicas)
             _save_progress(spark, folder, network)
     return network
 
@@ -147,9 +148,9 @@ def _full_batch_update(blocks: DataFrame, network: Network, settings: TrainingSe
     inputs, hidden = network.inputs, network.hidden
 
     def sum_gradients(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        loss, totals = network_math.SquaredError(weights, hidden), np.zeros(len(weights) + 2)
+        totals = np.zeros(len(weights) + 2)
         for examples in network_math.unpack(batches, inputs):
-            loss.load(examples.T)
+            loss = network_math.SquaredError(weights, hidden, examples)
             errors = loss.evaluate()
             totals += np.concatenate([[len(errors), errors.dot(errors)], 2 * loss.half_gradient])
         return totals

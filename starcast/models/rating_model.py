@@ -58,8 +58,9 @@ class RatingModel:
             .withColumn("price", F.explode(array_literal(PRICE_LEVELS, "int")))
             .withColumn("attr_key", F.explode(array_literal(offers, "string")))
             .withColumn("attributes", entries)
+            .transform(self.encoder.layout.transform)
         )
-        encoded = assemble_features(self.encoder.layout.transform(plans), "category_vec", "attr_vec")
+        encoded = assemble_features(plans, "category_vec", "attr_vec")
         plan = ["category", "price", "attr_key"]
         scored = checkpoint(self.forest.predict(encoded).select(*plan, "prediction"))
         return with_position(scored, [F.desc("prediction"), *plan], "rank", start=1)

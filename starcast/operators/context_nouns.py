@@ -9,6 +9,7 @@ most of its settled uses over the whole corpus. This is a shallow parse of Engli
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.evaluation import evaluated_once
 from starcast.functions.text import first_word, guess_tag, is_capitalised, split_tokens
 from starcast.operators.joins import lookup
 from starcast.session import checkpoint
@@ -46,14 +47,14 @@ def _word_class(token: Column) -> Column:
 
 def _content_words(tips: DataFrame) -> DataFrame:
     """Content words with the classes of their `left` and `right` neighbours in the sentence."""
-    pos, token = F.col("pos"), F.col("token")
+    tokens, pos, token = split_tokens(F.col("text")), F.col("pos"), F.col("token")
 
     def neighbour(offset: int, between: Column) -> Column:
         joined = ~between.rlike(r"[.!?;:]\W*$")
         return F.coalesce(F.when(joined, F.get("classes", pos + offset)), F.lit(EDGE))
 
     return (
-        tips.select("business_id", "tip_id", split_tokens("text").alias("tokens"))
+        tips.select("business_id", "tip_id", evaluated_once(tokens).alias("tokens"))
         .withColumn("classes", F.transform("tokens", _word_class))
         .select("*", F.posexplode("tokens").alias("pos", "token"))
         .where(F.get("classes", pos) == CONTENT)

@@ -26,7 +26,7 @@ def count_usable(examples: DataFrame, width: int) -> dict[str, int]:
     return {"n_usable": usable, "n_unusable": total - usable}
 
 
-def commonest_width(rows: DataFrame, vector: Column | str = "features") -> int:
+def commonest_width(rows: DataFrame, vector: Column | str) -> int:
     """The usual length of a column of arrays, for inputs whose width is not known beforehand."""
     width = rows.agg(F.mode(F.nullif(F.array_size(vector), F.lit(0)), True)).first()[0]
     if width is None:

@@ -1,8 +1,4 @@
-"""Finding and counting the nouns in tips with a lexicon of (word, tag).
-
-A token's tag depends on its spelling alone. Counting operators therefore count first and tag
-only the distinct tokens, which are far fewer than the occurrences.
-"""
+"""Finding and counting nouns, which are told by a lexicon of (word, tag) or else by spelling."""
 
 from collections.abc import Sequence
 
@@ -14,7 +10,7 @@ from starcast.functions.text import (
     SYMBOL_TAG,
     first_word,
     guess_tag,
-    is_single_token,
+    has_no_break,
     split_pieces,
     split_tokens,
 )
@@ -26,7 +22,8 @@ from starcast.operators.tips import tips_in_state, tokenize_tips
 
 def explode_tokens(tips: DataFrame) -> DataFrame:
     """Replace `text` by one (pos, token) row per run between spaces, tabs and line breaks."""
-    return tips.select("*", F.posexplode(split_tokens("text")).alias("pos", "token")).drop("text")
+    tokens = F.posexplode(split_tokens(F.col("text")))
+    return tips.select("*", tokens.alias("pos", "token")).drop("text")
 
 
 def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -61,17 +58,23 @@ def noun_pieces(tips: DataFrame, lexicon: DataFrame) -> DataFrame:
     which grows with the text, never has to be built or joined.
     """
     pieces = tokenize_tips(tips.select("business_id", "tip_id", "text"))
-    return keep_nouns(pieces, lexicon).where(is_single_token(F.col("token")))
+    return keep_nouns(pieces, lexicon).where(has_no_break(F.col("token")))
 
 
-def noun_counts(
-    tips: DataFrame, lexicon: DataFrame, per: Sequence[str] = (), also: Sequence[Column] = ()
-) -> DataFrame:
-    """(*per, token, n): how often each noun token occurs, with any further aggregates."""
-    counts = explode_tokens(tips).groupBy(*per, "token").agg(F.count("*").alias("n"), *also)
+def noun_counts(tips: DataFrame, lexicon: DataFrame, *more: Column) -> DataFrame:
+    """(token, n): how often each noun token occurs, with any `more` aggregates.
+
+    Tokens are counted first, so that only the distinct ones have to be tagged.
+    """
+    counts = explode_tokens(tips).groupBy("token").agg(F.count("*").alias("n"), *more)
     return keep_nouns(counts, lexicon)
 
 
+def noun_counts_by_business(tips: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(business_id, token, n). Few of these pairs repeat, so other words are dropped first."""
+    return extract_nouns(tips, lexicon).groupBy("business_id", "token").agg(F.count("*").alias("n"))
+
+
 def noun_vocabulary(nouns: DataFrame) -> DataFrame:
     """The distinct tokens of a noun table, however rare."""
     return nouns.where(F.col("token") != "").select("token").distinct()
@@ -90,7 +93,7 @@ def top_nouns_by_business(tips: DataFrame, lexicon: DataFrame, top: int = 10) ->
     """
     by_use = Window.partitionBy("business_id").orderBy(F.desc("n"), "token")
     return (
-        noun_counts(tips, lexicon, per=["business_id"])
+        noun_counts_by_business(tips, lexicon)
         .select("business_id", F.row_number().over(by_use).alias("rank"), "token", "n")
         .where(F.col("rank") <= top)
     )
@@ -104,7 +107,7 @@ def vocabulary_coverage(
     pieces = tips_in_state(tips, listings, state).select(
         "business_id", F.posexplode_outer(split_pieces("text")).alias("pos", "token")
     )
-    kept = F.when((F.col("tag") == NOUN_TAG) & is_single_token(token), token).alias("kept")
+    kept = F.when((F.col("tag") == NOUN_TAG) & has_no_break(token), token).alias("kept")
     totals = (
         tag_tokens(pieces, lexicon)
         .groupBy("business_id", kept)

@@ -12,7 +12,7 @@ from starcast.functions.evaluation import evaluated_once
 from starcast.functions.literals import array_literal
 from starcast.operators.joins import lookup
 from starcast.operators.listings import filter_business, rated
-from starcast.operators.nouns import extract_nouns
+from starcast.operators.nouns import noun_counts_by_business
 from starcast.operators.sizing import collect_bounded
 from starcast.session import checkpoint
 
@@ -74,13 +74,12 @@ def attribute_rating_lift(listings: DataFrame) -> DataFrame:
 
 def noun_ratings(listings: DataFrame, tips: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per noun, the mean rating of the businesses it is said of, each counted once."""
-    mentions = extract_nouns(tips, lexicon).groupBy("business_id", "token").count()
     ratings = rated(listings).select("business_id", "stars")
     return (
-        lookup(mentions, ratings, "business_id")
+        lookup(noun_counts_by_business(tips, lexicon), ratings, "business_id")
         .groupBy("token")
         .agg(
-            F.sum("count").alias("n"),
+            F.sum("n").alias("n"),
             F.count("*").alias("n_businesses"),
             F.avg("stars").alias("mean_stars"),
         )
@@ -111,9 +110,8 @@ def frequent_strategies(
     time, and only common sets are extended (Apriori; Agrawal and Srikant, 1994). The common
     traits are few at any scale: at most the traits of an average listing over `min_share`.
     """
-    taken = rated(filter_business(listings))
-    needed = max(min_businesses, math.ceil(taken.count() * Fraction(str(min_share))))
-    businesses = _business_traits(taken)
+    businesses = checkpoint(_business_traits(rated(filter_business(listings))))
+    needed = max(min_businesses, math.ceil(businesses.count() * Fraction(str(min_share))))
     trait_counts = businesses.select(F.explode("traits").alias("trait")).groupBy("trait").count()
     common = collect_bounded(
         trait_counts.where(F.col("count") >= needed), MAX_FREQUENT_TRAITS, "common traits"

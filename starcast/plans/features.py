@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.defaults import CATEGORY_WIDTH, STATE, TIP_WIDTH
+from starcast.defaults import CATEGORY_WIDTH, TIP_WIDTH
 from starcast.jobs import features
 from starcast.models import encoder, tip_vectors
 from starcast.operators import listings
@@ -37,7 +37,8 @@ def combined_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state's training table with the tip embedding after the listing features."""
     output = scratch_path(spark, "combined-features")
     examples = features.build_combined_features(*tip_inputs(spark, data_dir), output).rows
-    return examples.select("business_id", "label", "n_tokens", _attribute_slots(TIP_WIDTH), "features")
+    attr_vec = _attribute_slots(trailing=TIP_WIDTH)
+    return examples.select("business_id", "label", "n_tokens", attr_vec, "features")
 
 
 def category_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def top_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each state loses listings on the way to training examples."""
-    return listings.listing_funnel(scan(spark, data_dir, "businesses"), scan(spark, data_dir, "tips"))
+    businesses, tips = scan(spark, data_dir, "businesses"), scan(spark, data_dir, "tips")
+    return listings.listing_funnel(businesses, tips)
 
 
 def project_business(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ LISTING_FUNNEL = f"""
 
 PROJECT_BUSINESS = "SELECT business_id, categories, attributes, stars FROM businesses"
 
-FILTER_BUSINESS = f"SELECT business_id, state, categories, attributes, stars FROM ({STATE_LISTINGS})"
+FILTER_BUSINESS = f"""
+    SELECT business_id, state, categories, attributes, stars FROM ({STATE_LISTINGS})"""
 
 BUSINESS_IDS_IN_STATE = STATE_IDS
 

@@ -17,7 +17,8 @@ CATEGORY_RATINGS = """
 ATTRIBUTE_RATING_LIFT = f"""
     WITH members AS (
         SELECT business_id, stars, unnest(list_distinct(categories)) AS category FROM ({_RATED})),
-    offers AS (SELECT business_id, attr_key, true AS offered FROM ({cells(_RATED)}) WHERE value > 0),
+    offers AS (
+        SELECT business_id, attr_key, true AS offered FROM ({cells(_RATED)}) WHERE value > 0),
     offered_in AS (SELECT DISTINCT category, attr_key FROM members JOIN offers USING (business_id))
     SELECT category, attr_key,
         count(*) FILTER (offered) AS n_with, avg(stars) FILTER (offered) AS mean_with,
@@ -28,7 +29,9 @@ ATTRIBUTE_RATING_LIFT = f"""
 
 NOUN_RATINGS = f"""
     SELECT token, sum(n)::BIGINT AS n, count(*) AS n_businesses, avg(stars) AS mean_stars
-    FROM (SELECT business_id, token, count(*) AS n FROM ({nouns("SELECT * FROM tips")}) GROUP BY ALL)
+    FROM (
+        SELECT business_id, token, count(*) AS n
+        FROM ({nouns("SELECT * FROM tips")}) GROUP BY ALL)
     JOIN businesses USING (business_id) WHERE isfinite(stars)
     GROUP BY token"""
 

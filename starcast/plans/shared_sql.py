@@ -121,13 +121,15 @@ NEWEST_LISTING_LINES = f"""
     QUALIFY row_number() OVER (
         PARTITION BY business_id ORDER BY dumped_at DESC NULLS LAST, line_id DESC) = 1"""
 
+_TIP_MISFIT = f"{_no_string('business_id')} OR {_no_string('text')}"
+
 TIP_LINES = f"""
     SELECT line_id, status, good ->> 'business_id' AS business_id, good ->> 'text' AS text,
         CASE WHEN strftime(moment, '%Y-%m-%d %H:%M:%S') = (good ->> 'posted_at') THEN moment END
             AS posted_at
     FROM (
         SELECT *, try_strptime(good ->> 'posted_at', '%Y-%m-%d %H:%M:%S') AS moment
-        FROM ({_json_lines("tip_json", _no_string("business_id") + " OR " + _no_string("text"))}))"""
+        FROM ({_json_lines("tip_json", _TIP_MISFIT)}))"""
 
 
 def csv_lines(table: str, width: int) -> str:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.session import scratch_path
-from starcast.sources.tables import load, scan, stream, table_path, tip_inputs
+from starcast.sources.tables import load, load_stream, scan, scan_stream, table_path, tip_inputs
 from starcast.streaming import listings, scoring, tips
 
 
 def stream_tip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving tip lines as typed rows that carry their business's state."""
-    dump, businesses = stream(spark, data_dir, "tip_json"), scan(spark, data_dir, "businesses")
+    dump, businesses = load_stream(spark, data_dir, "tip_json"), scan(spark, data_dir, "businesses")
     job = tips.ingest_tips(dump, businesses, scratch_path(spark, "tip-stream"))
     return job.catch_up().drop("posted_at")
 
@@ -17,7 +17,7 @@ def stream_tip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_noun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state's noun counts, kept current as tips arrive."""
     return tips.count_nouns(
-        stream(spark, data_dir, "tips"),
+        load_stream(spark, data_dir, "tips"),
         scan(spark, data_dir, "businesses"),
         scan(spark, data_dir, "lexicon"),
         scratch_path(spark, "noun-stream"),
@@ -26,30 +26,33 @@ def stream_noun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's distinct tips per month, despite late and repeated deliveries."""
-    arriving = stream(spark, data_dir, "tips")
+    arriving = scan_stream(spark, data_dir, "tips")
     return tips.count_monthly_tips(arriving, scratch_path(spark, "monthly-stream")).catch_up()
 
 
 def stream_tip_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's tip embedding, kept current without training again."""
-    dump, output = stream(spark, data_dir, "tip_json"), scratch_path(spark, "vector-stream")
+    dump, output = load_stream(spark, data_dir, "tip_json"), scratch_path(spark, "vector-stream")
     return tips.update_tip_vectors(dump, *tip_inputs(spark, data_dir), output).catch_up()
 
 
 def stream_listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest attribute vector of each dumped business, in a layout that stays put."""
-    dump, businesses = stream(spark, data_dir, "business_json"), load(spark, data_dir, "businesses")
+    dump = load_stream(spark, data_dir, "business_json")
+    businesses = load(spark, data_dir, "businesses")
     job = listings.upsert_listings(dump, businesses, scratch_path(spark, "listing-stream"))
     return job.catch_up().drop("dumped_at")
 
 
 def stream_listing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted rating for each arriving listing, from a model of the stored ones."""
-    dump, businesses = stream(spark, data_dir, "business_json"), load(spark, data_dir, "businesses")
+    dump = load_stream(spark, data_dir, "business_json")
+    businesses = load(spark, data_dir, "businesses")
     return listings.rate_listings(dump, businesses, scratch_path(spark, "rating-stream")).catch_up()
 
 
 def stream_mlp_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved network's prediction for each arriving feature line."""
-    lines, model = stream(spark, data_dir, "feature_csv"), table_path(data_dir, "network_weights")
+    lines = load_stream(spark, data_dir, "feature_csv")
+    model = table_path(data_dir, "network_weights")
     return scoring.score_feature_lines(lines, model, scratch_path(spark, "score-stream")).catch_up()

@@ -34,7 +34,8 @@ def concat_tip_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state's tips cut at single spaces, one piece per row."""
-    return tips.tokenize_tips(tips_in_state(spark, data_dir).select("business_id", "tip_id", "text"))
+    state_tips = tips_in_state(spark, data_dir)
+    return tips.tokenize_tips(state_tips.select("business_id", "tip_id", "text"))
 
 
 def extract_nouns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starcast.functions.evaluation import evaluated_once
 from starcast.functions.numeric import is_finite_vector
 from starcast.session import checkpoint, run_concurrently
-from starcast.sources.lines import read_numbered_lines
+from starcast.sources.file_positions import with_file_position
 from starcast.sources.quarantine import OK, is_accepted, require_accepted
 
 LINE_PADDING = " \t\r\n"
@@ -24,7 +24,7 @@ def read_csv_lines(
     and each line's first cell becomes its `line_no`.
     """
     if key_type is None:
-        lines = read_numbered_lines(spark, path, "line_no")
+        lines = with_file_position(spark.read.text(path), "line_no").toDF("line_no", "line")
     else:
         parts = F.split("value", ",", 2)
         lines = spark.read.text(path).select(

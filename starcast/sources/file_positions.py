@@ -1,6 +1,6 @@
 """Giving the rows of keyless files their position as a key."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup
@@ -24,13 +24,7 @@ def with_file_position(scanned: DataFrame, name: str) -> DataFrame:
     for file, start, first_row, size in sorted(splits):
         shifts.append((file, start, position - first_row))
         position += size
-    shift_table = scanned.sparkSession.createDataFrame(
-        shifts, "_file string, _start bigint, _shift bigint"
-    )
+    schema = "_file string, _start bigint, _shift bigint"
+    shift_table = scanned.sparkSession.createDataFrame(shifts, schema)
     numbered = lookup(located, shift_table, ["_file", "_start"], "left")
     return numbered.select((F.col("_row") + F.col("_shift")).alias(name), *scanned.columns)
-
-
-def read_numbered_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The lines of a text file or folder as (`name`, line). A missing path is an error."""
-    return with_file_position(spark.read.text(path), name).withColumnRenamed("value", "line")

@@ -35,6 +35,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a file, or the first file under a folder, is named like Parquet."""
+    file_system, location = _locate(spark, path)
+    names = children(spark, path) if file_system.isDirectory(location) else []
+    return is_parquet(spark, f"{path}/{names[0]}") if names else path.endswith(".parquet")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
     file_system, location = _locate(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.functions import json_lines
 from starcast.functions.evaluation import evaluated_once
 from starcast.session import checkpoint
-from starcast.sources.lines import read_numbered_lines
+from starcast.sources.file_positions import with_file_position
 from starcast.sources.quarantine import OK, is_accepted
 
 LISTING_FIELDS = {
@@ -31,10 +31,11 @@ def scan_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
-def read_dump(spark: SparkSession, path: str, dumped_at: str | None = None) -> DataFrame:
-    """A JSON-lines file or folder as raw (line_id, dumped_at, line) rows, in file order."""
-    lines = read_numbered_lines(spark, path, "line_id")
-    return lines.select("line_id", F.to_timestamp_ntz(F.lit(dumped_at)).alias("dumped_at"), "line")
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """JSON-lines files as raw (line_id, dumped_at, line) rows, dated by their file's time."""
+    written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    lines = spark.read.text(path).select(written.alias("dumped_at"), F.col("value").alias("line"))
+    return with_file_position(lines, "line_id")
 
 
 def _with_record(lines: DataFrame) -> DataFrame:

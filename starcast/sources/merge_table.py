@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcast.functions.literals import empty_table
 from starcast.operators.sizing import fits_broadcast
 from starcast.sources import files
 
@@ -66,7 +67,7 @@ class MergeTable:
 
     def _scan(self, *versions: str) -> DataFrame:
         if not versions:
-            return self.spark.createDataFrame([], self.schema)
+            return empty_table(self.spark, self.schema)
         paths = (f"{self.path}/{version}" for version in versions)
         return self.spark.read.schema(self.schema).parquet(*paths)
 

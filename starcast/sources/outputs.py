@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcast.functions.literals import empty_table
 from starcast.sources import files
-from starcast.sources.lines import with_file_position
+from starcast.sources.file_positions import with_file_position
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -19,7 +20,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The given columns of a Parquet folder to which nothing may have been added yet."""
     if not files.children(spark, path):
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
 
 

@@ -25,6 +25,9 @@ SCHEMAS = {
 MIN_SPREAD_BYTES = 2**20
 MAX_SPREAD_BYTES = 2**30
 
+# A backlog is worked off in batches of this many files, so a stop loses little progress.
+FILES_PER_BATCH = 10_000
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a standard table lies in a folder of tables."""
@@ -42,11 +45,15 @@ def _leaves_cores_idle(scanned: DataFrame) -> bool:
     return is_modest and 2 * len(scanned.inputFiles()) <= cores
 
 
+def _deal_to_cores(scanned: DataFrame) -> DataFrame:
+    # A row's place in its file is never skewed, and dealing by it needs no local sort.
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, "_metadata.row_index")
+
+
 def spread(scanned: DataFrame) -> DataFrame:
-    """Deal a modest table of few files out to all cores. Large tables are never shuffled."""
-    if _leaves_cores_idle(scanned):
-        return scanned.repartition(scanned.sparkSession.sparkContext.defaultParallelism)
-    return scanned
+    """Deal a modest table of few Parquet files out to all cores. Large ones are not shuffled."""
+    return _deal_to_cores(scanned) if _leaves_cores_idle(scanned) else scanned
 
 
 def scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,27 +67,29 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def watch(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the columns of table `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
-def stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A standard table as a stream."""
+def scan_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A standard table as a stream, for light work per row."""
     # A stream source must be a folder or a pattern, and the pattern also matches a single file.
-    arriving = watch(spark, table_path(folder, f"{{{name}}}"), name)
-    if _leaves_cores_idle(scan(spark, folder, name)):
-        return arriving.repartition(spark.sparkContext.defaultParallelism)
-    return arriving
+    return watch(spark, table_path(folder, f"{{{name}}}"), name)
+
+
+def load_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A standard table as a stream on all cores, for heavy work per row."""
+    arriving = scan_stream(spark, folder, name)
+    return _deal_to_cores(arriving) if _leaves_cores_idle(scan(spark, folder, name)) else arriving
 
 
 def tip_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The listings, the tips and the lexicon, which all text jobs start from."""
-    return scan(spark, folder, "businesses"), load(spark, folder, "tips"), scan(spark, folder, "lexicon")
+    tips = load(spark, folder, "tips")
+    return scan(spark, folder, "businesses"), tips, scan(spark, folder, "lexicon")
 
 
 def csv_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -22,7 +22,7 @@ RATED_LINES = "line_id bigint, business_id string, stars double, prediction doub
 
 
 def upsert_listings(
-    dump: DataFrame, listings: DataFrame, output: str, state: str | None = STATE
+    arriving_listing_lines: DataFrame, listings: DataFrame, output: str, state: str | None = STATE
 ) -> StreamJob:
     """Keep each dumped business's newest attribute vector; a late, older line changes nothing.
 
@@ -34,7 +34,9 @@ def upsert_listings(
         lambda: AttributeLayout.fit(filter_business(listings, state)),
         AttributeLayout.load,
     )
-    table = MergeTable(spark, f"{output}/listings", CURRENT_LISTINGS, ["business_id"], latest_listings)
+    table = MergeTable(
+        spark, f"{output}/listings", CURRENT_LISTINGS, ["business_id"], latest_listings
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(json_dumps.parse_listings(batch)) as parsed:
@@ -44,10 +46,12 @@ def upsert_listings(
             vector = F.when(has_lists(), F.col("attr_vec"))
             table.add(newest.withColumn("attr_vec", vector), batch_label(batch_id))
 
-    return StreamJob(dump, output, process, table.read)
+    return StreamJob(arriving_listing_lines, output, process, table.read)
 
 
-def rate_listings(dump: DataFrame, listings: DataFrame, output: str, seed: int = SEED) -> StreamJob:
+def rate_listings(
+    arriving_listing_lines: DataFrame, listings: DataFrame, output: str, seed: int = SEED
+) -> StreamJob:
     """Append a predicted rating for each arriving listing.
 
     The model is trained on the stored listings on the first run, and arrivals never change it.
@@ -63,4 +67,7 @@ def rate_listings(dump: DataFrame, listings: DataFrame, output: str, seed: int =
         rows = scored.select("line_id", "business_id", "stars", "prediction")
         append_batch(spark, table, batch_id, rows.write.parquet)
 
-    return StreamJob(dump, output, process, lambda: read_or_empty(spark, table, RATED_LINES))
+    def read() -> DataFrame:
+        return read_or_empty(spark, table, RATED_LINES)
+
+    return StreamJob(arriving_listing_lines, output, process, read)

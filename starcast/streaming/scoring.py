@@ -14,12 +14,12 @@ from starcast.streaming.job import StreamJob, append_batch
 SCORED_LINES = "line_no bigint, subset string, prediction double, status string"
 
 
-def score_feature_lines(arriving_lines: DataFrame, model: str, output: str) -> StreamJob:
+def score_feature_lines(arriving_feature_lines: DataFrame, model: str, output: str) -> StreamJob:
     """Append a saved network's prediction for each good CSV line, and quarantine the others.
 
     The first run keeps a copy of the network, so one output never mixes two models.
     """
-    spark, table = arriving_lines.sparkSession, f"{output}/predictions"
+    spark, table = arriving_feature_lines.sparkSession, f"{output}/predictions"
     run = RunFolder(spark, output, model=model)
     network = run.model("model", lambda: Network.load(spark, model), Network.load)
 
@@ -30,4 +30,4 @@ def score_feature_lines(arriving_lines: DataFrame, model: str, output: str) -> S
     def read() -> DataFrame:
         return quarantine.accepted(read_or_empty(spark, table, SCORED_LINES))
 
-    return StreamJob(arriving_lines, output, process, read)
+    return StreamJob(arriving_feature_lines, output, process, read)

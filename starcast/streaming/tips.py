@@ -25,7 +25,7 @@ INGESTED_TIPS = (
 SEEN_TIPS = "tip_id bigint, business_id string, month_start date, has_text boolean"
 
 
-def ingest_tips(dump: DataFrame, listings: DataFrame, output: str) -> StreamJob:
+def ingest_tips(arriving_tip_lines: DataFrame, listings: DataFrame, output: str) -> StreamJob:
     """Append arriving tip lines, with their business's state, to a table; quarantine the rest."""
     spark, table = listings.sparkSession, f"{output}/tips"
     states = listings.select("business_id", "state", F.lit(True).alias("is_listed"))
@@ -38,7 +38,7 @@ def ingest_tips(dump: DataFrame, listings: DataFrame, output: str) -> StreamJob:
     def read() -> DataFrame:
         return quarantine.accepted(read_or_empty(spark, table, INGESTED_TIPS))
 
-    return StreamJob(dump, output, process, read)
+    return StreamJob(arriving_tip_lines, output, process, read)
 
 
 def count_nouns(
@@ -61,7 +61,7 @@ def count_nouns(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         first_tip = F.min("tip_id").alias("first_tip_id")
-        counts = noun_counts(tips_in_state(batch, listings, state), lexicon, also=[first_tip])
+        counts = noun_counts(tips_in_state(batch, listings, state), lexicon, first_tip)
         table.add(counts, batch_label(batch_id))
 
     return StreamJob(arriving_tips, output, process, table.read)
@@ -93,9 +93,11 @@ def count_monthly_tips(arriving_tips: DataFrame, output: str) -> StreamJob:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         unseen = _unseen_tips(batch, read_or_empty(spark, seen, SEEN_TIPS))
-        new = read_or_empty(spark, append_batch(spark, seen, batch_id, unseen.write.parquet), SEEN_TIPS)
-        counts = new.groupBy(keys).agg(
-            F.count("*").alias("n_tips"), F.count_if("has_text").alias("n_with_text")
+        new = append_batch(spark, seen, batch_id, unseen.write.parquet)
+        counts = (
+            read_or_empty(spark, new, SEEN_TIPS)
+            .groupBy(keys)
+            .agg(F.count("*").alias("n_tips"), F.count_if("has_text").alias("n_with_text"))
         )
         table.add(counts, batch_label(batch_id))
 
@@ -103,7 +105,7 @@ def count_monthly_tips(arriving_tips: DataFrame, output: str) -> StreamJob:
 
 
 def update_tip_vectors(
-    dump: DataFrame,
+    arriving_tip_lines: DataFrame,
     listings: DataFrame,
     tips: DataFrame,
     lexicon: DataFrame,
@@ -124,7 +126,8 @@ def update_tip_vectors(
         return tip_vectors.learn_token_vectors(tip_vectors.tip_sentences(pieces), seed)
 
     def sum_up(rows: DataFrame) -> DataFrame:
-        words = tokenize_tips(tips_in_state(rows, listings, state)).withColumnRenamed("token", "word")
+        pieces = tokenize_tips(tips_in_state(rows, listings, state))
+        words = pieces.withColumnRenamed("token", "word")
         return sum_word_vectors(words, vectors, "business_id", TIP_WIDTH)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -151,4 +154,4 @@ def update_tip_vectors(
     )
     if not table.exists():
         table.replace(sum_up(tips).withColumns({"n_before": F.col("n"), "n_added": F.lit(0)}))
-    return StreamJob(dump, output, process, read)
+    return StreamJob(arriving_tip_lines, output, process, read)
