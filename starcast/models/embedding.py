@@ -25,7 +25,7 @@ from starcast.sources import files
 WINDOW = 5
 MAX_TRAINED_WORDS = 250_000
 
-MIN_SHARD_WORDS = 5_000
+MIN_SHARD_WORDS = 100_000
 MAX_SHARD_WORDS = 5_000_000
 
 # The size of the seeded offset that tells apart rare words with the same neighbours.

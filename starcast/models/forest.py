@@ -20,6 +20,9 @@ logger = logging.getLogger(__name__)
 TREES = 20
 MAX_DEPTH = 5
 
+# A resample of fewer rows might be empty, and a tree grown from nothing predicts 0.
+MIN_RESAMPLED_ROWS = 20
+
 MIN_SHARD_ROWS = 1_000
 MAX_SHARD_ROWS = 500_000
 
@@ -61,7 +64,11 @@ class Forest:
             .select("label", array_to_vector(F.col("features")).alias("_vector"))
         )
         regressor = RandomForestRegressor(
-            featuresCol="_vector", numTrees=trees, maxDepth=max_depth, seed=seed
+            featuresCol="_vector",
+            numTrees=trees,
+            maxDepth=max_depth,
+            seed=seed,
+            bootstrap=n_train >= MIN_RESAMPLED_ROWS,
         )
         return cls(regressor.fit(placed), n_train)
 

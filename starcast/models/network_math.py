@@ -6,6 +6,7 @@ then the output weights and the output bias.
 
 import sys
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -151,20 +152,20 @@ def train_replicas(
     and of each epoch's squared error. A short last batch takes steps in proportion to its size.
     """
     precision = np.float32 if np.abs(examples).max() < SINGLE_PRECISION_LIMIT else np.float64
-    padding = -len(examples) % (replicas * batch_size)
-    padded = np.pad(examples.astype(precision), [(0, padding), (0, 0)])
-    steps = padded.reshape(-1, replicas, batch_size, examples.shape[1])
+    padded = np.pad(examples.astype(precision), [(0, -len(examples) % batch_size), (0, 0)])
+    batches = padded.reshape(-1, batch_size, examples.shape[1])
     weights = np.tile(weights.astype(precision), (replicas, 1))
     velocity = np.tile(velocity.astype(precision), (replicas, 1))
     squared_errors, scale = np.zeros(epochs), 2 * rate / batch_size
-    for epoch in range(epochs):
-        for batches in steps:
-            loss = SquaredError(weights, hidden, batches)
-            for update in range(updates_per_batch):
-                errors = loss.evaluate()
-                if update == 0:
-                    squared_errors[epoch] += np.vdot(errors, errors)
-                nesterov_update(weights, velocity, scale * loss.half_gradient, momentum)
-            velocity[np.abs(velocity) < NEGLIGIBLE_VELOCITY] = 0
-    sizes = steps[..., -2].sum(axis=(0, 2), dtype=np.float64)
+    for epoch, start in product(range(epochs), range(0, len(batches), replicas)):
+        dealt = batches[start : start + replicas]
+        busy_weights, busy_velocity = weights[: len(dealt)], velocity[: len(dealt)]
+        loss = SquaredError(busy_weights, hidden, dealt)
+        for update in range(updates_per_batch):
+            errors = loss.evaluate()
+            if update == 0:
+                squared_errors[epoch] += np.vdot(errors, errors)
+            nesterov_update(busy_weights, busy_velocity, scale * loss.half_gradient, momentum)
+        velocity[np.abs(velocity) < NEGLIGIBLE_VELOCITY] = 0
+    sizes = np.bincount(np.arange(len(examples)) // batch_size % replicas, minlength=replicas)
     return np.concatenate([[len(examples)], sizes @ weights, sizes @ velocity, squared_errors])

@@ -151,8 +151,8 @@ def _full_batch_update(blocks: DataFrame, network: Network, settings: TrainingSe
         totals = np.zeros(len(weights) + 2)
         for examples in network_math.unpack(batches, inputs):
             loss = network_math.SquaredError(weights, hidden, examples)
-            errors = loss.evaluate()
-            totals += np.concatenate([[len(errors), errors.dot(errors)], 2 * loss.half_gradient])
+            squared_error = np.sum(loss.evaluate() ** 2)
+            totals += np.concatenate([[len(examples), squared_error], 2 * loss.half_gradient])
         return totals
 
     totals = sum_over_partitions(blocks, sum_gradients)

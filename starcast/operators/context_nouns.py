@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.evaluation import evaluated_once
-from starcast.functions.text import first_word, guess_tag, is_capitalised, split_tokens
+from starcast.functions.text import NOUN_TAG, first_word, guess_tag, is_capitalised, split_tokens
 from starcast.operators.joins import lookup
 from starcast.session import checkpoint
 
@@ -31,6 +31,9 @@ FUNCTION_WORDS = {
     "adverb": "again also always back here just never not now only still there today",
 }
 
+# A word that is settled as a noun in fewer of its uses than this owes them to stray punctuation.
+MIN_NOUN_SHARE = 0.1
+
 CONTENT = "content"
 EDGE = "edge"
 DETERMINERS = ("singular_determiner", "determiner")
@@ -93,21 +96,24 @@ def _is_singular_common() -> Column:
     return is_singular & ~is_name
 
 
+def _ends_phrase() -> Column:
+    is_last = (F.col("left") != EDGE) & (F.col("right") != CONTENT)
+    return is_last & (guess_tag(F.col("word")) == NOUN_TAG)
+
+
 def parse_nouns_in_context(tips: DataFrame) -> DataFrame:
     """Every token used as a singular common noun: (business_id, tip_id, pos, token)."""
-    uses = checkpoint(
-        _content_words(tips)
-        .withColumns({"nominal": _is_nominal(), "singular_common": _is_singular_common()})
-        .drop("left", "right")
-    )
-    usual = (
-        uses.where(F.col("nominal").isNotNull())
-        .groupBy("word")
-        .agg((F.avg(F.col("nominal").cast("int")) > 0.5).alias("usually_nominal"))
-    )
-    by_spelling = guess_tag(F.col("word")) == "NN"
+    signs = {
+        "nominal": _is_nominal(),
+        "singular_common": _is_singular_common(),
+        "ends_phrase": _ends_phrase(),
+    }
+    uses = checkpoint(_content_words(tips).withColumns(signs).drop("left", "right"))
+    for_noun, against = F.count_if("nominal"), F.count_if(~F.col("nominal"))
+    is_usual = (for_noun > against) & (for_noun >= MIN_NOUN_SHARE * F.count("*"))
+    usual = uses.groupBy("word").agg(F.when(F.count("nominal") > 0, is_usual).alias("usual"))
     return (
         lookup(uses.where("singular_common"), usual, "word", "left")
-        .where(F.coalesce("nominal", "usually_nominal", by_spelling))
+        .where(F.coalesce("nominal", "usual", "ends_phrase"))
         .select("business_id", "tip_id", "pos", "token")
     )

@@ -37,7 +37,8 @@ def approx_frequent_nouns(nouns: DataFrame, min_share: float = 0.002) -> DataFra
         F.expr(f"approx_top_k_accumulate(token, {tracked})").alias("sketch"),
         F.count("*").alias("n"),
     )
-    merged = partial.agg(
+    # Grouping by a constant leaves no row, and so no empty sketch, when there are no nouns.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n").alias("n_total"),
     )

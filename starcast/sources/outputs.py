@@ -40,7 +40,7 @@ def read_examples(spark: SparkSession, path: str, key: str = "example_id") -> Da
         stored = with_file_position(stored, key)
     features = F.col("features")
     if isinstance(stored.schema["features"].dataType, VectorUDT):
-        features = vector_to_array(features)
+        features = F.when(features.isNotNull(), vector_to_array(features))
     return stored.select(
         key, F.col("label").cast("double"), features.cast("array<double>").alias("features")
     )

@@ -1,5 +1,6 @@
-"""Comparing results, running DuckDB SQL and reading what jobs wrote."""
+"""Comparing results, running DuckDB SQL, reading what jobs wrote and stopping them half way."""
 
+import itertools
 import math
 from pathlib import Path
 
@@ -86,3 +87,23 @@ def assert_beats_the_mean(scored, prediction="prediction", error="test_rmse"):
     assert train[prediction].isna().all()
     assert np.allclose(scored[error], rmse(test[prediction], test.label))
     assert scored[error].iloc[0] < 0.9 * rmse(train.label.mean(), test.label)
+
+
+class Stopped(Exception):
+    """Stands for a crash in the middle of a job."""
+
+
+def stop(*args, **kwargs):
+    raise Stopped
+
+
+def stop_after(calls, function):
+    """A stand-in for `function` that works for so many calls and then crashes."""
+    count = itertools.count()
+
+    def stand_in(*args, **kwargs):
+        if next(count) >= calls:
+            raise Stopped
+        return function(*args, **kwargs)
+
+    return stand_in
