@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starcast.functions.evaluation import bind
+
 # Text that decides an entry's number, looked for in this order.
 TRUE_MARKER = "True"
 FALSE_MARKERS = ("False", "none")
@@ -65,3 +67,17 @@ def offered_keys(entries: Column | str) -> Column:
     return F.flatten(
         F.transform(entries, lambda entry: F.array_repeat(attribute_key(entry), cell_value(entry)))
     )
+
+
+def listed_cells(entries: Column | str) -> Column:
+    """An (attr_key, value) for each well-formed key in a list, with the key's values summed."""
+    keys = F.filter(F.array_distinct(F.transform(entries, attribute_key)), is_well_formed)
+
+    def count_keys(offered: Column) -> Column:
+        def cell(key: Column) -> Column:
+            value = F.size(offered) - F.size(F.array_remove(offered, key))
+            return F.struct(key.alias("attr_key"), value.cast("bigint").alias("value"))
+
+        return F.transform(keys, cell)
+
+    return bind(offered_keys(entries), count_keys)

@@ -1,5 +1,7 @@
 """Control over how often Spark evaluates a costly expression."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def evaluated_once(value: Column) -> Column:
     at a generator, so a line that is parsed here is parsed once whatever is filtered afterwards.
     """
     return F.explode(F.array(value))
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]

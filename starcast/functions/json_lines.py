@@ -7,6 +7,8 @@ type drift. Lines are therefore parsed as variants, which keep each value's own
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starcast.functions.evaluation import bind
+
 # For each column type, the variant types that it takes without coercion. VOID is JSON null.
 FITTING_VARIANT_TYPES = {
     "string": r"^(VOID|STRING)$",
@@ -44,7 +46,7 @@ def parse_object(line: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
         return F.when(intact, F.variant_get(pair, "$[0]", "variant"))
 
-    return F.when(line.rlike(r"\A[ \t\r\n]*\{"), F.transform(F.array(sealed), unseal)[0])
+    return F.when(line.rlike(r"\A[ \t\r\n]*\{"), bind(sealed, unseal))
 
 
 def _variant_type(value: Column) -> Column:

@@ -6,8 +6,8 @@ from starcast.defaults import EXAMPLE_WIDTH, HOLDOUT_SIZE, SEED
 from starcast.jobs.run import JobResult, finish
 from starcast.models.slot_index import SlotIndex
 from starcast.operators.examples import count_usable, usable_examples
-from starcast.operators.splits import TEST, TRAIN, holdout_split, is_test, is_train
-from starcast.session import run_concurrently
+from starcast.operators.splits import TEST, TRAIN, holdout_side, is_test, is_train
+from starcast.session import checkpoint, run_concurrently
 from starcast.sources import files
 from starcast.sources.csv_matrix import read_training_files, write_training_files
 
@@ -51,9 +51,11 @@ def export_holdout(
 ) -> JobResult:
     """Hold out an exact number of examples and write the four files a network trains from."""
     files.require_absent(examples.sparkSession, output)
-    split = holdout_split(usable_examples(examples, width), key, holdout, seed)
-    write_split_files(split, output, key if keyed else None, width)
-    return finish(split.select(key, "label", "split"), output)
+    usable = usable_examples(examples, width)
+    labels = checkpoint(usable.select(key, "label"))
+    side = holdout_side(labels, key, holdout, seed)
+    write_split_files(usable.withColumn("split", side), output, key if keyed else None, width)
+    return finish(labels.withColumn("split", side), output, n_usable=labels.count())
 
 
 def find_categorical_slots(

@@ -9,6 +9,7 @@ from starcast.functions.attributes import (
     attribute_value,
     cell_value,
     is_well_formed,
+    listed_cells,
 )
 from starcast.operators.joins import lookup
 from starcast.operators.numbering import with_position
@@ -66,12 +67,7 @@ def attribute_cells(listings: DataFrame) -> DataFrame:
 
     This is the attribute matrix in long form, which works for any number of keys.
     """
-    return (
-        attribute_entries(listings)
-        .where("kept")
-        .groupBy("business_id", "attr_key")
-        .agg(F.coalesce(F.sum("attr_value"), F.lit(0)).alias("value"))
-    )
+    return listings.select("business_id", F.inline(listed_cells("attributes")))
 
 
 def cell_changes(old: DataFrame, new: DataFrame) -> DataFrame:

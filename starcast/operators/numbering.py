@@ -10,8 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.literals import array_literal
+from starcast.operators.joins import lookup
 from starcast.session import checkpoint
 
+# The largest group that is left to a window, which handles a group in one task.
+MAX_WINDOW_ROWS = 50_000
+
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort into ranges, adding `_range` and a `_row` number that is consecutive within one.
@@ -47,20 +51,19 @@ def with_position(
     return ranged.withColumn(name, F.col("_row") + shift).drop("_range", "_row")
 
 
-def with_position_in_group(
-    rows: DataFrame, group: str, order: Sequence[str], name: str = "position"
-) -> DataFrame:
-    """Number each group's rows from 0 in the given order, however large a group is."""
+def _number_large_groups(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     ranged = _sorted_ranges(rows, [group, *order])
     earlier = F.sum("size").over(Window.partitionBy(group).orderBy("_range")) - F.col("size")
     shifts = _run_sizes(ranged, group).select(
         group, "_range", (earlier - F.col("first_row")).alias("_shift")
     )
-    return (
-        ranged.join(shifts, [group, "_range"])
-        .withColumn(name, F.col("_row") + F.col("_shift"))
-        .drop("_range", "_row", "_shift")
-    )
+    shifted = lookup(ranged, checkpoint(shifts), [group, "_range"])
+    return shifted.withColumn("position", F.col("_row") + F.col("_shift"))
+
+
+def _number_small_groups(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(group).orderBy(*order)
+    return rows.withColumn("position", F.row_number().over(in_order) - 1)
 
 
 def gather_in_chunks(
@@ -68,9 +71,20 @@ def gather_in_chunks(
 ) -> DataFrame:
     """Each group's values in order, cut into lists of `size`: (group, chunk, values).
 
-    Only a group's last chunk is shorter, and no value is left out.
+    Only a group's last chunk is shorter, and no value is left out. Groups are counted first: the
+    small ones take a single shuffle, and each large one is spread over many tasks.
     """
-    numbered = with_position_in_group(rows.select(group, *order, value), group, order)
-    chunk = F.expr(f"cast(position div {size} as int)").alias("chunk")
-    in_order = F.sort_array(F.collect_list(F.struct("position", value)))
-    return numbered.groupBy(group, chunk).agg(in_order[value].alias("values"))
+
+    def cut(numbered: DataFrame) -> DataFrame:
+        chunk = F.expr(f"cast(position div {size} as int)").alias("chunk")
+        in_order = F.sort_array(F.collect_list(F.struct("position", value)))
+        return numbered.groupBy(group, chunk).agg(in_order[value].alias("values"))
+
+    rows = rows.select(group, *order, value)
+    sizes = rows.groupBy(group).count()
+    large = checkpoint(sizes.where(F.col("count") > MAX_WINDOW_ROWS).select(group))
+    if large.isEmpty():
+        return cut(_number_small_groups(rows, group, order))
+    in_small = _number_small_groups(lookup(rows, large, group, "left_anti"), group, order)
+    in_large = _number_large_groups(lookup(rows, large, group, "left_semi"), group, order)
+    return cut(in_small).union(cut(in_large))

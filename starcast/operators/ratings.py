@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.attributes import is_well_formed, offered_keys
+from starcast.functions.attributes import is_well_formed, listed_cells, offered_keys
 from starcast.functions.evaluation import evaluated_once
 from starcast.functions.literals import array_literal
 from starcast.operators.joins import lookup
@@ -23,10 +23,6 @@ def _distinct_categories() -> Column:
     return F.array_distinct(F.array_compact("categories"))
 
 
-def _distinct_well_formed(keys: Column) -> Column:
-    return F.filter(F.array_distinct(keys), is_well_formed)
-
-
 def category_ratings(listings: DataFrame) -> DataFrame:
     """Each category's mean rating in each state, beside the state's own mean."""
     taken = rated(listings)
@@ -47,7 +43,7 @@ def attribute_rating_lift(listings: DataFrame) -> DataFrame:
     Only offered attributes are counted; the other side is the category's total less that.
     """
     taken = rated(filter_business(listings))
-    offers = evaluated_once(_distinct_well_formed(offered_keys("attributes")))
+    offers = evaluated_once(F.filter(F.array_distinct(offered_keys("attributes")), is_well_formed))
     category = F.explode(_distinct_categories()).alias("category")
     offering = (
         taken.withColumn("offers", offers)
@@ -87,18 +83,14 @@ def noun_ratings(listings: DataFrame, tips: DataFrame, lexicon: DataFrame) -> Da
 
 
 def _business_traits(listings: DataFrame) -> DataFrame:
-    keys = F.col("keys")
-
-    def attribute_trait(key: Column) -> Column:
-        cell = F.size(keys) - F.size(F.array_remove(keys, key))
-        return F.concat(F.lit("a:"), key, F.lit("="), cell)
-
+    offered = F.filter(listed_cells("attributes"), lambda cell: cell.value > 0)
     traits = F.concat(
         F.transform(_distinct_categories(), lambda category: F.concat(F.lit("c:"), category)),
-        F.transform(_distinct_well_formed(keys), attribute_trait),
+        F.transform(
+            offered, lambda cell: F.concat(F.lit("a:"), cell.attr_key, F.lit("="), cell.value)
+        ),
     )
-    with_keys = listings.withColumn("keys", offered_keys("attributes"))
-    return with_keys.select(traits.alias("traits"), "stars")
+    return listings.select(traits.alias("traits"), "stars")
 
 
 def frequent_strategies(

@@ -41,10 +41,8 @@ def assign_folds(rows: DataFrame, key: str, folds: int, seed: int = SEED) -> Dat
     return rows.withColumn("fold", (random_draw(key, seed, "fold") * folds).cast("int"))
 
 
-def holdout_split(
-    rows: DataFrame, key: str, size: int = HOLDOUT_SIZE, seed: int = SEED
-) -> DataFrame:
-    """Add `split`: `test` for exactly `size` rows, or half of them if that is fewer.
+def holdout_side(rows: DataFrame, key: str, size: int = HOLDOUT_SIZE, seed: int = SEED) -> Column:
+    """An expression of the key: `test` for exactly `size` rows, or half if that is fewer.
 
     The rows with the lowest draws are held out. Draws are uniform, so the last of them is found
     among a few more than `size` candidates and the table itself is never sorted or shuffled.
@@ -54,7 +52,7 @@ def holdout_split(
     total = rows.count()
     size = min(size, total // 2)
     if size == 0:
-        return rows.withColumn("split", F.lit(TRAIN))
+        return F.lit(TRAIN)
     draw = random_draw(key, seed, "holdout")
     share, last = (size + 4 * math.sqrt(size)) / total, None
     while last is None:
@@ -62,7 +60,14 @@ def holdout_split(
         last = candidates.orderBy("draw", key).offset(size - 1).first()
         share *= 2
     held_out = (draw < last.draw) | ((draw == last.draw) & (F.col(key) <= last[key]))
-    return rows.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))
+    return F.when(held_out, TEST).otherwise(TRAIN)
+
+
+def holdout_split(
+    rows: DataFrame, key: str, size: int = HOLDOUT_SIZE, seed: int = SEED
+) -> DataFrame:
+    """Add `split`, with a test side of an exact size."""
+    return rows.withColumn("split", holdout_side(rows, key, size, seed))
 
 
 def shuffle_minibatches(

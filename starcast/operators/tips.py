@@ -52,7 +52,7 @@ def tokens_in_vocabulary(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def tokens_by_business(tokens: DataFrame, size: int = TOKENS_PER_SENTENCE) -> DataFrame:
     """Each business's tokens in reading order, as (business_id, sentence, tokens)."""
-    # Sorting reads its input twice, and finding the tokens costs more than storing them.
+    # They are read more than once, and finding the tokens costs more than storing them.
     stored = checkpoint(tokens.select("business_id", "tip_id", "pos", "token"))
     chunks = gather_in_chunks(stored, "business_id", ["tip_id", "pos"], "token", size)
     return chunks.toDF("business_id", "sentence", "tokens")

@@ -6,7 +6,7 @@ from starcast.defaults import EXAMPLE_WIDTH
 from starcast.functions import numeric
 from starcast.jobs import network, studies
 from starcast.models import network_scoring
-from starcast.models.network import Network, read_parameters
+from starcast.models.network import Network
 from starcast.operators import examples
 from starcast.operators.splits import is_test, is_train
 from starcast.plans.ingest import pair_features_labels
@@ -19,6 +19,10 @@ def _saved_network(spark: SparkSession, data_dir: str) -> Network:
     return Network.load(spark, table_path(data_dir, "network_weights"))
 
 
+def _predictions(model: Network, table: DataFrame) -> DataFrame:
+    return network_scoring.predict(model, table).select("example_id", "prediction")
+
+
 def _scored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = examples.usable_examples(load(spark, data_dir, "rated_examples"), EXAMPLE_WIDTH)
     scored = network_scoring.predict(_saved_network(spark, data_dir), usable)
@@ -68,10 +72,10 @@ def mlp_resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mlp_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bare parameter table completed to its shape, saved as a model and read again."""
-    output = scratch_path(spark, "network")
-    _saved_network(spark, data_dir).save(spark, output)
-    return read_parameters(spark, output)
+    """Predictions for the stored vectors by a copy of the network that was saved and loaded."""
+    copy = scratch_path(spark, "network")
+    _saved_network(spark, data_dir).save(spark, copy)
+    return _predictions(Network.load(spark, copy), load(spark, data_dir, "rated_examples"))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +87,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mlp_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved network's prediction for every stored vector, null for a damaged one."""
-    table = load(spark, data_dir, "rated_examples")
-    scored = network_scoring.predict(_saved_network(spark, data_dir), table)
-    return scored.select("example_id", "prediction")
+    return _predictions(_saved_network(spark, data_dir), load(spark, data_dir, "rated_examples"))
 
 
 def sink_csv_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

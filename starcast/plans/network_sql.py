@@ -1,15 +1,15 @@
 """DuckDB SQL for the queries that apply the saved network."""
 
-from starcast.plans.shared_sql import CSV_PAIRS, PARAMETERS, SCORABLE, USABLE, predictions
+from starcast.plans.shared_sql import CSV_PAIRS, SCORABLE, USABLE, predictions
 
 _TEST_PAIRS = f"SELECT * FROM ({CSV_PAIRS}) WHERE subset = 'test'"
 
-MLP_SAVE_LOAD = PARAMETERS
-
 MLP_PREDICT = f"""
     SELECT example_id, prediction
     FROM rated_examples LEFT JOIN ({predictions(SCORABLE, "example_id")}) USING (example_id)"""
 
+MLP_SAVE_LOAD = MLP_PREDICT
+
 MLP_VALIDATE = f"""
     SELECT line_no, label, prediction
     FROM ({_TEST_PAIRS}) JOIN ({predictions(_TEST_PAIRS, "line_no")}) USING (line_no)"""

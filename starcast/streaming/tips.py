@@ -74,6 +74,8 @@ def _unseen_tips(batch: DataFrame, seen: DataFrame) -> DataFrame:
         F.trunc(F.col("posted_at").cast("date"), "month").alias("month_start"),
         (F.col("text") != "").alias("has_text"),
     )
+    if seen.isEmpty():
+        return arrived.distinct()
     # Parquet statistics let the range skip the stored files that cannot hold one of these ids.
     lowest, highest = batch.agg(F.min("tip_id"), F.max("tip_id")).first()
     candidates = seen.where(F.col("tip_id").between(lowest, highest))

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from starcast.operators import numbering
 from starcast.session import build_session
 from tests import made_up_tables
 
@@ -63,8 +64,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def at_scale(configure):
+def at_scale(configure, monkeypatch):
     """Make small inputs take the paths of large ones: no broadcasts, and many partitions."""
+    monkeypatch.setattr(numbering, "MAX_WINDOW_ROWS", 2000)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
