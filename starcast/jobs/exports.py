@@ -25,17 +25,17 @@ def export_training_set(
     """
     spark = examples.sparkSession
     files.require_absent(spark, output)
-    write_training_files(usable_examples(examples, width), output, key if keyed else None, width)
+    write_training_files(usable_examples(examples, width), output, key if keyed else None)
     key_type = examples.schema[key].dataType.simpleString() if keyed else None
     rows = read_training_files(spark, output, width, key, key_type)
     return finish(rows, output, **count_usable(examples, width))
 
 
-def write_split_files(split: DataFrame, output: str, key: str | None, width: int) -> None:
+def write_split_files(split: DataFrame, output: str, key: str | None) -> None:
     """Write feature and label CSV for both sides of a split, under `train` and `test`."""
     sides = [
-        lambda: write_training_files(split.where(is_train()), f"{output}/{TRAIN}", key, width),
-        lambda: write_training_files(split.where(is_test()), f"{output}/{TEST}", key, width),
+        lambda: write_training_files(split.where(is_train()), f"{output}/{TRAIN}", key),
+        lambda: write_training_files(split.where(is_test()), f"{output}/{TEST}", key),
     ]
     run_concurrently(split.sparkSession, sides)
 
@@ -54,7 +54,7 @@ def export_holdout(
     usable = usable_examples(examples, width)
     labels = checkpoint(usable.select(key, "label"))
     side = holdout_side(labels, key, holdout, seed)
-    write_split_files(usable.withColumn("split", side), output, key if keyed else None, width)
+    write_split_files(usable.withColumn("split", side), output, key if keyed else None)
     return finish(labels.withColumn("split", side), output, n_usable=labels.count())
 
 

@@ -134,7 +134,7 @@ def listings_to_network_ratings(
     width = len(encoder.slot_keys)
     examples = run.table("examples", lambda: encoder.examples(taken))
     split = holdout_split(examples, key, holdout, seed)
-    csv = run.stage("csv", lambda path: write_split_files(split, path, key, width))
+    csv = run.stage("csv", lambda path: write_split_files(split, path, key))
     training = read_training_files(spark, f"{csv}/{TRAIN}", width, key, "string")
     held_out = read_training_files(spark, f"{csv}/{TEST}", width, key, "string")
     network = Network.load(spark, _trained_model(run, training, key, width, settings))

@@ -1,15 +1,18 @@
 """Finding singular common nouns from sentence structure, with no lexicon.
 
-Function words and punctuation cut a sentence into phrases. A content word's neighbours then often
-settle its role: it heads a noun phrase in "the *order* was late" and is a verb in "we *order*
-soup". Where they do not, as in "*crust* comes with salad", the word takes the role that it has in
-most of its settled uses over the whole corpus. This is a shallow parse of English, not a full one.
+This is a shallow parse of English. Function words and punctuation cut a sentence into phrases, and
+each remaining word gets its role from the first of three signs that gives an answer:
+
+1. Its neighbours: it heads a noun phrase in "the *order* was late" and is a verb in "we *order*".
+2. The role that its neighbours usually give it, counted over the whole corpus.
+3. Whether it ends a phrase and is spelled like a noun.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.evaluation import evaluated_once
+from starcast.functions.literals import literal_table
 from starcast.functions.text import NOUN_TAG, first_word, guess_tag, is_capitalised, split_tokens
 from starcast.operators.joins import lookup
 from starcast.session import checkpoint
@@ -30,90 +33,90 @@ FUNCTION_WORDS = {
     "degree": "fairly mostly oddly pretty quite rather really too truly very",
     "adverb": "again also always back here just never not now only still there today",
 }
+DETERMINERS = ("singular_determiner", "determiner")
+COPULAS = ("singular_copula", "plural_copula", "copula")
 
-# A word that is settled as a noun in fewer of its uses than this owes them to stray punctuation.
-MIN_NOUN_SHARE = 0.1
-
+# The classes of all other words, and of sentence ends, numbers and symbols.
 CONTENT = "content"
 EDGE = "edge"
-DETERMINERS = ("singular_determiner", "determiner")
-COPULAS = ("singular_copula", "plural_copula", "copula")
+
+SENTENCE_ENDS = (".", "!", "?", ";", ":")
+
+# A word that looks like a noun in fewer of its uses than this owes them to stray punctuation.
+MIN_NOUN_SHARE = 0.1
 
 
-def _word_class(token: Column) -> Column:
-    word = F.lower(first_word(token))
-    classes = {entry: name for name, words in FUNCTION_WORDS.items() for entry in words.split()}
-    table = F.str_to_map(F.lit(",".join(f"{entry}:{name}" for entry, name in classes.items())))
-    is_word = token.rlike(r"^[^\p{L}\d]*\p{L}")
-    return F.when(is_word, F.coalesce(table[word], F.lit(CONTENT))).otherwise(EDGE)
+def _classify(rows: DataFrame, token: Column, output: str) -> DataFrame:
+    entries = [(word, name) for name, words in FUNCTION_WORDS.items() for word in words.split()]
+    classes = literal_table(rows.sparkSession, entries, "_word string, _class string")
+    word = F.when(~F.substring(token, 1, 1).between("0", "9"), F.lower(first_word(token)))
+    word_class = F.when(F.col("_word") != "", F.coalesce("_class", F.lit(CONTENT))).otherwise(EDGE)
+    joined = rows.withColumn("_word", word).join(F.broadcast(classes), "_word", "left")
+    return joined.select(*rows.columns, word_class.alias(output))
 
 
 def _content_words(tips: DataFrame) -> DataFrame:
     """Content words with the classes of their `left` and `right` neighbours in the sentence."""
-    tokens, pos, token = split_tokens(F.col("text")), F.col("pos"), F.col("token")
+    tokens, pos, token = F.col("tokens"), F.col("pos"), F.col("token")
+    before, after = F.get(tokens, pos - 1), F.get(tokens, pos + 1)
 
-    def neighbour(offset: int, between: Column) -> Column:
-        joined = ~between.rlike(r"[.!?;:]\W*$")
-        return F.coalesce(F.when(joined, F.get("classes", pos + offset)), F.lit(EDGE))
+    def goes_on(ending: Column) -> Column:
+        return ~F.substring(ending, -1, 1).isin(*SENTENCE_ENDS)
 
     return (
-        tips.select("business_id", "tip_id", evaluated_once(tokens).alias("tokens"))
-        .withColumn("classes", F.transform("tokens", _word_class))
-        .select("*", F.posexplode("tokens").alias("pos", "token"))
-        .where(F.get("classes", pos) == CONTENT)
-        .withColumns(
-            {
-                "word": F.lower(first_word(token)),
-                "left": neighbour(-1, F.get("tokens", pos - 1)),
-                "right": neighbour(1, token),
-            }
-        )
-        .drop("tokens", "classes")
+        tips.withColumn("tokens", evaluated_once(split_tokens(F.col("text"))))
+        .select("business_id", "tip_id", tokens, F.posexplode(tokens).alias("pos", "token"))
+        .transform(_classify, token, "own")
+        .where(F.col("own") == CONTENT)
+        .transform(_classify, F.when(goes_on(before), before), "left")
+        .transform(_classify, F.when(goes_on(token), after), "right")
+        .withColumn("written", first_word(token))
+        .withColumn("word", F.lower("written"))
     )
 
 
 def _is_nominal() -> Column:
     """True where the neighbours show a noun, false where they rule one out, else null."""
     left, right = F.col("left"), F.col("right")
-    in_noun_phrase = left.isin(*DETERMINERS, "preposition")
     return (
-        F.when(in_noun_phrase & (right != CONTENT), True)
+        F.when(left.isin(*DETERMINERS, "preposition") & (right != CONTENT), True)
         .when(left.isin("subject", "verb_opener", "degree", *COPULAS), False)
         .when(right.isin(*COPULAS, "have"), True)
-        .when(right.isin(*DETERMINERS, "pronoun"), False)
-        .when(left.isin("adverb"), False)
+        .when(right.isin(*DETERMINERS, "pronoun") | (left == "adverb"), False)
     )
 
 
 def _is_singular_common() -> Column:
+    """Whether a noun here would be neither a plural nor a name."""
     left, right = F.col("left"), F.col("right")
-    is_name = is_capitalised(first_word("token")) & (left != EDGE)
     is_singular = (
         F.when(right == "plural_copula", False)
         .when((left == "singular_determiner") | (right == "singular_copula"), True)
         .otherwise(~F.col("word").rlike("[^isu]s$"))
     )
-    return is_singular & ~is_name
-
-
-def _ends_phrase() -> Column:
-    is_last = (F.col("left") != EDGE) & (F.col("right") != CONTENT)
-    return is_last & (guess_tag(F.col("word")) == NOUN_TAG)
+    return is_singular & ((left == EDGE) | ~is_capitalised(F.col("written")))
 
 
 def parse_nouns_in_context(tips: DataFrame) -> DataFrame:
     """Every token used as a singular common noun: (business_id, tip_id, pos, token)."""
-    signs = {
-        "nominal": _is_nominal(),
-        "singular_common": _is_singular_common(),
-        "ends_phrase": _ends_phrase(),
-    }
-    uses = checkpoint(_content_words(tips).withColumns(signs).drop("left", "right"))
+    occurrence = ["business_id", "tip_id", "pos", "token"]
+    uses = checkpoint(
+        _content_words(tips).select(
+            *occurrence,
+            "word",
+            _is_nominal().alias("nominal"),
+            _is_singular_common().alias("singular_common"),
+            ((F.col("left") != EDGE) & (F.col("right") != CONTENT)).alias("ends_phrase"),
+        )
+    )
     for_noun, against = F.count_if("nominal"), F.count_if(~F.col("nominal"))
     is_usual = (for_noun > against) & (for_noun >= MIN_NOUN_SHARE * F.count("*"))
-    usual = uses.groupBy("word").agg(F.when(F.count("nominal") > 0, is_usual).alias("usual"))
+    usual = checkpoint(
+        uses.groupBy("word").agg(F.when(F.count("nominal") > 0, is_usual).alias("usual"))
+    )
+    looks_like_noun = F.col("ends_phrase") & (guess_tag(F.col("word")) == NOUN_TAG)
     return (
         lookup(uses.where("singular_common"), usual, "word", "left")
-        .where(F.coalesce("nominal", "usual", "ends_phrase"))
-        .select("business_id", "tip_id", "pos", "token")
+        .where(F.coalesce("nominal", "usual", looks_like_noun))
+        .select(occurrence)
     )

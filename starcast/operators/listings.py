@@ -1,6 +1,6 @@
 """Choosing, counting and versioning business listings."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.attributes import has_well_formed_entry
@@ -69,8 +69,9 @@ def top_state(listings: DataFrame) -> DataFrame:
 
 def limit_rows(rows: DataFrame, count: int, key: str) -> DataFrame:
     """The `count` rows with the lowest key, numbered from 1 in `place`."""
-    first = rows.orderBy(key).limit(count)
-    return first.withColumn("place", F.row_number().over(Window.orderBy(key)))
+    in_order = F.sort_array(F.collect_list(F.struct(key, F.struct("*").alias("row"))))["row"]
+    placed = rows.orderBy(key).limit(count).select(F.posexplode(in_order).alias("pos", "row"))
+    return placed.select("row.*", (F.col("pos") + 1).alias("place"))
 
 
 def listing_funnel(listings: DataFrame, tips: DataFrame) -> DataFrame:

@@ -70,9 +70,10 @@ def noun_counts(tips: DataFrame, lexicon: DataFrame, *more: Column) -> DataFrame
     return keep_nouns(counts, lexicon)
 
 
-def noun_counts_by_business(tips: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """(business_id, token, n). Few of these pairs repeat, so other words are dropped first."""
-    return extract_nouns(tips, lexicon).groupBy("business_id", "token").agg(F.count("*").alias("n"))
+def noun_counts_per(tips: DataFrame, lexicon: DataFrame, *group: str) -> DataFrame:
+    """(*group, token, n). Few of these repeat, so other words are dropped before counting."""
+    found = keep_nouns(explode_tokens(tips), lexicon)
+    return found.groupBy(*group, "token").agg(F.count("*").alias("n"))
 
 
 def noun_vocabulary(nouns: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def top_nouns_by_business(tips: DataFrame, lexicon: DataFrame, top: int = 10) ->
     """
     by_use = Window.partitionBy("business_id").orderBy(F.desc("n"), "token")
     return (
-        noun_counts_by_business(tips, lexicon)
+        noun_counts_per(tips, lexicon, "business_id")
         .select("business_id", F.row_number().over(by_use).alias("rank"), "token", "n")
         .where(F.col("rank") <= top)
     )

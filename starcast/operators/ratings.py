@@ -12,7 +12,7 @@ from starcast.functions.evaluation import evaluated_once
 from starcast.functions.literals import array_literal
 from starcast.operators.joins import lookup
 from starcast.operators.listings import filter_business, rated
-from starcast.operators.nouns import noun_counts_by_business
+from starcast.operators.nouns import noun_counts_per
 from starcast.operators.sizing import collect_bounded
 from starcast.session import checkpoint
 
@@ -70,9 +70,9 @@ def attribute_rating_lift(listings: DataFrame) -> DataFrame:
 
 def noun_ratings(listings: DataFrame, tips: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per noun, the mean rating of the businesses it is said of, each counted once."""
-    ratings = rated(listings).select("business_id", "stars")
+    rated_tips = lookup(tips, rated(listings).select("business_id", "stars"), "business_id")
     return (
-        lookup(noun_counts_by_business(tips, lexicon), ratings, "business_id")
+        noun_counts_per(rated_tips, lexicon, "business_id", "stars")
         .groupBy("token")
         .agg(
             F.sum("n").alias("n"),

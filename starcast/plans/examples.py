@@ -56,7 +56,7 @@ def sink_csv_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_csv_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a feature CSV of the usable examples holds."""
     path = scratch_path(spark, "features")
-    csv_matrix.write_features(_usable(spark, data_dir), path, KEY, EXAMPLE_WIDTH)
+    csv_matrix.write_features(_usable(spark, data_dir), path, KEY)
     return _read_keyed_csv(spark, path, EXAMPLE_WIDTH)
 
 

@@ -97,23 +97,26 @@ def match_lines(feature_lines: DataFrame, label_lines: DataFrame, width: int) ->
     )
 
 
-def _key_cell(key: str | None) -> list[str]:
-    # Percent-encoding keeps commas, quotes and line breaks out of the files.
-    return [f"url_encode(cast(`{key}` as string))"] if key else []
+def _write_lines(rows: DataFrame, numbers: Column, path: str, key: str | None) -> None:
+    # Percent-encoding keeps a key's commas, quotes and line breaks out of the files.
+    key_cell = [F.url_encode(F.col(key).cast("string"))] if key else []
+    line = F.concat_ws(",", *key_cell, numbers.cast("array<string>"))
+    # A column per slot would make the generated code too long to compile. So the line is joined
+    # here, and the writer gets a separator that it will not find in it and need not quote.
+    rows.select(line).write.csv(path, sep="\t")
 
 
 def write_labels(examples: DataFrame, path: str, key: str | None) -> None:
     """One label per line, after the key if there is one."""
-    examples.selectExpr(*_key_cell(key), "label").write.csv(path, emptyValue="")
+    _write_lines(examples, F.array("label"), path, key)
 
 
-def write_features(examples: DataFrame, path: str, key: str | None, width: int) -> None:
+def write_features(examples: DataFrame, path: str, key: str | None) -> None:
     """One dense vector per line with no digit lost, after the key if there is one."""
-    slots = (f"features[{slot}]" for slot in range(width))
-    examples.selectExpr(*_key_cell(key), *slots).write.csv(path, emptyValue="")
+    _write_lines(examples, F.col("features"), path, key)
 
 
-def write_training_files(examples: DataFrame, folder: str, key: str | None, width: int) -> None:
+def write_training_files(examples: DataFrame, folder: str, key: str | None) -> None:
     """Write `labels` and `features` under a folder.
 
     Without a key, line n of both is the same example: they are written from one checkpoint, so
@@ -125,7 +128,7 @@ def write_training_files(examples: DataFrame, folder: str, key: str | None, widt
         examples.sparkSession,
         [
             lambda: write_labels(examples, f"{folder}/labels", key),
-            lambda: write_features(examples, f"{folder}/features", key, width),
+            lambda: write_features(examples, f"{folder}/features", key),
         ],
     )
 

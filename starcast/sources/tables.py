@@ -23,7 +23,7 @@ SCHEMAS = {
 
 # Spreading pays between these sizes: less is quick on one core, more is split by Spark itself.
 MIN_SPREAD_BYTES = 2**20
-MAX_SPREAD_BYTES = 2**30
+MAX_SPREAD_BYTES = 256 * 2**20
 
 # A backlog is worked off in batches of this many files, so a stop loses little progress.
 FILES_PER_BATCH = 10_000

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from starcast.operators import numbering
+from starcast.operators import numbering, sizing
 from starcast.session import build_session
 from tests import made_up_tables
 
@@ -51,16 +51,19 @@ def empty_tables(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
+    before, changed = spark.conf.getAll, set()
 
     def change(settings):
+        changed.update(settings)
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    for name in changed:
+        if name in before:
+            spark.conf.set(name, before[name])
+        else:
+            spark.conf.unset(name)
 
 
 @pytest.fixture
@@ -69,6 +72,7 @@ def at_scale(configure, monkeypatch):
     monkeypatch.setattr(numbering, "MAX_WINDOW_ROWS", 2000)
     configure(
         {
+            sizing.BROADCAST_SETTING: "0",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }

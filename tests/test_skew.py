@@ -40,9 +40,8 @@ def test_a_salted_lookup_splits_hot_and_null_keys(spark, at_scale, configure, fa
     assert largest_share(lookup(facts, names, "key", "left")) < 0.1
 
 
-def test_a_table_is_measured_before_it_is_broadcast(spark, configure, monkeypatch):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 50_000)
+def test_a_table_is_measured_before_it_is_broadcast(spark, configure):
+    configure({sizing.BROADCAST_SETTING: "50000"})
     assert sizing.fits_broadcast(spark.range(100).withColumn("text", F.lit("x")))
     assert not sizing.fits_broadcast(spark.range(100).withColumn("text", F.lit("x" * 1000)))
     assert not sizing.fits_broadcast(spark.range(100).withColumn("all", F.array_repeat("id", 100)))
