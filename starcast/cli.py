@@ -139,12 +139,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in (JOBS | STREAMS).items():
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         _add_job_options(command, job)
+        command.add_argument("--export", help="also write the resulting rows here, as Parquet")
         if name in STREAMS:
             command.add_argument("--every", help="keep running at this interval, e.g. '5 minutes'")
     query = commands.add_parser("query", help="Run a named query on a folder of standard tables.")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--tables", required=True, help="the folder that holds <table>.parquet")
-    query.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    query.add_argument("--export", help="write the result here as Parquet instead of showing it")
     commands.add_parser("list", help="List the named queries.")
     return parser
 
@@ -176,18 +177,26 @@ def _job_arguments(spark: SparkSession, job: Callable, options: dict[str, Any])
     return arguments
 
 
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    job = (JOBS | STREAMS)[options.command]
+    result = job(**_job_arguments(spark, job, vars(options)))
+    if options.command in STREAMS:
+        result.start(options.every).awaitTermination()
+        return result.read()
+    print(json.dumps(result.report))
+    return result.rows
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Carry out a parsed command. A job's report is printed as one line of JSON."""
-    if options.command in JOBS:
-        job = JOBS[options.command]
-        print(json.dumps(job(**_job_arguments(spark, job, vars(options))).report))
-    elif options.command in STREAMS:
-        job = STREAMS[options.command]
-        job(**_job_arguments(spark, job, vars(options))).start(options.every).awaitTermination()
-    elif options.output:
-        named_queries()[options.name](spark, options.tables).write.parquet(options.output)
+    if options.command == "query":
+        rows = named_queries()[options.name](spark, options.tables)
     else:
-        named_queries()[options.name](spark, options.tables).show()
+        rows = _run_job(spark, options)
+    if options.export:
+        rows.write.parquet(options.export)
+    elif options.command == "query":
+        rows.show()
 
 
 def main(argv: Sequence[str] | None = None) -> None:

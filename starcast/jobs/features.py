@@ -7,10 +7,9 @@ from starcast.jobs.run import JobResult, finish
 from starcast.models import tip_vectors
 from starcast.models.embedding import count_words
 from starcast.models.encoder import ListingEncoder, category_sentences, fit_category_embedding
-from starcast.operators.context_nouns import parse_nouns_in_context
 from starcast.operators.listings import filter_business, outside_state
-from starcast.operators.nouns import extract_nouns, noun_pieces, noun_vocabulary
-from starcast.operators.tips import tips_in_state, tokenize_tips, tokens_in_vocabulary
+from starcast.operators.nouns import extract_nouns
+from starcast.operators.tips import tips_in_state
 from starcast.session import checkpoint, run_concurrently
 from starcast.sources import files
 from starcast.sources.outputs import write_nouns, write_table
@@ -30,14 +29,6 @@ def build_listing_features(
     return finish(examples, output, n_examples=examples.count(), width=len(encoder.slot_keys))
 
 
-def _find_nouns(tips: DataFrame, lexicon: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """The noun occurrences in tips, and the pieces of text that equal one of them."""
-    if lexicon is not None:
-        return extract_nouns(tips, lexicon), noun_pieces(tips, lexicon)
-    nouns = parse_nouns_in_context(tips)
-    return nouns, tokens_in_vocabulary(tokenize_tips(tips), noun_vocabulary(nouns))
-
-
 def export_nouns(
     listings: DataFrame, tips: DataFrame, lexicon: DataFrame, output: str, state: str | None = STATE
 ) -> JobResult:
@@ -63,10 +54,10 @@ def build_tip_features(
     """
     spark = tips.sparkSession
     files.require_absent(spark, output, nouns_output)
-    nouns, pieces = _find_nouns(tips_in_state(tips, listings, state), lexicon)
+    corpus = tip_vectors.build_corpus(tips_in_state(tips, listings, state), lexicon)
     outputs = [
-        lambda: write_table(tip_vectors.tip_embedding(pieces, seed), output),
-        lambda: write_nouns(nouns, nouns_output),
+        lambda: write_table(tip_vectors.tip_embedding(corpus.sentences, seed), output),
+        lambda: write_nouns(corpus.nouns, nouns_output),
     ]
     vectors, _ = run_concurrently(spark, outputs)
     return finish(vectors, output, n_businesses=vectors.count())
@@ -84,12 +75,13 @@ def build_combined_features(
     spark = listings.sparkSession
     files.require_absent(spark, output)
     taken = filter_business(listings, state)
-    _, pieces = _find_nouns(tips_in_state(tips, listings, state), lexicon)
-    fits = [
-        lambda: ListingEncoder.fit(taken, seed),
-        lambda: tip_vectors.tip_embedding(pieces, seed),
-    ]
-    encoder, vectors = run_concurrently(spark, fits)
+
+    def embed_tips() -> DataFrame:
+        corpus = tip_vectors.build_corpus(tips_in_state(tips, listings, state), lexicon)
+        return tip_vectors.tip_embedding(corpus.sentences, seed)
+
+    fits = [embed_tips, lambda: ListingEncoder.fit(taken, seed)]
+    vectors, encoder = run_concurrently(spark, fits)
     examples = write_table(tip_vectors.append_tip_vectors(encoder.examples(taken), vectors), output)
     return finish(examples, output, n_examples=examples.count())
 
@@ -115,8 +107,7 @@ def learn_noun_vectors(
 ) -> JobResult:
     """Write a vector for every noun in a state's tips: (token, n, vector)."""
     files.require_absent(tips.sparkSession, output)
-    _, pieces = _find_nouns(tips_in_state(tips, listings, state), lexicon)
-    sentences = tip_vectors.tip_sentences(pieces)
+    sentences = tip_vectors.build_corpus(tips_in_state(tips, listings, state), lexicon).sentences
     vectors = tip_vectors.learn_token_vectors(sentences, seed)
     counted = count_words(sentences, "tokens").join(vectors, "word")
     return finish(write_table(counted.withColumnRenamed("word", "token"), output), output)

@@ -94,8 +94,8 @@ def refresh_attribute_cells(
     pin_settings(spark, output, state=state)
     cells = _cell_table(spark, output)
     if not cells.exists():
-        first = attribute_cells(filter_business(listings, state))
-        cells.replace(cell_changes(first.limit(0), first))
+        nothing = read_attribute_cells(spark, output)
+        cells.replace(cell_changes(nothing, attribute_cells(filter_business(listings, state))))
 
     lines, _, counts = _take_in(json_dumps.parse_listings(dump), output)
     # Lines of earlier dumps are remembered, since a late dump may be older than they are.
@@ -109,6 +109,17 @@ def refresh_attribute_cells(
     return finish(changes, output, **counts)
 
 
+def noun_count_table(spark: SparkSession, output: str) -> MergeTable:
+    """The counts kept by `update_noun_counts`."""
+    return MergeTable(
+        spark,
+        f"{output}/counts",
+        "token string, n_before bigint, n_added bigint",
+        ["token"],
+        aggregate_by(["token"], n_before=F.sum("n_before"), n_added=F.sum("n_added")),
+    )
+
+
 def update_noun_counts(
     listings: DataFrame,
     tips: DataFrame,
@@ -123,14 +134,7 @@ def update_noun_counts(
     """
     spark = listings.sparkSession
     pin_settings(spark, output, state=state)
-    schema = "token string, n_before bigint, n_added bigint"
-    table = MergeTable(
-        spark,
-        f"{output}/counts",
-        schema,
-        ["token"],
-        aggregate_by(["token"], n_before=F.sum("n_before"), n_added=F.sum("n_added")),
-    )
+    table = noun_count_table(spark, output)
 
     def count(rows: DataFrame) -> DataFrame:
         return noun_counts(tips_in_state(rows, listings, state), lexicon)

@@ -1,5 +1,7 @@
 """Turning the tips about a business into one vector: the mean of its nouns' vectors."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,31 @@ from starcast.defaults import SEED, TIP_WIDTH
 from starcast.functions.numeric import divide_vector, zeros
 from starcast.models.embedding import Embedding, sum_word_vectors
 from starcast.models.encoder import assemble_features
-from starcast.operators.tips import tokens_by_business
-from starcast.session import checkpoint
+from starcast.operators.context_nouns import parse_nouns_in_context
+from starcast.operators.nouns import noun_vocabulary, nouns_by_piece
+from starcast.operators.tips import tokenize_tips, tokens_by_business, tokens_in_vocabulary
+from starcast.session import checkpoint, scratch_table
+
+
+class TipCorpus(NamedTuple):
+    """All noun occurrences in some tips, and each business's `sentences` of those nouns."""
+
+    nouns: DataFrame
+    sentences: DataFrame
+
 
+def build_corpus(tips: DataFrame, lexicon: DataFrame | None) -> TipCorpus:
+    """Find the nouns and gather the pieces of text that equal one. Both are cheap to reread.
 
-def tip_sentences(pieces: DataFrame) -> DataFrame:
-    """The kept pieces as training sentences, computed once since they are read several times."""
-    return checkpoint(tokens_by_business(pieces))
+    Without a lexicon, nouns are found from their context in the sentence.
+    """
+    if lexicon is None:
+        nouns = parse_nouns_in_context(tips)
+        pieces = scratch_table(tokens_in_vocabulary(tokenize_tips(tips), noun_vocabulary(nouns)))
+    else:
+        nouns = scratch_table(nouns_by_piece(tips, lexicon))
+        pieces = nouns.where("is_piece")
+    return TipCorpus(nouns, checkpoint(tokens_by_business(pieces)))
 
 
 def learn_token_vectors(sentences: DataFrame, seed: int = SEED) -> DataFrame:
@@ -27,9 +47,8 @@ def sum_sentence_vectors(sentences: DataFrame, vectors: DataFrame) -> DataFrame:
     return sum_word_vectors(words, vectors, "business_id", TIP_WIDTH)
 
 
-def tip_embedding(pieces: DataFrame, seed: int = SEED) -> DataFrame:
-    """Learn token vectors from kept pieces and average them: (business_id, n_tokens, tip_vec)."""
-    sentences = tip_sentences(pieces)
+def tip_embedding(sentences: DataFrame, seed: int = SEED) -> DataFrame:
+    """Learn token vectors from sentences and average them: (business_id, n_tokens, tip_vec)."""
     sums = sum_sentence_vectors(sentences, learn_token_vectors(sentences, seed))
     mean = divide_vector("total", F.col("n"))
     return sums.select("business_id", F.col("n").alias("n_tokens"), mean.alias("tip_vec"))

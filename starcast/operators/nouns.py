@@ -51,14 +51,22 @@ def extract_nouns(
     return keep_nouns(explode_tokens(tips.select("business_id", "tip_id", "text")), lexicon, tags)
 
 
+def nouns_by_piece(tips: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Every noun occurrence, with the `pos` of its space-separated piece and if it `is_piece`."""
+    piece = F.col("piece")
+    pieces = tokenize_tips(tips.select("business_id", "tip_id", "text"))
+    inner = F.when(has_no_break(piece), F.array(piece)).otherwise(split_tokens(piece))
+    tokens = pieces.withColumnRenamed("token", "piece").withColumn("token", F.explode(inner))
+    return keep_nouns(tokens.withColumn("is_piece", F.col("token") == piece).drop("piece"), lexicon)
+
+
 def noun_pieces(tips: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The space-separated pieces that are in these tips' own noun vocabulary.
 
     Such a piece is itself a noun token of its tip, and the other way about, so the vocabulary,
     which grows with the text, never has to be built or joined.
     """
-    pieces = tokenize_tips(tips.select("business_id", "tip_id", "text"))
-    return keep_nouns(pieces, lexicon).where(has_no_break(F.col("token")))
+    return nouns_by_piece(tips, lexicon).where("is_piece").drop("is_piece")
 
 
 def noun_counts(tips: DataFrame, lexicon: DataFrame, *more: Column) -> DataFrame:

@@ -67,6 +67,9 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
 def shard_count(size: int, smallest: int, largest: int) -> int:
     """How many ways to split training data so that no shard exceeds `largest`.
 
-    The count depends on the data alone, so a model does not change with the cluster's size.
+    The count depends on the data alone, so a model does not change with the cluster's size. Large
+    counts are powers of two, which fill most clusters' cores in whole waves.
     """
-    return max(1, min(SMALL_SHARDS, size // smallest), math.ceil(size / largest))
+    if size <= SMALL_SHARDS * largest:
+        return max(1, min(SMALL_SHARDS, size // smallest), math.ceil(size / largest))
+    return 2 ** math.ceil(math.log2(size / largest))

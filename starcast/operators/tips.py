@@ -7,7 +7,6 @@ from starcast.functions.text import split_pieces
 from starcast.operators.joins import lookup
 from starcast.operators.listings import business_ids_in_state
 from starcast.operators.numbering import gather_in_chunks
-from starcast.session import checkpoint
 
 TIPS_PER_DOCUMENT = 1000
 TOKENS_PER_SENTENCE = 1000
@@ -51,8 +50,9 @@ def tokens_in_vocabulary(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def tokens_by_business(tokens: DataFrame, size: int = TOKENS_PER_SENTENCE) -> DataFrame:
-    """Each business's tokens in reading order, as (business_id, sentence, tokens)."""
-    # They are read more than once, and finding the tokens costs more than storing them.
-    stored = checkpoint(tokens.select("business_id", "tip_id", "pos", "token"))
-    chunks = gather_in_chunks(stored, "business_id", ["tip_id", "pos"], "token", size)
+    """Each business's tokens in reading order, as (business_id, sentence, tokens).
+
+    The tokens are read more than once, so store them first if they were costly to find.
+    """
+    chunks = gather_in_chunks(tokens, "business_id", ["tip_id", "pos"], "token", size)
     return chunks.toDF("business_id", "sentence", "tokens")

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.defaults import CATEGORY_WIDTH, TIP_WIDTH
+from starcast.defaults import CATEGORY_WIDTH, STATE, TIP_WIDTH
 from starcast.jobs import features
 from starcast.models import encoder, tip_vectors
 from starcast.operators import listings
+from starcast.operators.tips import tips_in_state
 from starcast.plans.listings import filter_business
-from starcast.plans.tips import tokens_in_vocabulary
 from starcast.session import scratch_path
 from starcast.sources.tables import load, tip_inputs
 
@@ -70,7 +70,9 @@ def category_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean noun vector of each of the state's businesses, with nothing stored."""
-    return tip_vectors.tip_embedding(tokens_in_vocabulary(spark, data_dir)).drop("n_tokens")
+    businesses, tips, lexicon = tip_inputs(spark, data_dir)
+    corpus = tip_vectors.build_corpus(tips_in_state(tips, businesses, STATE), lexicon)
+    return tip_vectors.tip_embedding(corpus.sentences).drop("n_tokens")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.defaults import STATE
 from starcast.jobs.features import export_nouns
 from starcast.operators import context_nouns, nouns, sketches, tips
-from starcast.session import scratch_path
+from starcast.session import scratch_path, scratch_table
 from starcast.sources.tables import load, scan, tip_inputs
 
 
@@ -79,7 +79,7 @@ def tokens_in_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokens_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's nouns in order, as the sentences that the tip embedding trains on."""
-    return tips.tokens_by_business(tokens_in_vocabulary(spark, data_dir))
+    return tips.tokens_by_business(scratch_table(tokens_in_vocabulary(spark, data_dir)))
 
 
 def top_nouns_by_business(spark: SparkSession, data_dir: str) -> DataFrame:

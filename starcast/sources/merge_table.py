@@ -1,6 +1,5 @@
 """A keyed Parquet table that takes changes as appended folders."""
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +12,10 @@ from starcast.operators.sizing import fits_broadcast
 from starcast.sources import files
 
 SNAPSHOT = "snapshot"
+UNLABELED = "changes"
+
+# Each snapshot lists the labels that went into it, so they outlive their own folders.
+APPLIED_LABELS = "_applied.json"
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -46,8 +49,8 @@ class MergeTable:
     reduces rows to one per key when the table is read; it sees a `version` column that sorts by
     age. After `max_changes` change sets, the next write first folds them into a new snapshot.
 
-    Nothing is ever removed. Folders before the last snapshot are no longer read and may be
-    emptied, but their names are the record of what was applied. There is one writer at a time.
+    The table removes nothing itself; `superseded` names the folders that a retention policy may.
+    There is one writer at a time.
     """
 
     spark: SparkSession
@@ -72,34 +75,46 @@ class MergeTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _append(self, rows: DataFrame, label: str) -> DataFrame:
+        def write(draft: str) -> None:
+            rows.to(StructType.fromDDL(self.schema)).write.parquet(draft)
+            if label == SNAPSHOT:
+                files.write_json(self.spark, f"{draft}/{APPLIED_LABELS}", sorted(self._labels()))
+
         numbers = (int(version.partition("-")[0]) for version in self._versions())
         version = f"{max(numbers, default=0) + 1:010d}-{label}"
-        conformed = rows.to(StructType.fromDDL(self.schema))
-        files.publish(self.spark, f"{self.path}/{version}", conformed.write.parquet)
+        files.publish(self.spark, f"{self.path}/{version}", write)
         return self._scan(version)
 
+    def _labels(self) -> set[str]:
+        live = self._live_versions()
+        labels = set(map(_label, live))
+        if SNAPSHOT in labels:
+            labels.update(files.read_json(self.spark, f"{self.path}/{live[0]}/{APPLIED_LABELS}"))
+        return labels - {SNAPSHOT, UNLABELED}
+
     def exists(self) -> bool:
         """Whether anything has been written."""
         return bool(self._versions())
 
-    def has(self, label: str) -> bool:
-        """Whether a change set with this label has been added."""
-        return label in map(_label, self._versions())
+    def superseded(self) -> list[str]:
+        """The folders from before the last snapshot, which new readers no longer need."""
+        live = self._live_versions()
+        return [f"{self.path}/{version}" for version in self._versions() if version not in live]
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, one per key, the whole content."""
         self._append(rows, SNAPSHOT)
 
-    def add(self, changes: DataFrame, label: str | None = None) -> DataFrame:
+    def add(self, changes: DataFrame, label: str = UNLABELED) -> DataFrame:
         """Add changes, one row per key, and return them as stored.
 
         A label is applied only once, which makes a retry harmless; it then returns no rows.
         """
-        if label is not None and self.has(label):
+        if label in self._labels():
             return self._scan()
         if len(self._live_versions()) > self.max_changes:
             self.replace(self.read())
-        return self._append(changes, label or uuid.uuid4().hex)
+        return self._append(changes, label)
 
     def read(self) -> DataFrame:
         """The current rows. If few keys changed, the other rows pass by without a shuffle."""

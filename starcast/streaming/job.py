@@ -31,12 +31,16 @@ def append_batch(
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A `source`, how to `process` each of its micro-batches, and how to `read` the result."""
+    """A `source`, how to `process` each micro-batch into `output`, and a `reader` of that."""
 
     source: DataFrame
     output: str
     process: Callable[[DataFrame, int], None]
-    read: Callable[[], DataFrame]
+    reader: Callable[[SparkSession, str], DataFrame]
+
+    def read(self) -> DataFrame:
+        """What the job has stored so far."""
+        return self.reader(self.source.sparkSession, self.output)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as `5 minutes`, or else until all that has arrived is done."""

@@ -1,6 +1,6 @@
 """Streams of arriving listing dumps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.defaults import SEED, STATE
@@ -21,6 +21,16 @@ CURRENT_LISTINGS = (
 RATED_LINES = "line_id bigint, business_id string, stars double, prediction double"
 
 
+def _listing_table(spark: SparkSession, output: str) -> MergeTable:
+    path = f"{output}/listings"
+    return MergeTable(spark, path, CURRENT_LISTINGS, ["business_id"], latest_listings)
+
+
+def read_current_listings(spark: SparkSession, output: str) -> DataFrame:
+    """The newest line of each business that `upsert_listings` has seen so far."""
+    return _listing_table(spark, output).read()
+
+
 def upsert_listings(
     arriving_listing_lines: DataFrame, listings: DataFrame, output: str, state: str | None = STATE
 ) -> StreamJob:
@@ -34,9 +44,7 @@ def upsert_listings(
         lambda: AttributeLayout.fit(filter_business(listings, state)),
         AttributeLayout.load,
     )
-    table = MergeTable(
-        spark, f"{output}/listings", CURRENT_LISTINGS, ["business_id"], latest_listings
-    )
+    table = _listing_table(spark, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(json_dumps.parse_listings(batch)) as parsed:
@@ -46,7 +54,12 @@ def upsert_listings(
             vector = F.when(has_lists(), F.col("attr_vec"))
             table.add(newest.withColumn("attr_vec", vector), batch_label(batch_id))
 
-    return StreamJob(arriving_listing_lines, output, process, table.read)
+    return StreamJob(arriving_listing_lines, output, process, read_current_listings)
+
+
+def read_listing_ratings(spark: SparkSession, output: str) -> DataFrame:
+    """The predictions that `rate_listings` has stored so far."""
+    return read_or_empty(spark, f"{output}/predictions", RATED_LINES)
 
 
 def rate_listings(
@@ -56,7 +69,7 @@ def rate_listings(
 
     The model is trained on the stored listings on the first run, and arrivals never change it.
     """
-    spark, table = listings.sparkSession, f"{output}/predictions"
+    spark = listings.sparkSession
     model = RunFolder(spark, output, seed=seed).model(
         "model", lambda: RatingModel.fit(filter_business(listings), seed), RatingModel.load
     )
@@ -65,9 +78,6 @@ def rate_listings(
         arrived = filter_business(quarantine.accepted(json_dumps.parse_listings(batch)))
         scored = model.predict(arrived, "line_id")
         rows = scored.select("line_id", "business_id", "stars", "prediction")
-        append_batch(spark, table, batch_id, rows.write.parquet)
-
-    def read() -> DataFrame:
-        return read_or_empty(spark, table, RATED_LINES)
+        append_batch(spark, f"{output}/predictions", batch_id, rows.write.parquet)
 
-    return StreamJob(arriving_listing_lines, output, process, read)
+    return StreamJob(arriving_listing_lines, output, process, read_listing_ratings)

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starcast.jobs.run import RunFolder
 from starcast.models.network import Network
@@ -14,20 +14,23 @@ from starcast.streaming.job import StreamJob, append_batch
 SCORED_LINES = "line_no bigint, subset string, prediction double, status string"
 
 
+def read_scored_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The predictions that `score_feature_lines` has stored so far."""
+    return quarantine.accepted(read_or_empty(spark, f"{output}/predictions", SCORED_LINES))
+
+
 def score_feature_lines(arriving_feature_lines: DataFrame, model: str, output: str) -> StreamJob:
     """Append a saved network's prediction for each good CSV line, and quarantine the others.
 
     The first run keeps a copy of the network, so one output never mixes two models.
     """
-    spark, table = arriving_feature_lines.sparkSession, f"{output}/predictions"
+    spark = arriving_feature_lines.sparkSession
     run = RunFolder(spark, output, model=model)
     network = run.model("model", lambda: Network.load(spark, model), Network.load)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         scored = predict(network, csv_matrix.parse_matrix(batch, network.inputs)).drop("features")
-        append_batch(spark, table, batch_id, partial(quarantine.write_with_quarantine, scored))
-
-    def read() -> DataFrame:
-        return quarantine.accepted(read_or_empty(spark, table, SCORED_LINES))
+        write = partial(quarantine.write_with_quarantine, scored)
+        append_batch(spark, f"{output}/predictions", batch_id, write)
 
-    return StreamJob(arriving_feature_lines, output, process, read)
+    return StreamJob(arriving_feature_lines, output, process, read_scored_lines)

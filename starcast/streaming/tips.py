@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.defaults import SEED, STATE, TIP_WIDTH
@@ -11,7 +11,7 @@ from starcast.jobs.run import RunFolder, pin_settings
 from starcast.models import tip_vectors
 from starcast.models.embedding import sum_word_vectors
 from starcast.operators.joins import lookup
-from starcast.operators.nouns import noun_counts, noun_pieces
+from starcast.operators.nouns import noun_counts
 from starcast.operators.tips import tips_in_state, tokenize_tips
 from starcast.sources import json_dumps, quarantine
 from starcast.sources.merge_table import MergeTable, aggregate_by
@@ -25,20 +25,32 @@ INGESTED_TIPS = (
 SEEN_TIPS = "tip_id bigint, business_id string, month_start date, has_text boolean"
 
 
+def read_ingested_tips(spark: SparkSession, output: str) -> DataFrame:
+    """The tips that `ingest_tips` has stored so far."""
+    return quarantine.accepted(read_or_empty(spark, f"{output}/tips", INGESTED_TIPS))
+
+
 def ingest_tips(arriving_tip_lines: DataFrame, listings: DataFrame, output: str) -> StreamJob:
     """Append arriving tip lines, with their business's state, to a table; quarantine the rest."""
-    spark, table = listings.sparkSession, f"{output}/tips"
     states = listings.select("business_id", "state", F.lit(True).alias("is_listed"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tips = lookup(json_dumps.parse_tips(batch), states, "business_id", "left")
         write = partial(quarantine.write_with_quarantine, tips.fillna({"is_listed": False}))
-        append_batch(spark, table, batch_id, write)
+        append_batch(batch.sparkSession, f"{output}/tips", batch_id, write)
+
+    return StreamJob(arriving_tip_lines, output, process, read_ingested_tips)
+
 
-    def read() -> DataFrame:
-        return quarantine.accepted(read_or_empty(spark, table, INGESTED_TIPS))
+def _noun_table(spark: SparkSession, output: str) -> MergeTable:
+    schema = "token string, n bigint, first_tip_id bigint"
+    merge = aggregate_by(["token"], n=F.sum("n"), first_tip_id=F.min("first_tip_id"))
+    return MergeTable(spark, f"{output}/counts", schema, ["token"], merge)
 
-    return StreamJob(arriving_tip_lines, output, process, read)
+
+def read_noun_counts(spark: SparkSession, output: str) -> DataFrame:
+    """What `count_nouns` has counted so far: (token, n, first_tip_id)."""
+    return _noun_table(spark, output).read()
 
 
 def count_nouns(
@@ -48,23 +60,28 @@ def count_nouns(
     output: str,
     state: str | None = STATE,
 ) -> StreamJob:
-    """Keep a state's noun vocabulary current: (token, n, first_tip_id)."""
-    spark = listings.sparkSession
-    pin_settings(spark, output, state=state)
-    table = MergeTable(
-        spark,
-        f"{output}/counts",
-        "token string, n bigint, first_tip_id bigint",
-        ["token"],
-        aggregate_by(["token"], n=F.sum("n"), first_tip_id=F.min("first_tip_id")),
-    )
+    """Keep a state's noun vocabulary and its counts current as tips arrive."""
+    pin_settings(listings.sparkSession, output, state=state)
+    table = _noun_table(listings.sparkSession, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         first_tip = F.min("tip_id").alias("first_tip_id")
         counts = noun_counts(tips_in_state(batch, listings, state), lexicon, first_tip)
         table.add(counts, batch_label(batch_id))
 
-    return StreamJob(arriving_tips, output, process, table.read)
+    return StreamJob(arriving_tips, output, process, read_noun_counts)
+
+
+def _month_table(spark: SparkSession, output: str) -> MergeTable:
+    schema = "business_id string, month_start date, n_tips bigint, n_with_text bigint"
+    keys = ["business_id", "month_start"]
+    merge = aggregate_by(keys, n_tips=F.sum("n_tips"), n_with_text=F.sum("n_with_text"))
+    return MergeTable(spark, f"{output}/counts", schema, keys, merge)
+
+
+def read_monthly_tips(spark: SparkSession, output: str) -> DataFrame:
+    """What `count_monthly_tips` has counted so far."""
+    return _month_table(spark, output).read()
 
 
 def _unseen_tips(batch: DataFrame, seen: DataFrame) -> DataFrame:
@@ -84,26 +101,38 @@ def _unseen_tips(batch: DataFrame, seen: DataFrame) -> DataFrame:
 
 def count_monthly_tips(arriving_tips: DataFrame, output: str) -> StreamJob:
     """Count each business's distinct tips per month, however late or often they are delivered."""
-    spark, seen, keys = arriving_tips.sparkSession, f"{output}/seen", ["business_id", "month_start"]
-    table = MergeTable(
-        spark,
-        f"{output}/counts",
-        "business_id string, month_start date, n_tips bigint, n_with_text bigint",
-        keys,
-        aggregate_by(keys, n_tips=F.sum("n_tips"), n_with_text=F.sum("n_with_text")),
-    )
+    spark, seen = arriving_tips.sparkSession, f"{output}/seen"
+    table = _month_table(spark, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         unseen = _unseen_tips(batch, read_or_empty(spark, seen, SEEN_TIPS))
+        # On a replay the batch's tips are stored already, and those are the ones to count.
         new = append_batch(spark, seen, batch_id, unseen.write.parquet)
         counts = (
             read_or_empty(spark, new, SEEN_TIPS)
-            .groupBy(keys)
+            .groupBy(*table.keys)
             .agg(F.count("*").alias("n_tips"), F.count_if("has_text").alias("n_with_text"))
         )
         table.add(counts, batch_label(batch_id))
 
-    return StreamJob(arriving_tips, output, process, table.read)
+    return StreamJob(arriving_tips, output, process, read_monthly_tips)
+
+
+def _vector_table(spark: SparkSession, output: str) -> MergeTable:
+    schema = "business_id string, n_before bigint, n_added bigint, total array<double>"
+    merge = aggregate_by(
+        ["business_id"],
+        n_before=F.sum("n_before"),
+        n_added=F.sum("n_added"),
+        total=sum_vectors("total", TIP_WIDTH),
+    )
+    return MergeTable(spark, f"{output}/business_vectors", schema, ["business_id"], merge)
+
+
+def read_tip_vectors(spark: SparkSession, output: str) -> DataFrame:
+    """The embeddings kept by `update_tip_vectors`: (business_id, n_before, n_added, tip_vec)."""
+    mean = divide_vector("total", F.col("n_before") + F.col("n_added"))
+    return _vector_table(spark, output).read().withColumn("tip_vec", mean).drop("total")
 
 
 def update_tip_vectors(
@@ -115,45 +144,31 @@ def update_tip_vectors(
     state: str | None = STATE,
     seed: int = SEED,
 ) -> StreamJob:
-    """Keep tip embeddings current: (business_id, n_before, n_added, tip_vec).
+    """Keep each business's tip embedding current as tips arrive, without training again.
 
     Token vectors are learned from the stored tips once and then frozen. A business is stored as a
     sum of vectors and a count, so a new tip is added without reading the old ones again.
     """
     spark = listings.sparkSession
-    run = RunFolder(spark, output, state=state, seed=seed)
 
     def learn() -> DataFrame:
-        pieces = noun_pieces(tips_in_state(tips, listings, state), lexicon)
-        return tip_vectors.learn_token_vectors(tip_vectors.tip_sentences(pieces), seed)
+        corpus = tip_vectors.build_corpus(tips_in_state(tips, listings, state), lexicon)
+        return tip_vectors.learn_token_vectors(corpus.sentences, seed)
+
+    vectors = RunFolder(spark, output, state=state, seed=seed).table("token_vectors", learn)
 
     def sum_up(rows: DataFrame) -> DataFrame:
         pieces = tokenize_tips(tips_in_state(rows, listings, state))
         words = pieces.withColumnRenamed("token", "word")
         return sum_word_vectors(words, vectors, "business_id", TIP_WIDTH)
 
+    table = _vector_table(spark, output)
+    if not table.exists():
+        table.replace(sum_up(tips).withColumns({"n_before": F.col("n"), "n_added": F.lit(0)}))
+
     def process(batch: DataFrame, batch_id: int) -> None:
         sums = sum_up(quarantine.accepted(json_dumps.parse_tips(batch)))
         added = sums.withColumns({"n_before": F.lit(0), "n_added": F.col("n")})
         table.add(added, batch_label(batch_id))
 
-    def read() -> DataFrame:
-        mean = divide_vector("total", F.col("n_before") + F.col("n_added"))
-        return table.read().withColumn("tip_vec", mean).drop("total")
-
-    vectors = run.table("token_vectors", learn)
-    table = MergeTable(
-        spark,
-        f"{output}/business_vectors",
-        "business_id string, n_before bigint, n_added bigint, total array<double>",
-        ["business_id"],
-        aggregate_by(
-            ["business_id"],
-            n_before=F.sum("n_before"),
-            n_added=F.sum("n_added"),
-            total=sum_vectors("total", TIP_WIDTH),
-        ),
-    )
-    if not table.exists():
-        table.replace(sum_up(tips).withColumns({"n_before": F.col("n"), "n_added": F.lit(0)}))
-    return StreamJob(arriving_tip_lines, output, process, read)
+    return StreamJob(arriving_tip_lines, output, process, read_tip_vectors)

@@ -4,9 +4,10 @@ from types import SimpleNamespace
 import pytest
 
 from starcast import cli
+from starcast.plans.streams_sql import STREAM_MONTHLY_TIPS
 from starcast.session import scratch_path
 from starcast.sources.tables import scan
-from tests.helpers import lines_of
+from tests.helpers import assert_columns_match_sql, lines_of
 
 
 @pytest.fixture
@@ -70,15 +71,19 @@ def test_dumps_may_be_files_or_tables_of_lines(command, raw, small_tables, tmp_p
 
 def test_a_stream_catches_up_and_ends(spark, command, small_tables, tmp_path):
     scan(spark, small_tables, "tips").write.parquet(f"{tmp_path}/inbox")
-    command(f"stream-monthly-tips --arriving-tips {tmp_path}/inbox --output {tmp_path}/out")
-    assert spark.read.parquet(f"{tmp_path}/out/counts/*").count() > 0
+    command(
+        f"stream-monthly-tips --arriving-tips {tmp_path}/inbox "
+        f"--output {tmp_path}/out --export {tmp_path}/counts"
+    )
+    exported = spark.read.parquet(f"{tmp_path}/counts")
+    assert_columns_match_sql(exported, STREAM_MONTHLY_TIPS, small_tables)
 
 
 def test_queries_can_be_listed_shown_and_stored(spark, command, capsys, small_tables, tmp_path):
     cli.main(["list"])
     assert "top_state" in capsys.readouterr().out
     assert "|state|" in command(f"query top_state --tables {small_tables}")
-    command(f"query top_state --tables {small_tables} --output {tmp_path}/top")
+    command(f"query top_state --tables {small_tables} --export {tmp_path}/top")
     assert spark.read.parquet(f"{tmp_path}/top").count() == 1
 
 

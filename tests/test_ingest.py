@@ -1,5 +1,9 @@
 """Parsers, quarantine and stored tables. The damaged lines here are made up for the tests."""
 
+import shutil
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -147,9 +151,15 @@ def test_a_stopped_write_leaves_nothing_to_read(spark, tmp_path):
 @pytest.mark.parametrize(("adds_up", "merged"), [(True, 115), (False, 5)])
 def test_changes_survive_being_folded_into_snapshots(spark, tmp_path, adds_up, merged):
     merge = aggregate_by(["id"], n=F.sum("n")) if adds_up else newest_wins(["id"])
-    stored = MergeTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], merge, max_changes=2)
+    stored = MergeTable(spark, f"{tmp_path}/all", "id long, n long", ["id"], merge, max_changes=2)
     stored.replace(spark.range(2).withColumn("n", F.lit(100)))
-    for n in [1, 2, 3, 4, 5, 1]:
+    for n in range(1, 6):
         stored.add(spark.range(1).withColumn("n", F.lit(n)), label=f"change-{n}")
-    assert sorted(stored.read().collect()) == [(0, merged), (1, 100)]
-    assert len(list(tmp_path.glob("*-snapshot"))) == 3
+    assert len(list(tmp_path.glob("all/*-snapshot"))) == 3
+
+    superseded = shutil.ignore_patterns(*(Path(path).name for path in stored.superseded()))
+    shutil.copytree(stored.path, tmp_path / "live", ignore=superseded)
+    for copy in (stored, replace(stored, path=f"{tmp_path}/live")):
+        assert copy.add(spark.range(1).withColumn("n", F.lit(1)), label="change-1").isEmpty()
+        assert sorted(copy.read().collect()) == [(0, merged), (1, 100)]
+    assert len(list(tmp_path.glob("live/*"))) == 2
