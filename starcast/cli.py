@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.jobs import attributes, exports, features, forest, ingest, network, refresh
+from starcast.jobs import advice, attributes, exports, features, forest, ingest, network, refresh
 from starcast.models.network_training import TrainingSettings
 from starcast.operators.examples import commonest_width
 from starcast.operators.splits import TEST, TRAIN
@@ -49,9 +49,13 @@ JOBS = {
     "mlp-train": network.train_network,
     "mlp-fit": network.train_network_on_table,
     "mlp-validate": network.validate_network,
+    "mlp-predict": network.score_table,
     "mlp-regression": network.run_network_regression,
     "mlp-resume": network.resume_training,
     "listings-to-mlp": network.listings_to_network_ratings,
+    "rank-strategies": advice.rank_strategies,
+    "attribute-uplift": advice.estimate_uplift,
+    "suggest-attributes": advice.suggest_attributes,
 }
 
 STREAMS = {
@@ -88,6 +92,7 @@ OPTIONS = {
     "train_share": dict(type=float, help="an example's chance of being trained on"),
     "holdout": dict(type=int, help="how many examples to hold out"),
     "min_examples": dict(type=int, help="the fewest examples for which a state gets a forest"),
+    "min_rise": dict(type=float, help="the least rise in stars that is worth a change"),
     "updates": dict(type=int, help="how many full-batch updates to make"),
     "strict": dict(action="store_true", help="fail on the first bad line"),
     "single_file": dict(action="store_true", help="write the predictions as one file"),
@@ -114,12 +119,20 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 
 
+def _add_training_options(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("training")
+    for field in fields(TrainingSettings):
+        option = dict(type=field.type, default=field.default, help="default: %(default)s")
+        group.add_argument(_flag(field.name), **option)
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     parameters = inspect.signature(job).parameters
     for name, parameter in parameters.items():
+        if name == "spark":
+            continue
         if name == "settings":
-            for field in fields(TrainingSettings):
-                command.add_argument(_flag(field.name), type=field.type, default=field.default)
+            _add_training_options(command)
         elif parameter.default is not parameter.empty:
             command.add_argument(_flag(name), **{"default": parameter.default, **OPTIONS[name]})
         else:
@@ -128,7 +141,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     if "feature_lines" in parameters:
         command.add_argument("--keyed", default=False, **OPTIONS["keyed"])
     if "state" in parameters and parameters["state"].annotation == str | None:
-        command.add_argument("--all-states", dest="state", action="store_const", const=None)
+        option = dict(dest="state", action="store_const", const=None, help="take every state")
+        command.add_argument("--all-states", **option)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -150,19 +164,22 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _by_subset(paths: Sequence[str]) -> dict[str, str]:
+def _by_subset(paths: Sequence[str], untagged: str) -> dict[str, str]:
     tags = (f"{TRAIN}=", f"{TEST}=")
-    return dict(path.split("=", 1) if path.startswith(tags) else (TRAIN, path) for path in paths)
+    return dict(path.split("=", 1) if path.startswith(tags) else (untagged, path) for path in paths)
 
 
 def _job_arguments(spark: SparkSession, job: Callable, options: dict[str, Any]) -> dict[str, Any]:
     def argument(name: str) -> Any:
+        if name == "spark":
+            return spark
         if name == "settings":
             return TrainingSettings(*(options[field.name] for field in fields(TrainingSettings)))
         if name == "examples":
             return outputs.read_examples(spark, options[name], options.get("key", "example_id"))
         if name in ("feature_lines", "label_lines"):
-            return inputs.read_csv_lines(spark, _by_subset(options[name]), options["keyed"])
+            paths = _by_subset(options[name], TEST if job is network.validate_network else TRAIN)
+            return inputs.read_csv_lines(spark, paths, options["keyed"])
         if name in READERS and options[name] is not None:
             return READERS[name](spark, options[name])
         return options[name]
@@ -208,4 +225,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starcast").setLevel(logging.INFO)
-    run(build_session(dict(setting.split("=", 1) for setting in options.conf)), options)
+    try:
+        run(build_session(dict(setting.split("=", 1) for setting in options.conf)), options)
+    except (FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"starcast: {error}") from None

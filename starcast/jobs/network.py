@@ -20,7 +20,7 @@ from starcast.operators.splits import TEST, TRAIN, holdout_split, is_test, is_tr
 from starcast.session import checkpoint
 from starcast.sources import files, quarantine
 from starcast.sources.csv_matrix import match_lines, read_training_files
-from starcast.sources.outputs import write_predictions
+from starcast.sources.outputs import write_predictions, write_table
 
 FULL_BATCH_UPDATES = 10
 
@@ -102,6 +102,16 @@ def validate_network(
     return finish(scored, output, lines=statuses, n_predictions=statuses.get(quarantine.OK, 0))
 
 
+def score_table(examples: DataFrame, model: str, output: str, key: str = "example_id") -> JobResult:
+    """Score every vector of a feature table with a saved network; a damaged one gets null."""
+    spark = examples.sparkSession
+    files.require_absent(spark, output)
+    scored = predict(Network.load(spark, model), examples).select(key, "prediction")
+    rows = write_table(scored, output)
+    total, predicted = rows.agg(F.count("*"), F.count("prediction")).first()
+    return finish(rows, output, n_predictions=predicted, n_unusable=total - predicted)
+
+
 def run_network_regression(
     feature_lines: DataFrame,
     label_lines: DataFrame,

@@ -7,7 +7,7 @@ STATE_IDS = "SELECT business_id FROM businesses WHERE state = 'PA'"
 STATE_TIPS = f"SELECT * FROM tips WHERE business_id IN ({STATE_IDS})"
 
 FINITE_FEATURES = "len(features) = 59 AND len(list_filter(features, lambda x: isfinite(x))) = 59"
-SCORABLE = f"SELECT * FROM rated_examples WHERE {FINITE_FEATURES}"
+SCORABLE = f"SELECT example_id, label, features FROM rated_examples WHERE {FINITE_FEATURES}"
 USABLE = f"{SCORABLE} AND isfinite(label)"
 
 

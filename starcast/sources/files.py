@@ -61,7 +61,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"there is no file at {path}")
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

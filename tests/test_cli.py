@@ -4,10 +4,11 @@ from types import SimpleNamespace
 import pytest
 
 from starcast import cli
+from starcast.plans import network
 from starcast.plans.streams_sql import STREAM_MONTHLY_TIPS
 from starcast.session import scratch_path
 from starcast.sources.tables import scan
-from tests.helpers import assert_columns_match_sql, lines_of
+from tests.helpers import assert_columns_match_sql, assert_same_rows, lines_of
 
 
 @pytest.fixture
@@ -48,10 +49,43 @@ def test_from_json_files_to_predictions(spark, command, raw, small_tables, tmp_p
         )
         trained = command(f"mlp-train {lines} --output {csv}/mlp --epochs 3 --hidden 4")
         assert trained["lines"] == {"ok": built["n_examples"]}
-        scored = command(f"mlp-validate {lines} --model {csv}/mlp/model --output {csv}/scores")
+        scored = command(
+            f"mlp-validate --feature-lines {csv}/test/features --label-lines {csv}/test/labels "
+            f"--{form} --model {csv}/mlp/model --output {csv}/scores"
+        )
         assert scored["n_predictions"] == len(lines_of(f"{csv}/scores/predictions")) == 9
 
 
+def test_a_saved_forest_ranks_plans(spark, command, small_tables, tmp_path):
+    command(f"listings-to-forest --listings {small_tables}/businesses.parquet --output {tmp_path}")
+    report = command(f"rank-strategies --model {tmp_path}/model --output {tmp_path}/plans")
+    plans = spark.read.parquet(f"{tmp_path}/plans")
+    assert report["best"]["prediction"] == plans.agg({"prediction": "max"}).first()[0]
+
+
+@pytest.mark.parametrize(
+    ("job", "query"),
+    [
+        ("mlp-predict", network.mlp_predict),
+        ("attribute-uplift", network.mlp_attribute_uplift),
+        ("suggest-attributes", network.improve_strategy),
+    ],
+)
+def test_a_saved_network_is_applied_to_a_table(spark, command, small_tables, tmp_path, job, query):
+    command(
+        f"{job} --examples {small_tables}/rated_examples.parquet "
+        f"--model {small_tables}/network_weights.parquet --output {tmp_path}/out"
+    )
+    stored = spark.read.parquet(f"{tmp_path}/out")
+    assert_same_rows(stored.collect(), query(spark, small_tables).collect())
+
+
+def test_a_taken_output_path_ends_the_program_with_a_message(spark, small_tables, tmp_path):
+    listings = f"{small_tables}/businesses.parquet"
+    with pytest.raises(SystemExit, match="output path already exists"):
+        cli.main(["business-features", "--listings", listings, "--output", str(tmp_path)])
+
+
 @pytest.mark.parametrize("with_lexicon", [True, False])
 def test_tip_features_from_json_files(command, raw, small_tables, tmp_path, with_lexicon):
     lexicon = f"--lexicon {small_tables}/lexicon.parquet" if with_lexicon else ""
