@@ -46,7 +46,7 @@ def tokenize_tips(tips: DataFrame) -> DataFrame:
 
 def tokens_in_vocabulary(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The rows whose `token` is exactly a vocabulary token. Repeats stay."""
-    return lookup(tokens, vocabulary.select("token"), "token", "left_semi")
+    return lookup(tokens, vocabulary.select("token"), "token", "left_semi").select(tokens.columns)
 
 
 def tokens_by_business(tokens: DataFrame, size: int = TOKENS_PER_SENTENCE) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.defaults import STATE
 from starcast.jobs.features import export_nouns
 from starcast.operators import context_nouns, nouns, sketches, tips
-from starcast.session import scratch_path, scratch_table
+from starcast.session import checkpoint, scratch_path, scratch_table
 from starcast.sources.tables import load, scan, tip_inputs
 
 
@@ -74,12 +74,13 @@ def nouns_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokens_in_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of the state's tips that are exactly a noun of its vocabulary."""
-    return nouns.noun_pieces(*_state_tips(spark, data_dir))
+    pieces, vocabulary = tokenize_tips(spark, data_dir), noun_vocabulary(spark, data_dir)
+    return tips.tokens_in_vocabulary(pieces, checkpoint(vocabulary))
 
 
 def tokens_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's nouns in order, as the sentences that the tip embedding trains on."""
-    return tips.tokens_by_business(scratch_table(tokens_in_vocabulary(spark, data_dir)))
+    return tips.tokens_by_business(scratch_table(nouns.noun_pieces(*_state_tips(spark, data_dir))))
 
 
 def top_nouns_by_business(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,8 @@ def read_csv_lines(
         lines = with_file_position(spark.read.text(path), "line_no").toDF("line_no", "line")
     else:
         parts = F.split("value", ",", 2)
-        lines = spark.read.text(path).select(
-            F.url_decode(parts[0]).cast(key_type).alias("line_no"), F.get(parts, 1).alias("line")
-        )
+        key = F.try_url_decode(parts[0]).try_cast(key_type)
+        lines = spark.read.text(path).select(key.alias("line_no"), F.get(parts, 1).alias("line"))
     return lines.select("line_no", F.lit(subset).alias("subset"), "line")
 
 

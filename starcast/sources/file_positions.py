@@ -4,27 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup
+from starcast.session import checkpoint
+
+SHIFT_SCHEMA = "_file string, _start bigint, _shift bigint"
 
 
 def with_file_position(scanned: DataFrame, name: str) -> DataFrame:
     """Number freshly scanned rows from 1, counting on through the files in name order.
 
-    A first pass counts the rows of each file split. That is one small record per split, which
-    Spark keeps anyway to plan the scan, and it lets the rows be numbered where they are read.
+    Rows are numbered within their file split, with no shuffle. The splits' sizes, one small record
+    each, then give the offsets. How Spark splits files depends on the executors that it has at the
+    moment, so the scan is checkpointed and never repeated.
     """
-    located = scanned.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_start": F.col("_metadata.file_block_start"),
-            "_row": F.monotonically_increasing_id(),
-        }
-    )
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_start": F.col("_metadata.file_block_start"),
+        "_row": F.monotonically_increasing_id(),
+    }
+    located = checkpoint(scanned.withColumns(place))
     splits = located.groupBy("_file", "_start").agg(F.min("_row"), F.count("*")).collect()
     shifts, position = [], 1
     for file, start, first_row, size in sorted(splits):
         shifts.append((file, start, position - first_row))
         position += size
-    schema = "_file string, _start bigint, _shift bigint"
-    shift_table = scanned.sparkSession.createDataFrame(shifts, schema)
+    shift_table = scanned.sparkSession.createDataFrame(shifts, SHIFT_SCHEMA)
     numbered = lookup(located, shift_table, ["_file", "_start"], "left")
     return numbered.select((F.col("_row") + F.col("_shift")).alias(name), *scanned.columns)

@@ -95,6 +95,13 @@ def test_keyless_files_pair_by_line_across_files_and_splits(spark, tmp_path, con
     }
 
 
+def test_line_numbers_hold_when_the_files_are_later_split_differently(spark, tmp_path, configure):
+    (tmp_path / "lines.csv").write_text("".join(f"{n}\n" for n in range(1, 900)))
+    lines = csv_matrix.read_csv_lines(spark, str(tmp_path))
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    assert dict(lines.select("line_no", "line").collect()) == {n: str(n) for n in range(1, 900)}
+
+
 @pytest.fixture
 def listings(spark, awkward_tables):
     return scan(spark, awkward_tables, "businesses")

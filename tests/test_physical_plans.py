@@ -55,5 +55,10 @@ def test_the_state_filter_and_the_columns_reach_the_scan(plan):
     assert "ReadSchema: struct<business_id:string,state:string>" in text
 
 
+@pytest.mark.parametrize("name", ["tips_in_state", "tokens_in_vocabulary"])
+def test_membership_is_a_semi_join_and_not_a_collected_list(plan, name):
+    assert "LeftSemi" in plan(name) and "INSET" not in plan(name)
+
+
 def test_top_nouns_are_cut_before_the_shuffle(plan):
     assert "row_number(), 10, Partial" in plan("top_nouns_by_business")
