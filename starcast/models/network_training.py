@@ -31,7 +31,6 @@ MAX_SHARD_CELLS = 2**23
 
 # The network is tiny, so a task keeps its core busy only by training several copies in each call.
 REPLICAS_PER_SHARD = 8
-MIN_REPLICA_BATCHES = 3
 
 
 @dataclass(frozen=True)
@@ -133,8 +132,8 @@ def train_minibatch(
         logger.warning("no training rows, so the network keeps its starting weights")
         return network
     largest = max(1, MAX_SHARD_CELLS // (settings.batch_size * (width + 2)))
-    shards = shard_count(n_batches, MIN_REPLICA_BATCHES, largest)
-    replicas = max(1, min(REPLICAS_PER_SHARD, n_batches // (shards * MIN_REPLICA_BATCHES)))
+    shards = shard_count(n_batches, 1, largest)
+    replicas = max(1, min(REPLICAS_PER_SHARD, n_batches // shards))
     sharded = batched.repartitionById(shards, (F.col("batch") % shards).cast("int"))
     with cached(_pack_blocks(sharded.sortWithinPartitions("batch", "pos"), width)) as blocks:
         while network.epochs < settings.epochs:

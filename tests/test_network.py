@@ -114,7 +114,7 @@ def test_stopped_full_batch_training_ends_the_same(spark, small_tables, tmp_path
     assert report["losses"] == unstopped.report["losses"] and len(report["losses"]) == 10
 
 
-@pytest.mark.parametrize(("batch_size", "copies"), [(500, 1), (100, 4), (23, 16)])
+@pytest.mark.parametrize(("batch_size", "copies"), [(2000, 1), (100, 8), (7, 64)])
 def test_minibatch_training_averages_plain_sgd(spark, medium_tables, tmp_path, batch_size, copies):
     examples = table(spark, "rated_examples", run_sql(USABLE, medium_tables)[1])
     settings = TrainingSettings(epochs=2, batch_size=batch_size, updates_per_batch=2)
