@@ -37,7 +37,8 @@ def parse_object(line: Column) -> Column:
     """The line as a variant if it is exactly one standard JSON object, else null.
 
     Spark's parser ignores whatever follows the first value. Parsing `[line,seal]` and finding
-    the seal, a hash of the line, in second place proves that nothing followed.
+    the seal, a hash of the line, in second place proves that nothing followed. An object that
+    names a field twice is refused too, since nothing says which value was meant.
     """
     seal = F.xxhash64(line)
     sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")))

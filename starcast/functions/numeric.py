@@ -1,4 +1,4 @@
-"""Numbers, vectors held as arrays of doubles, and error measures."""
+"""Numbers, vectors held as arrays of doubles, error measures and seeded draws."""
 
 import math
 

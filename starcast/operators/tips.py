@@ -7,6 +7,7 @@ from starcast.functions.text import split_pieces
 from starcast.operators.joins import lookup
 from starcast.operators.listings import business_ids_in_state
 from starcast.operators.numbering import gather_in_chunks
+from starcast.session import scratch_table
 
 TIPS_PER_DOCUMENT = 1000
 TOKENS_PER_SENTENCE = 1000
@@ -30,7 +31,7 @@ def concat_tip_text(tips: DataFrame, size: int = TIPS_PER_DOCUMENT) -> DataFrame
 
     A popular business gets many documents of `size` tips, so no row grows without bound.
     """
-    written = tips.where(F.col("text").isNotNull())
+    written = scratch_table(tips.select("business_id", "tip_id", "text").dropna(subset="text"))
     return gather_in_chunks(written, "business_id", ["tip_id"], "text", size).select(
         "business_id",
         "chunk",

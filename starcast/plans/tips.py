@@ -9,10 +9,9 @@ from starcast.session import checkpoint, scratch_path, scratch_table
 from starcast.sources.tables import load, scan, tip_inputs
 
 
-def _state_tips(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The state's tips, and the lexicon."""
-    listings, all_tips, lexicon = tip_inputs(spark, data_dir)
-    return tips.tips_in_state(all_tips, listings, STATE), lexicon
+def _state_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    listings = scan(spark, data_dir, "businesses")
+    return tips.tips_in_state(load(spark, data_dir, "tips"), listings, STATE)
 
 
 def tips_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +28,12 @@ def tips_outside_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concat_tip_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's tips joined into documents of up to 1,000 tips."""
-    return tips.concat_tip_text(tips_in_state(spark, data_dir))
+    return tips.concat_tip_text(_state_tips(spark, data_dir))
 
 
 def tokenize_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state's tips cut at single spaces, one piece per row."""
-    state_tips = tips_in_state(spark, data_dir)
+    state_tips = _state_tips(spark, data_dir)
     return tips.tokenize_tips(state_tips.select("business_id", "tip_id", "text"))
 
 
@@ -52,14 +51,12 @@ def sink_text_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_nouns_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nouns in the state's tips as told by sentence structure, with no lexicon."""
-    listings = scan(spark, data_dir, "businesses")
-    state_tips = tips.tips_in_state(load(spark, data_dir, "tips"), listings, STATE)
-    return context_nouns.parse_nouns_in_context(state_tips)
+    return context_nouns.parse_nouns_in_context(_state_tips(spark, data_dir))
 
 
 def noun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each noun occurs in the state's tips."""
-    return nouns.noun_counts(*_state_tips(spark, data_dir))
+    return nouns.noun_counts(_state_tips(spark, data_dir), scan(spark, data_dir, "lexicon"))
 
 
 def noun_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +77,8 @@ def tokens_in_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokens_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's nouns in order, as the sentences that the tip embedding trains on."""
-    return tips.tokens_by_business(scratch_table(nouns.noun_pieces(*_state_tips(spark, data_dir))))
+    pieces = nouns.noun_pieces(_state_tips(spark, data_dir), scan(spark, data_dir, "lexicon"))
+    return tips.tokens_by_business(scratch_table(pieces))
 
 
 def top_nouns_by_business(spark: SparkSession, data_dir: str) -> DataFrame:

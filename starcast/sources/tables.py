@@ -70,8 +70,9 @@ def watch(
     spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the columns of table `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # By default Spark skips a file whose time is a week behind the newest, as a copy's may be.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 
 def scan_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -134,9 +134,11 @@ def test_saved_levels_recode_new_rows(spark, tmp_path):
     assert index.transform(new).first().indexed == [1, -1]
 
 
-def test_estimated_thresholds_are_near_the_true_quantiles(spark, large_tables):
-    matrix = np.array([row[2] for row in run_sql(USABLE, large_tables)[1]])
-    rows = sorted(queries.approx_split_thresholds(spark, large_tables).collect())
+@pytest.mark.parametrize("tables", ["large_tables", "awkward_tables"])
+def test_estimated_thresholds_are_near_the_true_quantiles(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    matrix = np.array([row[2] for row in run_sql(USABLE, folder)[1]])
+    rows = sorted(queries.approx_split_thresholds(spark, folder).collect())
     assert [row[:2] for row in rows] == [(slot, cut) for slot in range(59) for cut in range(1, 32)]
     for slot, cut, n, threshold in rows:
         values = matrix[:, slot]

@@ -64,29 +64,34 @@ def test_context_nouns_agree_with_a_lexicon_that_was_never_seen(spark, medium_ta
     assert len(found & expected) > 0.9 * len(expected)
 
 
+@pytest.fixture(scope="module", params=["large_tables", "awkward_tables"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def all_nouns(large_tables):
+def all_nouns(folder):
     sql = f"""
         SELECT token, state, businesses.business_id IS NOT NULL
         FROM ({nouns("SELECT * FROM tips")}) LEFT JOIN businesses USING (business_id)"""
-    return run_sql(sql, large_tables)[1]
+    return run_sql(sql, folder)[1]
 
 
-def test_vocabulary_sizes_are_estimated_closely(spark, large_tables, all_nouns):
+def test_vocabulary_sizes_are_estimated_closely(spark, folder, all_nouns):
     by_state = defaultdict(list)
     for token, state, is_listed in all_nouns:
         if is_listed:
             by_state[state].append(token)
-    rows = queries.approx_vocabulary_size(spark, large_tables).collect()
+    rows = queries.approx_vocabulary_size(spark, folder).collect()
     assert {row.state: row.n_nouns for row in rows} == {s: len(t) for s, t in by_state.items()}
     for row in rows:
         exact = len(set(by_state[row.state]))
         assert abs(row.approx_distinct - exact) <= max(2, 0.05 * exact)
 
 
-def test_dominant_nouns_are_all_found(spark, large_tables, all_nouns):
+def test_dominant_nouns_are_all_found(spark, folder, all_nouns):
     counts, total = Counter(row[0] for row in all_nouns), len(all_nouns)
-    rows = queries.approx_frequent_nouns(spark, large_tables).collect()
+    rows = queries.approx_frequent_nouns(spark, folder).collect()
     assert {row.token for row in rows} >= {token for token, n in counts.items() if n >= total / 500}
     for token, estimate, n_total in rows:
         assert n_total == total and counts[token] >= total / 1000

@@ -1,5 +1,6 @@
 """Streams give the same result however they are cut, ordered, stopped and restarted."""
 
+import os
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from starcast.models.embedding import Embedding
 from starcast.models.layout import AttributeLayout
-from starcast.plans import features_sql, streams
+from starcast.plans import features_sql, streams, streams_sql
 from starcast.plans.features import noun_word_vectors
 from starcast.plans.shared_sql import LISTING_LINES, STATE_IDS, STATE_TIPS, TIP_LINES, WITH_LISTS
 from starcast.sources.tables import tip_inputs, watch
@@ -93,6 +94,16 @@ def test_a_running_stream_quarantines_bad_lines(spark, awkward_tables, tmp_path,
     assert line in {row.line for row in rejected} and "ok" not in {row.status for row in rejected}
 
 
+def test_a_file_with_an_old_time_is_not_skipped(spark, awkward_tables, tmp_path):
+    inbox = tmp_path / "inbox"
+    deliver(awkward_tables, "tips", inbox, 0, 2)
+    job = build(spark, "stream_monthly_tips", awkward_tables, inbox, tmp_path / "output")
+    job.catch_up()
+    deliver(awkward_tables, "tips", inbox, 1, 2)
+    os.utime(inbox / "1.parquet", (1e9, 1e9))
+    assert_columns_match_sql(job.catch_up(), streams_sql.STREAM_MONTHLY_TIPS, awkward_tables)
+
+
 def test_arriving_listings_are_rated_better_than_by_the_mean(spark, medium_tables):
     rows = streams.stream_listing_ratings(spark, medium_tables)
     lines = f"SELECT line_id, business_id, stars FROM ({LISTING_LINES}) WHERE {WITH_LISTS}"
