@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.defaults import STATE
-from starcast.functions.literals import literal_table
+from starcast.functions.literals import empty_table, literal_table
 from starcast.jobs.run import JobResult, finish
 from starcast.models.layout import AttributeLayout, StateLayouts
 from starcast.operators.attributes import count_attribute_names, index_attribute_keys
 from starcast.operators.joins import lookup
 from starcast.operators.listings import filter_business, with_entries
+from starcast.operators.sizing import collect_bounded
 from starcast.sources import files
 from starcast.sources.merge_table import MergeTable, newest_wins
 from starcast.sources.outputs import state_folder
 
 MATRIX_SCHEMA = "business_id string, state string, stars double, attr_vec array<double>"
+MAX_STATE_FOLDERS = 1_000_000
 
 
 def build_attribute_dictionary(
@@ -45,10 +47,12 @@ def layout_table(spark: SparkSession, output: str) -> MergeTable:
 
 def read_state_matrices(spark: SparkSession, output: str) -> DataFrame:
     """Every state's current matrix: (business_id, state, stars, attr_vec)."""
-    stored = spark.read.schema(f"{MATRIX_SCHEMA}, folder string, run string")
-    current = layout_table(spark, output).read().select(state_folder().alias("folder"), "run")
-    rows = lookup(stored.parquet(f"{output}/matrix"), current, ["folder", "run"], "left_semi")
-    return rows.drop("folder", "run")
+    filled = layout_table(spark, output).read().where(F.size("attr_keys") > 0)
+    current = collect_bounded(filled.select(state_folder(), "run"), MAX_STATE_FOLDERS, "states")
+    paths = [f"{output}/matrix/folder={folder}/run={run}" for folder, run in current]
+    if not paths:
+        return empty_table(spark, MATRIX_SCHEMA)
+    return spark.read.schema(MATRIX_SCHEMA).parquet(*paths)
 
 
 def build_state_matrices(listings: DataFrame, output: str, state: str | None = None) -> JobResult:

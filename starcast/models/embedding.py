@@ -113,6 +113,7 @@ class Embedding:
         first = F.greatest(pos - WINDOW, F.lit(0))
         around = F.slice("_words", first + 1, pos + WINDOW + 1 - first)
         uses = corpus.select("_words", F.posexplode("_words").alias("pos", "word"))
+        # The trained words are at most `max_trained_words`, so they are safe to broadcast.
         trained_words = self.vectors(corpus.sparkSession).select("word")
         rare_uses = uses.join(F.broadcast(trained_words), "word", "left_anti")
         offset = f"xxhash64({seed}, word, slot) * {RARE_WORD_OFFSET / 2**63}"

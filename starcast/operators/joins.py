@@ -9,6 +9,8 @@ from starcast.defaults import SEED
 from starcast.operators.sizing import fits_broadcast
 from starcast.session import checkpoint
 
+LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
+
 SALTED_KEYS = 1000
 SAMPLE_SHARE = 0.01
 
@@ -18,16 +20,18 @@ def lookup(
 ) -> DataFrame:
     """Join a table that has one row per key onto facts whose keys may be badly skewed.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. A small table is broadcast and the facts
-    do not move. A large one is joined by shuffle, with the commonest keys split over many tasks.
+    A small table is broadcast and the facts do not move. A large one is joined by shuffle, with the
+    commonest keys split over many tasks.
     """
+    if how not in LOOKUP_JOINS:
+        raise ValueError(f"a lookup is one of {LOOKUP_JOINS}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    return salted_join(facts, table, keys, how)
+    return _salted_join(facts, table, keys, how)
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Shuffle join that copies the table rows of the commonest keys to every task.
 
     A sample picks those keys, so it affects only the balance and never the result. Any other key

@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch folder and concurrent job submission."""
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -67,7 +68,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Submit independent Spark actions side by side and return their results in order."""
+    """Submit independent Spark actions side by side and return their results in order.
+
+    A failure is raised, and the tasks that have not started by then are dropped.
+    """
+    in_session = [inheritable_thread_target(spark)(task) for task in tasks]
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
-        return [future.result() for future in futures]
+        return list(pool.map(operator.call, in_session))

@@ -24,6 +24,7 @@ SCHEMAS = {
 # Spreading pays between these sizes: less is quick on one core, more is split by Spark itself.
 MIN_SPREAD_BYTES = 2**20
 MAX_SPREAD_BYTES = 256 * 2**20
+MIN_TASK_BYTES = 128 * 2**10
 
 # A backlog is worked off in batches of this many files, so a stop loses little progress.
 FILES_PER_BATCH = 10_000
@@ -39,21 +40,18 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def _leaves_cores_idle(scanned: DataFrame) -> bool:
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    is_modest = MIN_SPREAD_BYTES <= estimated_bytes(scanned) <= MAX_SPREAD_BYTES
-    return is_modest and 2 * len(scanned.inputFiles()) <= cores
-
-
-def _deal_to_cores(scanned: DataFrame) -> DataFrame:
+def _spread_like(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    size = estimated_bytes(stored)
+    tasks = min(stored.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    if not MIN_SPREAD_BYTES <= size <= MAX_SPREAD_BYTES or 2 * len(stored.inputFiles()) > tasks:
+        return rows
     # A row's place in its file is never skewed, and dealing by it needs no local sort.
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores, "_metadata.row_index")
+    return rows.repartition(tasks, "_metadata.row_index")
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Deal a modest table of few Parquet files out to all cores. Large ones are not shuffled."""
-    return _deal_to_cores(scanned) if _leaves_cores_idle(scanned) else scanned
+    """Deal a modest table of few Parquet files out to idle cores. Large ones are not shuffled."""
+    return _spread_like(scanned, scanned)
 
 
 def scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,8 +81,7 @@ def scan_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def load_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A standard table as a stream on all cores, for heavy work per row."""
-    arriving = scan_stream(spark, folder, name)
-    return _deal_to_cores(arriving) if _leaves_cores_idle(scan(spark, folder, name)) else arriving
+    return _spread_like(scan_stream(spark, folder, name), scan(spark, folder, name))
 
 
 def tip_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -156,6 +156,17 @@ def test_stopped_training_goes_on_from_its_last_save(spark, medium_tables, tmp_p
         jobs.train_network(features, labels, str(tmp_path), settings=TrainingSettings(rate=0.1))
 
 
+def test_losing_the_cached_shards_does_not_change_the_model(spark, small_tables, monkeypatch):
+    undisturbed, mix = queries.mlp_fit(spark, small_tables).collect(), network_training._mix_shards
+
+    def lose_cache_and_mix(*arguments):
+        spark.catalog.clearCache()
+        return mix(*arguments)
+
+    monkeypatch.setattr(network_training, "_mix_shards", lose_cache_and_mix)
+    assert queries.mlp_fit(spark, small_tables).collect() == undisturbed
+
+
 def test_test_lines_never_affect_training(spark, small_tables, tmp_path):
     features, labels = csv_inputs(spark, small_tables)
     rows, _ = jobs.train_network(features.where("subset = 'train'"), labels, str(tmp_path))
