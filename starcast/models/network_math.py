@@ -146,10 +146,11 @@ def train_replicas(
     rate: float,
     momentum: float,
 ) -> np.ndarray:
-    """Deal a shard's batches to copies of a network and train them side by side.
+    """Deal a shard's batches to replicas of a network and train them side by side.
 
-    Returns sums over the examples, end to end: of 1, of their copy's final weights and velocities,
-    and of each epoch's squared error. A short last batch takes steps in proportion to its size.
+    Returns one vector that can be added up over shards: the number of examples, the replicas'
+    weights and velocities summed by their numbers of examples, and each epoch's squared error.
+    A short last batch takes steps in proportion to its size.
     """
     precision = np.float32 if np.abs(examples).max() < SINGLE_PRECISION_LIMIT else np.float64
     padded = np.pad(examples.astype(precision), [(0, -len(examples) % batch_size), (0, 0)])

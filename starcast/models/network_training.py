@@ -1,8 +1,8 @@
 """Training a network across a cluster. Only parameters travel; examples stay on the executors.
 
-Minibatch training uses iterative parameter mixing (McDonald, Hall and Mann, 2010): copies of the
-network run some epochs over their own batches and are then averaged. Full-batch training sums
-exact gradients. Both save as they go and pick up from the last save.
+Minibatch training uses iterative parameter mixing (McDonald, Hall and Mann, 2010): replicas of the
+network run some epochs over their own batches and are then averaged. A shard is the batches of one
+task. Full-batch training sums exact gradients. Both save as they go and pick up from the last save.
 """
 
 import logging
@@ -29,13 +29,13 @@ logger = logging.getLogger(__name__)
 # A task holds its shard in memory, so a shard is at most this many numbers (64 MiB).
 MAX_SHARD_CELLS = 2**23
 
-# The network is tiny, so a task keeps its core busy only by training several copies in each call.
+# The network is tiny, so a task keeps its core busy only with several replicas per NumPy call.
 REPLICAS_PER_SHARD = 8
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How to train. Shards are averaged, and the network saved, every `epochs_per_sync` epochs."""
+    """How to train. Replicas are averaged, and the result saved, every `epochs_per_sync`."""
 
     hidden: int = HIDDEN_UNITS
     epochs: int = 200
@@ -52,7 +52,7 @@ class TrainingSettings:
             raise ValueError(f"counts must be positive in {self}")
 
 
-def latest_save(spark: SparkSession, folder: str) -> str | None:
+def _latest_save(spark: SparkSession, folder: str) -> str | None:
     """The path of the furthest network in a training folder, if there is one."""
     saves = files.children(spark, folder)
     return f"{folder}/{saves[-1]}" if saves else None
@@ -116,7 +116,7 @@ def train_minibatch(
     The examples are shuffled once, and the same batches are reused in every epoch.
     """
     spark = examples.sparkSession
-    saved = latest_save(spark, folder)
+    saved = _latest_save(spark, folder)
     if saved:
         network = Network.load(spark, saved)
     else:
@@ -174,7 +174,7 @@ def train_full_batch(
     Every update counts as an epoch and is saved in `folder`, from where a stopped run goes on.
     """
     spark = examples.sparkSession
-    saved = latest_save(spark, folder)
+    saved = _latest_save(spark, folder)
     network = Network.load(spark, saved) if saved else start
     with cached(_pack_blocks(examples, start.inputs)) as blocks:
         while network.epochs < start.epochs + updates:

@@ -27,6 +27,11 @@ def has_lists() -> Column:
     return F.col("categories").isNotNull() & F.col("attributes").isNotNull()
 
 
+def distinct_categories() -> Column:
+    """A listing's categories without nulls and repeats."""
+    return F.array_distinct(F.array_compact("categories"))
+
+
 def filter_business(listings: DataFrame, state: str | None = None) -> DataFrame:
     """The listings that can be encoded: both lists are there, though they may be empty."""
     return in_state(listings, state).where(has_lists())

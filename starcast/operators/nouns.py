@@ -52,7 +52,10 @@ def extract_nouns(
 
 
 def nouns_by_piece(tips: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Every noun occurrence, with the `pos` of its space-separated piece and if it `is_piece`."""
+    """Every noun occurrence, placed by the `pos` of the space-separated piece that holds it.
+
+    `is_piece` is false where a tab or a line break makes the noun only a part of that piece.
+    """
     piece = F.col("piece")
     pieces = tokenize_tips(tips.select("business_id", "tip_id", "text"))
     inner = F.when(has_no_break(piece), F.array(piece)).otherwise(split_tokens(piece))

@@ -1,33 +1,20 @@
 """How categories, attributes and the nouns in tips go together with ratings."""
 
-import math
-from fractions import Fraction
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.attributes import is_well_formed, listed_cells, offered_keys
+from starcast.functions.attributes import is_well_formed, offered_keys
 from starcast.functions.evaluation import evaluated_once
-from starcast.functions.literals import array_literal
 from starcast.operators.joins import lookup
-from starcast.operators.listings import filter_business, rated
+from starcast.operators.listings import distinct_categories, filter_business, rated
 from starcast.operators.nouns import noun_counts_per
-from starcast.operators.sizing import collect_bounded
-from starcast.session import checkpoint
-
-MAX_FREQUENT_TRAITS = 100_000
-
-
-def _distinct_categories() -> Column:
-    return F.array_distinct(F.array_compact("categories"))
 
 
 def category_ratings(listings: DataFrame) -> DataFrame:
     """Each category's mean rating in each state, beside the state's own mean."""
     taken = rated(listings)
     by_category = (
-        taken.select("state", "stars", F.explode(_distinct_categories()).alias("category"))
+        taken.select("state", "stars", F.explode(distinct_categories()).alias("category"))
         .groupBy("state", "category")
         .agg(F.count("*").alias("n"), F.avg("stars").alias("mean_stars"))
     )
@@ -44,7 +31,7 @@ def attribute_rating_lift(listings: DataFrame) -> DataFrame:
     """
     taken = rated(filter_business(listings))
     offers = evaluated_once(F.filter(F.array_distinct(offered_keys("attributes")), is_well_formed))
-    category = F.explode(_distinct_categories()).alias("category")
+    category = F.explode(distinct_categories()).alias("category")
     offering = (
         taken.withColumn("offers", offers)
         .select("stars", "offers", category)
@@ -80,60 +67,3 @@ def noun_ratings(listings: DataFrame, tips: DataFrame, lexicon: DataFrame) -> Da
             F.avg("stars").alias("mean_stars"),
         )
     )
-
-
-def _business_traits(listings: DataFrame) -> DataFrame:
-    offered = F.filter(listed_cells("attributes"), lambda cell: cell.value > 0)
-    traits = F.concat(
-        F.transform(_distinct_categories(), lambda category: F.concat(F.lit("c:"), category)),
-        F.transform(
-            offered, lambda cell: F.concat(F.lit("a:"), cell.attr_key, F.lit("="), cell.value)
-        ),
-    )
-    return listings.select(traits.alias("traits"), "stars")
-
-
-def frequent_strategies(
-    listings: DataFrame, min_share: float = 0.05, min_businesses: int = 5, max_traits: int = 4
-) -> DataFrame:
-    """The common combinations of traits and their ratings: (strategy, n_traits, n, mean_stars).
-
-    A trait is a category (`c:Cafes`) or a cell above zero (`a:WiFi=1`). Sets grow one trait at a
-    time, and only common sets are extended (Apriori; Agrawal and Srikant, 1994). The common
-    traits are few at any scale: at most the traits of an average listing over `min_share`.
-    """
-    businesses = checkpoint(_business_traits(rated(filter_business(listings))))
-    needed = max(min_businesses, math.ceil(businesses.count() * Fraction(str(min_share))))
-    trait_counts = businesses.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = collect_bounded(
-        trait_counts.where(F.col("count") >= needed), MAX_FREQUENT_TRAITS, "common traits"
-    )
-    names = array_literal(sorted(row.trait for row in common), "string")
-
-    # Businesses with the same common traits collapse into one weighted row of trait numbers.
-    numbers = F.transform("traits", lambda trait: F.array_position(names, trait).cast("int"))
-    holders = checkpoint(
-        businesses.select(F.sort_array(F.array_remove(numbers, 0)).alias("traits"), "stars")
-        .groupBy("traits")
-        .agg(F.count("*").alias("n"), F.sum("stars").alias("stars"))
-    )
-
-    levels, members = [], []
-    for size in range(1, max_traits + 1):
-        if levels:
-            holders = lookup(holders, levels[-1].select(members), members, "left_semi")
-        last = F.col(members[-1]) if members else F.lit(0)
-        members = [*members, f"trait_{size}"]
-        holders = holders.withColumn(members[-1], F.explode("traits"))
-        holders = holders.where(F.col(members[-1]) > last)
-        sets = holders.groupBy(members).agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
-        common_sets = sets.where(F.col("n") >= needed).withColumn("set", F.array(*members))
-        levels.append(checkpoint(common_sets))
-
-    named = F.transform("set", lambda number: F.element_at(names, number))
-    return reduce(DataFrame.union, (level.select("set", "n", "stars") for level in levels)).select(
-        F.array_join(named, "|").alias("strategy"),
-        F.size("set").alias("n_traits"),
-        "n",
-        (F.col("stars") / F.col("n")).alias("mean_stars"),
-    )

@@ -1,4 +1,4 @@
-"""Size checks that stand before every broadcast and every collect."""
+"""Size checks for broadcasting and collecting tables, and for splitting training data."""
 
 import math
 

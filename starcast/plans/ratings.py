@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators import ratings
+from starcast.operators import ratings, strategies
 from starcast.sources.tables import load, scan, tip_inputs
 
 
@@ -23,4 +23,4 @@ def noun_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common combinations of categories and attributes, and how each is rated."""
-    return ratings.frequent_strategies(load(spark, data_dir, "businesses"))
+    return strategies.frequent_strategies(load(spark, data_dir, "businesses"))

@@ -99,8 +99,8 @@ def match_lines(feature_lines: DataFrame, label_lines: DataFrame, width: int) ->
 def _write_lines(rows: DataFrame, numbers: Column, path: str, key: str | None) -> None:
     # Percent-encoding keeps a key's commas, quotes and line breaks out of the files.
     key_cell = [F.url_encode(F.col(key).cast("string"))] if key else []
-    line = F.concat_ws(",", *key_cell, numbers.cast("array<string>"))
-    # A column per slot would make the generated code too long to compile. So the line is joined
+    line = F.concat_ws(",", *key_cell, F.array_join(numbers.cast("array<string>"), ",", ""))
+    # A column per slot would make the generated code too long for the JIT. So the line is joined
     # here, and the writer gets a separator that it will not find in it and need not quote.
     rows.select(line).write.csv(path, sep="\t")
 
