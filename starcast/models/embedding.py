@@ -25,7 +25,9 @@ from starcast.sources import files
 WINDOW = 5
 MAX_TRAINED_WORDS = 250_000
 
-MIN_SHARD_WORDS = 100_000
+# MLlib's shards race for shared weights, so only a single shard gives the same vectors every time.
+# That is worth its cost of a second or two up to this corpus length.
+MAX_REPEATABLE_WORDS = 100_000
 MAX_SHARD_WORDS = 5_000_000
 
 # The size of the seeded offset that tells apart rare words with the same neighbours.
@@ -52,7 +54,7 @@ def _frequency_bands(corpus: DataFrame) -> list[Row]:
 
 def _train(corpus: DataFrame, bands: list[Row], width: int, seed: int) -> Word2VecModel:
     length = sum(band.occurrences for band in bands)
-    shards = shard_count(length, MIN_SHARD_WORDS, MAX_SHARD_WORDS)
+    shards = 1 if length <= MAX_REPEATABLE_WORDS else shard_count(length, MAX_SHARD_WORDS)
     word2vec = Word2Vec(
         vectorSize=width,
         windowSize=WINDOW,

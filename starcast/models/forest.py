@@ -59,7 +59,7 @@ class Forest:
             return cls(None, 0)
         placed = (
             examples.select(key, "label", "features")
-            .repartition(shard_count(n_train, MIN_SHARD_ROWS, MAX_SHARD_ROWS), key)
+            .repartition(shard_count(n_train, MAX_SHARD_ROWS, MIN_SHARD_ROWS), key)
             .sortWithinPartitions(key)
             .select("label", array_to_vector(F.col("features")).alias("_vector"))
         )

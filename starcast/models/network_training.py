@@ -132,7 +132,7 @@ def train_minibatch(
         logger.warning("no training rows, so the network keeps its starting weights")
         return network
     largest = max(1, MAX_SHARD_CELLS // (settings.batch_size * (width + 2)))
-    shards = shard_count(n_batches, 1, largest)
+    shards = shard_count(n_batches, largest)
     replicas = max(1, min(REPLICAS_PER_SHARD, n_batches // shards))
     sharded = batched.repartitionById(shards, (F.col("batch") % shards).cast("int"))
     with cached(_pack_blocks(sharded.sortWithinPartitions("batch", "pos"), width)) as blocks:

@@ -64,7 +64,7 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     return collected
 
 
-def shard_count(size: int, smallest: int, largest: int) -> int:
+def shard_count(size: int, largest: int, smallest: int = 1) -> int:
     """How many ways to split training data so that no shard exceeds `largest`.
 
     The count depends on the data alone, so a model does not change with the cluster's size. Large

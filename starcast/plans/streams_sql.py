@@ -1,7 +1,9 @@
 """DuckDB SQL for what the streams have stored once all rows have arrived."""
 
 from starcast.plans.shared_sql import (
+    LISTING_LINES,
     NEWEST_LISTING_LINES,
+    STATE_IDS,
     STATE_TIPS,
     TIP_LINES,
     WITH_LISTS,
@@ -35,3 +37,11 @@ STREAM_LISTING_UPSERT = f"""
 STREAM_MLP_SCORING = f"""
     SELECT line_no, subset, prediction
     FROM ({_GOOD_LINES}) JOIN ({predictions(_GOOD_LINES, "line_no")}) USING (line_no)"""
+
+RATEABLE_LISTING_LINES = f"""
+    SELECT line_id, business_id, stars FROM ({LISTING_LINES}) WHERE {WITH_LISTS}"""
+
+STORED_AND_ARRIVING_TEXTS = f"""
+    SELECT business_id, text, false AS is_new FROM ({STATE_TIPS})
+    UNION ALL
+    SELECT business_id, text, true FROM ({TIP_LINES}) WHERE business_id IN ({STATE_IDS})"""

@@ -69,3 +69,9 @@ UNLISTED_WORDS = f"""
     SELECT lower(written) AS word, tag, count(*) AS n, count(DISTINCT business_id) AS n_businesses
     FROM ({tagged_tokens("SELECT * FROM tips")}) WHERE written <> '' AND NOT listed
     GROUP BY ALL"""
+
+LEXICON_TAGS = f"SELECT DISTINCT tip_id, pos, tag FROM ({tagged_tokens(STATE_TIPS)}) WHERE listed"
+
+NOUNS_WITH_STATE = f"""
+    SELECT token, state, businesses.business_id IS NOT NULL AS is_listed
+    FROM ({nouns("SELECT * FROM tips")}) LEFT JOIN businesses USING (business_id)"""

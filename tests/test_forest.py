@@ -13,9 +13,9 @@ from starcast.models.slot_index import SlotIndex
 from starcast.operators.examples import usable_examples
 from starcast.operators.listings import filter_business
 from starcast.operators.splits import is_test, train_test_split
-from starcast.plans import features_sql, listings_sql
+from starcast.plans import features_sql, forest_sql, listings_sql
 from starcast.plans import forest as queries
-from starcast.plans.shared_sql import ALL_LISTINGS, USABLE
+from starcast.plans.shared_sql import USABLE
 from starcast.sources.tables import scan
 from tests.helpers import (
     Stopped,
@@ -43,7 +43,7 @@ def correlations(medium_tables):
 def test_the_regression_job_beats_the_mean_and_stores_everything(spark, medium_tables, tmp_path):
     examples, output = scan(spark, medium_tables, "rated_examples"), f"{tmp_path}/run"
     rows, report = jobs.run_forest_regression(examples, output, single_file=True)
-    assert_columns_match_sql(rows, f"SELECT example_id, label FROM ({USABLE})", medium_tables)
+    assert_columns_match_sql(rows, forest_sql.USABLE_LABELS, medium_tables)
     scored = rows.toPandas()
     assert_beats_the_mean(scored)
     assert scored.prediction.dropna().between(1, 5).all()
@@ -123,11 +123,7 @@ def test_a_stopped_run_reuses_its_finished_stages(spark, medium_tables, tmp_path
 def test_each_state_gets_a_forest_of_its_own(spark, medium_tables, tmp_path):
     listings = scan(spark, medium_tables, "businesses")
     rows = queries.forest_by_state(spark, medium_tables)
-    large_states = f"""
-        SELECT business_id, state, label FROM ({features_sql.ALL_EXAMPLES})
-        JOIN businesses USING (business_id) WHERE state IS NOT NULL
-        QUALIFY count(*) OVER (PARTITION BY state) >= 30"""
-    assert_columns_match_sql(rows, large_states, medium_tables)
+    assert_columns_match_sql(rows, forest_sql.LARGE_STATE_EXAMPLES, medium_tables)
     for state in ("AZ", "PA"):
         assert_beats_the_mean(rows.where(F.col("state") == state).toPandas())
 
@@ -142,24 +138,14 @@ def test_each_state_gets_a_forest_of_its_own(spark, medium_tables, tmp_path):
 
 def test_a_forest_carries_over_to_other_states(spark, medium_tables):
     rows = queries.forest_across_states(spark, medium_tables)
-    home_mean = f"SELECT avg(label) FROM ({features_sql.STATE_EXAMPLES})"
-    exact_columns = f"""
-        SELECT state, count(*) AS n, avg(stars) AS mean_stars,
-            sqrt(avg((stars - ({home_mean})) ^ 2)) AS baseline_rmse
-        FROM ({ALL_LISTINGS}) WHERE state IS DISTINCT FROM 'PA' AND isfinite(stars)
-        GROUP BY state"""
-    assert_columns_match_sql(rows, exact_columns, medium_tables)
+    assert_columns_match_sql(rows, forest_sql.OTHER_STATE_BASELINES, medium_tables)
     ratios = [row.rmse / row.baseline_rmse for row in rows.where("n >= 100").collect()]
     assert ratios and max(ratios) < 0.9
 
 
 def test_forests_with_and_without_tips_both_beat_the_mean(spark, medium_tables):
     rows = queries.forest_with_tips(spark, medium_tables)
-    exact_columns = f"""
-        SELECT business_id, label, n_tokens IS NOT NULL AS has_tips
-        FROM ({features_sql.STATE_EXAMPLES})
-        LEFT JOIN ({features_sql.TOKENS_PER_BUSINESS}) USING (business_id)"""
-    assert_columns_match_sql(rows, exact_columns, medium_tables)
+    assert_columns_match_sql(rows, forest_sql.EXAMPLES_WITH_TIP_FLAG, medium_tables)
     scored = rows.toPandas()
     assert_beats_the_mean(scored, "prediction_listing", "rmse_listing")
     assert_beats_the_mean(scored, "prediction_combined", "rmse_combined")
@@ -204,11 +190,7 @@ def test_all_plans_are_scored_and_ranked(spark, medium_tables, correlations):
 
 def test_unrated_businesses_get_plausible_ratings(spark, medium_tables, correlations):
     rows = queries.score_unrated_businesses(spark, medium_tables)
-    unrated = f"""
-        SELECT business_id, state FROM businesses
-        SEMI JOIN ({listings_sql.ASSEMBLE_ATTRIBUTES}) USING (business_id)
-        WHERE isfinite(stars) IS NOT TRUE"""
-    assert_columns_match_sql(rows, unrated, medium_tables)
+    assert_columns_match_sql(rows, forest_sql.UNRATED_BUSINESSES, medium_tables)
     scored = rows.join(scan(spark, medium_tables, "businesses"), "business_id").toPandas()
     offers = scored.attributes.map(lambda entries: f"{correlations.idxmax()}: True" in entries)
     assert scored.prediction.between(1, 5).all()

@@ -8,7 +8,7 @@ from starcast.operators.context_nouns import parse_nouns_in_context
 from starcast.operators.nouns import extract_nouns, noun_pieces, noun_vocabulary
 from starcast.operators.tips import tokenize_tips, tokens_by_business, tokens_in_vocabulary
 from starcast.plans import tips as queries
-from starcast.plans.shared_sql import STATE_TIPS, nouns, tagged_tokens
+from starcast.plans.tips_sql import LEXICON_TAGS, NOUNS_WITH_STATE
 from starcast.sources.tables import scan
 from tests.helpers import assert_same_rows, run_sql, table
 
@@ -55,8 +55,7 @@ def test_context_tells_a_noun_from_the_same_word_as_a_verb(spark):
 
 
 def test_context_nouns_agree_with_a_lexicon_that_was_never_seen(spark, medium_tables):
-    sql = f"SELECT DISTINCT tip_id, pos, tag FROM ({tagged_tokens(STATE_TIPS)}) WHERE listed"
-    tags = {(tip, pos): tag for tip, pos, tag in run_sql(sql, medium_tables)[1]}
+    tags = {(tip, pos): tag for tip, pos, tag in run_sql(LEXICON_TAGS, medium_tables)[1]}
     rows = queries.parse_nouns_in_context(spark, medium_tables).collect()
     found = {(row.tip_id, row.pos) for row in rows} & tags.keys()
     expected = {place for place, tag in tags.items() if tag == "NN"}
@@ -71,10 +70,7 @@ def folder(request):
 
 @pytest.fixture(scope="module")
 def all_nouns(folder):
-    sql = f"""
-        SELECT token, state, businesses.business_id IS NOT NULL
-        FROM ({nouns("SELECT * FROM tips")}) LEFT JOIN businesses USING (business_id)"""
-    return run_sql(sql, folder)[1]
+    return run_sql(NOUNS_WITH_STATE, folder)[1]
 
 
 def test_vocabulary_sizes_are_estimated_closely(spark, folder, all_nouns):

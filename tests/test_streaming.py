@@ -12,7 +12,6 @@ from starcast.models.embedding import Embedding
 from starcast.models.layout import AttributeLayout
 from starcast.plans import features_sql, streams, streams_sql
 from starcast.plans.features import noun_word_vectors
-from starcast.plans.shared_sql import LISTING_LINES, STATE_IDS, STATE_TIPS, TIP_LINES, WITH_LISTS
 from starcast.sources.tables import tip_inputs, watch
 from starcast.streaming import listings, scoring, tips
 from tests.helpers import assert_columns_match_sql, assert_same_rows, rmse, run_sql, stop
@@ -106,8 +105,7 @@ def test_a_file_with_an_old_time_is_not_skipped(spark, awkward_tables, tmp_path)
 
 def test_arriving_listings_are_rated_better_than_by_the_mean(spark, medium_tables):
     rows = streams.stream_listing_ratings(spark, medium_tables)
-    lines = f"SELECT line_id, business_id, stars FROM ({LISTING_LINES}) WHERE {WITH_LISTS}"
-    assert_columns_match_sql(rows, lines, medium_tables)
+    assert_columns_match_sql(rows, streams_sql.RATEABLE_LISTING_LINES, medium_tables)
     mean = np.mean([label for _, label in run_sql(features_sql.ALL_EXAMPLES, medium_tables)[1]])
     rated = rows.toPandas().dropna(subset="stars")
     assert rmse(rated.prediction, rated.stars) < 0.9 * rmse(mean, rated.stars)
@@ -115,12 +113,8 @@ def test_arriving_listings_are_rated_better_than_by_the_mean(spark, medium_table
 
 def test_new_tips_join_the_mean_of_the_frozen_vectors(spark, medium_tables):
     vectors = {row.token: row.vector for row in noun_word_vectors(spark, medium_tables).collect()}
-    texts = f"""
-        SELECT business_id, text, 0 FROM ({STATE_TIPS})
-        UNION ALL
-        SELECT business_id, text, 1 FROM ({TIP_LINES}) WHERE business_id IN ({STATE_IDS})"""
     kept = {}
-    for business, text, is_new in run_sql(texts, medium_tables)[1]:
+    for business, text, is_new in run_sql(streams_sql.STORED_AND_ARRIVING_TEXTS, medium_tables)[1]:
         for piece in (text or "").split(" "):
             if piece in vectors:
                 kept.setdefault(business, ([], []))[is_new].append(vectors[piece])
