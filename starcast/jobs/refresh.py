@@ -14,7 +14,7 @@ from starcast.operators.attributes import attribute_cells, cell_changes
 from starcast.operators.joins import lookup
 from starcast.operators.listings import filter_business, latest_listings
 from starcast.operators.nouns import noun_counts
-from starcast.operators.tips import tips_in_state
+from starcast.operators.tips import states_for, tips_in_state
 from starcast.session import checkpoint
 from starcast.sources import files, json_dumps, quarantine, tables
 from starcast.sources.merge_table import MergeTable, aggregate_by, newest_wins
@@ -135,13 +135,11 @@ def update_noun_counts(
     spark = listings.sparkSession
     pin_settings(spark, output, state=state)
     table = noun_count_table(spark, output)
-
-    def count(rows: DataFrame) -> DataFrame:
-        return noun_counts(tips_in_state(rows, listings, state), lexicon)
-
     if not table.exists():
-        table.replace(count(tips).withColumns({"n_before": F.col("n"), "n_added": F.lit(0)}))
+        before = noun_counts(tips_in_state(tips, listings, state), lexicon)
+        table.replace(before.withColumns({"n_before": F.col("n"), "n_added": F.lit(0)}))
     lines, name, counts = _take_in(json_dumps.parse_tips(dump), output)
-    table.add(count(lines).withColumns({"n_before": F.lit(0), "n_added": F.col("n")}), name)
+    added = noun_counts(tips_in_state(lines, states_for(lines, listings), state), lexicon)
+    table.add(added.withColumns({"n_before": F.lit(0), "n_added": F.col("n")}), name)
     rows = table.read().withColumn("n", F.col("n_before") + F.col("n_added"))
     return finish(rows, output, **counts)

@@ -7,7 +7,8 @@ from starcast.functions.text import split_pieces
 from starcast.operators.joins import lookup
 from starcast.operators.listings import business_ids_in_state
 from starcast.operators.numbering import gather_in_chunks
-from starcast.session import scratch_table
+from starcast.operators.sizing import fits_broadcast
+from starcast.session import checkpoint, scratch_table
 
 TIPS_PER_DOCUMENT = 1000
 TOKENS_PER_SENTENCE = 1000
@@ -26,6 +27,19 @@ def tips_outside_state(tips: DataFrame, listings: DataFrame, state: str | None)
     return lookup(named, ids, "business_id", "left_anti").select(tips.columns)
 
 
+def states_for(tips: DataFrame, listings: DataFrame) -> DataFrame:
+    """(business_id, state) for at least the businesses that a batch of new tips names.
+
+    Listings that are too many to broadcast are cut down to those, so that for a small batch they
+    are only scanned and never shuffled.
+    """
+    states = listings.select("business_id", "state")
+    if fits_broadcast(states):
+        return states
+    named = checkpoint(tips.select("business_id").distinct())
+    return checkpoint(lookup(states, named, "business_id", "left_semi"))
+
+
 def concat_tip_text(tips: DataFrame, size: int = TIPS_PER_DOCUMENT) -> DataFrame:
     """Each business's texts joined in tip order: (business_id, chunk, n_tips, text).
 

@@ -12,7 +12,7 @@ from starcast.models import tip_vectors
 from starcast.models.embedding import sum_word_vectors
 from starcast.operators.joins import lookup
 from starcast.operators.nouns import noun_counts
-from starcast.operators.tips import tips_in_state, tokenize_tips
+from starcast.operators.tips import states_for, tips_in_state, tokenize_tips
 from starcast.sources import json_dumps, quarantine
 from starcast.sources.merge_table import MergeTable, aggregate_by
 from starcast.sources.outputs import read_or_empty
@@ -32,10 +32,11 @@ def read_ingested_tips(spark: SparkSession, output: str) -> DataFrame:
 
 def ingest_tips(arriving_tip_lines: DataFrame, listings: DataFrame, output: str) -> StreamJob:
     """Append arriving tip lines, with their business's state, to a table; quarantine the rest."""
-    states = listings.select("business_id", "state", F.lit(True).alias("is_listed"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tips = lookup(json_dumps.parse_tips(batch), states, "business_id", "left")
+        parsed = json_dumps.parse_tips(batch)
+        states = states_for(parsed, listings).withColumn("is_listed", F.lit(True))
+        tips = lookup(parsed, states, "business_id", "left")
         write = partial(quarantine.write_with_quarantine, tips.fillna({"is_listed": False}))
         append_batch(batch.sparkSession, f"{output}/tips", batch_id, write)
 
@@ -65,8 +66,8 @@ def count_nouns(
     table = _noun_table(listings.sparkSession, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        first_tip = F.min("tip_id").alias("first_tip_id")
-        counts = noun_counts(tips_in_state(batch, listings, state), lexicon, first_tip)
+        taken = tips_in_state(batch, states_for(batch, listings), state)
+        counts = noun_counts(taken, lexicon, F.min("tip_id").alias("first_tip_id"))
         table.add(counts, batch_label(batch_id))
 
     return StreamJob(arriving_tips, output, process, read_noun_counts)
@@ -157,17 +158,19 @@ def update_tip_vectors(
 
     vectors = RunFolder(spark, output, state=state, seed=seed).table("token_vectors", learn)
 
-    def sum_up(rows: DataFrame) -> DataFrame:
-        pieces = tokenize_tips(tips_in_state(rows, listings, state))
+    def sum_up(rows: DataFrame, states: DataFrame) -> DataFrame:
+        pieces = tokenize_tips(tips_in_state(rows, states, state))
         words = pieces.withColumnRenamed("token", "word")
         return sum_word_vectors(words, vectors, "business_id", TIP_WIDTH)
 
     table = _vector_table(spark, output)
     if not table.exists():
-        table.replace(sum_up(tips).withColumns({"n_before": F.col("n"), "n_added": F.lit(0)}))
+        sums = sum_up(tips, listings)
+        table.replace(sums.withColumns({"n_before": F.col("n"), "n_added": F.lit(0)}))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sums = sum_up(quarantine.accepted(json_dumps.parse_tips(batch)))
+        arrived = quarantine.accepted(json_dumps.parse_tips(batch))
+        sums = sum_up(arrived, states_for(arrived, listings))
         added = sums.withColumns({"n_before": F.lit(0), "n_added": F.col("n")})
         table.add(added, batch_label(batch_id))
 
