@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.defaults import EXAMPLE_WIDTH, SEED, TRAIN_SHARE
 from starcast.functions.numeric import rmse
-from starcast.jobs.run import JobResult, RunFolder, finish
+from starcast.jobs.run import JobResult, RunFolder, fingerprint, finish
 from starcast.models.encoder import ListingEncoder
 from starcast.models.forest import Forest, read_forest_nodes
 from starcast.models.rating_model import RatingModel
@@ -86,7 +86,8 @@ def listings_to_forest_ratings(
 
     `<output>/model` can be loaded as a `RatingModel`.
     """
-    run = RunFolder(listings.sparkSession, output, train_share=train_share, seed=seed)
+    settings = {"train_share": train_share, "seed": seed}
+    run = RunFolder(listings.sparkSession, output, inputs=fingerprint(listings), **settings)
     taken, key = filter_business(listings), "business_id"
     encoder = run.model(
         "model/encoder", lambda: ListingEncoder.fit(taken, seed), ListingEncoder.load
@@ -116,7 +117,8 @@ def train_forest_by_state(
     distributed, and several run at once.
     """
     spark, key = listings.sparkSession, "business_id"
-    run = RunFolder(spark, output, min_examples=min_examples, train_share=train_share, seed=seed)
+    settings = {"min_examples": min_examples, "train_share": train_share, "seed": seed}
+    run = RunFolder(spark, output, inputs=fingerprint(listings), **settings)
     taken = filter_business(listings)
     encoder = run.model("encoder", lambda: ListingEncoder.fit(taken, seed), ListingEncoder.load)
 

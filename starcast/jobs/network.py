@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starcast.defaults import EXAMPLE_WIDTH, HOLDOUT_SIZE
 from starcast.jobs.exports import write_split_files
 from starcast.jobs.ingest import ingest_pairs
-from starcast.jobs.run import JobResult, RunFolder, finish
+from starcast.jobs.run import JobResult, RunFolder, fingerprint, finish
 from starcast.models.encoder import ListingEncoder
 from starcast.models.network import Network, read_parameters
 from starcast.models.network_scoring import predict
@@ -25,14 +25,6 @@ from starcast.sources.outputs import write_predictions, write_table
 FULL_BATCH_UPDATES = 10
 
 
-def _matched_lines(
-    run: RunFolder, feature_lines: DataFrame, label_lines: DataFrame, width: int
-) -> DataFrame:
-    matched = match_lines(feature_lines, label_lines, width)
-    path = run.stage("lines", partial(quarantine.write_with_quarantine, matched))
-    return quarantine.read_with_quarantine(run.spark, path, matched.schema)
-
-
 def _trained_model(
     run: RunFolder, examples: DataFrame, key: str, width: int, settings: TrainingSettings
 ) -> str:
@@ -43,6 +35,23 @@ def _trained_model(
     return run.stage("model", train_and_save)
 
 
+def _train_from_lines(
+    feature_lines: DataFrame,
+    label_lines: DataFrame,
+    output: str,
+    width: int,
+    settings: TrainingSettings,
+) -> tuple[DataFrame, str]:
+    """Match the lines and train on the `train` pairs. Returns all lines and the model's path."""
+    spark, inputs = feature_lines.sparkSession, fingerprint(feature_lines, label_lines)
+    run = RunFolder(spark, output, inputs=inputs, width=width, **asdict(settings))
+    matched = match_lines(feature_lines, label_lines, width)
+    stored = run.stage("lines", partial(quarantine.write_with_quarantine, matched))
+    lines = quarantine.read_with_quarantine(spark, stored, matched.schema)
+    training = quarantine.accepted(lines).where(is_train("subset"))
+    return lines, _trained_model(run, training, "line_no", width, settings)
+
+
 def _score(network: Network, examples: DataFrame, key: str, output: str) -> DataFrame:
     """(key, label, prediction), with keys and predictions also written as headerless CSV."""
     scored = checkpoint(predict(network, examples).select(key, "label", "prediction"))
@@ -63,10 +72,7 @@ def train_network(
     Returns the saved parameters. The loss of every epoch is saved with them.
     """
     spark = feature_lines.sparkSession
-    run = RunFolder(spark, output, width=width, **asdict(settings))
-    lines = _matched_lines(run, feature_lines, label_lines, width)
-    training = quarantine.accepted(lines).where(is_train("subset"))
-    model = _trained_model(run, training, "line_no", width, settings)
+    lines, model = _train_from_lines(feature_lines, label_lines, output, width, settings)
     return finish(read_parameters(spark, model), output, lines=quarantine.count_statuses(lines))
 
 
@@ -79,7 +85,7 @@ def train_network_on_table(
 ) -> JobResult:
     """Train on all usable rows of a training table and save `<output>/model`. Restartable."""
     spark = examples.sparkSession
-    run = RunFolder(spark, output, width=width, **asdict(settings))
+    run = RunFolder(spark, output, inputs=fingerprint(examples), width=width, **asdict(settings))
     model = _trained_model(run, usable_examples(examples, width), key, width, settings)
     return finish(read_parameters(spark, model), output, **count_usable(examples, width))
 
@@ -121,11 +127,9 @@ def run_network_regression(
 ) -> JobResult:
     """Train on the `train` lines, then score the `test` lines with the saved model. Restartable."""
     spark = feature_lines.sparkSession
-    run = RunFolder(spark, output, width=width, **asdict(settings))
-    lines = _matched_lines(run, feature_lines, label_lines, width)
-    pairs = quarantine.accepted(lines)
-    model = _trained_model(run, pairs.where(is_train("subset")), "line_no", width, settings)
-    scored = _score(Network.load(spark, model), pairs.where(is_test("subset")), "line_no", output)
+    lines, model = _train_from_lines(feature_lines, label_lines, output, width, settings)
+    held_out = quarantine.accepted(lines).where(is_test("subset"))
+    scored = _score(Network.load(spark, model), held_out, "line_no", output)
     rows, error = with_rmse(scored)
     return finish(rows, output, lines=quarantine.count_statuses(lines), test_rmse=error)
 
@@ -138,7 +142,8 @@ def listings_to_network_ratings(
 ) -> JobResult:
     """Go from the listings of all states through CSV files to network predictions. Restartable."""
     spark, key, seed = listings.sparkSession, "business_id", settings.seed
-    run = RunFolder(spark, output, holdout=holdout, **asdict(settings))
+    inputs = fingerprint(listings)
+    run = RunFolder(spark, output, inputs=inputs, holdout=holdout, **asdict(settings))
     taken = filter_business(listings)
     encoder = run.model("encoder", lambda: ListingEncoder.fit(taken, seed), ListingEncoder.load)
     width = len(encoder.slot_keys)
@@ -163,7 +168,7 @@ def resume_training(
     """
     spark = examples.sparkSession
     start = Network.load(spark, model)
-    run = RunFolder(spark, output, model=model, updates=updates)
+    run = RunFolder(spark, output, inputs=fingerprint(examples), model=model, updates=updates)
     usable = usable_examples(examples, start.inputs)
     train = partial(train_full_batch, start, usable, f"{output}/progress", updates)
     network = run.model("model", train, Network.load)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.defaults import STATE
-from starcast.jobs.run import JobResult, finish, pin_settings
+from starcast.jobs.run import JobResult, fingerprint, finish, pin_settings
 from starcast.operators.attributes import attribute_cells, cell_changes
 from starcast.operators.joins import lookup
 from starcast.operators.listings import filter_business, latest_listings
@@ -31,14 +31,10 @@ def _take_in(parsed: DataFrame, output: str) -> tuple[DataFrame, str, dict[str,
     The name is a fingerprint of the lines, so the same dump is recognised in any order.
     """
     parsed = checkpoint(parsed)
-    fingerprint = F.hex(F.bit_xor(F.xxhash64("line_id", "line")))
-    total, good, digest = parsed.agg(
-        F.count("*"), F.count_if(quarantine.is_accepted()), fingerprint
-    ).first()
-    name = f"dump-{total}-{digest}"
+    name = "dump-" + fingerprint(parsed.select("line_id", "line"))
     rejected = quarantine.quarantined(parsed, "line_id")
     files.publish(parsed.sparkSession, f"{output}/quarantine/source={name}", rejected.write.parquet)
-    return quarantine.accepted(parsed), name, {"n_accepted": good, "n_quarantined": total - good}
+    return quarantine.accepted(parsed), name, quarantine.count_statuses(parsed)
 
 
 def listing_table(spark: SparkSession, output: str) -> MergeTable:
@@ -69,7 +65,7 @@ def merge_listing_dump(listings: DataFrame, dump: DataFrame, output: str) -> Job
         .otherwise("inserted")
     )
     rows = table.read().select(*json_dumps.LISTING_FIELDS, "line_id", action.alias("action"))
-    return finish(rows, output, **counts)
+    return finish(rows, output, lines=counts)
 
 
 def _cell_table(spark: SparkSession, output: str) -> MergeTable:
@@ -106,7 +102,7 @@ def refresh_attribute_cells(
     old = lookup(read_attribute_cells(spark, output), named, "business_id", "left_semi")
     current = lookup(dumped.read(), named, "business_id", "left_semi")
     changes = cells.add(cell_changes(old, attribute_cells(filter_business(current, state))))
-    return finish(changes, output, **counts)
+    return finish(changes, output, lines=counts)
 
 
 def noun_count_table(spark: SparkSession, output: str) -> MergeTable:
@@ -142,4 +138,4 @@ def update_noun_counts(
     added = noun_counts(tips_in_state(lines, states_for(lines, listings), state), lexicon)
     table.add(added.withColumns({"n_before": F.lit(0), "n_added": F.col("n")}), name)
     rows = table.read().withColumn("n", F.col("n_before") + F.col("n_added"))
-    return finish(rows, output, **counts)
+    return finish(rows, output, lines=counts)

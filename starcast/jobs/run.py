@@ -2,14 +2,18 @@
 
 import logging
 from collections.abc import Callable
-from typing import Any, NamedTuple
+from functools import reduce
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.sources import files
 
 logger = logging.getLogger(__name__)
 
+Model = TypeVar("Model")
+
 
 class JobResult(NamedTuple):
     """A job's main table and the figures that describe the run."""
@@ -25,6 +29,14 @@ def finish(rows: DataFrame, output: str, **figures: Any) -> JobResult:
     return JobResult(rows, report)
 
 
+def fingerprint(*inputs: DataFrame) -> str:
+    """A short name for the content of some tables, whatever the order of their rows."""
+    hashes = (rows.select(F.xxhash64(F.lit(at), "*")) for at, rows in enumerate(inputs))
+    all_hashes = reduce(DataFrame.union, hashes).toDF("hash")
+    count, digest = all_hashes.agg(F.count("*"), F.hex(F.bit_xor("hash"))).first()
+    return f"{count}-{digest}"
+
+
 def pin_settings(spark: SparkSession, folder: str, **settings: Any) -> None:
     """Record the settings of a folder's first run, and refuse a later run with other ones."""
     path = f"{folder}/_settings.json"
@@ -37,8 +49,8 @@ def pin_settings(spark: SparkSession, folder: str, **settings: Any) -> None:
 class RunFolder:
     """A job's stages, each of which appears in the folder only once it is complete.
 
-    Running the job again on the same folder reuses what is there and does the rest. A folder
-    belongs to one set of inputs and settings, and other settings are refused.
+    Running the job again on the same folder reuses what is there and does the rest. A run with
+    other settings is refused, so batch jobs count the `fingerprint` of their inputs among those.
     """
 
     def __init__(self, spark: SparkSession, path: str, **settings: Any):
@@ -56,7 +68,9 @@ class RunFolder:
         """A stage that is a Parquet table, as stored."""
         return self.spark.read.parquet(self.stage(name, lambda draft: build().write.parquet(draft)))
 
-    def model(self, name: str, fit: Callable[[], Any], load: Callable[[SparkSession, str], Any]):
+    def model(
+        self, name: str, fit: Callable[[], Model], load: Callable[[SparkSession, str], Model]
+    ) -> Model:
         """A stage that is a model: fitted and saved the first time, and loaded after that."""
         path = f"{self.path}/{name}"
         if files.exists(self.spark, path):

@@ -110,6 +110,8 @@ def test_a_stopped_run_reuses_its_finished_stages(spark, medium_tables, tmp_path
         patch.setattr(ListingEncoder, "fit", stop)
         rows, _ = jobs.listings_to_forest_ratings(listings, str(tmp_path))
     assert finished and file_stamps(tmp_path / "examples") == finished
+    with pytest.raises(ValueError, match="was started with"):
+        jobs.listings_to_forest_ratings(listings.withColumn("stars", F.lit(3.0)), str(tmp_path))
 
     assert_beats_the_mean(rows.toPandas())
     assert_columns_match_sql(rows, features_sql.ALL_EXAMPLES, medium_tables)

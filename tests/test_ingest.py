@@ -118,7 +118,8 @@ def test_portions_of_a_dump_may_come_in_any_order(listings, dump, tmp_path):
         pieced, _ = refresh.merge_listing_dump(listings, dump.where(portion), f"{tmp_path}/pieced")
     assert_same_rows(pieced.collect(), whole.collect())
     rejected = dump.sparkSession.read.parquet(f"{tmp_path}/whole/quarantine")
-    assert rejected.count() == report["n_quarantined"] == dump.count() - 9
+    assert report["lines"]["ok"] == 9
+    assert rejected.count() == sum(report["lines"].values()) - 9 == dump.count() - 9
 
 
 def test_refreshed_cells_equal_a_full_rebuild(spark, listings, dump, tmp_path):
