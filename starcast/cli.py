@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.defaults import EXAMPLE_KEY
 from starcast.jobs import advice, attributes, exports, features, forest, ingest, network, refresh
 from starcast.models.network_training import TrainingSettings
 from starcast.operators.examples import commonest_width
@@ -42,6 +43,7 @@ JOBS = {
     "categorical-slots": exports.find_categorical_slots,
     "forest-regression": forest.run_forest_regression,
     "forest-fit": forest.describe_forest,
+    "forest-predict": forest.score_table,
     "forest-by-state": forest.train_forest_by_state,
     "listings-to-forest": forest.listings_to_forest_ratings,
     "score-listings": forest.score_listings,
@@ -86,7 +88,7 @@ OPTIONS = {
     "output": dict(help="where to write"),
     "nouns_output": dict(help="where to write the nouns as text"),
     "state": dict(help="the state to take, compared exactly"),
-    "key": dict(help="the column that tells examples apart; row positions if there is none"),
+    "key": dict(help="the column that tells examples apart; else example_id, or row positions"),
     "width": dict(type=int, default=None, help="slots per example; else the commonest width"),
     "seed": dict(type=int, help="the seed of all random choices"),
     "train_share": dict(type=float, help="an example's chance of being trained on"),
@@ -176,7 +178,7 @@ def _job_arguments(spark: SparkSession, job: Callable, options: dict[str, Any])
         if name == "settings":
             return TrainingSettings(*(options[field.name] for field in fields(TrainingSettings)))
         if name == "examples":
-            return outputs.read_examples(spark, options[name], options.get("key", "example_id"))
+            return outputs.read_examples(spark, options[name], options.get("key", EXAMPLE_KEY))
         if name in ("feature_lines", "label_lines"):
             paths = _by_subset(options[name], TEST if job is network.validate_network else TRAIN)
             return inputs.read_csv_lines(spark, paths, options["keyed"])

@@ -9,8 +9,9 @@ TIP_WIDTH = 30
 
 # Stored examples hold the category slots followed by 39 attribute cells.
 EXAMPLE_WIDTH = 59
-HIDDEN_UNITS = 10
+EXAMPLE_KEY = "example_id"
 
+HIDDEN_UNITS = 10
 TRAIN_SHARE = 0.7
 HOLDOUT_SIZE = 680
 BATCH_SIZE = 100

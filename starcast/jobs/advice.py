@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.defaults import EXAMPLE_KEY
 from starcast.jobs.run import JobResult, finish
 from starcast.models import network_scoring
 from starcast.models.network import Network
@@ -30,7 +31,7 @@ def suggest_attributes(
     examples: DataFrame,
     model: str,
     output: str,
-    key: str = "example_id",
+    key: str = EXAMPLE_KEY,
     min_rise: float = network_scoring.MIN_RISE,
 ) -> JobResult:
     """Find with a saved network which attributes each business should add, best first."""

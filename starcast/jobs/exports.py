@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from starcast.defaults import EXAMPLE_WIDTH, HOLDOUT_SIZE, SEED
+from starcast.defaults import EXAMPLE_KEY, EXAMPLE_WIDTH, HOLDOUT_SIZE, SEED
 from starcast.jobs.run import JobResult, finish
 from starcast.models.slot_index import SlotIndex
 from starcast.operators.examples import count_usable, usable_examples
@@ -15,7 +15,7 @@ from starcast.sources.csv_matrix import read_training_files, write_training_file
 def export_training_set(
     examples: DataFrame,
     output: str,
-    key: str = "example_id",
+    key: str = EXAMPLE_KEY,
     width: int = EXAMPLE_WIDTH,
     keyed: bool = True,
 ) -> JobResult:
@@ -43,7 +43,7 @@ def write_split_files(split: DataFrame, output: str, key: str | None) -> None:
 def export_holdout(
     examples: DataFrame,
     output: str,
-    key: str = "example_id",
+    key: str = EXAMPLE_KEY,
     width: int = EXAMPLE_WIDTH,
     holdout: int = HOLDOUT_SIZE,
     seed: int = SEED,

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.defaults import EXAMPLE_WIDTH, SEED, TRAIN_SHARE
-from starcast.functions.numeric import rmse
+from starcast.defaults import EXAMPLE_KEY, EXAMPLE_WIDTH, SEED, TRAIN_SHARE
+from starcast.functions.numeric import is_finite_vector, rmse
 from starcast.jobs.run import JobResult, RunFolder, fingerprint, finish
 from starcast.models.encoder import ListingEncoder
 from starcast.models.forest import Forest, read_forest_nodes
@@ -34,7 +34,7 @@ STATE_EXAMPLES = "business_id string, state string, split string, label double"
 def run_forest_regression(
     examples: DataFrame,
     output: str,
-    key: str = "example_id",
+    key: str = EXAMPLE_KEY,
     width: int = EXAMPLE_WIDTH,
     train_share: float = TRAIN_SHARE,
     seed: int = SEED,
@@ -67,7 +67,7 @@ def run_forest_regression(
 def describe_forest(
     examples: DataFrame,
     output: str,
-    key: str = "example_id",
+    key: str = EXAMPLE_KEY,
     width: int = EXAMPLE_WIDTH,
     seed: int = SEED,
 ) -> JobResult:
@@ -79,6 +79,18 @@ def describe_forest(
     return finish(read_forest_nodes(spark, output), output, n_train=forest.n_train)
 
 
+def score_table(examples: DataFrame, model: str, output: str, key: str = EXAMPLE_KEY) -> JobResult:
+    """Write a saved forest's predictions, as CSV, for the vectors of a table that fit it."""
+    spark = examples.sparkSession
+    files.require_absent(spark, output)
+    forest = Forest.load(spark, model)
+    fitting = examples.where(is_finite_vector("features", forest.width))
+    rows = checkpoint(forest.predict(fitting).select(key, "prediction"))
+    write_predictions(rows, output)
+    predicted = rows.count()
+    return finish(rows, output, n_predictions=predicted, n_unusable=examples.count() - predicted)
+
+
 def listings_to_forest_ratings(
     listings: DataFrame, output: str, train_share: float = TRAIN_SHARE, seed: int = SEED
 ) -> JobResult:

@@ -18,7 +18,7 @@ def _store(parsed: DataFrame, key: str, output: str, strict: bool) -> JobResult:
     checked = quarantine.require_accepted(parsed, key) if strict else parsed
     files.publish(spark, output, lambda draft: quarantine.write_with_quarantine(checked, draft))
     rows = quarantine.read_with_quarantine(spark, output, parsed.schema)
-    return finish(rows, output, lines=quarantine.count_statuses(rows))
+    return finish(rows, output, **quarantine.count_lines(rows))
 
 
 def ingest_listings(dump: DataFrame, output: str, strict: bool = False) -> JobResult:

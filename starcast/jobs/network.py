@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.defaults import EXAMPLE_WIDTH, HOLDOUT_SIZE
+from starcast.defaults import EXAMPLE_KEY, EXAMPLE_WIDTH, HOLDOUT_SIZE
 from starcast.jobs.exports import write_split_files
 from starcast.jobs.ingest import ingest_pairs
 from starcast.jobs.run import JobResult, RunFolder, fingerprint, finish
@@ -73,13 +73,13 @@ def train_network(
     """
     spark = feature_lines.sparkSession
     lines, model = _train_from_lines(feature_lines, label_lines, output, width, settings)
-    return finish(read_parameters(spark, model), output, lines=quarantine.count_statuses(lines))
+    return finish(read_parameters(spark, model), output, **quarantine.count_lines(lines))
 
 
 def train_network_on_table(
     examples: DataFrame,
     output: str,
-    key: str = "example_id",
+    key: str = EXAMPLE_KEY,
     width: int = EXAMPLE_WIDTH,
     settings: TrainingSettings = TrainingSettings(),
 ) -> JobResult:
@@ -104,11 +104,11 @@ def validate_network(
         network.inputs,
     )
     scored = _score(network, quarantine.accepted(lines), "line_no", output)
-    statuses = report["lines"]
-    return finish(scored, output, lines=statuses, n_predictions=statuses.get(quarantine.OK, 0))
+    counts = {name: report[name] for name in ("n_left_out", "lines")}
+    return finish(scored, output, n_predictions=report["lines"].get(quarantine.OK, 0), **counts)
 
 
-def score_table(examples: DataFrame, model: str, output: str, key: str = "example_id") -> JobResult:
+def score_table(examples: DataFrame, model: str, output: str, key: str = EXAMPLE_KEY) -> JobResult:
     """Score every vector of a feature table with a saved network; a damaged one gets null."""
     spark = examples.sparkSession
     files.require_absent(spark, output)
@@ -131,7 +131,7 @@ def run_network_regression(
     held_out = quarantine.accepted(lines).where(is_test("subset"))
     scored = _score(Network.load(spark, model), held_out, "line_no", output)
     rows, error = with_rmse(scored)
-    return finish(rows, output, lines=quarantine.count_statuses(lines), test_rmse=error)
+    return finish(rows, output, **quarantine.count_lines(lines), test_rmse=error)
 
 
 def listings_to_network_ratings(

@@ -25,7 +25,7 @@ CELL_CHANGE = (
 )
 
 
-def _take_in(parsed: DataFrame, output: str) -> tuple[DataFrame, str, dict[str, int]]:
+def _take_in(parsed: DataFrame, output: str) -> tuple[DataFrame, str, dict]:
     """Quarantine a parsed dump's bad lines. Returns its good rows, its name and its counts.
 
     The name is a fingerprint of the lines, so the same dump is recognised in any order.
@@ -34,7 +34,7 @@ def _take_in(parsed: DataFrame, output: str) -> tuple[DataFrame, str, dict[str,
     name = "dump-" + fingerprint(parsed.select("line_id", "line"))
     rejected = quarantine.quarantined(parsed, "line_id")
     files.publish(parsed.sparkSession, f"{output}/quarantine/source={name}", rejected.write.parquet)
-    return quarantine.accepted(parsed), name, quarantine.count_statuses(parsed)
+    return quarantine.accepted(parsed), name, quarantine.count_lines(parsed)
 
 
 def listing_table(spark: SparkSession, output: str) -> MergeTable:
@@ -65,7 +65,7 @@ def merge_listing_dump(listings: DataFrame, dump: DataFrame, output: str) -> Job
         .otherwise("inserted")
     )
     rows = table.read().select(*json_dumps.LISTING_FIELDS, "line_id", action.alias("action"))
-    return finish(rows, output, lines=counts)
+    return finish(rows, output, **counts)
 
 
 def _cell_table(spark: SparkSession, output: str) -> MergeTable:
@@ -102,7 +102,7 @@ def refresh_attribute_cells(
     old = lookup(read_attribute_cells(spark, output), named, "business_id", "left_semi")
     current = lookup(dumped.read(), named, "business_id", "left_semi")
     changes = cells.add(cell_changes(old, attribute_cells(filter_business(current, state))))
-    return finish(changes, output, lines=counts)
+    return finish(changes, output, **counts)
 
 
 def noun_count_table(spark: SparkSession, output: str) -> MergeTable:
@@ -138,4 +138,4 @@ def update_noun_counts(
     added = noun_counts(tips_in_state(lines, states_for(lines, listings), state), lexicon)
     table.add(added.withColumns({"n_before": F.lit(0), "n_added": F.col("n")}), name)
     rows = table.read().withColumn("n", F.col("n_before") + F.col("n_added"))
-    return finish(rows, output, lines=counts)
+    return finish(rows, output, **counts)

@@ -72,6 +72,11 @@ class Forest:
         )
         return cls(regressor.fit(placed), n_train)
 
+    @property
+    def width(self) -> int:
+        """The number of feature slots that the forest was trained on."""
+        return 0 if self.model is None else self.model.numFeatures
+
     def predict(
         self, rows: DataFrame, features: str = "features", output: str = "prediction"
     ) -> DataFrame:

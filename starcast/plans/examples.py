@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.defaults import EXAMPLE_WIDTH
+from starcast.defaults import EXAMPLE_KEY, EXAMPLE_WIDTH
 from starcast.jobs import exports
 from starcast.models.slot_index import SlotIndex
 from starcast.operators import examples, splits
@@ -11,8 +11,6 @@ from starcast.session import scratch_path
 from starcast.sources import csv_matrix, outputs
 from starcast.sources.tables import load, scan, table_path
 
-KEY = "example_id"
-
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.usable_examples(load(spark, data_dir, "rated_examples"), EXAMPLE_WIDTH)
@@ -20,12 +18,14 @@ def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_keyed_csv(spark: SparkSession, path: str, width: int) -> DataFrame:
     lines = csv_matrix.read_csv_lines(spark, path, key_type="bigint")
-    return csv_matrix.parse_matrix(lines, width).select(F.col("line_no").alias(KEY), "features")
+    parsed = csv_matrix.parse_matrix(lines, width)
+    return parsed.select(F.col("line_no").alias(EXAMPLE_KEY), "features")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable split into 70% training rows and 30% test rows."""
-    return splits.train_test_split(scan(spark, data_dir, "rated_examples").drop("features"), KEY)
+    labels = scan(spark, data_dir, "rated_examples").drop("features")
+    return splits.train_test_split(labels, EXAMPLE_KEY)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffle_minibatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's place in the fixed batches that every epoch reuses."""
     usable = examples.usable_examples(scan(spark, data_dir, "rated_examples"), EXAMPLE_WIDTH)
-    return splits.shuffle_minibatches(usable.drop("features"), KEY)
+    return splits.shuffle_minibatches(usable.drop("features"), EXAMPLE_KEY)
 
 
 def export_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +49,14 @@ def export_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_csv_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a label CSV of the usable examples holds."""
     path = scratch_path(spark, "labels")
-    csv_matrix.write_labels(_usable(spark, data_dir), path, KEY)
-    return _read_keyed_csv(spark, path, 1).select(KEY, F.col("features")[0].alias("label"))
+    csv_matrix.write_labels(_usable(spark, data_dir), path, EXAMPLE_KEY)
+    return _read_keyed_csv(spark, path, 1).select(EXAMPLE_KEY, F.col("features")[0].alias("label"))
 
 
 def sink_csv_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a feature CSV of the usable examples holds."""
     path = scratch_path(spark, "features")
-    csv_matrix.write_features(_usable(spark, data_dir), path, KEY)
+    csv_matrix.write_features(_usable(spark, data_dir), path, EXAMPLE_KEY)
     return _read_keyed_csv(spark, path, EXAMPLE_WIDTH)
 
 

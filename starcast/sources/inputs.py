@@ -21,7 +21,9 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def _good_lines(parsed: DataFrame, path: str) -> DataFrame:
     parsed = checkpoint(parsed.drop("line"))
-    logger.info("lines of %s: %s", path, quarantine.count_statuses(parsed))
+    counts = quarantine.count_lines(parsed)
+    if counts["n_left_out"]:
+        logger.warning("leaving out bad lines of %s: %s", path, counts)
     return quarantine.accepted(parsed)
 
 

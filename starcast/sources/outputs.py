@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcast.defaults import EXAMPLE_KEY
 from starcast.functions.literals import empty_table
 from starcast.sources import files
 from starcast.sources.file_positions import with_file_position
@@ -29,14 +30,14 @@ def write_vector_table(examples: DataFrame, path: str) -> None:
     examples.withColumn("features", array_to_vector(F.col("features"))).write.parquet(path)
 
 
-def read_examples(spark: SparkSession, path: str, key: str = "example_id") -> DataFrame:
+def read_examples(spark: SparkSession, path: str, key: str = EXAMPLE_KEY) -> DataFrame:
     """A Parquet training table as (key, label, features).
 
-    Features may be stored as arrays or as MLlib vectors. A table that lacks the key column gets
-    its rows' positions as the key.
+    Features may be stored as arrays or as MLlib vectors. Unless another key is named, a table
+    without an `example_id` gets its rows' positions as one.
     """
     stored = spark.read.parquet(path)
-    if key not in stored.columns:
+    if key == EXAMPLE_KEY and key not in stored.columns:
         stored = with_file_position(stored, key)
     features = F.col("features")
     if isinstance(stored.schema["features"].dataType, VectorUDT):

@@ -4,6 +4,8 @@ Parsers give every line a `status`. One pass then writes the typed rows to `outc
 the other lines, with their text, to `outcome=quarantined`, so both appear together.
 """
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,6 +46,7 @@ def read_with_quarantine(spark: SparkSession, path: str, schema: StructType) ->
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-def count_statuses(parsed: DataFrame) -> dict[str, int]:
-    """The number of lines with each status."""
-    return dict(sorted(parsed.groupBy("status").count().collect()))
+def count_lines(parsed: DataFrame) -> dict[str, Any]:
+    """Figures for a report: how many lines are left out, and the `lines` with each status."""
+    statuses = dict(sorted(parsed.groupBy("status").count().collect()))
+    return {"n_left_out": sum(statuses.values()) - statuses.get(OK, 0), "lines": statuses}

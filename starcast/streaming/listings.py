@@ -68,6 +68,7 @@ def rate_listings(
     """Append a predicted rating for each arriving listing.
 
     The model is trained on the stored listings on the first run, and arrivals never change it.
+    Lines that are bad or lack a list get no rating; `upsert_listings` quarantines the bad ones.
     """
     spark = listings.sparkSession
     model = RunFolder(spark, output, seed=seed).model(

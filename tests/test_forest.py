@@ -15,7 +15,7 @@ from starcast.operators.listings import filter_business
 from starcast.operators.splits import is_test, train_test_split
 from starcast.plans import features_sql, forest_sql, listings_sql
 from starcast.plans import forest as queries
-from starcast.plans.shared_sql import USABLE
+from starcast.plans.shared_sql import SCORABLE, USABLE
 from starcast.sources.tables import scan
 from tests.helpers import (
     Stopped,
@@ -57,6 +57,11 @@ def test_the_regression_job_beats_the_mean_and_stores_everything(spark, medium_t
     with pytest.raises(FileExistsError):
         jobs.run_forest_regression(examples, output)
 
+    rescored, counts = jobs.score_table(examples, f"{output}/model", f"{tmp_path}/again")
+    held_out = rows.where(is_test()).select("example_id", "prediction")
+    assert set(held_out.collect()) < set(rescored.collect())
+    assert counts["n_predictions"] == len(run_sql(SCORABLE, medium_tables)[1])
+
 
 def test_neither_test_labels_nor_row_order_change_predictions(spark, medium_tables, tmp_path):
     usable = usable_examples(scan(spark, medium_tables, "rated_examples"), 59)

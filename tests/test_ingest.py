@@ -51,7 +51,7 @@ def test_trusted_json_is_read_with_or_without_a_schema(spark, tmp_path):
 def test_bad_lines_are_quarantined_with_their_text(spark, tmp_path):
     dump = table(spark, "tip_json", [(1, '{"business_id": "a"}'), (2, "{oops"), (3, "{}")])
     _, report = ingest.ingest_tips(dump, f"{tmp_path}/tips")
-    assert report["lines"] == {"ok": 1, "malformed": 1, "no_id": 1}
+    assert report["lines"] == {"ok": 1, "malformed": 1, "no_id": 1} and report["n_left_out"] == 2
     good = spark.read.parquet(f"{tmp_path}/tips/outcome=accepted")
     bad = spark.read.parquet(f"{tmp_path}/tips/outcome=quarantined")
     assert good.select("line_id", "business_id").collect() == [(1, "a")]
