@@ -20,12 +20,14 @@ def build_listing_features(
 ) -> JobResult:
     """Write a state's training table: (business_id, label, features).
 
-    The features are the mean category vector followed by one cell per attribute key.
+    The features are the mean category vector followed by one cell per attribute key. The encoder
+    is saved in `<output>/_encoder`, which Parquet readers skip, to encode new listings alike.
     """
     files.require_absent(listings.sparkSession, output)
     taken = filter_business(listings, state)
     encoder = ListingEncoder.fit(taken, seed)
     examples = write_table(encoder.examples(taken), output)
+    encoder.save(listings.sparkSession, f"{output}/_encoder")
     return finish(examples, output, n_examples=examples.count(), width=len(encoder.slot_keys))
 
 

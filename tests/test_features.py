@@ -165,6 +165,9 @@ def test_feature_jobs_store_their_outputs_and_refuse_to_overwrite(spark, small_t
     stored = spark.read.parquet(f"{tmp_path}/examples")
     assert stored.columns == ["business_id", "label", "features"]
     assert stored.count() == report["n_examples"] > 0
+    encoder = ListingEncoder.load(spark, f"{tmp_path}/examples/_encoder")
+    encoded_again = encoder.examples(filter_business(listings, "PA"))
+    assert sorted(encoded_again.collect()) == sorted(stored.collect())
     jobs.build_tip_features(listings, tips, lexicon, f"{tmp_path}/vectors", f"{tmp_path}/nouns")
     nouns = [token for (token,) in run_sql(tips_sql.SINK_TEXT_NOUNS, small_tables)[1]]
     assert sorted(lines_of(tmp_path / "nouns")) == sorted(nouns)
