@@ -1,16 +1,22 @@
 """The Spark session, its shared scratch folder and concurrent job submission."""
 
+import io
 import operator
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.sources import files
+
 CONCURRENT_JOBS = 8
 
 SESSION_SETTINGS = {
@@ -20,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_contexts_with_library = weakref.WeakSet()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master and resources come from `spark-submit` or from `settings`."""
@@ -44,6 +52,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this package, whether or not it is installed on their machines."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    # A package that is no folder came from `--py-files`, so the executors have it already.
+    if context in _contexts_with_library or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = f"{scratch_path(spark, package.name)}.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+    _contexts_with_library.add(context)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     _shared_folder(rows.sparkSession)
