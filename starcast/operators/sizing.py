@@ -9,9 +9,6 @@ from pyspark.sql.types import ArrayType, NumericType, StructField
 BROADCAST_SETTING = "spark.starcast.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 128 * 2**20
 
-# Estimates come from compressed files, whose rows are taken to grow by up to this factor.
-ESTIMATE_MARGIN = 32
-
 ROW_OVERHEAD_BYTES = 32
 WORD_BYTES = 8
 
@@ -41,19 +38,13 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def _is_clearly_under(table: DataFrame, limit: int) -> bool:
-    # The estimate is worth something only for files, and it takes every list to hold one element.
-    is_flat = not any(isinstance(field.dataType, ArrayType) for field in table.schema)
-    return is_flat and estimated_bytes(table) * ESTIMATE_MARGIN < limit and bool(table.inputFiles())
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is small enough to send to every executor.
 
-    It is measured, unless it comes from files that are far too small for it to reach the limit.
+    It is always measured, since the size of compressed files sets no bound on that of their rows.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
-    return _is_clearly_under(table, limit) or measured_bytes(table) < limit
+    return limit > 0 and measured_bytes(table) < limit
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
