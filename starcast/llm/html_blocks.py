@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import attrgetter
 from typing import NamedTuple
 
 # Elements by their part in HTML.
@@ -70,7 +71,7 @@ class _Context(NamedTuple):
     in_link: bool = False
     in_furniture: bool = False
     in_content: bool = False
-    in_article: bool = False
+    in_lead: bool = False
 
 
 @lru_cache(4096)
@@ -95,7 +96,7 @@ def _inside(outer: _Context, tag: str, start: re.Match) -> _Context:
     is_lead = (
         tag == "main"
         or (tag == "article" and HEADLINE_OR_ARTICLE.search(start.string, start.end())[1])
-        or (tag == "h1" and outer.in_article)
+        or (tag == "h1" and outer.in_lead)
     )
     in_furniture = is_furniture or (outer.in_furniture and not is_lead)
     return _Context(
@@ -106,7 +107,7 @@ def _inside(outer: _Context, tag: str, start: re.Match) -> _Context:
         outer.in_link or (tag == "a" and "href" in start[3].lower()),
         in_furniture,
         outer.in_content or is_content,
-        not in_furniture if tag == "article" else outer.in_article,
+        outer.in_lead or (tag == "article" and bool(is_lead) and not in_furniture),
     )
 
 
@@ -165,12 +166,15 @@ def text_blocks(page: str) -> list[Block]:
     # Text that has a container to itself, as in a div per paragraph, counts in the one around that.
     occupants = Counter(context.containers[0] for *_, context in found)
     homes, by_home, in_content = [], Counter(), 0
+    # An article with a headline outranks any wrapper that is merely named like content.
+    has_lead = any(context.in_lead for *_, context in found)
+    is_content = attrgetter("in_lead" if has_lead else "in_content")
     for _, count, link_density, context in found:
         inner, outer = context.containers
         homes.append(outer if context.block in CONTAINERS and occupants[inner] == 1 else inner)
         free_words = 0 if context.in_furniture else count * (1 - link_density)
         by_home[homes[-1]] += free_words
-        in_content += free_words * context.in_content
+        in_content += free_words * is_content(context)
     total = by_home.total() or 1
     return [
         Block(
@@ -178,7 +182,7 @@ def text_blocks(page: str) -> list[Block]:
             context.block in HEADINGS,
             context.block in PARAGRAPHS,
             context.in_furniture,
-            context.in_content and not context.in_furniture,
+            is_content(context) and not context.in_furniture,
             by_home[home] / total,
             in_content / total,
         )
