@@ -1,5 +1,6 @@
 """What jobs share: their result, and the folder that makes a long job restartable."""
 
+import json
 import logging
 from collections.abc import Callable
 from functools import reduce
@@ -14,6 +15,8 @@ logger = logging.getLogger(__name__)
 
 Model = TypeVar("Model")
 
+SETTINGS_FILE = "_settings.json"
+
 
 class JobResult(NamedTuple):
     """A job's main table and the figures that describe the run."""
@@ -33,16 +36,21 @@ def fingerprint(*inputs: DataFrame) -> str:
     """A short name for the content of some tables, whatever the order of their rows."""
     hashes = (rows.select(F.xxhash64(F.lit(at), "*")) for at, rows in enumerate(inputs))
     all_hashes = reduce(DataFrame.union, hashes).toDF("hash")
-    count, digest = all_hashes.agg(F.count("*"), F.hex(F.bit_xor("hash"))).first()
-    return f"{count}-{digest}"
+    count, total = all_hashes.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(38)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016X}"
+
+
+def pinned_settings(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The settings of a folder's first run."""
+    return files.read_json(spark, f"{folder}/{SETTINGS_FILE}")
 
 
 def pin_settings(spark: SparkSession, folder: str, **settings: Any) -> None:
     """Record the settings of a folder's first run, and refuse a later run with other ones."""
-    path = f"{folder}/_settings.json"
+    path = f"{folder}/{SETTINGS_FILE}"
     if not files.publish(spark, path, lambda draft: files.write_json(spark, draft, settings)):
-        pinned = files.read_json(spark, path)
-        if pinned != settings:
+        pinned = pinned_settings(spark, folder)
+        if pinned != json.loads(json.dumps(settings)):
             raise ValueError(f"{folder} was started with {pinned}, not with {settings}")
 
 

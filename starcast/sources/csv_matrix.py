@@ -16,15 +16,16 @@ NUMERIC_LINE = r"\A[0-9eE+\-.,]*+\z"
 
 
 def read_csv_lines(
-    spark: SparkSession, path: str, subset: str = "train", key_type: str | None = None
+    spark: SparkSession, path: str | list[str], subset: str = "train", key_type: str | None = None
 ) -> DataFrame:
-    """A CSV file or folder as raw (line_no, subset, line) rows. A missing path is an error.
+    """CSV files or folders as raw (line_no, subset, line) rows. A missing path is an error.
 
     Plain files are numbered by line position. With `key_type`, the files are taken to be keyed,
     and each line's first cell becomes its `line_no`.
     """
     if key_type is None:
-        lines = with_file_position(spark.read.text(path), "line_no").toDF("line_no", "line")
+        scans = map(spark.read.text, [path] if isinstance(path, str) else path)
+        lines = with_file_position("line_no", *scans).toDF("line_no", "line")
     else:
         parts = F.split("value", ",", 2)
         key = F.try_url_decode(parts[0]).try_cast(key_type)

@@ -1,32 +1,47 @@
 """Giving the rows of keyless files their position as a key."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup
 from starcast.session import checkpoint
 
-SHIFT_SCHEMA = "_file string, _start bigint, _shift bigint"
+SPLIT = ["_input", "_file", "_start"]
+
+
+def with_split(scanned: DataFrame, place: int = 0) -> DataFrame:
+    """Mark freshly scanned or streamed rows with the file split that they come from."""
+    split = [F.lit(place), F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
+    return scanned.withColumns(dict(zip(SPLIT, split)))
 
 
-def with_file_position(scanned: DataFrame, name: str) -> DataFrame:
-    """Number freshly scanned rows from 1, counting on through the files in name order.
+def number_splits(marked: DataFrame) -> DataFrame:
+    """Replace the marks by `position` overall, `file_name` and `file_line`, counted from 1.
 
     Rows are numbered within their file split, with no shuffle. The splits' sizes, one small record
     each, then give the offsets. How Spark splits files depends on the executors that it has at the
     moment, so the scan is checkpointed and never repeated.
     """
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_start": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    located = checkpoint(scanned.withColumns(place))
-    splits = located.groupBy("_file", "_start").agg(F.min("_row"), F.count("*")).collect()
-    shifts, position = [], 1
-    for file, start, first_row, size in sorted(splits):
-        shifts.append((file, start, position - first_row))
-        position += size
-    shift_table = scanned.sparkSession.createDataFrame(shifts, SHIFT_SCHEMA)
-    numbered = lookup(located, shift_table, ["_file", "_start"], "left")
-    return numbered.select((F.col("_row") + F.col("_shift")).alias(name), *scanned.columns)
+    located = checkpoint(marked.withColumn("_row", F.monotonically_increasing_id()))
+    splits = located.groupBy(SPLIT).agg(F.max("_row").alias("last"), F.count("*").alias("size"))
+    in_file = Window.partitionBy("_input", "_file").orderBy("_start")
+    shifts = splits.select(
+        *SPLIT,
+        (F.sum("size").over(Window.orderBy(*SPLIT)) - F.col("last")).alias("_shift"),
+        (F.sum("size").over(in_file) - F.col("last")).alias("_file_shift"),
+    )
+    return lookup(located, checkpoint(shifts), SPLIT, "left").select(
+        *marked.drop(*SPLIT).columns,
+        (F.col("_row") + F.col("_shift")).alias("position"),
+        F.substring_index("_file", "/", -1).alias("file_name"),
+        (F.col("_row") + F.col("_file_shift")).alias("file_line"),
+    )
+
+
+def with_file_position(name: str, *scans: DataFrame) -> DataFrame:
+    """Number freshly scanned rows from 1: scan after scan, and their files in name order."""
+    marked = reduce(DataFrame.union, (with_split(scan, at) for at, scan in enumerate(scans)))
+    rows = marked.select(*SPLIT, F.struct(*scans[0].columns).alias("row"))
+    return number_splits(rows).select(F.col("position").alias(name), "row.*")

@@ -3,10 +3,14 @@
 import json
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+HIDDEN = ("_", ".")
+PARQUET_MAGIC = b"PAR1"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -32,14 +36,36 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(HIDDEN))
+
+
+def _first_bytes(file_system, statuses, count: int) -> bytes:
+    for status in statuses:
+        if status.isDirectory():
+            inside = file_system.listStatus(status.getPath())
+            shown = (it for it in inside if not it.getPath().getName().startswith(HIDDEN))
+            if found := _first_bytes(file_system, shown, count):
+                return found
+        elif status.getLen():
+            with closing(file_system.open(status.getPath())) as stream:
+                return bytes(stream.readNBytes(count))
+    return b""
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a file, or the first file under a folder, is named like Parquet."""
+    """Whether the first non-empty file at a path or pattern is Parquet, whatever its name."""
     file_system, location = _locate(spark, path)
-    names = children(spark, path) if file_system.isDirectory(location) else []
-    return is_parquet(spark, f"{path}/{names[0]}") if names else path.endswith(".parquet")
+    matches = file_system.globStatus(location) or []
+    return _first_bytes(file_system, matches, len(PARQUET_MAGIC)) == PARQUET_MAGIC
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not taken."""
+    require_absent(spark, target)
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(file_system.makeQualified(location).getParent())
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -80,6 +106,5 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], Any]) -> bool
         return False
     draft = f"{file_system.makeQualified(location).getParent()}/_unfinished-{uuid.uuid4().hex}"
     write(draft)
-    if not file_system.rename(_locate(spark, draft)[1], location):
-        raise OSError(f"could not move {draft} to {path}")
+    move(spark, draft, path)
     return True

@@ -1,7 +1,7 @@
 """Reading a job's inputs from paths, which may hold Parquet tables or raw text files."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,8 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 def _good_lines(parsed: DataFrame, path: str) -> DataFrame:
     parsed = checkpoint(parsed.drop("line"))
     counts = quarantine.count_lines(parsed)
+    if counts["n_left_out"] and quarantine.OK not in counts["lines"]:
+        raise ValueError(f"{path} is no Parquet and has no good JSON line: {counts['lines']}")
     if counts["n_left_out"]:
         logger.warning("leaving out bad lines of %s: %s", path, counts)
     return quarantine.accepted(parsed)
@@ -50,12 +52,17 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     return json_dumps.read_dump(spark, path)
 
 
-def read_csv_lines(spark: SparkSession, paths: Mapping[str, str], keyed: bool = False) -> DataFrame:
-    """Raw CSV lines from a path per subset. A Parquet table of lines brings its own subsets."""
-
-    def read(subset: str, path: str) -> DataFrame:
-        if files.is_parquet(spark, path):
-            return read_table(spark, path, "feature_csv")
-        return csv_matrix.read_csv_lines(spark, path, subset, "string" if keyed else None)
-
-    return reduce(DataFrame.union, (read(subset, path) for subset, path in paths.items()))
+def read_csv_lines(
+    spark: SparkSession, paths: Mapping[str, Sequence[str]], keyed: bool = False
+) -> DataFrame:
+    """Raw CSV lines from the paths of each subset, numbered on through them in the given order.
+
+    A Parquet table of lines brings its own subsets and numbers.
+    """
+    parts, key_type = [], "string" if keyed else None
+    for subset, listed in paths.items():
+        stored = [path for path in listed if files.is_parquet(spark, path)]
+        parts += [read_table(spark, path, "feature_csv") for path in stored]
+        if texts := [path for path in listed if path not in stored]:
+            parts.append(csv_matrix.read_csv_lines(spark, texts, subset, key_type))
+    return reduce(DataFrame.union, parts)

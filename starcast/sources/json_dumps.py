@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.functions import json_lines
 from starcast.functions.evaluation import evaluated_once
 from starcast.session import checkpoint
-from starcast.sources.file_positions import with_file_position
+from starcast.sources.file_positions import number_splits, with_split
 from starcast.sources.quarantine import OK, is_accepted
 
 LISTING_FIELDS = {
@@ -31,11 +31,16 @@ def scan_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
-def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """JSON-lines files as raw (line_id, dumped_at, line) rows, dated by their file's time."""
+def dated_lines(text: DataFrame) -> DataFrame:
+    """Freshly read text as `line`s that are marked with their split and dated by their file."""
     written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    lines = spark.read.text(path).select(written.alias("dumped_at"), F.col("value").alias("line"))
-    return with_file_position(lines, "line_id")
+    return with_split(text.select(written.alias("dumped_at"), F.col("value").alias("line")))
+
+
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """JSON-lines files as raw (line_id, dumped_at, line) rows, with `file_name` and `file_line`."""
+    lines = number_splits(dated_lines(spark.read.text(path)))
+    return lines.withColumnRenamed("position", "line_id")
 
 
 def _with_record(lines: DataFrame) -> DataFrame:

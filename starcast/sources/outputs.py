@@ -38,7 +38,7 @@ def read_examples(spark: SparkSession, path: str, key: str = EXAMPLE_KEY) -> Dat
     """
     stored = spark.read.parquet(path)
     if key == EXAMPLE_KEY and key not in stored.columns:
-        stored = with_file_position(stored, key)
+        stored = with_file_position(key, stored)
     features = F.col("features")
     if isinstance(stored.schema["features"].dataType, VectorUDT):
         features = F.when(features.isNotNull(), vector_to_array(features))

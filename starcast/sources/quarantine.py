@@ -23,9 +23,9 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_accepted()).drop("status", "line")
 
 
-def quarantined(parsed: DataFrame, key: str) -> DataFrame:
-    """The lines that did not pass, as (key, status, line)."""
-    return parsed.where(~is_accepted()).select(key, "status", "line")
+def quarantined(parsed: DataFrame, *keys: str) -> DataFrame:
+    """The lines that did not pass, as (*keys, status, line)."""
+    return parsed.where(~is_accepted()).select(*keys, "status", "line")
 
 
 def require_accepted(parsed: DataFrame, key: str) -> DataFrame:

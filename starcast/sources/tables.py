@@ -19,6 +19,7 @@ SCHEMAS = {
     "feature_csv": CSV_LINES,
     "label_csv": CSV_LINES,
     "network_weights": "param string, i int, j int, weight double, velocity double",
+    "tagged_tips": "tagged_id bigint, subset string, text string, tags array<string>",
 }
 
 # Spreading pays between these sizes: less is quick on one core, more is split by Spark itself.
@@ -64,12 +65,17 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(scan(spark, folder, name))
 
 
+def stream_options(files_per_batch: int) -> dict[str, str]:
+    """The options of a stream of arriving files."""
+    # By default Spark skips a file whose time is a week behind the newest, as a copy's may be.
+    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+
+
 def watch(
     spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the columns of table `name`."""
-    # By default Spark skips a file whose time is a week behind the newest, as a copy's may be.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    options = stream_options(files_per_batch)
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 

@@ -13,8 +13,8 @@ from starcast.sources.tables import SCHEMAS
 def run_sql(sql, folder):
     """The column names and the rows of DuckDB SQL over a folder of tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = database.sql(sql)
         return result.columns, result.fetchall()
 

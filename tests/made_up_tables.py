@@ -25,6 +25,7 @@ COLUMNS = {
     "feature_csv": dict(line_no=LONG, subset=TEXT, line=TEXT),
     "label_csv": dict(line_no=LONG, subset=TEXT, line=TEXT),
     "network_weights": dict(param=TEXT, i=INT, j=INT, weight=DOUBLE, velocity=DOUBLE),
+    "tagged_tips": dict(tagged_id=LONG, subset=TEXT, text=TEXT, tags=TEXTS),
 }
 
 JAN, FEB = datetime(2024, 1, 31, 23, 59, 59), datetime(2024, 2, 1)
@@ -181,6 +182,15 @@ WEIGHTS = [
     *[(*name, 9.0, 9.0) for name in [("W1", 59, 0), ("W1", 0, -1), ("b1", 1, 0), ("W3", 0, 0)]],
 ]
 
+TAGGED_TEXTS = [
+    ("We order\tthe  order.", ["PRP", "VB", "DT", "NN"]),
+    ("pizza 🙂", ["NN", None]),
+    ("too few", ["RB"]),
+    ("untagged", None),
+    (None, []),
+    ("", []),
+]
+
 AWKWARD = {
     "businesses": BUSINESSES,
     "tips": TIPS,
@@ -195,6 +205,9 @@ AWKWARD = {
         if n != 10
     ],
     "network_weights": WEIGHTS,
+    "tagged_tips": [
+        (n, "train" if n < 12 else "test", *row) for n, row in enumerate(TAGGED_TEXTS * 4)
+    ],
 }
 
 EMPTY = {name: [] for name in COLUMNS} | {"lexicon": LEXICON, "network_weights": WEIGHTS}

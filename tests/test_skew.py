@@ -88,3 +88,9 @@ def test_partition_sums_are_merged_as_a_tree(spark):
     expected = [800, sum(range(200, 1000))]
     assert sum_over_partitions(rows, count_and_sum, fan_in=3).tolist() == expected
     assert sum_over_partitions(rows.where("id < 0"), count_and_sum) is None
+
+
+def test_a_table_that_compresses_well_is_not_broadcast(spark, tmp_path):
+    spark.range(3000).selectExpr("repeat('x', 100000) AS text").write.parquet(f"{tmp_path}/t")
+    stored = spark.read.parquet(f"{tmp_path}/t")
+    assert sizing.estimated_bytes(stored) < 4 * 2**20 and not sizing.fits_broadcast(stored)
