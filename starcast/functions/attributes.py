@@ -49,9 +49,9 @@ def attribute_value(entry: Column, false_markers: Sequence[str] = FALSE_MARKERS)
     return value.when(entry.contains(PRICE_MARKER), price).when(entry.isNotNull(), 1)
 
 
-def cell_value(entry: Column) -> Column:
+def cell_value(entry: Column, false_markers: Sequence[str] = FALSE_MARKERS) -> Column:
     """What an entry adds to its key's cell. An unreadable price adds nothing."""
-    return F.coalesce(attribute_value(entry), F.lit(0))
+    return F.coalesce(attribute_value(entry, false_markers), F.lit(0))
 
 
 def has_well_formed_entry(entries: Column | str) -> Column:
@@ -59,14 +59,16 @@ def has_well_formed_entry(entries: Column | str) -> Column:
     return F.exists(entries, is_well_formed)
 
 
-def offered_keys(entries: Column | str) -> Column:
+def offered_keys(entries: Column | str, false_markers: Sequence[str] = FALSE_MARKERS) -> Column:
     """Each entry's key, repeated as often as its value, so that counting keys gives the cells.
 
     The keys of malformed entries are still there; they are the ones that hold a colon.
     """
-    return F.flatten(
-        F.transform(entries, lambda entry: F.array_repeat(attribute_key(entry), cell_value(entry)))
-    )
+
+    def repeated_key(entry: Column) -> Column:
+        return F.array_repeat(attribute_key(entry), cell_value(entry, false_markers))
+
+    return F.flatten(F.transform(entries, repeated_key))
 
 
 def listed_cells(entries: Column | str) -> Column:

@@ -32,9 +32,10 @@ def divide_vector(vector: Column | str, divisor: Column) -> Column:
     return F.transform(vector, lambda element: element / divisor)
 
 
-def sum_vectors(column: str, width: int) -> Column:
+def sum_vectors(column: str, width: int, weight: str | None = None) -> Column:
     """Aggregate: the element-wise sum, as plain sums that combine before the shuffle."""
-    sums = ", ".join(f"sum(`{column}`[{slot}])" for slot in range(width))
+    factor = f" * `{weight}`" if weight else ""
+    sums = ", ".join(f"sum(`{column}`[{slot}]{factor})" for slot in range(width))
     return F.expr(f"array({sums})")
 
 

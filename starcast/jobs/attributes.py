@@ -4,21 +4,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starcast.defaults import STATE
-from starcast.functions.literals import empty_table, literal_table
+from starcast.functions.literals import empty_table
 from starcast.jobs.run import JobResult, finish
 from starcast.models.layout import AttributeLayout, StateLayouts
 from starcast.operators.attributes import count_attribute_names, index_attribute_keys
 from starcast.operators.joins import lookup
 from starcast.operators.listings import filter_business, with_entries
-from starcast.operators.sizing import collect_bounded
 from starcast.sources import files
-from starcast.sources.merge_table import MergeTable, newest_wins
-from starcast.sources.outputs import state_folder
+from starcast.sources.outputs import read_or_empty, state_folder
 
 MATRIX_SCHEMA = "business_id string, state string, stars double, attr_vec array<double>"
-MAX_STATE_FOLDERS = 1_000_000
+LAYOUT_SCHEMA = "state string, attr_keys array<string>"
+
+# Parquet readers skip a folder whose name starts with an underscore.
+LAYOUT_FOLDER = "_layout/keys"
 
 
 def build_attribute_dictionary(
@@ -39,39 +41,44 @@ def build_attribute_dictionary(
     return finish(rows, output, n_slots=len(layout.keys))
 
 
-def layout_table(spark: SparkSession, output: str) -> MergeTable:
-    """Each state's key layout, and the run whose rows are in that layout."""
-    schema = "state string, attr_keys array<string>, run string"
-    return MergeTable(spark, f"{output}/layouts", schema, ["state"], newest_wins(["state"]))
+def read_state_layouts(spark: SparkSession, output: str) -> DataFrame:
+    """Every state's current key layout: (state, attr_keys)."""
+    if not files.children(spark, f"{output}/matrix"):
+        return empty_table(spark, LAYOUT_SCHEMA)
+    return spark.read.schema(LAYOUT_SCHEMA).parquet(f"{output}/matrix/*/{LAYOUT_FOLDER}")
 
 
 def read_state_matrices(spark: SparkSession, output: str) -> DataFrame:
     """Every state's current matrix: (business_id, state, stars, attr_vec)."""
-    filled = layout_table(spark, output).read().where(F.size("attr_keys") > 0)
-    current = collect_bounded(filled.select(state_folder(), "run"), MAX_STATE_FOLDERS, "states")
-    paths = [f"{output}/matrix/folder={folder}/run={run}" for folder, run in current]
-    if not paths:
-        return empty_table(spark, MATRIX_SCHEMA)
-    return spark.read.schema(MATRIX_SCHEMA).parquet(*paths)
+    return read_or_empty(spark, f"{output}/matrix", MATRIX_SCHEMA)
 
 
 def build_state_matrices(listings: DataFrame, output: str, state: str | None = None) -> JobResult:
     """Store the attribute matrix of every state, or redo that of one, each in its own layout.
 
-    A run adds `matrix/folder=<state>/run=<id>` for its states and touches nothing else. It takes
-    effect when its layouts are stored, so rows and layouts always agree.
+    `<output>/matrix` is a plain Parquet table with a folder per state. That folder also holds the
+    state's layout and is swapped in whole, so the two always agree. The folder that it replaces is
+    kept under `<output>/superseded`. States with too many keys fail only once the rest are stored.
     """
-    spark, run = listings.sparkSession, F.lit(uuid.uuid4().hex).alias("run")
+    spark, run = listings.sparkSession, uuid.uuid4().hex
+    matrix, draft = f"{output}/matrix", f"{output}/_unfinished-{run}"
     taken = filter_business(listings, state).where(F.col("state").isNotNull())
     layouts = StateLayouts.fit(taken)
-    matrices = layouts.transform(with_entries(taken)).select(
-        "business_id", "state", "stars", "attr_vec", state_folder().alias("folder"), run
-    )
-    matrices.write.mode("append").partitionBy("folder", "run").parquet(f"{output}/matrix")
-    if state is None:
-        layout_table(spark, output).replace(layouts.table.select("*", run))
-    else:
-        own = [(state, layouts.overall.keys)]
-        layout = literal_table(spark, own, "state string, attr_keys array<string>")
-        layout_table(spark, output).add(layout.select("*", run))
-    return finish(read_state_matrices(spark, output), output, n_keys=len(layouts.overall.keys))
+    rows = layouts.transform(with_entries(taken)).to(StructType.fromDDL(MATRIX_SCHEMA))
+    for name, table in (("rows", rows), ("layouts", layouts.table)):
+        placed = table.withColumn("folder", state_folder()).hint("rebalance", "folder")
+        placed.write.partitionBy("folder").parquet(f"{draft}/{name}")
+
+    old, new = set(files.children(spark, matrix)), set(files.children(spark, f"{draft}/rows"))
+    if state is not None:
+        old &= {f"folder={spark.range(1).select(state_folder(F.lit(state))).first()[0]}"}
+    for folder in sorted(old | new):
+        if folder in new:
+            files.move(spark, f"{draft}/layouts/{folder}", f"{draft}/rows/{folder}/{LAYOUT_FOLDER}")
+        if folder in old:
+            files.move(spark, f"{matrix}/{folder}", f"{output}/superseded/{run}/{folder}")
+        if folder in new:
+            files.move(spark, f"{draft}/rows/{folder}", f"{matrix}/{folder}")
+    if refused := layouts.too_wide.first():
+        raise ValueError(f"state {refused.state!r} has too many attribute keys: {refused['count']}")
+    return finish(read_state_matrices(spark, output), output, n_states=len(new))

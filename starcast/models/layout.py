@@ -1,16 +1,17 @@
 """The attribute layout: which key takes which slot of the attribute vector."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.attributes import offered_keys
-from starcast.functions.evaluation import evaluated_once
-from starcast.functions.literals import array_literal, literal_table
+from starcast.functions.attributes import FALSE_MARKERS, offered_keys
+from starcast.functions.evaluation import bind
+from starcast.functions.literals import literal_table
 from starcast.functions.numeric import zeros
 from starcast.operators.attributes import distinct_keys
 from starcast.operators.joins import lookup
@@ -28,11 +29,12 @@ class AttributeLayout:
     """Attribute keys in code-point order. A key's place is its slot."""
 
     keys: tuple[str, ...]
+    false_markers: tuple[str, ...] = FALSE_MARKERS
 
     @classmethod
-    def fit(cls, listings: DataFrame) -> Self:
+    def fit(cls, listings: DataFrame, false_markers: Sequence[str] = FALSE_MARKERS) -> Self:
         """The layout of all keys that have a well-formed entry in these listings."""
-        return cls.from_keys(distinct_keys(listings))
+        return cls(cls.from_keys(distinct_keys(listings)).keys, tuple(false_markers))
 
     @classmethod
     def from_keys(cls, keys: DataFrame) -> Self:
@@ -52,7 +54,8 @@ class AttributeLayout:
         if not self.keys:
             return listings.withColumn("attr_vec", zeros(0))
         counter = CountVectorizerModel.from_vocabulary(list(self.keys), "_keys", "_cells")
-        keyed = listings.withColumn("_keys", F.coalesce(offered_keys("attributes"), F.array()))
+        offered = offered_keys("attributes", self.false_markers)
+        keyed = listings.withColumn("_keys", F.coalesce(offered, F.array()))
         counted = counter.transform(keyed).withColumn("attr_vec", vector_to_array(F.col("_cells")))
         return counted.drop("_keys", "_cells")
 
@@ -72,38 +75,42 @@ class AttributeLayout:
         return matrix.select("*", *cells).drop("attr_vec")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the keys as a JSON list."""
-        files.write_json(spark, path, self.keys)
+        """Write the keys and the markers as JSON."""
+        files.write_json(spark, path, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what `save` wrote."""
-        return cls(tuple(files.read_json(spark, path)))
+        return cls(**{name: tuple(texts) for name, texts in files.read_json(spark, path).items()})
 
 
 @dataclass(frozen=True)
 class StateLayouts:
-    """A layout of its own for every state, as a `table` of (state, attr_keys)."""
+    """A layout of its own for every state, as a `table` of (state, attr_keys).
+
+    States with more than MAX_KEYS keys have none, and are listed in `too_wide`.
+    """
 
-    overall: AttributeLayout
     table: DataFrame
+    too_wide: DataFrame
 
     @classmethod
     def fit(cls, listings: DataFrame) -> Self:
-        """Find every state's keys in one pass. The overall layout bounds each state's list."""
+        """Find every state's keys in one pass."""
         keys = checkpoint(distinct_keys(listings, "state"))
-        overall = AttributeLayout.from_keys(keys.select("attr_key").distinct())
+        too_wide = checkpoint(keys.groupBy("state").count().where(F.col("count") > MAX_KEYS))
         own_keys = F.sort_array(F.collect_list("attr_key")).alias("attr_keys")
-        return cls(overall, keys.groupBy("state").agg(own_keys))
+        table = lookup(keys, too_wide, "state", "left_anti").groupBy("state").agg(own_keys)
+        return cls(checkpoint(table), too_wide)
 
     def transform(self, listings: DataFrame) -> DataFrame:
-        """Add `attr_vec`: encode in the overall layout, then pick the slots of the row's state."""
-        keys = array_literal(self.overall.keys, "string")
-        slots = F.transform("attr_keys", lambda key: F.array_position(keys, key) - 1)
-        placed = lookup(listings, self.table.select("state", slots.alias("_slots")), "state")
-        return (
-            self.overall.transform(placed)
-            .withColumn("_overall", evaluated_once(F.col("attr_vec")))
-            .withColumn("attr_vec", F.transform("_slots", lambda slot: F.col("_overall")[slot]))
-            .drop("_slots", "_overall")
-        )
+        """Add `attr_vec` in the layout of the row's own state, whatever keys other states have."""
+
+        def cells(offered: Column) -> Column:
+            return F.transform(
+                "attr_keys", lambda key: F.size(offered) - F.size(F.array_remove(offered, key))
+            )
+
+        vector = bind(offered_keys("attributes"), cells).cast("array<double>")
+        placed = lookup(listings, self.table, "state")
+        return placed.withColumn("attr_vec", vector).drop("attr_keys")

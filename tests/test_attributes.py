@@ -5,13 +5,13 @@ from starcast.functions.attributes import attribute_key, attribute_value, is_wel
 from starcast.jobs.attributes import (
     build_attribute_dictionary,
     build_state_matrices,
-    layout_table,
+    read_state_layouts,
     read_state_matrices,
 )
 from starcast.models import layout
 from starcast.models.layout import AttributeLayout
 from starcast.plans import listings as queries
-from starcast.sources.merge_table import MergeTable
+from starcast.sources import files
 from tests.helpers import Stopped, file_stamps, stop, table
 
 ENTRIES = [
@@ -52,6 +52,8 @@ def test_entries_become_keys_and_numbers(spark):
 def test_more_words_can_mean_false(spark):
     value = attribute_value(F.lit("WiFi: no"), false_markers=("False", "none", ": no"))
     assert spark.range(1).select(value).first() == (0,)
+    listings = table(spark, "businesses", LISTINGS[:1])
+    assert AttributeLayout.fit(listings, [": paid"]).transform(listings).first().attr_vec == [1]
 
 
 def test_a_saved_layout_ignores_keys_that_it_has_not_seen(spark, tmp_path):
@@ -85,7 +87,8 @@ def test_redoing_one_state_leaves_the_others_alone(spark, tmp_path):
     newer = table(spark, "businesses", [("e", "PA", [], ["Bar"], 1.0), ("f", "pa", [], ["X"], 1.0)])
     rows, _ = build_state_matrices(newer, str(tmp_path), state="PA")
     assert sorted(row.business_id for row in rows.collect()) == ["c", "d", "e"]
-    layouts = layout_table(spark, str(tmp_path)).read().select("state", "attr_keys")
+    assert spark.read.parquet(f"{tmp_path}/matrix").count() == 3
+    layouts = read_state_layouts(spark, str(tmp_path))
     assert dict(layouts.collect()) == {"PA": ["Bar"], "pa": ["Patio"], "": ["Lawn"]}
     assert len(before) == 2 and before == {path: file_stamps(path) for path in before}
 
@@ -96,7 +99,14 @@ def test_redoing_one_state_leaves_the_others_alone(spark, tmp_path):
 def test_a_stopped_state_run_is_not_seen(spark, tmp_path, monkeypatch):
     listings = table(spark, "businesses", LISTINGS)
     before = build_state_matrices(listings, str(tmp_path)).rows.collect()
-    monkeypatch.setattr(MergeTable, "add", stop)
+    monkeypatch.setattr(files, "move", stop)
     with pytest.raises(Stopped):
         build_state_matrices(table(spark, "businesses", LISTINGS[:1]), str(tmp_path), "PA")
     assert sorted(read_state_matrices(spark, str(tmp_path)).collect()) == sorted(before)
+
+
+def test_a_state_with_too_many_keys_does_not_hold_up_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_KEYS", 2)
+    with pytest.raises(ValueError, match="'PA' has too many attribute keys"):
+        build_state_matrices(table(spark, "businesses", LISTINGS), str(tmp_path))
+    assert {row.state for row in read_state_matrices(spark, str(tmp_path)).collect()} == {"pa", ""}
