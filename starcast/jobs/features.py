@@ -1,12 +1,19 @@
 """Jobs that turn listings and tips into stored vectors and training tables."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 
-from starcast.defaults import SEED, STATE
+from starcast.defaults import CATEGORY_WIDTH, SEED, STATE, TIP_WIDTH
 from starcast.jobs.run import JobResult, finish
 from starcast.models import tip_vectors
-from starcast.models.embedding import count_words
-from starcast.models.encoder import ListingEncoder, category_sentences, fit_category_embedding
+from starcast.models.embedding import Embedding, count_words
+from starcast.models.encoder import (
+    Encoding,
+    ListingEncoder,
+    category_sentences,
+    fit_category_embedding,
+)
 from starcast.operators.listings import filter_business, outside_state
 from starcast.operators.nouns import extract_nouns
 from starcast.operators.tips import tips_in_state
@@ -14,9 +21,28 @@ from starcast.session import checkpoint, run_concurrently
 from starcast.sources import files
 from starcast.sources.outputs import write_nouns, write_table
 
+# Parquet readers skip this folder inside a table.
+ENCODER_FOLDER = "_encoder"
+
+
+def _store(rows: DataFrame, output: str, model: Any, folder: str = ENCODER_FOLDER) -> DataFrame:
+    """Write a table and the model behind it, so that both appear or neither does."""
+    spark = rows.sparkSession
+
+    def write(draft: str) -> None:
+        rows.write.parquet(draft)
+        model.save(spark, f"{draft}/{folder}")
+
+    files.publish(spark, output, write)
+    return spark.read.schema(rows.schema).parquet(output)
+
 
 def build_listing_features(
-    listings: DataFrame, output: str, state: str | None = STATE, seed: int = SEED
+    listings: DataFrame,
+    output: str,
+    state: str | None = STATE,
+    seed: int = SEED,
+    encoding: Encoding = Encoding(),
 ) -> JobResult:
     """Write a state's training table: (business_id, label, features).
 
@@ -25,9 +51,8 @@ def build_listing_features(
     """
     files.require_absent(listings.sparkSession, output)
     taken = filter_business(listings, state)
-    encoder = ListingEncoder.fit(taken, seed)
-    examples = write_table(encoder.examples(taken), output)
-    encoder.save(listings.sparkSession, f"{output}/_encoder")
+    encoder = ListingEncoder.fit(taken, seed, encoding)
+    examples = _store(encoder.examples(taken), output, encoder)
     return finish(examples, output, n_examples=examples.count(), width=len(encoder.slot_keys))
 
 
@@ -49,19 +74,23 @@ def build_tip_features(
     nouns_output: str,
     state: str | None = STATE,
     seed: int = SEED,
+    tip_width: int = TIP_WIDTH,
 ) -> JobResult:
     """Write one noun embedding per business, (business_id, n_tokens, tip_vec), and the nouns.
 
-    Without a lexicon, nouns are found from their context in the sentence.
+    Without a lexicon, nouns are found from their context in the sentence. The token vectors are
+    saved in `<output>/_encoder/tokens`, to embed more tips alike.
     """
     spark = tips.sparkSession
     files.require_absent(spark, output, nouns_output)
     corpus = tip_vectors.build_corpus(tips_in_state(tips, listings, state), lexicon)
-    outputs = [
-        lambda: write_table(tip_vectors.tip_embedding(corpus.sentences, seed), output),
-        lambda: write_nouns(corpus.nouns, nouns_output),
-    ]
-    vectors, _ = run_concurrently(spark, outputs)
+
+    def embed() -> DataFrame:
+        tokens = tip_vectors.learn_token_vectors(corpus.sentences, seed, tip_width)
+        means = tip_vectors.embed_sentences(corpus.sentences, tokens)
+        return _store(means, output, tokens, f"{ENCODER_FOLDER}/tokens")
+
+    vectors, _ = run_concurrently(spark, [embed, lambda: write_nouns(corpus.nouns, nouns_output)])
     return finish(vectors, output, n_businesses=vectors.count())
 
 
@@ -72,29 +101,40 @@ def build_combined_features(
     output: str,
     state: str | None = STATE,
     seed: int = SEED,
+    encoding: Encoding = Encoding(),
+    tip_width: int = TIP_WIDTH,
 ) -> JobResult:
-    """Write a training table whose features are the listing's followed by the tip vector."""
+    """Write a training table whose features are the listing's followed by the tip vector.
+
+    `<output>/_encoder` can be loaded as a `CombinedEncoder`, to encode new businesses alike.
+    """
     spark = listings.sparkSession
     files.require_absent(spark, output)
     taken = filter_business(listings, state)
 
-    def embed_tips() -> DataFrame:
+    def embed_tips() -> tuple[Embedding, DataFrame]:
         corpus = tip_vectors.build_corpus(tips_in_state(tips, listings, state), lexicon)
-        return tip_vectors.tip_embedding(corpus.sentences, seed)
+        tokens = tip_vectors.learn_token_vectors(corpus.sentences, seed, tip_width)
+        return tokens, tip_vectors.embed_sentences(corpus.sentences, tokens)
 
-    fits = [embed_tips, lambda: ListingEncoder.fit(taken, seed)]
-    vectors, encoder = run_concurrently(spark, fits)
-    examples = write_table(tip_vectors.append_tip_vectors(encoder.examples(taken), vectors), output)
+    fits = [embed_tips, lambda: ListingEncoder.fit(taken, seed, encoding)]
+    (tokens, vectors), encoder = run_concurrently(spark, fits)
+    rows = tip_vectors.append_tip_vectors(encoder.examples(taken), vectors, tip_width)
+    examples = _store(rows.drop("tip_vec"), output, tip_vectors.CombinedEncoder(encoder, tokens))
     return finish(examples, output, n_examples=examples.count())
 
 
 def learn_category_vectors(
-    listings: DataFrame, output: str, state: str | None = STATE, seed: int = SEED
+    listings: DataFrame,
+    output: str,
+    state: str | None = STATE,
+    seed: int = SEED,
+    category_width: int = CATEGORY_WIDTH,
 ) -> JobResult:
     """Write a vector for every category of a state: (category, n, vector)."""
     files.require_absent(listings.sparkSession, output)
     taken = filter_business(listings, state)
-    vectors = fit_category_embedding(taken, seed).vectors(listings.sparkSession)
+    vectors = fit_category_embedding(taken, seed, category_width).vectors
     counted = count_words(category_sentences(taken), "categories").join(vectors, "word")
     return finish(write_table(counted.withColumnRenamed("word", "category"), output), output)
 
@@ -106,24 +146,29 @@ def learn_noun_vectors(
     output: str,
     state: str | None = STATE,
     seed: int = SEED,
+    tip_width: int = TIP_WIDTH,
 ) -> JobResult:
     """Write a vector for every noun in a state's tips: (token, n, vector)."""
     files.require_absent(tips.sparkSession, output)
     sentences = tip_vectors.build_corpus(tips_in_state(tips, listings, state), lexicon).sentences
-    vectors = tip_vectors.learn_token_vectors(sentences, seed)
+    vectors = tip_vectors.learn_token_vectors(sentences, seed, tip_width).vectors
     counted = count_words(sentences, "tokens").join(vectors, "word")
     return finish(write_table(counted.withColumnRenamed("word", "token"), output), output)
 
 
 def encode_other_states(
-    listings: DataFrame, output: str, state: str = STATE, seed: int = SEED
+    listings: DataFrame,
+    output: str,
+    state: str = STATE,
+    seed: int = SEED,
+    encoding: Encoding = Encoding(),
 ) -> JobResult:
     """Fit an encoder on one state, save it, and encode all other states with the saved copy."""
     spark = listings.sparkSession
     files.require_absent(spark, output)
-    ListingEncoder.fit(filter_business(listings, state), seed).save(spark, output)
+    ListingEncoder.fit(filter_business(listings, state), seed, encoding).save(spark, output)
     encoder = ListingEncoder.load(spark, output)
-    others = encoder.with_category_counts(filter_business(outside_state(listings, state)))
+    others = filter_business(outside_state(listings, state))
     rows = encoder.transform(others).select(
         "business_id", "n_categories", "n_known", "category_vec", "attr_vec"
     )

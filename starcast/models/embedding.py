@@ -1,38 +1,24 @@
-"""Skip-gram word vectors for every word of a corpus, however large its vocabulary.
+"""A skip-gram vector for every word of a corpus, however rare, and means of those vectors."""
 
-MLlib's Word2Vec holds its whole vocabulary in each process, so it is given only as many of the
-commonest words as safely fit. Any rarer words are placed afterwards by a distributed job, at the
-mean of the trained words around them (Lazaridou, Marelli and Baroni, 2017), and stay a table.
-"""
-
-from dataclasses import dataclass, replace
-from itertools import accumulate
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.defaults import SEED
-from starcast.functions.literals import empty_table
 from starcast.functions.numeric import divide_vector, sum_vectors, zeros
+from starcast.models import skip_gram
 from starcast.operators.joins import lookup
-from starcast.operators.sizing import shard_count
+from starcast.operators.sizing import fits_broadcast
 from starcast.session import checkpoint
 from starcast.sources import files
 
-WINDOW = 5
-MAX_TRAINED_WORDS = 250_000
-
-# MLlib's shards race for shared weights, so only a single shard gives the same vectors every time.
-# That is worth its cost of a second or two up to this corpus length.
-MAX_REPEATABLE_WORDS = 100_000
-MAX_SHARD_WORDS = 5_000_000
-
-# The size of the seeded offset that tells apart rare words with the same neighbours.
-RARE_WORD_OFFSET = 1e-3
-
 VECTOR_SCHEMA = "word string, vector array<double>"
 
 
@@ -42,135 +28,89 @@ def count_words(sentences: DataFrame, column: str) -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
-def _frequency_bands(corpus: DataFrame) -> list[Row]:
-    """The vocabulary by powers of two of a word's count, commonest first: at most 64 rows."""
-    bands = (
-        count_words(corpus, "_words")
-        .groupBy((F.length(F.bin("n")) - 1).alias("power"))
-        .agg(F.count("*").alias("words"), F.sum("n").alias("occurrences"))
-    )
-    return sorted(bands.collect(), reverse=True)
-
-
-def _train(corpus: DataFrame, bands: list[Row], width: int, seed: int) -> Word2VecModel:
-    length = sum(band.occurrences for band in bands)
-    shards = 1 if length <= MAX_REPEATABLE_WORDS else shard_count(length, MAX_SHARD_WORDS)
-    word2vec = Word2Vec(
-        vectorSize=width,
-        windowSize=WINDOW,
-        minCount=2 ** bands[-1].power,
-        numPartitions=shards,
-        seed=seed,
-        inputCol="_words",
-        outputCol="_mean",
-    )
-    return word2vec.fit(corpus.repartition(shards, "draw").sortWithinPartitions("draw"))
-
-
 def sum_word_vectors(words: DataFrame, vectors: DataFrame, key: str, width: int) -> DataFrame:
     """Per key, how many of its `word` rows have a vector, and their sum: (key, n, total).
 
-    Sums combine before the shuffle and can be added to later, so a key may have any number of rows.
+    A key's words are counted first, so a vector is fetched once for it. Sums combine before the
+    shuffle and can be added to later, so a key may have any number of rows.
     """
+    counts = words.groupBy(key, "word").agg(F.count("*").alias("uses"))
     return (
-        lookup(words, vectors.select("word", "vector"), "word")
+        lookup(counts, vectors.select("word", "vector"), "word")
         .groupBy(key)
-        .agg(F.count("*").alias("n"), sum_vectors("vector", width).alias("total"))
+        .agg(F.sum("uses").alias("n"), sum_vectors("vector", width, "uses").alias("total"))
     )
 
 
+def _row_sums(table: Broadcast, width: int, words: Column) -> Column:
+    """A struct of how many words of a list are in a broadcast table, and their vectors' sum."""
+
+    @F.arrow_udf("n bigint, total array<double>")
+    def add_up(lists: pa.Array) -> pa.Array:
+        known, matrix = table.value
+        places = pc.index_in(lists.flatten(), known)
+        rows = pc.list_parent_indices(lists).filter(places.is_valid()).to_numpy()
+        totals = np.zeros((len(lists), width))
+        np.add.at(totals, rows, matrix[places.drop_null().to_numpy()])
+        total = pa.FixedSizeListArray.from_arrays(totals.ravel(), width)
+        fields = [np.bincount(rows, minlength=len(lists)), total.cast(pa.list_(pa.float64()))]
+        return pa.StructArray.from_arrays(fields, ["n", "total"])
+
+    return add_up(words)
+
+
 @dataclass(frozen=True)
 class Embedding:
-    """Word vectors: a `trained` model of the common words and a table of any `rare` ones."""
+    """A table of (word, vector), with vectors of `width` numbers."""
 
     width: int
-    trained: Word2VecModel | None = None
-    rare: DataFrame | None = None
+    vectors: DataFrame
 
     @classmethod
-    def fit(
-        cls,
-        sentences: DataFrame,
-        column: str,
-        width: int,
-        seed: int = SEED,
-        max_trained_words: int = MAX_TRAINED_WORDS,
-    ) -> Self:
-        """Learn a vector for every word in `column`, which holds lists without nulls.
-
-        The other columns should tell sentences apart. They fix a shuffled training order that
-        does not depend on how the input is partitioned.
-        """
-        corpus = sentences.select(F.xxhash64("*").alias("draw"), F.col(column).alias("_words"))
-        bands = _frequency_bands(corpus)
-        sizes = accumulate(band.words for band in bands)
-        fitting = [band for band, size in zip(bands, sizes) if size <= max_trained_words]
-        embedding = cls(width, _train(corpus, fitting, width, seed) if fitting else None)
-        if len(fitting) == len(bands):
-            return embedding
-        return replace(embedding, rare=checkpoint(embedding._place_rare_words(corpus, seed)))
-
-    def _place_rare_words(self, corpus: DataFrame, seed: int) -> DataFrame:
-        pos = F.col("pos")
-        first = F.greatest(pos - WINDOW, F.lit(0))
-        around = F.slice("_words", first + 1, pos + WINDOW + 1 - first)
-        uses = corpus.select("_words", F.posexplode("_words").alias("pos", "word"))
-        # The trained words are at most `max_trained_words`, so they are safe to broadcast.
-        trained_words = self.vectors(corpus.sparkSession).select("word")
-        rare_uses = uses.join(F.broadcast(trained_words), "word", "left_anti")
-        offset = f"xxhash64({seed}, word, slot) * {RARE_WORD_OFFSET / 2**63}"
-        # Like trained vectors these keep single precision, so their sums do not depend on order.
-        vector = F.expr(f"transform(total, (sum, slot) -> double(float(sum / n + {offset})))")
-        return (
-            self._with_trained_mean(rare_uses, around, "context")
-            .groupBy("word")
-            .agg(F.count("*").alias("n"), sum_vectors("context", self.width).alias("total"))
-            .select("word", vector.alias("vector"))
-        )
-
-    def _with_trained_mean(self, rows: DataFrame, words: Column, output: str) -> DataFrame:
-        if self.trained is None:
-            return rows.withColumn(output, zeros(self.width))
-        averaged = self.trained.transform(rows.withColumn("_words", words))
-        return averaged.withColumn(output, vector_to_array(F.col("_mean"))).drop("_words", "_mean")
-
-    def vectors(self, spark: SparkSession) -> DataFrame:
-        """All vectors as a table of (word, vector)."""
-        if self.trained is None:
-            table = empty_table(spark, VECTOR_SCHEMA)
-        else:
-            table = self.trained.getVectors().withColumn("vector", vector_to_array(F.col("vector")))
-        return table if self.rare is None else table.union(self.rare)
-
-    def with_mean(self, rows: DataFrame, key: str, words: Column, output: str) -> DataFrame:
-        """Add the mean vector of each row's word list. `key` must tell the rows apart.
+    def fit(cls, sentences: DataFrame, column: str, width: int, seed: int = SEED) -> Self:
+        """Learn a vector for every word in `column`, which holds lists without nulls."""
+        if width < 1:
+            raise ValueError(f"an embedding's width must be positive, not {width}")
+        return cls(width, checkpoint(skip_gram.train(sentences, column, width, seed)))
+
+    @cached_property
+    def _broadcast(self) -> Broadcast | None:
+        """The words and the matrix of their vectors, if they are small enough to broadcast."""
+        if not fits_broadcast(self.vectors):
+            return None
+        words, vectors = (column.combine_chunks() for column in self.vectors.toArrow().columns)
+        matrix = vectors.flatten().to_numpy().reshape(-1, self.width)
+        return self.vectors.sparkSession.sparkContext.broadcast((words, matrix))
+
+    def with_mean(
+        self, rows: DataFrame, key: str, words: Column, output: str, known: str | None = None
+    ) -> DataFrame:
+        """Add the mean vector of each row's word list, and as `known` how many words have one.
 
         Unknown words count as zero vectors, an empty list gives zeros, and order plays no part.
-        Unless there are rare words, every row is averaged where it lies.
+        Rows are averaged where they lie if the vectors can be broadcast, and are otherwise joined
+        back by `key`, which must tell them apart.
         """
-        if self.rare is None:
-            return self._with_trained_mean(rows, F.sort_array(words), output)
-        listed = rows.select(key, F.explode(words).alias("word"))
-        sums = sum_word_vectors(listed, self.vectors(rows.sparkSession), key, self.width)
-        mean = F.coalesce(divide_vector("_total", F.size(words)), zeros(self.width))
-        joined = rows.join(sums.select(key, F.col("total").alias("_total")), key, "left")
-        return joined.select(*rows.columns, mean.alias(output))
+        if self._broadcast is not None:
+            summed = rows.withColumn("_sums", _row_sums(self._broadcast, self.width, words))
+        else:
+            listed = rows.select(key, F.explode(words).alias("word"))
+            sums = sum_word_vectors(listed, self.vectors, key, self.width)
+            summed = rows.join(sums.select(key, F.struct("n", "total").alias("_sums")), key, "left")
+        total = F.coalesce("_sums.total", zeros(self.width))
+        added = {output: divide_vector(total, F.col("_length"))}
+        if known:
+            added[known] = F.coalesce("_sums.n", F.lit(0)).cast("int")
+        measured = summed.withColumn("_length", F.greatest(F.size(words), F.lit(1)))
+        return measured.select(*rows.columns, *(value.alias(name) for name, value in added.items()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the embedding into a new folder."""
-        if self.trained is not None:
-            self.trained.save(f"{path}/trained")
-        if self.rare is not None:
-            self.rare.write.parquet(f"{path}/rare")
+        self.vectors.write.parquet(f"{path}/vectors")
         files.write_json(spark, f"{path}/embedding.json", {"width": self.width})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what `save` wrote."""
         width = files.read_json(spark, f"{path}/embedding.json")["width"]
-        parts = files.children(spark, path)
-        return cls(
-            width,
-            Word2VecModel.load(f"{path}/trained") if "trained" in parts else None,
-            spark.read.schema(VECTOR_SCHEMA).parquet(f"{path}/rare") if "rare" in parts else None,
-        )
+        return cls(width, spark.read.schema(VECTOR_SCHEMA).parquet(f"{path}/vectors"))

@@ -1,5 +1,6 @@
 """Turning listings into feature vectors."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -7,28 +8,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.defaults import CATEGORY_WIDTH, SEED
+from starcast.functions.attributes import FALSE_MARKERS
 from starcast.models.embedding import Embedding
 from starcast.models.layout import AttributeLayout
-from starcast.operators.joins import lookup
 from starcast.operators.listings import labeled_examples
 from starcast.session import run_concurrently
 
 
+@dataclass(frozen=True)
+class Encoding:
+    """How wide category vectors are, and which texts in an attribute entry mean `no`."""
+
+    category_width: int = CATEGORY_WIDTH
+    false_markers: Sequence[str] = FALSE_MARKERS
+
+
 def category_sentences(listings: DataFrame) -> DataFrame:
     """Each category list as a sentence in which a whole category name is one word."""
     return listings.select("business_id", F.array_compact("categories").alias("categories"))
 
 
-def fit_category_embedding(listings: DataFrame, seed: int = SEED) -> Embedding:
+def fit_category_embedding(
+    listings: DataFrame, seed: int = SEED, width: int = CATEGORY_WIDTH
+) -> Embedding:
     """Vectors that lie close for categories which are listed together."""
-    return Embedding.fit(category_sentences(listings), "categories", CATEGORY_WIDTH, seed)
+    return Embedding.fit(category_sentences(listings), "categories", width, seed)
 
 
 def with_category_vector(
     listings: DataFrame, embedding: Embedding, key: str = "business_id"
 ) -> DataFrame:
-    """Add `category_vec`, the mean vector of a listing's non-null categories."""
-    return embedding.with_mean(listings, key, F.array_compact("categories"), "category_vec")
+    """Add `category_vec`, the mean vector of a listing's non-null categories.
+
+    `n_categories` counts those and `n_known` the ones that have a vector, which shows how well the
+    embedding covers new listings.
+    """
+    categories = F.array_compact("categories")
+    counted = listings.withColumn("n_categories", F.size(categories))
+    return embedding.with_mean(counted, key, categories, "category_vec", "n_known")
 
 
 def assemble_features(rows: DataFrame, *vectors: str) -> DataFrame:
@@ -44,11 +61,11 @@ class ListingEncoder:
     layout: AttributeLayout
 
     @classmethod
-    def fit(cls, listings: DataFrame, seed: int = SEED) -> Self:
+    def fit(cls, listings: DataFrame, seed: int = SEED, encoding: Encoding = Encoding()) -> Self:
         """Learn both from listings whose lists are not null. Ratings play no part."""
         parts = [
-            lambda: fit_category_embedding(listings, seed),
-            lambda: AttributeLayout.fit(listings),
+            lambda: fit_category_embedding(listings, seed, encoding.category_width),
+            lambda: AttributeLayout.fit(listings, encoding.false_markers),
         ]
         return cls(*run_concurrently(listings.sparkSession, parts))
 
@@ -67,19 +84,6 @@ class ListingEncoder:
         encoded = self.transform(labeled_examples(listings))
         return encoded.select("business_id", *extra, "label", "features")
 
-    def with_category_counts(self, listings: DataFrame) -> DataFrame:
-        """Add `n_categories` and `n_known`, to show how well the embedding covers new listings."""
-        categories = F.array_compact("categories")
-        words = listings.select("business_id", F.explode(categories).alias("word"))
-        known = self.embedding.vectors(listings.sparkSession).select("word")
-        unknown = lookup(words, known, "word", "left_anti").groupBy("business_id").count()
-        n_unknown = F.coalesce("count", F.lit(0)).cast("int")
-        return listings.join(unknown, "business_id", "left").select(
-            *listings.columns,
-            F.size(categories).alias("n_categories"),
-            (F.size(categories) - n_unknown).alias("n_known"),
-        )
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Write both parts into a new folder."""
         self.embedding.save(spark, f"{path}/categories")

@@ -1,17 +1,23 @@
 """Turning the tips about a business into one vector: the mean of its nouns' vectors."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.defaults import SEED, TIP_WIDTH
 from starcast.functions.numeric import divide_vector, zeros
 from starcast.models.embedding import Embedding, sum_word_vectors
-from starcast.models.encoder import assemble_features
+from starcast.models.encoder import ListingEncoder, assemble_features
 from starcast.operators.context_nouns import parse_nouns_in_context
 from starcast.operators.nouns import noun_vocabulary, nouns_by_piece
-from starcast.operators.tips import tokenize_tips, tokens_by_business, tokens_in_vocabulary
+from starcast.operators.tips import (
+    tips_in_state,
+    tokenize_tips,
+    tokens_by_business,
+    tokens_in_vocabulary,
+)
 from starcast.session import checkpoint, scratch_table
 
 
@@ -36,29 +42,64 @@ def build_corpus(tips: DataFrame, lexicon: DataFrame | None) -> TipCorpus:
     return TipCorpus(nouns, checkpoint(tokens_by_business(pieces)))
 
 
-def learn_token_vectors(sentences: DataFrame, seed: int = SEED) -> DataFrame:
-    """(word, vector) for every token in the sentences."""
-    return Embedding.fit(sentences, "tokens", TIP_WIDTH, seed).vectors(sentences.sparkSession)
+def learn_token_vectors(
+    sentences: DataFrame, seed: int = SEED, width: int = TIP_WIDTH
+) -> Embedding:
+    """A vector for every token in the sentences."""
+    return Embedding.fit(sentences, "tokens", width, seed)
 
 
-def sum_sentence_vectors(sentences: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Per business, the number of its tokens and the sum of their vectors."""
-    words = sentences.select("business_id", F.explode("tokens").alias("word"))
-    return sum_word_vectors(words, vectors, "business_id", TIP_WIDTH)
+def sum_tip_vectors(tips: DataFrame, tokens: Embedding) -> DataFrame:
+    """Per business, how many pieces of its tips have a vector, and their sum."""
+    words = tokenize_tips(tips).withColumnRenamed("token", "word")
+    return sum_word_vectors(words, tokens.vectors, "business_id", tokens.width)
 
 
-def tip_embedding(sentences: DataFrame, seed: int = SEED) -> DataFrame:
-    """Learn token vectors from sentences and average them: (business_id, n_tokens, tip_vec)."""
-    sums = sum_sentence_vectors(sentences, learn_token_vectors(sentences, seed))
+def _means(sums: DataFrame) -> DataFrame:
     mean = divide_vector("total", F.col("n"))
     return sums.select("business_id", F.col("n").alias("n_tokens"), mean.alias("tip_vec"))
 
 
-def append_tip_vectors(examples: DataFrame, tip_vectors: DataFrame) -> DataFrame:
-    """Extend each example's features by its tip vector, or by zeros, and add `n_tokens`."""
+def embed_tips(tips: DataFrame, tokens: Embedding) -> DataFrame:
+    """(business_id, n_tokens, tip_vec) from any tips, old or new, without training."""
+    return _means(sum_tip_vectors(tips, tokens))
+
+
+def embed_sentences(sentences: DataFrame, tokens: Embedding) -> DataFrame:
+    """The same from the sentences of a corpus, which are cheaper to read than its tips."""
+    words = sentences.select("business_id", F.explode("tokens").alias("word"))
+    return _means(sum_word_vectors(words, tokens.vectors, "business_id", tokens.width))
+
+
+def append_tip_vectors(rows: DataFrame, tip_vectors: DataFrame, width: int) -> DataFrame:
+    """Add `n_tokens` and `tip_vec`, zeros without tips, and extend `features` by that vector."""
     joined = (
-        examples.join(tip_vectors, "business_id", "left")
+        rows.join(tip_vectors, "business_id", "left")
         .fillna({"n_tokens": 0})
-        .withColumn("tip_vec", F.coalesce("tip_vec", zeros(TIP_WIDTH)))
+        .withColumn("tip_vec", F.coalesce("tip_vec", zeros(width)))
     )
-    return assemble_features(joined, "features", "tip_vec").drop("tip_vec")
+    return assemble_features(joined, "features", "tip_vec")
+
+
+@dataclass(frozen=True)
+class CombinedEncoder:
+    """A listing encoder and the token vectors, which together encode a business and its tips."""
+
+    listings: ListingEncoder
+    tokens: Embedding
+
+    def transform(self, listings: DataFrame, tips: DataFrame) -> DataFrame:
+        """Add `features` and their parts to listings whose lists are not null."""
+        about = tips_in_state(tips.select("business_id", "text"), listings, None)
+        vectors = embed_tips(about, self.tokens)
+        return append_tip_vectors(self.listings.transform(listings), vectors, self.tokens.width)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write both parts into a new folder."""
+        self.listings.save(spark, path)
+        self.tokens.save(spark, f"{path}/tokens")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what `save` wrote."""
+        return cls(ListingEncoder.load(spark, path), Embedding.load(spark, f"{path}/tokens"))

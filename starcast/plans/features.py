@@ -72,7 +72,8 @@ def tip_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean noun vector of each of the state's businesses, with nothing stored."""
     businesses, tips, lexicon = tip_inputs(spark, data_dir)
     corpus = tip_vectors.build_corpus(tips_in_state(tips, businesses, STATE), lexicon)
-    return tip_vectors.tip_embedding(corpus.sentences).drop("n_tokens")
+    tokens = tip_vectors.learn_token_vectors(corpus.sentences)
+    return tip_vectors.embed_sentences(corpus.sentences, tokens).drop("n_tokens")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.jobs import features as jobs
+from starcast.models import skip_gram
 from starcast.models.embedding import Embedding
 from starcast.models.encoder import ListingEncoder
+from starcast.operators import sizing
 from starcast.operators.listings import filter_business
 from starcast.plans import features as queries
 from starcast.plans import features_sql, tips_sql
 from starcast.plans.shared_sql import STATE_LISTINGS
 from starcast.sources.tables import scan, tip_inputs
-from tests.helpers import assert_columns_match_sql, cosines, lines_of, run_sql
+from tests.helpers import Stopped, assert_columns_match_sql, cosines, lines_of, run_sql, stop
 
 
 @pytest.fixture(params=["medium_tables", "awkward_tables"])
@@ -139,24 +141,56 @@ def test_the_encoder_ignores_partitioning_and_ratings(spark, medium_tables):
     assert sorted(first.collect()) == sorted(second.collect())
 
 
-@pytest.mark.parametrize("max_trained_words", [10, 0])
-def test_words_beyond_the_trained_vocabulary_still_get_vectors(spark, tmp_path, max_trained_words):
+@pytest.fixture(scope="module")
+def topic_sentences(spark):
     topics = [["soup", "bowl", "broth"], ["tyre", "wheel", "brake"]]
     rows = [(n, [*topics[n % 2], f"rare{n}"]) for n in range(400)] + [(400, []), (401, ["alone"])]
-    sentences = spark.createDataFrame(rows, "id int, words array<string>")
-    fitted = Embedding.fit(sentences, "words", 8, max_trained_words=max_trained_words)
-    fitted.save(spark, f"{tmp_path}/embedding")
-    embedding = Embedding.load(spark, f"{tmp_path}/embedding")
+    return spark.createDataFrame(rows, "id int, words array<string>")
+
+
+def test_words_seen_once_move_from_their_start_toward_their_contexts(topic_sentences):
+    vectors = checked_vectors(Embedding.fit(topic_sentences, "words", 8).vectors, 8)
+    rare = np.array([vectors[f"rare{n}"] for n in range(400)])
+    start = skip_gram.start_vectors(np.arange(400), 8, seed=1, is_context=False)
+    assert len(vectors) == 407
+    assert np.linalg.norm(rare, axis=1).min() > 2 * np.linalg.norm(start, axis=1).max()
+    similarity = cosines(rare)
+    assert similarity[::2, ::2].mean() > similarity[::2, 1::2].mean() + 0.5
 
-    vectors = checked_vectors(embedding.vectors(spark), 8)
-    assert vectors == checked_vectors(fitted.vectors(spark), 8) and len(vectors) == 407
-    if max_trained_words:
-        assert embedding.trained.getVectors().count() == 6
-        similarity = cosines(vectors[word] for word in ("rare0", "rare2", "rare1"))
-        assert similarity[0, 1] > similarity[0, 2]
-    unseen = F.array_append("words", "unseen")
-    for row in embedding.with_mean(sentences, "id", unseen, "mean").collect():
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_means_do_not_depend_on_broadcasting(
+    spark, topic_sentences, tmp_path, configure, broadcast_limit
+):
+    configure({sizing.BROADCAST_SETTING: broadcast_limit})
+    Embedding.fit(topic_sentences, "words", 8).save(spark, f"{tmp_path}/embedding")
+    embedding = Embedding.load(spark, f"{tmp_path}/embedding")
+    vectors, unseen = checked_vectors(embedding.vectors, 8), F.array_append("words", "unseen")
+    for row in embedding.with_mean(topic_sentences, "id", unseen, "mean", "known").collect():
         assert np.allclose(row.mean, mean_vector([*row.words, "unseen"], vectors, 8))
+        assert row.known == len(row.words)
+
+
+def test_a_large_vocabulary_is_trained_in_full_and_alike_on_any_partitions(spark, configure):
+    words = F.array(F.col("id").cast("string"), F.format_string("topic%d", F.col("id") % 50))
+
+    def summary(partitions):
+        configure({"spark.sql.shuffle.partitions": str(partitions)})
+        sentences = spark.range(0, 300_000, numPartitions=partitions).select(words.alias("words"))
+        vectors = Embedding.fit(sentences, "words", 4).vectors
+        length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.abs(x))
+        return vectors.agg(F.count("*"), F.avg(length), F.bit_xor(F.xxhash64("*"))).first()
+
+    count, mean_length, _ = first = summary(8)
+    assert count == 300_050 and mean_length > 0.5 and summary(3) == first
+
+
+def test_a_stopped_feature_job_can_be_run_again(spark, awkward_tables, tmp_path, monkeypatch):
+    listings = scan(spark, awkward_tables, "businesses")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(ListingEncoder, "save", stop)
+        jobs.build_listing_features(listings, f"{tmp_path}/examples")
+    assert jobs.build_listing_features(listings, f"{tmp_path}/examples").report["n_examples"] > 0
 
 
 def test_feature_jobs_store_their_outputs_and_refuse_to_overwrite(spark, small_tables, tmp_path):
