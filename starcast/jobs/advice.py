@@ -14,7 +14,7 @@ from starcast.sources.outputs import write_table
 def rank_strategies(spark: SparkSession, model: str, output: str) -> JobResult:
     """Rank start-up plans by the rating that a saved `RatingModel` predicts for them."""
     files.require_absent(spark, output)
-    plans = write_table(RatingModel.load(spark, model).rank_strategies(spark), output)
+    plans = write_table(RatingModel.load(spark, model).rank_strategies(), output)
     best = plans.where("rank = 1").first()
     return finish(plans, output, best=best and best.asDict())
 

@@ -1,32 +1,30 @@
 """Jobs that train random forests and store their models and predictions."""
 
-from functools import partial
+from dataclasses import asdict
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.defaults import EXAMPLE_KEY, EXAMPLE_WIDTH, SEED, TRAIN_SHARE
+from starcast.functions.literals import empty_table
 from starcast.functions.numeric import is_finite_vector, rmse
 from starcast.jobs.run import JobResult, RunFolder, fingerprint, finish
-from starcast.models.encoder import ListingEncoder
-from starcast.models.forest import Forest, read_forest_nodes
+from starcast.models.encoder import Encoding, ListingEncoder
+from starcast.models.forest import Forest, ForestShape, place, read_forest_nodes
 from starcast.models.rating_model import RatingModel
-from starcast.models.slot_index import SlotIndex
+from starcast.models.slot_index import MAX_LEVELS, SlotIndex
 from starcast.operators.examples import count_usable, usable_examples, with_rmse
 from starcast.operators.joins import lookup
-from starcast.operators.listings import (
-    count_by_state,
-    filter_business,
-    labeled_examples,
-    unrated,
-    with_entries,
-)
+from starcast.operators.listings import filter_business, labeled_examples, unrated, with_entries
+from starcast.operators.sizing import collect_bounded
 from starcast.operators.splits import is_test, is_train, train_test_split
 from starcast.session import checkpoint, run_concurrently
 from starcast.sources import files
-from starcast.sources.outputs import read_or_empty, state_folder, write_predictions
+from starcast.sources.outputs import state_folder, write_predictions
 
 MIN_STATE_EXAMPLES = 30
+MAX_STATE_FORESTS = 10_000
 
 STATE_EXAMPLES = "business_id string, state string, split string, label double"
 
@@ -39,6 +37,8 @@ def run_forest_regression(
     train_share: float = TRAIN_SHARE,
     seed: int = SEED,
     single_file: bool = False,
+    shape: ForestShape = ForestShape(),
+    max_levels: int = MAX_LEVELS,
 ) -> JobResult:
     """Split a training table, fit a forest, and write the held-out predictions and the model.
 
@@ -50,8 +50,8 @@ def run_forest_regression(
     forest, index, counts = run_concurrently(
         spark,
         [
-            lambda: Forest.fit(split.where(is_train()), key, seed),
-            lambda: SlotIndex.fit(split),
+            lambda: Forest.fit(split.where(is_train()), key, seed, shape),
+            lambda: SlotIndex.fit(split, max_levels),
             lambda: count_usable(examples, width),
         ],
     )
@@ -70,11 +70,12 @@ def describe_forest(
     key: str = EXAMPLE_KEY,
     width: int = EXAMPLE_WIDTH,
     seed: int = SEED,
+    shape: ForestShape = ForestShape(),
 ) -> JobResult:
     """Fit a forest to all usable examples, save it, and return its trees node by node."""
     spark = examples.sparkSession
     files.require_absent(spark, output)
-    forest = Forest.fit(usable_examples(examples, width), key, seed)
+    forest = Forest.fit(usable_examples(examples, width), key, seed, shape)
     forest.save(spark, output)
     return finish(read_forest_nodes(spark, output), output, n_train=forest.n_train)
 
@@ -92,23 +93,27 @@ def score_table(examples: DataFrame, model: str, output: str, key: str = EXAMPLE
 
 
 def listings_to_forest_ratings(
-    listings: DataFrame, output: str, train_share: float = TRAIN_SHARE, seed: int = SEED
+    listings: DataFrame,
+    output: str,
+    train_share: float = TRAIN_SHARE,
+    seed: int = SEED,
+    encoding: Encoding = Encoding(),
+    shape: ForestShape = ForestShape(),
 ) -> JobResult:
     """Go from the listings of all states to forest predictions, in one restartable run.
 
     `<output>/model` can be loaded as a `RatingModel`.
     """
-    settings = {"train_share": train_share, "seed": seed}
+    settings = {"train_share": train_share, "seed": seed, **asdict(encoding), **asdict(shape)}
     run = RunFolder(listings.sparkSession, output, inputs=fingerprint(listings), **settings)
     taken, key = filter_business(listings), "business_id"
     encoder = run.model(
-        "model/encoder", lambda: ListingEncoder.fit(taken, seed), ListingEncoder.load
+        "model/encoder", lambda: ListingEncoder.fit(taken, seed, encoding), ListingEncoder.load
     )
     examples = run.table("examples", lambda: encoder.examples(taken))
     split = train_test_split(examples, key, train_share, seed)
-    forest = run.model(
-        "model/forest", lambda: Forest.fit(split.where(is_train()), key, seed), Forest.load
-    )
+    fit = partial(Forest.fit, split.where(is_train()), key, seed, shape)
+    forest = run.model("model/forest", fit, Forest.load)
     scored = checkpoint(forest.predict_held_out(split).select(key, "split", "label", "prediction"))
     held_out = scored.where(is_test()).select(key, "prediction", "label")
     run.stage("predictions", partial(write_predictions, held_out))
@@ -122,6 +127,8 @@ def train_forest_by_state(
     min_examples: int = MIN_STATE_EXAMPLES,
     train_share: float = TRAIN_SHARE,
     seed: int = SEED,
+    encoding: Encoding = Encoding(),
+    shape: ForestShape = ForestShape(),
 ) -> JobResult:
     """Fit, save and test a forest for each state with enough examples. Restartable.
 
@@ -130,31 +137,37 @@ def train_forest_by_state(
     """
     spark, key = listings.sparkSession, "business_id"
     settings = {"min_examples": min_examples, "train_share": train_share, "seed": seed}
+    settings |= asdict(encoding) | asdict(shape)
     run = RunFolder(spark, output, inputs=fingerprint(listings), **settings)
-    taken = filter_business(listings)
-    encoder = run.model("encoder", lambda: ListingEncoder.fit(taken, seed), ListingEncoder.load)
+    taken = train_test_split(filter_business(listings), key, train_share, seed)
+    fit_encoder = partial(ListingEncoder.fit, taken, seed, encoding)
+    encoder = run.model("encoder", fit_encoder, ListingEncoder.load)
+    by_state = labeled_examples(taken).where(F.isnotnull("state")).groupBy("state")
+    counts = by_state.agg(F.count("*").alias("n"), F.count_if(is_train()).alias("n_train"))
+    large = counts.where(F.col("n") >= min_examples).withColumn("folder", state_folder())
+    sizes = dict(collect_bounded(large.select("folder", "n_train"), MAX_STATE_FORESTS, "states"))
 
     def write_examples(path: str) -> None:
-        large = count_by_state(labeled_examples(taken)).where(F.col("n") >= min_examples)
-        examples = encoder.examples(lookup(taken, large, "state", "left_semi"), "state")
-        split = train_test_split(examples, key, train_share, seed)
-        split.withColumn("folder", state_folder()).write.partitionBy("folder").parquet(path)
+        chosen = taken.withColumn("folder", state_folder()).where(F.col("folder").isin(list(sizes)))
+        examples = encoder.examples(chosen, "state", "split", "folder")
+        examples.hint("rebalance", "folder").write.partitionBy("folder").parquet(path)
 
-    def fit_and_test(folder: str) -> None:
+    stored = run.stage("examples", write_examples)
+
+    def fit_and_test(folder: str, n_train: int) -> DataFrame:
         reader = spark.read.schema(f"{STATE_EXAMPLES}, features array<double>")
-        split = reader.parquet(f"{output}/examples/{folder}")
-        forest = run.model(
-            f"forests/{folder}", lambda: Forest.fit(split.where(is_train()), key, seed), Forest.load
-        )
-        scored = forest.predict_held_out(split).drop("features")
-        run.stage(f"predictions/{folder}", scored.write.parquet)
-
-    folders = files.children(spark, run.stage("examples", write_examples))
-    run_concurrently(spark, [partial(fit_and_test, folder) for folder in folders])
-    scored = read_or_empty(spark, f"{output}/predictions", f"{STATE_EXAMPLES}, prediction double")
-    errors = scored.groupBy("state").agg(rmse().alias("test_rmse"))
+        split = reader.parquet(f"{stored}/folder={folder}")
+        placed = place(split.where(is_train()), key, n_train)
+        fit = partial(Forest.fit_placed, placed, n_train, seed, shape)
+        forest = run.model(f"forests/folder={folder}", fit, Forest.load)
+        return forest.predict_held_out(split).drop("features")
+
+    parts = run_concurrently(spark, [partial(fit_and_test, *state) for state in sizes.items()])
+    nothing = empty_table(spark, f"{STATE_EXAMPLES}, prediction double")
+    scored = run.table("predictions", lambda: reduce(DataFrame.union, parts, nothing))
+    errors = checkpoint(scored.groupBy("state").agg(rmse().alias("test_rmse")))
     rows = lookup(scored, errors, "state").select(*scored.columns, "test_rmse")
-    return finish(rows, output, n_states=len(folders))
+    return finish(rows, output, n_states=len(sizes))
 
 
 def score_listings(listings: DataFrame, model: str, output: str) -> JobResult:
@@ -167,10 +180,16 @@ def score_listings(listings: DataFrame, model: str, output: str) -> JobResult:
     return finish(rows, output, n_predictions=rows.count())
 
 
-def score_unrated_businesses(listings: DataFrame, output: str, seed: int = SEED) -> JobResult:
+def score_unrated_businesses(
+    listings: DataFrame,
+    output: str,
+    seed: int = SEED,
+    encoding: Encoding = Encoding(),
+    shape: ForestShape = ForestShape(),
+) -> JobResult:
     """Learn from the rated businesses of all states, save the model, and score the unrated."""
     spark = listings.sparkSession
     files.require_absent(spark, output)
     model = f"{output}/model"
-    RatingModel.fit(filter_business(listings), seed).save(spark, model)
+    RatingModel.fit(filter_business(listings), seed, encoding, shape).save(spark, model)
     return score_listings(with_entries(unrated(listings)), model, f"{output}/predictions")

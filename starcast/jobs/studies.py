@@ -3,13 +3,13 @@
 from functools import partial
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.defaults import SEED, TIP_WIDTH
 from starcast.functions.literals import literal_table
 from starcast.functions.numeric import rmse
-from starcast.models.forest import Forest
+from starcast.models.forest import Forest, ForestShape, place
 from starcast.models.network_scoring import predict
 from starcast.models.network_training import TrainingSettings, train_minibatch
 from starcast.models.rating_model import RatingModel
@@ -49,11 +49,13 @@ def forest_across_states(listings: DataFrame, state: str, seed: int = SEED) -> D
     )
 
 
-def forest_with_tips(combined: DataFrame, seed: int = SEED) -> DataFrame:
+def forest_with_tips(
+    combined: DataFrame, seed: int = SEED, tip_width: int = TIP_WIDTH
+) -> DataFrame:
     """What tip text adds: forests with and without the tip slots, on the same split."""
     key = "business_id"
     split = train_test_split(combined, key, seed=seed).withColumn(
-        "listing", F.slice("features", 1, F.size("features") - TIP_WIDTH)
+        "listing", F.slice("features", 1, F.size("features") - tip_width)
     )
     training = split.where(is_train())
     without_tips, with_tips = run_concurrently(
@@ -83,16 +85,26 @@ def cross_validate_depth(
 ) -> DataFrame:
     """Each depth's error on each fold. `is_best` marks the lowest mean, the shallower on a tie."""
     spark = examples.sparkSession
-    dealt = assign_folds(examples, key, folds, seed)
+    dealt = assign_folds(examples.select(key, "label", "features"), key, folds, seed)
     sizes = dict(dealt.groupBy("fold").count().collect())
     total = sum(sizes.values())
+    placed = checkpoint(place(dealt, key, total))
 
-    def fold_error(depth: int, fold: int) -> float | None:
-        forest = Forest.fit(dealt.where(F.col("fold") != fold), key, seed, depth)
-        return forest.predict(dealt.where(F.col("fold") == fold)).agg(rmse()).first()[0]
+    def fit(depth: int, fold: int) -> Forest:
+        training, n_train = placed.where(F.col("fold") != fold), total - sizes.get(fold, 0)
+        return Forest.fit_placed(training, n_train, seed, ForestShape(depth))
 
     trials = [(depth, fold) for depth in sorted(depths, reverse=True) for fold in range(folds)]
-    errors = dict(zip(trials, run_concurrently(spark, [partial(fold_error, *t) for t in trials])))
+    forests = dict(zip(trials, run_concurrently(spark, [partial(fit, *it) for it in trials])))
+
+    def fold_errors(fold: int) -> Row:
+        scored = placed.where(F.col("fold") == fold)
+        for depth in depths:
+            scored = forests[depth, fold].predict(scored, output=f"depth_{depth}")
+        return scored.agg(*(rmse(f"depth_{depth}") for depth in depths)).first()
+
+    by_fold = run_concurrently(spark, [partial(fold_errors, fold) for fold in range(folds)])
+    errors = {(depth, fold): by_fold[fold][depths.index(depth)] for depth, fold in trials}
     means = {}
     for depth in depths:
         known = [errors[depth, fold] for fold in range(folds) if errors[depth, fold] is not None]

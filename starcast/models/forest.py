@@ -17,11 +17,9 @@ from starcast.sources import files
 
 logger = logging.getLogger(__name__)
 
-TREES = 20
-MAX_DEPTH = 5
-
-# A resample of fewer rows might be empty, and a tree grown from nothing predicts 0.
-MIN_RESAMPLED_ROWS = 20
+# MLlib draws each row a Poisson number of times, so a resample could be empty and its tree would
+# predict 0. The first row of each shard is therefore drawn as this many equal parts of its weight.
+ANCHOR_PARTS = 32
 
 MIN_SHARD_ROWS = 1_000
 MAX_SHARD_ROWS = 500_000
@@ -32,6 +30,24 @@ NODE_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class ForestShape:
+    """How deep the trees may grow, and how many there are."""
+
+    max_depth: int = 5
+    trees: int = 20
+
+
+def place(examples: DataFrame, key: str, count: int) -> DataFrame:
+    """Lay out `count` examples for training.
+
+    MLlib resamples by a row's place in its partition. Placing the rows by key makes the forest the
+    same however the input happens to be partitioned.
+    """
+    shards = shard_count(count, MAX_SHARD_ROWS, MIN_SHARD_ROWS)
+    return examples.repartition(shards, key).sortWithinPartitions(key)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest. One that had no training rows has no `model` and predicts null."""
@@ -41,36 +57,33 @@ class Forest:
 
     @classmethod
     def fit(
-        cls,
-        examples: DataFrame,
-        key: str,
-        seed: int = SEED,
-        max_depth: int = MAX_DEPTH,
-        trees: int = TREES,
+        cls, examples: DataFrame, key: str, seed: int = SEED, shape: ForestShape = ForestShape()
     ) -> Self:
-        """Fit to all (key, label, features) rows.
-
-        MLlib resamples by a row's place in its partition. Placing the rows by key makes the forest
-        the same however the input happens to be partitioned.
-        """
+        """Fit to all (key, label, features) rows."""
         n_train = examples.count()
+        return cls.fit_placed(place(examples, key, n_train), n_train, seed, shape)
+
+    @classmethod
+    def fit_placed(cls, placed: DataFrame, n_train: int, seed: int, shape: ForestShape) -> Self:
+        """Fit to `n_train` rows, which are all or some of those that `place` has laid out."""
         if n_train == 0:
             logger.warning("no training rows, so the forest predicts nothing")
             return cls(None, 0)
-        placed = (
-            examples.select(key, "label", "features")
-            .repartition(shard_count(n_train, MAX_SHARD_ROWS, MIN_SHARD_ROWS), key)
-            .sortWithinPartitions(key)
-            .select("label", array_to_vector(F.col("features")).alias("_vector"))
+        is_first = F.monotonically_increasing_id() % 2**33 == 0
+        parts = F.when(is_first, F.array_repeat(F.lit(1 / ANCHOR_PARTS), ANCHOR_PARTS))
+        weighted = placed.withColumn("_parts", parts.otherwise(F.array(F.lit(1.0)))).select(
+            "label",
+            array_to_vector(F.col("features")).alias("_vector"),
+            F.explode("_parts").alias("_weight"),
         )
         regressor = RandomForestRegressor(
             featuresCol="_vector",
-            numTrees=trees,
-            maxDepth=max_depth,
+            weightCol="_weight",
+            numTrees=shape.trees,
+            maxDepth=shape.max_depth,
             seed=seed,
-            bootstrap=n_train >= MIN_RESAMPLED_ROWS,
         )
-        return cls(regressor.fit(placed), n_train)
+        return cls(regressor.fit(weighted), n_train)
 
     @property
     def width(self) -> int:

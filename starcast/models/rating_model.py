@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from starcast.defaults import SEED
 from starcast.functions.attributes import SEPARATOR, TRUE_MARKER
 from starcast.functions.literals import array_literal, literal_table
-from starcast.models.encoder import ListingEncoder, assemble_features
-from starcast.models.forest import Forest
+from starcast.models.encoder import Encoding, ListingEncoder, assemble_features
+from starcast.models.forest import Forest, ForestShape
 from starcast.operators.numbering import with_position
 from starcast.session import checkpoint, run_concurrently
 
@@ -26,10 +26,16 @@ class RatingModel:
     forest: Forest
 
     @classmethod
-    def fit(cls, listings: DataFrame, seed: int = SEED) -> Self:
+    def fit(
+        cls,
+        listings: DataFrame,
+        seed: int = SEED,
+        encoding: Encoding = Encoding(),
+        shape: ForestShape = ForestShape(),
+    ) -> Self:
         """Fit the encoder to all these listings, and the forest to all that are examples."""
-        encoder = ListingEncoder.fit(listings, seed)
-        return cls(encoder, Forest.fit(encoder.examples(listings), "business_id", seed))
+        encoder = ListingEncoder.fit(listings, seed, encoding)
+        return cls(encoder, Forest.fit(encoder.examples(listings), "business_id", seed, shape))
 
     def predict(self, listings: DataFrame, key: str = "business_id") -> DataFrame:
         """Add `prediction` to listings whose lists are not null."""
@@ -42,7 +48,7 @@ class RatingModel:
         rows = zip(range(len(keys)), keys, self.forest.importances(len(keys)))
         return literal_table(spark, rows, "slot int, attr_key string, importance double")
 
-    def rank_strategies(self, spark: SparkSession) -> DataFrame:
+    def rank_strategies(self) -> DataFrame:
         """Rank start-up plans, each a category, a price level and one attribute, best first.
 
         A plan is scored as the listing that it would become.
@@ -53,8 +59,7 @@ class RatingModel:
             F.concat("attr_key", F.lit(SEPARATOR + TRUE_MARKER)),
         )
         plans = (
-            self.encoder.embedding.vectors(spark)
-            .toDF("category", "category_vec")
+            self.encoder.embedding.vectors.toDF("category", "category_vec")
             .withColumn("price", F.explode(array_literal(PRICE_LEVELS, "int")))
             .withColumn("attr_key", F.explode(array_literal(offers, "string")))
             .withColumn("attributes", entries)

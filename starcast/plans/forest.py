@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.defaults import EXAMPLE_WIDTH, STATE
-from starcast.jobs import forest, studies
+from starcast.jobs import forest, studies, tip_ratings, tuning
 from starcast.models.rating_model import RatingModel
 from starcast.operators.examples import usable_examples
 from starcast.operators.splits import is_test
 from starcast.plans.features import combined_features
+from starcast.plans.ingest import merge_business_dump
 from starcast.plans.listings import filter_business
-from starcast.session import scratch_path
-from starcast.sources.tables import load, scan
+from starcast.session import checkpoint, scratch_path
+from starcast.sources import json_dumps, quarantine
+from starcast.sources.tables import load, scan, tip_inputs
 
 
 def forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +88,26 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start-up plans for the state, ranked by the rating that its forest predicts."""
-    return RatingModel.fit(filter_business(spark, data_dir)).rank_strategies(spark)
+    return RatingModel.fit(filter_business(spark, data_dir)).rank_strategies()
+
+
+def score_dumps_with_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings for new and changed businesses, from a saved model of listings and tips."""
+    output, (listings, tips, lexicon) = scratch_path(spark, "ratings"), tip_inputs(spark, data_dir)
+    tip_ratings.train_with_tips(listings, tips, lexicon, f"{output}/model")
+    changed = checkpoint(merge_business_dump(spark, data_dir).where(F.col("action") != "kept"))
+    dumped = quarantine.accepted(json_dumps.parse_tips(load(spark, data_dir, "tip_json")))
+    texts = tips.unionByName(dumped, allowMissingColumns=True)
+    rows = tip_ratings.score_with_tips(changed, texts, f"{output}/model", f"{output}/scores").rows
+    return rows.select(
+        "business_id", "action", "stars", "attr_vec", "n_tokens", "tip_vec", "prediction"
+    )
+
+
+def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation errors by embedding width, attribute encoding and depth, and the winner's test."""
+    listings = load(spark, data_dir, "businesses")
+    trials = tuning.tune_rating_model(listings, scratch_path(spark, "tuned-model")).rows
+    no_is_false = F.array_contains("false_markers", tuning.NO_MARKER)
+    flagged = trials.withColumn("false_markers", no_is_false).drop("trees")
+    return flagged.withColumnRenamed("false_markers", "no_is_false")

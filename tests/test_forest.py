@@ -13,9 +13,9 @@ from starcast.models.slot_index import SlotIndex
 from starcast.operators.examples import usable_examples
 from starcast.operators.listings import filter_business
 from starcast.operators.splits import is_test, train_test_split
-from starcast.plans import features_sql, forest_sql, listings_sql
+from starcast.plans import features_sql, forest_sql, ingest_sql, listings_sql, streams_sql
 from starcast.plans import forest as queries
-from starcast.plans.shared_sql import SCORABLE, USABLE
+from starcast.plans.shared_sql import SCORABLE, USABLE, WITH_LISTS, in_state_layout
 from starcast.sources.tables import scan
 from tests.helpers import (
     Stopped,
@@ -105,6 +105,14 @@ def test_a_forest_can_learn_from_one_row(spark):
     assert forest.importances(2) == [0, 0]
 
 
+@pytest.mark.parametrize("size", [1, 2, 19, 20])
+def test_every_tree_has_a_resample_of_its_own_at_any_size(spark, tmp_path, size):
+    examples = table(spark, "rated_examples", [(n, 3.0 + n, [float(n)]) for n in range(size)])
+    nodes = jobs.describe_forest(examples, f"{tmp_path}/forest", width=1).rows.toPandas()
+    assert nodes.prediction.between(3, 2 + size).all()
+    assert (nodes[nodes.depth == 0].prediction.nunique() > 1) == (size > 1)
+
+
 def test_a_stopped_run_reuses_its_finished_stages(spark, medium_tables, tmp_path, monkeypatch):
     listings = scan(spark, medium_tables, "businesses")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -202,3 +210,37 @@ def test_unrated_businesses_get_plausible_ratings(spark, medium_tables, correlat
     offers = scored.attributes.map(lambda entries: f"{correlations.idxmax()}: True" in entries)
     assert scored.prediction.between(1, 5).all()
     assert scored.prediction[offers].mean() > scored.prediction[~offers].mean()
+
+
+def test_dumped_businesses_are_rated_with_the_saved_vectors(spark, medium_tables):
+    merged = ingest_sql.MERGE_BUSINESS_DUMP
+    changed = in_state_layout(f"FROM ({merged}) WHERE action <> 'kept' AND {WITH_LISTS}")
+    expected = f"""
+        WITH pieces AS (
+            SELECT business_id, unnest(string_split(text, ' ')) AS token
+            FROM ({streams_sql.ALL_TIPS})),
+        known AS (
+            SELECT business_id, count(*) AS n
+            FROM pieces SEMI JOIN ({features_sql.TOKEN_COUNTS}) USING (token) GROUP BY ALL)
+        SELECT business_id, action, stars, attr_vec, coalesce(n, 0) AS n_tokens
+        FROM ({changed}) LEFT JOIN known USING (business_id)"""
+    rows = queries.score_dumps_with_tips(spark, medium_tables)
+    assert_columns_match_sql(rows, expected, medium_tables)
+    scored = rows.toPandas().dropna(subset="stars")
+    assert list(scored.tip_vec.map(np.any)) == list(scored.n_tokens > 0)
+    mean = np.mean([row[1] for row in run_sql(features_sql.STATE_EXAMPLES, medium_tables)[1]])
+    assert rmse(scored.prediction, scored.stars) < 0.9 * rmse(mean, scored.stars)
+
+
+def test_tuning_picks_the_lowest_validation_error(spark, medium_tables):
+    trials = queries.tune_rating_model(spark, medium_tables).toPandas()
+    _, labels, cells = zip(*run_sql(features_sql.STATE_EXAMPLES, medium_tables)[1])
+    settings = list(zip(trials.width, trials.no_is_false, trials.max_depth))
+    assert settings == list(product([10, 20], [False, True], [5, 8]))
+    assert set(trials.n_examples) == {len(labels)}
+    assert set(trials.n_slots - trials.width) == {len(cells[0])}
+    assert trials.cell_sum[0] == np.sum(cells) > trials.cell_sum[2]
+    assert (trials.train_rmse[1::2].values < trials.train_rmse[::2].values).all()
+    best = trials.index == trials.validation_rmse.idxmin()
+    assert list(trials.is_best) == list(trials.test_rmse.notna()) == list(best)
+    assert trials.filter(like="rmse").max(axis=None) < 0.9 * np.std(labels)
