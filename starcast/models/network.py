@@ -65,6 +65,12 @@ class Network:
         """(epoch, mse), with epochs counted from 1."""
         return literal_table(spark, enumerate(self.losses, 1), "epoch int, mse double")
 
+    def parameters(self, spark: SparkSession) -> DataFrame:
+        """(param, i, j, weight, velocity) for every parameter."""
+        values = zip(parameter_names(self.inputs, self.hidden), self.weights, self.velocity)
+        rows = ((*name, weight, velocity) for name, weight, velocity in values)
+        return literal_table(spark, rows, tables.SCHEMAS["network_weights"])
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the parameters as Parquet, with the shape and the losses, into a new folder."""
         kinds, inputs, units = zip(*parameter_names(self.inputs, self.hidden))

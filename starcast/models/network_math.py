@@ -6,7 +6,6 @@ then the output weights and the output bias.
 
 import sys
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +14,6 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Minibatch steps run in single precision, which is twice as fast, unless values reach this size.
-SINGLE_PRECISION_LIMIT = 1e4
-
 # An unused slot's velocity fades into subnormal numbers, on which processors are very slow.
 NEGLIGIBLE_VELOCITY = 1e-20
 
@@ -148,25 +144,33 @@ def train_replicas(
 ) -> np.ndarray:
     """Deal a shard's batches to replicas of a network and train them side by side.
 
-    Returns one vector that can be added up over shards: the number of examples, the replicas'
-    weights and velocities summed by their numbers of examples, and each epoch's squared error.
-    A short last batch takes steps in proportion to its size.
+    Returns one vector that can be added up over shards: the number of examples, then the replicas'
+    velocities at the end and their weights after each epoch, summed by their numbers of examples.
+    Every batch steps by the gradient of its own mean squared error, however short it is.
     """
-    precision = np.float32 if np.abs(examples).max() < SINGLE_PRECISION_LIMIT else np.float64
-    padded = np.pad(examples.astype(precision), [(0, -len(examples) % batch_size), (0, 0)])
+    padded = np.pad(examples, [(0, -len(examples) % batch_size), (0, 0)])
     batches = padded.reshape(-1, batch_size, examples.shape[1])
-    weights = np.tile(weights.astype(precision), (replicas, 1))
-    velocity = np.tile(velocity.astype(precision), (replicas, 1))
-    squared_errors, scale = np.zeros(epochs), 2 * rate / batch_size
-    for epoch, start in product(range(epochs), range(0, len(batches), replicas)):
-        dealt = batches[start : start + replicas]
-        busy_weights, busy_velocity = weights[: len(dealt)], velocity[: len(dealt)]
-        loss = SquaredError(busy_weights, hidden, dealt)
-        for update in range(updates_per_batch):
-            errors = loss.evaluate()
-            if update == 0:
-                squared_errors[epoch] += np.vdot(errors, errors)
-            nesterov_update(busy_weights, busy_velocity, scale * loss.half_gradient, momentum)
-        velocity[np.abs(velocity) < NEGLIGIBLE_VELOCITY] = 0
     sizes = np.bincount(np.arange(len(examples)) // batch_size % replicas, minlength=replicas)
-    return np.concatenate([[len(examples)], sizes @ weights, sizes @ velocity, squared_errors])
+    scales = 2 * rate / batches[:, :, -2].sum(axis=1, keepdims=True)
+    weights, velocity = np.tile(weights, (replicas, 1)), np.tile(velocity, (replicas, 1))
+    after_epochs = []
+    for _ in range(epochs):
+        for start in range(0, len(batches), replicas):
+            dealt, scale = batches[start : start + replicas], scales[start : start + replicas]
+            busy_weights, busy_velocity = weights[: len(dealt)], velocity[: len(dealt)]
+            loss = SquaredError(busy_weights, hidden, dealt)
+            for _ in range(updates_per_batch):
+                loss.evaluate()
+                nesterov_update(busy_weights, busy_velocity, scale * loss.half_gradient, momentum)
+            velocity[np.abs(velocity) < NEGLIGIBLE_VELOCITY] = 0
+        after_epochs.append(sizes @ weights)
+    return np.concatenate([[len(examples)], sizes @ velocity, *after_epochs])
+
+
+def squared_errors(networks: np.ndarray, hidden: int, examples: np.ndarray) -> np.ndarray:
+    """The summed squared error of each network's weights on rows of (features, 1, label)."""
+    answers = [
+        np.tanh(examples[:, :-1] @ first.T) @ second[:-1] + second[-1]
+        for first, second in zip(*layers(networks, hidden))
+    ]
+    return np.square(answers - examples[:, -1]).sum(axis=1)

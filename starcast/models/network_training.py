@@ -13,14 +13,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starcast.defaults import BATCH_SIZE, HIDDEN_UNITS, SEED
+from starcast.functions.numeric import random_draw
 from starcast.models import network_math
 from starcast.models.network import Network
 from starcast.operators.partial_sums import sum_over_partitions
 from starcast.operators.sizing import shard_count
-from starcast.operators.splits import shuffle_minibatches
 from starcast.session import cached
 from starcast.sources import files
 
@@ -81,7 +80,10 @@ def _pack_blocks(examples: DataFrame, width: int) -> DataFrame:
 def _mix_shards(
     blocks: DataFrame, network: Network, settings: TrainingSettings, replicas: int
 ) -> Network:
-    """Train all replicas from the same start until the next sync, and average them by size."""
+    """Train all replicas from the same start until the next sync, and average them by size.
+
+    An epoch's loss is the error, on all examples, of the average of the replicas after that epoch.
+    """
     start, inputs = (network.weights, network.velocity, network.hidden), network.inputs
     schedule = {
         "replicas": replicas,
@@ -97,10 +99,16 @@ def _mix_shards(
         return network_math.train_replicas(*start, examples, **schedule)
 
     totals = sum_over_partitions(blocks, train_shard)
-    size = len(network.weights)
-    weights, velocity, losses = np.split(totals[1:] / totals[0], [size, 2 * size])
+    means = (totals[1:] / totals[0]).reshape(-1, len(network.weights))
+    velocity, by_epoch, hidden = means[0], means[1:], network.hidden
+
+    def judge_shard(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        shard = network_math.unpack(batches, inputs)
+        return sum(network_math.squared_errors(by_epoch, hidden, block) for block in shard)
+
+    losses = (sum_over_partitions(blocks, judge_shard) / totals[0]).tolist()
     return replace(
-        network, weights=weights, velocity=velocity, losses=(*network.losses, *losses.tolist())
+        network, weights=by_epoch[-1], velocity=velocity, losses=(*network.losses, *losses)
     )
 
 
@@ -113,7 +121,8 @@ def train_minibatch(
 ) -> Network:
     """Train on usable (key, label, features) rows, going on from any save in `folder`.
 
-    The examples are shuffled once, and the same batches are reused in every epoch.
+    One shuffle deals the examples to shards by a draw from their key. Each shard is sorted by that
+    draw and cut into the batches that every epoch reuses.
     """
     spark = examples.sparkSession
     saved = _latest_save(spark, folder)
@@ -124,18 +133,18 @@ def train_minibatch(
     if network.epochs >= settings.epochs:
         return network
 
-    batched = shuffle_minibatches(
-        examples.select(key, "label", "features"), key, settings.batch_size, settings.seed
-    )
-    n_batches = math.ceil(batched.count() / settings.batch_size)
+    n_batches = math.ceil(examples.count() / settings.batch_size)
     if n_batches == 0:
         logger.warning("no training rows, so the network keeps its starting weights")
         return network
     largest = max(1, MAX_SHARD_CELLS // (settings.batch_size * (width + 2)))
     shards = shard_count(n_batches, largest)
     replicas = max(1, min(REPLICAS_PER_SHARD, n_batches // shards))
-    sharded = batched.repartitionById(shards, (F.col("batch") % shards).cast("int"))
-    with cached(_pack_blocks(sharded.sortWithinPartitions("batch", "pos"), width)) as blocks:
+    draw = random_draw(key, settings.seed, "shuffle")
+    sharded = examples.select(key, "label", "features").repartitionById(
+        shards, (draw * shards).cast("int")
+    )
+    with cached(_pack_blocks(sharded.sortWithinPartitions(draw, key), width)) as blocks:
         while network.epochs < settings.epochs:
             network = _mix_shards(blocks, network, settings, replicas)
             _save_progress(spark, folder, network)

@@ -72,10 +72,13 @@ def mlp_resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mlp_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions for the stored vectors by a copy of the network that was saved and loaded."""
+    """A saved and reloaded network's weights and velocities, and its error on the stored rows."""
     copy = scratch_path(spark, "network")
     _saved_network(spark, data_dir).save(spark, copy)
-    return _predictions(Network.load(spark, copy), load(spark, data_dir, "rated_examples"))
+    loaded = Network.load(spark, copy)
+    usable = examples.usable_examples(load(spark, data_dir, "rated_examples"), EXAMPLE_WIDTH)
+    error = network_scoring.predict(loaded, usable).agg(numeric.rmse())
+    return loaded.parameters(spark).withColumn("rmse", error.scalar())
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ ROWS_WITHOUT_DATA = {
     "forest_feature_importance": 20,
     "mlp_fit": 611,
     "mlp_resume_training": 611,
+    "mlp_save_load": 611,
     "mlp_train": 611,
     "rmse": 1,
+    "tune_rating_model": 8,
 }
 
 

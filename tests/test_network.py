@@ -1,17 +1,18 @@
 """The network against a plain, loop-by-loop version of the same mathematics."""
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.functions.numeric import random_draw
 from starcast.jobs import network as jobs
 from starcast.models import network_math, network_training
 from starcast.models.network import Network, parameter_names
 from starcast.models.network_scoring import predict
 from starcast.models.network_training import TrainingSettings, train_minibatch
-from starcast.operators.splits import shuffle_minibatches
 from starcast.plans import features_sql
 from starcast.plans import network as queries
 from starcast.plans.shared_sql import CSV_PAIRS, PARAMETERS, SCORABLE, USABLE
@@ -114,22 +115,31 @@ def test_stopped_full_batch_training_ends_the_same(spark, small_tables, tmp_path
     assert report["losses"] == unstopped.report["losses"] and len(report["losses"]) == 10
 
 
-@pytest.mark.parametrize(("batch_size", "copies"), [(2000, 1), (100, 8), (7, 64)])
-def test_minibatch_training_averages_plain_sgd(spark, medium_tables, tmp_path, batch_size, copies):
-    examples = table(spark, "rated_examples", run_sql(USABLE, medium_tables)[1])
-    settings = TrainingSettings(epochs=2, batch_size=batch_size, updates_per_batch=2)
+@pytest.mark.parametrize(("size", "shards", "replicas"), [(2000, 1, 1), (100, 8, 1), (7, 8, 8)])
+def test_minibatch_training_averages_plain_sgd(
+    spark, medium_tables, tmp_path, size, shards, replicas
+):
+    usable = run_sql(USABLE, medium_tables)[1]
+    # One huge value must not change the arithmetic for the rows beside it.
+    examples = table(spark, "rated_examples", [*usable, (-1, 3.0, [1e4] + [0.0] * 58)])
+    settings = TrainingSettings(epochs=2, batch_size=size, updates_per_batch=2)
     network = train_minibatch(examples, "example_id", 59, str(tmp_path), settings)
 
-    rows = shuffle_minibatches(examples, "example_id", batch_size).toPandas()
-    average = np.zeros((2, 611))
-    for _, own in rows.groupby(rows.batch % copies):
+    draw = random_draw("example_id", settings.seed, "shuffle")
+    rows = examples.withColumn("draw", draw).toPandas().sort_values("draw")
+    rows["shard"] = (rows.draw * shards).astype(int)
+    rows["batch"] = rows.groupby("shard").cumcount() // size
+    averages = np.zeros((2, 2, 611))
+    for _, own in rows.groupby([rows.shard, rows.batch % replicas]):
         state = Network.initial(59).weights, np.zeros(611)
-        for _, batch in list(own.groupby("batch")) * 2:
-            for _ in range(2):
+        for average in averages:
+            for (_, batch), _ in product(own.groupby("batch"), range(2)):
                 gradient = plain_gradient(state[0], np.stack(batch.features), batch.label.values)
-                state = plain_update(*state, gradient / batch_size)
-        average += np.array(state) * len(own) / len(rows)
-    assert np.allclose([network.weights, network.velocity], average, atol=1e-5)
+                state = plain_update(*state, gradient / len(batch))
+            average += np.array(state) * len(own) / len(rows)
+    assert np.allclose([network.weights, network.velocity], averages[-1], rtol=0, atol=1e-9)
+    answers = [plain_predict(weights, np.stack(rows.features)) for weights, _ in averages]
+    assert network.losses == pytest.approx([rmse(it, rows.label) ** 2 for it in answers])
 
 
 def test_stopped_training_goes_on_from_its_last_save(spark, medium_tables, tmp_path, monkeypatch):
@@ -152,6 +162,8 @@ def test_stopped_training_goes_on_from_its_last_save(spark, medium_tables, tmp_p
     assert report["test_rmse"] == pytest.approx(error)
     assert error < 0.9 * rmse(train[1].mean(), test[1])
     assert len(lines_of(tmp_path / "predictions")) == len(test[1])
+    training_error = rmse(plain_predict(flat(parameters)[0], train[0]), train[1])
+    assert Network.load(spark, f"{tmp_path}/model").losses[-1] == pytest.approx(training_error**2)
     with pytest.raises(ValueError, match="was started with"):
         jobs.train_network(features, labels, str(tmp_path), settings=TrainingSettings(rate=0.1))
 
