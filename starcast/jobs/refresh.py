@@ -18,23 +18,25 @@ from starcast.operators.tips import states_for, tips_in_state
 from starcast.session import checkpoint
 from starcast.sources import files, json_dumps, quarantine, tables
 from starcast.sources.merge_table import MergeTable, aggregate_by, newest_wins
+from starcast.sources.seen_log import SeenLog
 
 VERSIONED_LISTING = f"{tables.SCHEMAS['businesses']}, dumped_at timestamp_ntz, line_id bigint"
 CELL_CHANGE = (
     "business_id string, attr_key string, old_value bigint, new_value bigint, change string"
 )
+APPLIED_LINE = "place bigint, hash bigint, business_id string, text string"
 
 
-def _take_in(parsed: DataFrame, output: str) -> tuple[DataFrame, str, dict]:
-    """Quarantine a parsed dump's bad lines. Returns its good rows, its name and its counts.
+def _take_in(parsed: DataFrame, output: str) -> tuple[DataFrame, dict]:
+    """Quarantine a parsed dump's bad lines. Returns its good lines and its counts.
 
-    The name is a fingerprint of the lines, so the same dump is recognised in any order.
+    They are filed under a fingerprint of the dump, so the same dump adds them only once.
     """
     parsed = checkpoint(parsed)
     name = "dump-" + fingerprint(parsed.select("line_id", "line"))
     rejected = quarantine.quarantined(parsed, "line_id")
     files.publish(parsed.sparkSession, f"{output}/quarantine/source={name}", rejected.write.parquet)
-    return quarantine.accepted(parsed), name, quarantine.count_lines(parsed)
+    return parsed.where(quarantine.is_accepted()), quarantine.count_lines(parsed)
 
 
 def listing_table(spark: SparkSession, output: str) -> MergeTable:
@@ -57,7 +59,7 @@ def merge_listing_dump(listings: DataFrame, dump: DataFrame, output: str) -> Job
     if not table.exists():
         undated = {"dumped_at": F.lit(None), "line_id": F.lit(None), "was_listed": F.lit(True)}
         table.replace(listings.withColumns(undated))
-    lines, _, counts = _take_in(json_dumps.parse_listings(dump), output)
+    lines, counts = _take_in(json_dumps.parse_listings(dump), output)
     table.add(latest_listings(lines).withColumn("was_listed", F.lit(False)))
     action = (
         F.when(F.col("line_id").isNull(), "kept")
@@ -93,7 +95,7 @@ def refresh_attribute_cells(
         nothing = read_attribute_cells(spark, output)
         cells.replace(cell_changes(nothing, attribute_cells(filter_business(listings, state))))
 
-    lines, _, counts = _take_in(json_dumps.parse_listings(dump), output)
+    lines, counts = _take_in(json_dumps.parse_listings(dump), output)
     # Lines of earlier dumps are remembered, since a late dump may be older than they are.
     dumped = MergeTable(
         spark, f"{output}/lines", VERSIONED_LISTING, ["business_id"], latest_listings
@@ -127,6 +129,8 @@ def update_noun_counts(
     """Add a tip dump to one state's stored noun counts: (token, n_before, n_added, n).
 
     `n_before` comes from `tips`, which are tagged on the first run only; `n_added` from all dumps.
+    Dumps may overlap: a line is known by its text and its place, and counts once. Its place is its
+    file's name and its number there, or else its `line_id`.
     """
     spark = listings.sparkSession
     pin_settings(spark, output, state=state)
@@ -134,8 +138,16 @@ def update_noun_counts(
     if not table.exists():
         before = noun_counts(tips_in_state(tips, listings, state), lexicon)
         table.replace(before.withColumns({"n_before": F.col("n"), "n_added": F.lit(0)}))
-    lines, name, counts = _take_in(json_dumps.parse_tips(dump), output)
-    added = noun_counts(tips_in_state(lines, states_for(lines, listings), state), lexicon)
-    table.add(added.withColumns({"n_before": F.lit(0), "n_added": F.col("n")}), name)
+    lines, counts = _take_in(json_dumps.parse_tips(dump), output)
+    place, *origin = ["file_line", "file_name"] if "file_name" in lines.columns else ["line_id"]
+    identity = [F.col(place).alias("place"), F.xxhash64("line", *origin).alias("hash")]
+    lines = lines.select(*identity, "business_id", "text")
+    applied = SeenLog(spark, f"{output}/applied", APPLIED_LINE, ["place", "hash"])
+    # A run that stopped after it had logged its lines leaves them to be counted first.
+    first = table.next_batch()
+    for batch in range(first, first + 1 + applied.has(first)):
+        new = applied.admit(lines, batch)
+        added = noun_counts(tips_in_state(new, states_for(new, listings), state), lexicon)
+        table.add(added.withColumns({"n_before": F.lit(0), "n_added": F.col("n")}), batch)
     rows = table.read().withColumn("n", F.col("n_before") + F.col("n_added"))
     return finish(rows, output, **counts)

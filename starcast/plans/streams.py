@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.session import scratch_path
 from starcast.sources.tables import load, load_stream, scan, scan_stream, table_path, tip_inputs
-from starcast.streaming import listings, scoring, tips
+from starcast.streaming import errors, listings, scoring, tips, vocabularies
 
 
 def stream_tip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +56,17 @@ def stream_mlp_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load_stream(spark, data_dir, "feature_csv")
     model = table_path(data_dir, "network_weights")
     return scoring.score_feature_lines(lines, model, scratch_path(spark, "score-stream")).catch_up()
+
+
+def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved network's predictions beside labels that arrive apart, and each subset's error."""
+    lines = load_stream(spark, data_dir, "feature_csv"), scan_stream(spark, data_dir, "label_csv")
+    model, output = table_path(data_dir, "network_weights"), scratch_path(spark, "error-stream")
+    return errors.track_prediction_error(*lines, model, output).catch_up()
+
+
+def stream_state_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state's noun counts, kept right as businesses appear late or move."""
+    dumps = (load_stream(spark, data_dir, name) for name in ("business_json", "tip_json"))
+    stored, output = tip_inputs(spark, data_dir), scratch_path(spark, "vocabulary-stream")
+    return vocabularies.follow_vocabularies(*dumps, *stored, output).catch_up()

@@ -1,5 +1,6 @@
 """DuckDB SQL for what the streams have stored once all rows have arrived."""
 
+from starcast.plans.ingest_sql import MERGE_BUSINESS_DUMP
 from starcast.plans.shared_sql import (
     LISTING_LINES,
     NEWEST_LISTING_LINES,
@@ -38,6 +39,25 @@ STREAM_MLP_SCORING = f"""
     SELECT line_no, subset, prediction
     FROM ({_GOOD_LINES}) JOIN ({predictions(_GOOD_LINES, "line_no")}) USING (line_no)"""
 
+_GOOD_LABELS = f"""
+    SELECT line_no, subset, features[1] AS label FROM ({csv_lines("label_csv", 1)})
+    WHERE status = 'ok'"""
+
+STREAM_PREDICTION_ERROR = f"""
+    SELECT line_no, subset, label, prediction,
+        sqrt(avg((prediction - label) ^ 2) OVER (PARTITION BY subset)) AS subset_rmse
+    FROM ({STREAM_MLP_SCORING}) FULL JOIN ({_GOOD_LABELS}) USING (line_no, subset)"""
+
+ALL_TIPS = f"""
+    SELECT tip_id, business_id, text FROM tips
+    UNION ALL
+    SELECT line_id, business_id, text FROM ({TIP_LINES})"""
+
+STREAM_STATE_VOCABULARIES = f"""
+    SELECT state, token, count(*) AS n, count(DISTINCT business_id) AS n_businesses
+    FROM ({nouns(ALL_TIPS)}) JOIN ({MERGE_BUSINESS_DUMP}) USING (business_id)
+    GROUP BY state, token"""
+
 RATEABLE_LISTING_LINES = f"""
     SELECT line_id, business_id, stars FROM ({LISTING_LINES}) WHERE {WITH_LISTS}"""
 

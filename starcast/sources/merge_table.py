@@ -1,21 +1,23 @@
 """A keyed Parquet table that takes changes as appended folders."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.functions.literals import empty_table
+from starcast.operators.joins import lookup
 from starcast.operators.sizing import fits_broadcast
 from starcast.sources import files
 
-SNAPSHOT = "snapshot"
-UNLABELED = "changes"
+SNAPSHOT, CHANGES = "snapshot", "changes"
 
-# Each snapshot lists the labels that went into it, so they outlive their own folders.
-APPLIED_LABELS = "_applied.json"
+# Versions are filed two folders deep, so many to a folder, so that no listing grows with the past.
+FOLDER_SIZE = 100
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -37,13 +39,21 @@ def newest_wins(keys: Sequence[str]) -> Merge:
     return merge
 
 
-def _label(version: str) -> str:
-    return version.partition("-")[2]
+class _Version(NamedTuple):
+    """A stored folder. `batches` counts the batches that were applied up to and with it."""
+
+    number: int
+    kind: str
+    batches: int
+
+    def folder(self, table: str) -> str:
+        outer, inner = divmod(self.number // FOLDER_SIZE, FOLDER_SIZE)
+        return f"{table}/{outer:06d}/{inner:02d}/{self.number:010d}-{self.kind}-{self.batches}"
 
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A snapshot plus the change sets that came after it, in folders `<number>-<label>`.
+    """A snapshot plus the change sets that came after it, each in a numbered folder.
 
     Adding a change set costs only its own size, and it appears whole or not at all. `merge`
     reduces rows to one per key when the table is read; it sees a `version` column that sorts by
@@ -60,75 +70,89 @@ class MergeTable:
     merge: Merge
     max_changes: int = 16
 
-    def _versions(self) -> list[str]:
-        return files.children(self.spark, self.path)
-
-    def _live_versions(self) -> list[str]:
-        versions = self._versions()
-        snapshots = [at for at, version in enumerate(versions) if _label(version) == SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
-
-    def _scan(self, *versions: str) -> DataFrame:
+    def _newest_first(self, folder: str, depth: int = 2) -> Iterator[_Version]:
+        for name in reversed(files.children(self.spark, folder)):
+            if depth:
+                yield from self._newest_first(f"{folder}/{name}", depth - 1)
+            else:
+                number, kind, batches = name.split("-")
+                yield _Version(int(number), kind, int(batches))
+
+    def _live_versions(self) -> list[_Version]:
+        live = []
+        for version in self._newest_first(self.path):
+            live.insert(0, version)
+            if version.kind == SNAPSHOT:
+                break
+        return live
+
+    def _newest(self) -> _Version:
+        return next(self._newest_first(self.path), _Version(0, SNAPSHOT, 0))
+
+    def _scan(self, *versions: _Version) -> DataFrame:
         if not versions:
-            return empty_table(self.spark, self.schema)
-        paths = (f"{self.path}/{version}" for version in versions)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _append(self, rows: DataFrame, label: str) -> DataFrame:
-        def write(draft: str) -> None:
-            rows.to(StructType.fromDDL(self.schema)).write.parquet(draft)
-            if label == SNAPSHOT:
-                files.write_json(self.spark, f"{draft}/{APPLIED_LABELS}", sorted(self._labels()))
+            return empty_table(self.spark, f"{self.schema}, version string")
+        folders = (version.folder(self.path) for version in versions)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return rows.withColumn("version", F.col("_metadata.file_path"))
 
-        numbers = (int(version.partition("-")[0]) for version in self._versions())
-        version = f"{max(numbers, default=0) + 1:010d}-{label}"
-        files.publish(self.spark, f"{self.path}/{version}", write)
-        return self._scan(version)
+    def _append(self, rows: DataFrame, kind: str, batches: int = 0) -> DataFrame:
+        newest = self._newest()
+        version = _Version(newest.number + 1, kind, max(newest.batches, batches))
+        typed = rows.to(StructType.fromDDL(self.schema))
+        files.publish(self.spark, version.folder(self.path), typed.write.parquet)
+        return self._scan(version).drop("version")
 
-    def _labels(self) -> set[str]:
-        live = self._live_versions()
-        labels = set(map(_label, live))
-        if SNAPSHOT in labels:
-            labels.update(files.read_json(self.spark, f"{self.path}/{live[0]}/{APPLIED_LABELS}"))
-        return labels - {SNAPSHOT, UNLABELED}
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows).select(StructType.fromDDL(self.schema).names)
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._versions())
+        return self._newest().number > 0
+
+    def next_batch(self) -> int:
+        """The high-water mark: every batch with a lower number has been applied."""
+        return self._newest().batches
 
     def superseded(self) -> list[str]:
         """The folders from before the last snapshot, which new readers no longer need."""
-        live = self._live_versions()
-        return [f"{self.path}/{version}" for version in self._versions() if version not in live]
+        older = islice(self._newest_first(self.path), len(self._live_versions()), None)
+        return sorted(version.folder(self.path) for version in older)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, one per key, the whole content."""
         self._append(rows, SNAPSHOT)
 
-    def add(self, changes: DataFrame, label: str = UNLABELED) -> DataFrame:
+    def add(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
         """Add changes, one row per key, and return them as stored.
 
-        A label is applied only once, which makes a retry harmless; it then returns no rows.
+        A numbered batch is applied only once, so a retry is harmless; it then returns no rows.
         """
-        if label in self._labels():
-            return self._scan()
-        if len(self._live_versions()) > self.max_changes:
+        live = self._live_versions()
+        if batch is not None and live and batch < live[-1].batches:
+            return empty_table(self.spark, self.schema)
+        if len(live) > self.max_changes:
             self.replace(self.read())
-        return self._append(changes, label)
+        return self._append(changes, CHANGES, 0 if batch is None else batch + 1)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match some key columns. The others are never shuffled."""
+        stored = self._scan(*self._live_versions())
+        return self._merged(lookup(stored, wanted, wanted.columns, "left_semi"))
 
     def read(self) -> DataFrame:
         """The current rows. If few keys changed, the other rows pass by without a shuffle."""
         live = self._live_versions()
         if len(live) <= 1:
-            return self._scan(*live)
-        columns = StructType.fromDDL(self.schema).names
-        version = F.col("_metadata.file_path")
-        oldest = self._scan(live[0]).withColumn("version", version)
-        changes = self._scan(*live[1:]).withColumn("version", version)
-        changed_keys = changes.select(*self.keys)
-        if not fits_broadcast(changed_keys):
-            return self.merge(oldest.union(changes)).select(columns)
-        touched = oldest.join(F.broadcast(changed_keys), list(self.keys), "left_semi")
-        untouched = oldest.join(F.broadcast(changed_keys), list(self.keys), "left_anti")
-        merged = self.merge(touched.unionByName(changes))
-        return untouched.select(columns).union(merged.select(columns))
+            return self._scan(*live).drop("version")
+        oldest, changes = self._scan(live[0]), self._scan(*live[1:])
+        # Keys are matched by their hash, which null keys have too.
+        key_hash = F.xxhash64(*self.keys)
+        changed = changes.select(key_hash.alias("_changed"))
+        if not fits_broadcast(changed):
+            return self._merged(oldest.union(changes))
+        touched, untouched = (
+            oldest.join(F.broadcast(changed), key_hash == F.col("_changed"), how)
+            for how in ("left_semi", "left_anti")
+        )
+        return untouched.drop("version").union(self._merged(touched.union(changes)))

@@ -7,17 +7,25 @@ Every write is named by its batch id and appears whole, so a replayed batch is n
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starcast.sources import files
+from starcast.sources import arrivals, files
 
 
-def batch_label(batch_id: int) -> str:
-    """The label under which a micro-batch is added to a `MergeTable`."""
-    return f"batch-{batch_id}"
+def side_by_side(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, with a struct column for each, so that one checkpoint covers all."""
+    packed = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+
+
+def side_of(batch: DataFrame, batch_id: int, name: str) -> DataFrame:
+    """The rows that one of the streams in `side_by_side` adds to a micro-batch."""
+    return arrivals.keyed(batch.where(F.isnotnull(name)).select(f"{name}.*"), batch_id)
 
 
 def append_batch(
@@ -42,11 +50,14 @@ class StreamJob:
         """What the job has stored so far."""
         return self.reader(self.source.sparkSession, self.output)
 
+    def _process_keyed(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(arrivals.keyed(batch, batch_id), batch_id)
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as `5 minutes`, or else until all that has arrived is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.source.writeStream.foreachBatch(self.process)
+            self.source.writeStream.foreachBatch(self._process_keyed)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -1,10 +1,15 @@
 """Streams of arriving listing dumps."""
 
+from dataclasses import asdict
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.defaults import SEED, STATE
 from starcast.jobs.run import RunFolder
+from starcast.models.encoder import Encoding
+from starcast.models.forest import ForestShape
 from starcast.models.layout import AttributeLayout
 from starcast.models.rating_model import RatingModel
 from starcast.operators.listings import filter_business, has_lists, latest_listings
@@ -12,7 +17,7 @@ from starcast.session import cached
 from starcast.sources import json_dumps, quarantine
 from starcast.sources.merge_table import MergeTable
 from starcast.sources.outputs import read_or_empty
-from starcast.streaming.job import StreamJob, append_batch, batch_label
+from starcast.streaming.job import StreamJob, append_batch
 
 CURRENT_LISTINGS = (
     "business_id string, line_id bigint, dumped_at timestamp_ntz, "
@@ -52,7 +57,7 @@ def upsert_listings(
             append_batch(spark, f"{output}/quarantine", batch_id, rejected.write.parquet)
             newest = layout.transform(latest_listings(quarantine.accepted(parsed)))
             vector = F.when(has_lists(), F.col("attr_vec"))
-            table.add(newest.withColumn("attr_vec", vector), batch_label(batch_id))
+            table.add(newest.withColumn("attr_vec", vector), batch_id)
 
     return StreamJob(arriving_listing_lines, output, process, read_current_listings)
 
@@ -63,7 +68,12 @@ def read_listing_ratings(spark: SparkSession, output: str) -> DataFrame:
 
 
 def rate_listings(
-    arriving_listing_lines: DataFrame, listings: DataFrame, output: str, seed: int = SEED
+    arriving_listing_lines: DataFrame,
+    listings: DataFrame,
+    output: str,
+    seed: int = SEED,
+    encoding: Encoding = Encoding(),
+    shape: ForestShape = ForestShape(),
 ) -> StreamJob:
     """Append a predicted rating for each arriving listing.
 
@@ -71,9 +81,9 @@ def rate_listings(
     Lines that are bad or lack a list get no rating; `upsert_listings` quarantines the bad ones.
     """
     spark = listings.sparkSession
-    model = RunFolder(spark, output, seed=seed).model(
-        "model", lambda: RatingModel.fit(filter_business(listings), seed), RatingModel.load
-    )
+    run = RunFolder(spark, output, seed=seed, **asdict(encoding), **asdict(shape))
+    fit = partial(RatingModel.fit, filter_business(listings), seed, encoding, shape)
+    model = run.model("model", fit, RatingModel.load)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived = filter_business(quarantine.accepted(json_dumps.parse_listings(batch)))

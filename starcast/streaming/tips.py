@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from starcast.defaults import SEED, STATE, TIP_WIDTH
 from starcast.functions.numeric import divide_vector, sum_vectors
-from starcast.jobs.run import RunFolder, pin_settings
+from starcast.jobs.run import RunFolder, pin_settings, pinned_settings
 from starcast.models import tip_vectors
-from starcast.models.embedding import sum_word_vectors
+from starcast.models.embedding import Embedding
 from starcast.operators.joins import lookup
 from starcast.operators.nouns import noun_counts
-from starcast.operators.tips import states_for, tips_in_state, tokenize_tips
-from starcast.sources import json_dumps, quarantine
+from starcast.operators.tips import states_for, tips_in_state
+from starcast.sources import arrivals, json_dumps, quarantine
 from starcast.sources.merge_table import MergeTable, aggregate_by
 from starcast.sources.outputs import read_or_empty
-from starcast.streaming.job import StreamJob, append_batch, batch_label
+from starcast.sources.seen_log import SeenLog
+from starcast.streaming.job import StreamJob, append_batch
 
 INGESTED_TIPS = (
     "line_id bigint, business_id string, text string, posted_at timestamp_ntz, "
@@ -66,9 +67,10 @@ def count_nouns(
     table = _noun_table(listings.sparkSession, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        taken = tips_in_state(batch, states_for(batch, listings), state)
+        arrived = arrivals.as_tips(batch)
+        taken = tips_in_state(arrived, states_for(arrived, listings), state)
         counts = noun_counts(taken, lexicon, F.min("tip_id").alias("first_tip_id"))
-        table.add(counts, batch_label(batch_id))
+        table.add(counts, batch_id)
 
     return StreamJob(arriving_tips, output, process, read_noun_counts)
 
@@ -85,47 +87,42 @@ def read_monthly_tips(spark: SparkSession, output: str) -> DataFrame:
     return _month_table(spark, output).read()
 
 
-def _unseen_tips(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    arrived = batch.dropna(subset=["business_id", "posted_at"]).select(
-        "tip_id",
-        "business_id",
-        F.trunc(F.col("posted_at").cast("date"), "month").alias("month_start"),
-        (F.col("text") != "").alias("has_text"),
-    )
-    if seen.isEmpty():
-        return arrived.distinct()
-    # Parquet statistics let the range skip the stored files that cannot hold one of these ids.
-    lowest, highest = batch.agg(F.min("tip_id"), F.max("tip_id")).first()
-    candidates = seen.where(F.col("tip_id").between(lowest, highest))
-    return arrived.distinct().join(candidates, "tip_id", "left_anti")
+def seen_tips(spark: SparkSession, output: str) -> SeenLog:
+    """The tips that `count_monthly_tips` has counted."""
+    return SeenLog(spark, f"{output}/seen", SEEN_TIPS, ["tip_id"])
 
 
 def count_monthly_tips(arriving_tips: DataFrame, output: str) -> StreamJob:
     """Count each business's distinct tips per month, however late or often they are delivered."""
-    spark, seen = arriving_tips.sparkSession, f"{output}/seen"
-    table = _month_table(spark, output)
+    spark = arriving_tips.sparkSession
+    table, seen = _month_table(spark, output), seen_tips(spark, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        unseen = _unseen_tips(batch, read_or_empty(spark, seen, SEEN_TIPS))
-        # On a replay the batch's tips are stored already, and those are the ones to count.
-        new = append_batch(spark, seen, batch_id, unseen.write.parquet)
+        dated = arrivals.as_tips(batch).dropna(subset=["business_id", "posted_at"])
+        arrived = dated.select(
+            "tip_id",
+            "business_id",
+            F.trunc(F.col("posted_at").cast("date"), "month").alias("month_start"),
+            (F.col("text") != "").alias("has_text"),
+        )
         counts = (
-            read_or_empty(spark, new, SEEN_TIPS)
+            seen.admit(arrived, batch_id)
             .groupBy(*table.keys)
             .agg(F.count("*").alias("n_tips"), F.count_if("has_text").alias("n_with_text"))
         )
-        table.add(counts, batch_label(batch_id))
+        table.add(counts, batch_id)
 
     return StreamJob(arriving_tips, output, process, read_monthly_tips)
 
 
 def _vector_table(spark: SparkSession, output: str) -> MergeTable:
     schema = "business_id string, n_before bigint, n_added bigint, total array<double>"
+    width = pinned_settings(spark, output)["tip_width"]
     merge = aggregate_by(
         ["business_id"],
         n_before=F.sum("n_before"),
         n_added=F.sum("n_added"),
-        total=sum_vectors("total", TIP_WIDTH),
+        total=sum_vectors("total", width),
     )
     return MergeTable(spark, f"{output}/business_vectors", schema, ["business_id"], merge)
 
@@ -144,6 +141,7 @@ def update_tip_vectors(
     output: str,
     state: str | None = STATE,
     seed: int = SEED,
+    tip_width: int = TIP_WIDTH,
 ) -> StreamJob:
     """Keep each business's tip embedding current as tips arrive, without training again.
 
@@ -152,16 +150,15 @@ def update_tip_vectors(
     """
     spark = listings.sparkSession
 
-    def learn() -> DataFrame:
+    def learn() -> Embedding:
         corpus = tip_vectors.build_corpus(tips_in_state(tips, listings, state), lexicon)
-        return tip_vectors.learn_token_vectors(corpus.sentences, seed)
+        return tip_vectors.learn_token_vectors(corpus.sentences, seed, tip_width)
 
-    vectors = RunFolder(spark, output, state=state, seed=seed).table("token_vectors", learn)
+    run = RunFolder(spark, output, state=state, seed=seed, tip_width=tip_width)
+    embedding = run.model("tokens", learn, Embedding.load)
 
     def sum_up(rows: DataFrame, states: DataFrame) -> DataFrame:
-        pieces = tokenize_tips(tips_in_state(rows, states, state))
-        words = pieces.withColumnRenamed("token", "word")
-        return sum_word_vectors(words, vectors, "business_id", TIP_WIDTH)
+        return tip_vectors.sum_tip_vectors(tips_in_state(rows, states, state), embedding)
 
     table = _vector_table(spark, output)
     if not table.exists():
@@ -172,6 +169,6 @@ def update_tip_vectors(
         arrived = quarantine.accepted(json_dumps.parse_tips(batch))
         sums = sum_up(arrived, states_for(arrived, listings))
         added = sums.withColumns({"n_before": F.lit(0), "n_added": F.col("n")})
-        table.add(added, batch_label(batch_id))
+        table.add(added, batch_id)
 
     return StreamJob(arriving_tip_lines, output, process, read_tip_vectors)

@@ -9,9 +9,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starcast.jobs import ingest, refresh
+from starcast.jobs.run import fingerprint
 from starcast.operators.attributes import attribute_cells
 from starcast.operators.listings import filter_business
-from starcast.sources import csv_matrix, files, json_dumps, quarantine
+from starcast.sources import csv_matrix, files, inputs, json_dumps, quarantine
 from starcast.sources.merge_table import MergeTable, aggregate_by, newest_wins
 from starcast.sources.tables import scan
 from tests.helpers import Stopped, assert_same_rows, physical_plan, stop, table
@@ -144,6 +145,37 @@ def test_a_tip_dump_counts_once_and_old_tips_are_not_read_again(
     assert_same_rows(twice.collect(), once)
 
 
+def test_a_growing_dump_folder_counts_each_line_once(spark, listings, tmp_path, monkeypatch):
+    folder, line = tmp_path / "dump", '{"business_id": "b1", "text": "soup"}\n'
+    folder.mkdir()
+
+    def update():
+        stored = listings, table(spark, "tips", []), table(spark, "lexicon", [])
+        dump = inputs.read_dump(spark, str(folder))
+        return refresh.update_noun_counts(*stored, dump, f"{tmp_path}/counts").rows
+
+    (folder / "b.json").write_text(line * 2)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(MergeTable, "add", stop)
+        update()
+    (folder / "a.json").write_text(line)
+    assert update().collect() == [("soup", 0, 3, 3)]
+
+
+def test_repeated_rows_do_not_cancel_in_a_fingerprint(spark):
+    one, other = (fingerprint(spark.range(2).select(F.lit(value))) for value in "ab")
+    assert one != other
+
+
+def test_parquet_is_told_by_its_content_and_junk_is_refused(spark, small_tables, tmp_path):
+    shutil.copy(f"{small_tables}/businesses.parquet", tmp_path / "000000_0")
+    for path in (tmp_path, tmp_path / "0*"):
+        assert inputs.read_listings(spark, str(path)).count() == 200
+    (tmp_path / "junk.parquet").write_text("neither Parquet nor JSON\n")
+    with pytest.raises(ValueError, match="no good JSON line"):
+        inputs.read_listings(spark, f"{tmp_path}/junk.parquet")
+
+
 def test_a_stopped_write_leaves_nothing_to_read(spark, tmp_path):
     def write_half(draft):
         spark.range(3).write.parquet(draft)
@@ -162,12 +194,12 @@ def test_changes_survive_being_folded_into_snapshots(spark, tmp_path, adds_up, m
     stored = MergeTable(spark, f"{tmp_path}/all", "id long, n long", ["id"], merge, max_changes=2)
     stored.replace(spark.range(2).withColumn("n", F.lit(100)))
     for n in range(1, 6):
-        stored.add(spark.range(1).withColumn("n", F.lit(n)), label=f"change-{n}")
-    assert len(list(tmp_path.glob("all/*-snapshot"))) == 3
+        stored.add(spark.range(1).withColumn("n", F.lit(n)), batch=n)
+    assert len(list(tmp_path.glob("all/*/*/*-snapshot-*"))) == 3
 
     superseded = shutil.ignore_patterns(*(Path(path).name for path in stored.superseded()))
     shutil.copytree(stored.path, tmp_path / "live", ignore=superseded)
     for copy in (stored, replace(stored, path=f"{tmp_path}/live")):
-        assert copy.add(spark.range(1).withColumn("n", F.lit(1)), label="change-1").isEmpty()
+        assert copy.add(spark.range(1).withColumn("n", F.lit(1)), batch=1).isEmpty()
         assert sorted(copy.read().collect()) == [(0, merged), (1, 100)]
-    assert len(list(tmp_path.glob("live/*"))) == 2
+    assert len(list(tmp_path.glob("live/*/*/*"))) == 2

@@ -1,5 +1,6 @@
 """Streams give the same result however they are cut, ordered, stopped and restarted."""
 
+import json
 import os
 from dataclasses import replace
 
@@ -8,13 +9,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starcast.functions.literals import literal_table
 from starcast.models.embedding import Embedding
 from starcast.models.layout import AttributeLayout
 from starcast.plans import features_sql, streams, streams_sql
 from starcast.plans.features import noun_word_vectors
-from starcast.sources.tables import tip_inputs, watch
-from starcast.streaming import listings, scoring, tips
-from tests.helpers import assert_columns_match_sql, assert_same_rows, rmse, run_sql, stop
+from starcast.sources import seen_log
+from starcast.sources.arrivals import watch_text
+from starcast.sources.merge_table import MergeTable
+from starcast.sources.tables import SCHEMAS, tip_inputs, watch
+from starcast.streaming import errors, listings, scoring, tips, vocabularies
+from tests.helpers import (
+    assert_columns_match_sql,
+    assert_same_rows,
+    rmse,
+    run_sql,
+    stop,
+    stop_after,
+)
 
 SOURCES = {
     "stream_tip_ingest": "tip_json",
@@ -123,3 +135,60 @@ def test_new_tips_join_the_mean_of_the_frozen_vectors(spark, medium_tables):
         for business, (old, new) in kept.items()
     ]
     assert_same_rows(streams.stream_tip_vectors(spark, medium_tables).collect(), expected)
+
+
+def test_a_very_old_copy_costs_only_its_own_bucket(spark, tmp_path):
+    def batch_of(*numbers):
+        rows = [(n << seen_log.ID_SPAN_BITS, "b", "text", "2024-01-01T00:00:00") for n in numbers]
+        return literal_table(spark, rows, SCHEMAS["tips"])
+
+    job = tips.count_monthly_tips(batch_of(), str(tmp_path))
+    for number in range(18):
+        job.process(batch_of(number), number)
+    late = batch_of(1, 18)
+    read = tips.seen_tips(spark, str(tmp_path)).candidates(late, 18).inputFiles()
+    assert [path.split("/")[-3:-1] for path in read] == [["0000000000-0000000008", "bucket=1"]]
+    job.process(late, 18)
+    assert job.read().first().n_tips == 19
+
+
+def test_labels_and_features_meet_in_either_order_as_csv_files(spark, awkward_tables, tmp_path):
+    features, labels, row = tmp_path / "features", tmp_path / "labels", ",".join(["1"] * 59)
+    features.mkdir()
+    labels.mkdir()
+    sources = (watch_text(spark, str(folder)) for folder in (features, labels))
+    model = f"{awkward_tables}/network_weights.parquet"
+    job = errors.track_prediction_error(*sources, model, f"{tmp_path}/output")
+    (features / "may.csv").write_text(f"{row}\n1;2\n{row}\n")
+    (labels / "june.csv").write_text("2\n")
+    assert {row.subset_rmse for row in job.catch_up().collect()} == {None}
+
+    (labels / "may.csv").write_text("4\n5\n")
+    (features / "june.csv").write_text(row)
+    rows = job.catch_up().orderBy("subset", "line_no").collect()
+    answer = rows[0].prediction
+    may = [(1, "may", 4.0, answer), (2, "may", 5.0, None), (3, "may", None, answer)]
+    expected = [(1, "june", 2.0, answer, abs(answer - 2)), *((*it, abs(answer - 4)) for it in may)]
+    assert_same_rows(rows, expected)
+    assert spark.read.parquet(f"{tmp_path}/output/quarantine").first().line == "1;2"
+
+
+def test_tips_follow_a_business_that_comes_late_or_moves(spark, tmp_path, monkeypatch):
+    def arrive(name, *records):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(map(json.dumps, records)))
+
+    rows = {"businesses": [("old", "PA")], "tips": [(1, "old", "soup")], "lexicon": []}
+    stored = [literal_table(spark, content, SCHEMAS[name]) for name, content in rows.items()]
+    arrive("listings/1.json", {"business_id": "old"})
+    arrive("tips/1.json", {"business_id": "new", "text": "soup soup tea"}, {})
+    sources = (watch_text(spark, f"{tmp_path}/{name}") for name in ("listings", "tips"))
+    job = vocabularies.follow_vocabularies(*sources, *stored, f"{tmp_path}/output")
+    assert job.catch_up().collect() == [(None, "soup", 1, 1)]
+
+    arrive("listings/2.json", *({"business_id": key, "state": "AZ"} for key in ("old", "new")))
+    arrive("tips/2.json", {"business_id": "old", "text": "soup"})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(MergeTable, "add", stop_after(2, MergeTable.add))
+        job.catch_up()
+    assert sorted(job.catch_up().collect()) == [("AZ", "soup", 4, 2), ("AZ", "tea", 1, 1)]
