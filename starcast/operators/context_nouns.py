@@ -1,122 +1,181 @@
-"""Finding singular common nouns from sentence structure, with no lexicon.
+"""Finding singular common nouns from sentence structure, with no lexicon table.
 
-This is a shallow parse of English. Function words and punctuation cut a sentence into phrases, and
-each remaining word gets its role from the first of three signs that gives an answer:
-
-1. Its neighbours: it heads a noun phrase in "the *order* was late" and is a verb in "we *order*".
-2. The role that its neighbours usually give it, counted over the whole corpus.
-3. Whether it ends a phrase and is spelled like a noun.
+This is a shallow parse of English by a finite-state cascade (Abney, 1996). A tip is spelled as two
+characters per token: a letter for its word class, and the pause after it (`.`, `,` or a space).
+Rules then rewrite the classes from their context, so that *order* is a noun in "the order was late"
+and a verb in "we order". A word that only modifies another noun counts unless the corpus as a whole
+uses it mostly as an adjective.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.evaluation import evaluated_once
-from starcast.functions.literals import literal_table
-from starcast.functions.text import NOUN_TAG, first_word, guess_tag, is_capitalised, split_tokens
+from starcast.functions.text import first_word, split_tokens
 from starcast.operators.joins import lookup
 from starcast.session import checkpoint
 
-# English function words by the part that they play in a phrase.
-FUNCTION_WORDS = {
-    "singular_determiner": "a an another each every one this",
-    "determiner": "any her his its my no our some that the their these those your",
-    "preposition": "about after as at before by for from in into near of on over with without",
-    "conjunction": "and because but if or so then though when where while",
-    "subject": "he i it she they we who you",
-    "pronoun": "anything everything him me nothing something them us what which",
-    "verb_opener": "can could did do does don may might must please should to will would",
-    "singular_copula": "is isn was wasn",
-    "plural_copula": "are aren were weren",
-    "copula": "am be been",
-    "have": "had has have",
-    "degree": "fairly mostly oddly pretty quite rather really too truly very",
-    "adverb": "again also always back here just never not now only still there today",
+NOUN, ADJECTIVE = "N", "J"
+
+# English words by class. Any word that is neither listed nor has a telling ending starts as a noun.
+WORD_CLASSES = {
+    # Determiners, and words that are determiners or pronouns.
+    "D": "a an another any each every few his its many my no our several some the their your",
+    "Q": "all both her that these this those",
+    "#": "one two three four five six seven eight nine ten twenty thirty hundred",
+    # Prepositions, `to`, conjunctions, and words that open a clause.
+    "P": """about above across after against along around as at before behind below beside between
+        by during for from in inside into near of on outside over past per than through under until
+        with without worth""",
+    "T": "to",
+    "C": "and but nor or",
+    "S": """although because how if since then though unless what when where whether which while
+        why""",
+    # Subjects, pronouns that are subjects or objects, and other pronouns.
+    "I": "he i she they we who",
+    "Y": "it you",
+    "O": """anybody anyone anything everybody everyone everything him me mine myself nobody none
+        nothing ours somebody someone something them us yours yourself""",
+    # Words that are followed by a bare verb, linking verbs, and forms of `have`.
+    "M": "can cannot could did do does may might must please shall should will would",
+    "B": """am are be became been being feels felt is looked looks seem seemed seems smelled smells
+        tasted tastes was were""",
+    "H": "had has have",
+    # Adverbs of degree, other adverbs, and superlatives.
+    "G": "less more most much pretty quite rather so super too very",
+    "R": """again ago ahead almost alone already also always anyway anywhere away back down else
+        elsewhere enough even ever everywhere far here however instead just later maybe never not
+        now off often once only out perhaps sometimes soon still together twice up upstairs well
+        yes yet""",
+    "F": "there",
+    "K": "best first last least next other same worst",
+    # Common adjectives.
+    ADJECTIVE: """amazing average awesome bad better big bitter black bland blue boring bright
+        broken brown busy calm casual cheap clean clear close cold cool cozy crazy creamy crisp
+        crispy crunchy cute daily dark decent deep different dirty dry dull easy empty entire
+        excellent extra fair fancy fast favorite favourite fine free fresh friendly frozen full
+        funny gentle good greasy great green happy hard healthy heavy high honest hot huge hungry
+        important juicy large late little lively local long loud lovely low main mediocre messy mild
+        modern narrow new nice noisy odd ok okay old open outstanding own perfect plain pleasant
+        polite poor popular quick quiet rare raw ready real red regular rich right rude sad safe
+        salty sharp short simple slow small smooth soft soggy solid sorry sour special spicy stale
+        sticky strange strong superb sure sweet tall tasty tender thick thin tidy tiny tough true
+        ugly unfriendly usual warm weak weird wet white whole wide worse wrong yellow young""",
+    # Verbs of motion, after which `to` leads to a place, and other common verbs.
+    "L": "came come comes coming drove flew go goes going gone moved ran returned walked went",
+    "V": """add arrive ask ate avoid began believe bought bring broke brought built buy caught
+        choose chose done drank eat eaten enjoy expect feel fell find forget forgot found gave get
+        give given got grab heard held hope keep kept knew know learn leave left let like lost love
+        made make meet met need paid pay prefer put read recommend remember said sang sat saw say
+        see seen sell send sent serve sit skip sold speak spend spent spoke stay stood suggest take
+        taken tell thank think thought threw told took try understand visit wait want wish won wore
+        write wrote""",
+    # Nouns that end like other words.
+    NOUN: """building cable ceiling clinic dressing evening fabric family garlic jelly mechanic
+        morning music olive picnic pudding speed spring string topic traffic vegetable wedding""",
 }
-DETERMINERS = ("singular_determiner", "determiner")
-COPULAS = ("singular_copula", "plural_copula", "copula")
-
-# The classes of all other words, and of sentence ends, numbers and symbols.
-CONTENT = "content"
-EDGE = "edge"
-
-SENTENCE_ENDS = (".", "!", "?", ";", ":")
-
-# A word that looks like a noun in fewer of its uses than this owes them to stray punctuation.
-MIN_NOUN_SHARE = 0.1
-
-
-def _classify(rows: DataFrame, token: Column, output: str) -> DataFrame:
-    entries = [(word, name) for name, words in FUNCTION_WORDS.items() for word in words.split()]
-    classes = literal_table(rows.sparkSession, entries, "_word string, _class string")
-    word = F.when(~F.substring(token, 1, 1).between("0", "9"), F.lower(first_word(token)))
-    word_class = F.when(F.col("_word") != "", F.coalesce("_class", F.lit(CONTENT))).otherwise(EDGE)
-    joined = rows.withColumn("_word", word).join(F.broadcast(classes), "_word", "left")
-    return joined.select(*rows.columns, word_class.alias(output))
 
-
-def _content_words(tips: DataFrame) -> DataFrame:
-    """Content words with the classes of their `left` and `right` neighbours in the sentence."""
-    tokens, pos, token = F.col("tokens"), F.col("pos"), F.col("token")
-    before, after = F.get(tokens, pos - 1), F.get(tokens, pos + 1)
-
-    def goes_on(ending: Column) -> Column:
-        return ~F.substring(ending, -1, 1).isin(*SENTENCE_ENDS)
-
-    return (
-        tips.withColumn("tokens", evaluated_once(split_tokens(F.col("text"))))
-        .select("business_id", "tip_id", tokens, F.posexplode(tokens).alias("pos", "token"))
-        .transform(_classify, token, "own")
-        .where(F.col("own") == CONTENT)
-        .transform(_classify, F.when(goes_on(before), before), "left")
-        .transform(_classify, F.when(goes_on(token), after), "right")
-        .withColumn("written", first_word(token))
-        .withColumn("word", F.lower("written"))
-    )
-
-
-def _is_nominal() -> Column:
-    """True where the neighbours show a noun, false where they rule one out, else null."""
-    left, right = F.col("left"), F.col("right")
-    return (
-        F.when(left.isin(*DETERMINERS, "preposition") & (right != CONTENT), True)
-        .when(left.isin("subject", "verb_opener", "degree", *COPULAS), False)
-        .when(right.isin(*COPULAS, "have"), True)
-        .when(right.isin(*DETERMINERS, "pronoun") | (left == "adverb"), False)
-    )
-
-
-def _is_singular_common() -> Column:
-    """Whether a noun here would be neither a plural nor a name."""
-    left, right = F.col("left"), F.col("right")
-    is_singular = (
-        F.when(right == "plural_copula", False)
-        .when((left == "singular_determiner") | (right == "singular_copula"), True)
-        .otherwise(~F.col("word").rlike("[^isu]s$"))
-    )
-    return is_singular & ((left == EDGE) | ~is_capitalised(F.col("written")))
+# Endings and the classes that they suggest: E is a past form, Z an -ing form, X an -s form.
+ENDING_CLASSES = (
+    (r"^(is|are|was|were)n't$|^(it|that|he|she|there|here|what)'s$|'(m|re)$", "B"),
+    (r"'(t|ll|d)$|^let's$", "M"),
+    (r"'ve$", "H"),
+    (r"'s$", NOUN),
+    (r"..ly$", "R"),
+    (r"..ed$", "E"),
+    (r"...ing$", "Z"),
+    (r"...(ous|ful|less|ive|able|ible|ic|ical|iest)$", ADJECTIVE),
+    (r"..[^isu]s$", "X"),
+)
+NAME, SIGN = "U", "_"
+
+CLAUSE_START = r"(?:\.|[CS] |,)"
+ADVERBS = r"(?:[RG] ){0,4}"
+OBJECT = r" [DQOY]"
+PHRASE_END = r"(?:[.,]| [^NXZJU])"
+
+# Each rule is (what comes before, classes, what comes after, their new class). They apply in order.
+RULES = (
+    # Verbs after their subject or auxiliary, as orders, and after `to`.
+    (rf"(?:[IM] |M Y |{CLAUSE_START}Y ){ADVERBS}", "NJX", "", "V"),
+    (rf"{CLAUSE_START}{ADVERBS}", "J", OBJECT, "V"),
+    (rf"\.{ADVERBS}", "N", rf"{OBJECT}| [RF][.,]| (?:[RF] )?P[^.BHVELM]*\.", "V"),
+    (r"(?<![LR] )(?<!P N )T ", "NJ", rf"{OBJECT}|[.,]| [PRFCS]", "V"),
+    (r"T ", "NJ", OBJECT, "V"),
+    (r"[VEHJS] T ", "N", "", "V"),
+    (r"C ", "N", OBJECT, "V"),
+    # Verbs after a noun that is their subject.
+    (rf"[NUO] {ADVERBS}", "X", r" [DQOYNJU#]", "V"),
+    (rf"X {ADVERBS}", "N", "", "V"),
+    (r"N ", "N", r" [DO]", "V"),
+    # Other words that head a noun phrase.
+    (r"D (?:[GJKE] ){0,4}", "V", PHRASE_END, NOUN),
+    (r"(?:D (?:[GK] ){0,4}|(?<!B )J )", "Z", "", NOUN),
+    (r"\.", "Z", " B", NOUN),
+    (r"D (?:J ){0,4}", "J", r" [BH]|\.", NOUN),
+    # Adjectives after a degree or a linking verb, or joined to one there.
+    (rf"(?:B |\.){ADVERBS}G ", "N", "", ADJECTIVE),
+    (rf"(?<!F )B {ADVERBS}", "N", PHRASE_END, ADJECTIVE),
+    (rf"B {ADVERBS}(?:[JE](?:,|[ ,]C ){ADVERBS}){{1,4}}", "N", r"[.,]| [CPR]", ADJECTIVE),
+)
+
+
+def _word_class(word: Column) -> Column:
+    word_class = F.when(word == "", SIGN)
+    for name, words in WORD_CLASSES.items():
+        word_class = word_class.when(word.isin(words.split()), name)
+    for ending, name in ENDING_CLASSES:
+        word_class = word_class.when(word.rlike(ending), name)
+    return word_class.otherwise(NOUN)
+
+
+def _spelled(tokens: Column) -> Column:
+    """A full stop, and then each token's class and the pause after it."""
+
+    def word(token: Column) -> Column:
+        return F.lower(F.regexp_extract(F.translate(token, "’", "'"), r"\p{L}+('\p{L}+)?", 0))
+
+    def spell(word_class: Column, pos: Column) -> Column:
+        token, before = F.get(tokens, pos), F.get(tokens, pos - 1)
+        is_name = token.rlike(r"^\P{L}*\p{Lu}\p{Ll}") & before.rlike(r"[\p{L}\p{N},]$")
+        own = F.when(token.rlike(r"^\P{L}*[0-9]"), "#")
+        own = own.when(word_class.isin(NOUN, "X") & is_name, NAME).otherwise(word_class)
+        pause = F.when(token.rlike(r"[.!?;:]\p{P}*$"), ".").when(token.endswith(","), ",")
+        return F.concat(own, pause.otherwise(" "))
+
+    classes = F.transform(F.transform(tokens, word), _word_class)
+    spelled = F.array_join(F.transform(classes, spell), "")
+    return F.concat(F.lit("."), F.left(spelled, F.length(spelled) - 1), F.lit("."))
+
+
+def _parsed(tokens: Column) -> Column:
+    parse = _spelled(tokens)
+    for before, classes, after, new in RULES:
+        parse = F.regexp_replace(parse, f"({before})[{classes}](?={after})", f"$1{new}")
+    return parse
 
 
 def parse_nouns_in_context(tips: DataFrame) -> DataFrame:
     """Every token used as a singular common noun: (business_id, tip_id, pos, token)."""
-    occurrence = ["business_id", "tip_id", "pos", "token"]
+    occurrence, tokens = ["business_id", "tip_id", "pos", "token"], F.col("tokens")
+    # A token's role is its class, its pause and the next token's class.
+    roles = F.regexp_extract_all(_parsed(tokens), F.lit(r"[., ](?=(...?))"), 1)
     uses = checkpoint(
-        _content_words(tips).select(
+        tips.withColumn("tokens", evaluated_once(split_tokens(F.col("text"))))
+        .select("business_id", "tip_id", tokens, F.posexplode(roles).alias("pos", "role"))
+        .where(F.substring("role", 1, 1).isin(NOUN, ADJECTIVE))
+        .withColumn("token", F.get(tokens, F.col("pos")))
+        .select(
             *occurrence,
-            "word",
-            _is_nominal().alias("nominal"),
-            _is_singular_common().alias("singular_common"),
-            ((F.col("left") != EDGE) & (F.col("right") != CONTENT)).alias("ends_phrase"),
+            F.lower(first_word("token")).alias("word"),
+            F.col("role").startswith(NOUN).alias("is_noun"),
+            F.col("role").rlike(" [NXJ]").alias("modifies"),
         )
     )
-    for_noun, against = F.count_if("nominal"), F.count_if(~F.col("nominal"))
-    is_usual = (for_noun > against) & (for_noun >= MIN_NOUN_SHARE * F.count("*"))
-    usual = checkpoint(
-        uses.groupBy("word").agg(F.when(F.count("nominal") > 0, is_usual).alias("usual"))
-    )
-    looks_like_noun = F.col("ends_phrase") & (guess_tag(F.col("word")) == NOUN_TAG)
+    votes = uses.where(~F.col("modifies")).groupBy("word").agg(F.avg(F.col("is_noun").cast("int")))
+    adjectives = checkpoint(votes.toDF("word", "noun_share").where(F.col("noun_share") < 0.5))
     return (
-        lookup(uses.where("singular_common"), usual, "word", "left")
-        .where(F.coalesce("nominal", "usual", looks_like_noun))
+        lookup(uses.where("is_noun"), adjectives, "word", "left")
+        .where(~F.col("modifies") | F.isnull("noun_share"))
         .select(occurrence)
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.defaults import STATE
 from starcast.jobs.features import export_nouns
+from starcast.jobs.tagging import train_tagger
 from starcast.operators import context_nouns, nouns, sketches, tips
 from starcast.session import checkpoint, scratch_path, scratch_table
 from starcast.sources.tables import load, scan, tip_inputs
@@ -54,6 +55,12 @@ def parse_nouns_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return context_nouns.parse_nouns_in_context(_state_tips(spark, data_dir))
 
 
+def train_context_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out tokens as a tagger learned from hand-tagged tips sees them, and its scores."""
+    tagged, lexicon = load(spark, data_dir, "tagged_tips"), scan(spark, data_dir, "lexicon")
+    return train_tagger(tagged, lexicon, scratch_path(spark, "tagger")).rows
+
+
 def noun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each noun occurs in the state's tips."""
     return nouns.noun_counts(_state_tips(spark, data_dir), scan(spark, data_dir, "lexicon"))

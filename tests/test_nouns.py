@@ -1,9 +1,14 @@
 """Noun finding. The tips in these tests are made up."""
 
+import re
 from collections import Counter, defaultdict
+from pathlib import Path
+from statistics import fmean
 
 import pytest
 
+from starcast.jobs import tagging
+from starcast.models.tagger import is_usable
 from starcast.operators.context_nouns import parse_nouns_in_context
 from starcast.operators.nouns import extract_nouns, noun_pieces, noun_vocabulary
 from starcast.operators.tips import tokenize_tips, tokens_by_business, tokens_in_vocabulary
@@ -17,6 +22,10 @@ def tips_saying(spark, *texts):
     return table(spark, "tips", [(number, "b", text, None) for number, text in enumerate(texts)])
 
 
+def word_of(token):
+    return "".join(re.findall(r"[^\W\d_]+", token)[:1]).lower()
+
+
 def test_the_lexicon_overrules_spelling(spark):
     lexicon = table(spark, "lexicon", [("bus", "NN"), ("great", "JJ")])
     tips = tips_saying(spark, " Bus!\tgreat  glass tacos Rome 42 (soup) slowly")
@@ -54,6 +63,43 @@ def test_context_tells_a_noun_from_the_same_word_as_a_verb(spark):
     assert found == dict(enumerate(sentences.values()))
 
 
+def test_context_nouns_in_ordinary_english(spark):
+    marked = Path(__file__).with_name("tagged_sentences.txt").read_text().splitlines()[1:]
+    expected = {
+        (number, pos)
+        for number, sentence in enumerate(marked)
+        for pos, token in enumerate(sentence.split())
+        if token.startswith("*")
+    }
+    tips = tips_saying(spark, *(sentence.replace("*", "") for sentence in marked))
+    found = set(parse_nouns_in_context(tips).select("tip_id", "pos").collect())
+    assert len(found & expected) >= 0.9 * max(len(found), len(expected))
+
+
+def test_a_learned_tagger_tells_ambiguous_words_apart(spark, medium_tables):
+    tagged = scan(spark, medium_tables, "tagged_tips").where("subset = 'train'").where(is_usable())
+    uses = defaultdict(list)
+    for row in tagged.collect():
+        for token, tag in zip(re.findall(r"[^ \t\r\n]+", row.text), row.tags):
+            uses[word_of(token)] += [tag == "NN"] * (tag is not None)
+    ambiguous = {word for word, nouns in uses.items() if nouns and 0.2 <= fmean(nouns) <= 0.8}
+
+    rows = queries.train_context_tagger(spark, medium_tables).toPandas().dropna(subset="hand_tag")
+    is_right = rows.is_noun == (rows.hand_tag == "NN")
+    scores = [is_right[rows.is_noun].mean(), is_right[rows.hand_tag == "NN"].mean()]
+    assert [rows.noun_precision.iloc[0], rows.noun_recall.iloc[0]] == pytest.approx(scores)
+    assert min(*scores, is_right[rows.token.map(word_of).isin(ambiguous)].mean()) >= 0.9
+
+
+def test_a_saved_tagger_finds_nouns_in_new_tips(spark, awkward_tables, tmp_path):
+    tagged, lexicon = (scan(spark, awkward_tables, name) for name in ("tagged_tips", "lexicon"))
+    rows, report = tagging.train_tagger(tagged, lexicon, f"{tmp_path}/run")
+    assert (rows.count(), report["n_unusable"], report["noun_recall"]) == (12, 12, 1)
+    tips = tips_saying(spark, "We order the order.", None)
+    nouns, _ = tagging.tag_nouns(tips, lexicon, f"{tmp_path}/run/model", f"{tmp_path}/nouns")
+    assert nouns.collect() == [("b", 0, 3, "order.")]
+
+
 def test_context_nouns_agree_with_a_lexicon_that_was_never_seen(spark, medium_tables):
     tags = {(tip, pos): tag for tip, pos, tag in run_sql(LEXICON_TAGS, medium_tables)[1]}
     rows = queries.parse_nouns_in_context(spark, medium_tables).collect()
