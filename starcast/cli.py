@@ -5,21 +5,32 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, is_dataclass
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.defaults import EXAMPLE_KEY
-from starcast.jobs import advice, attributes, exports, features, forest, ingest, network, refresh
-from starcast.models.network_training import TrainingSettings
+from starcast.jobs import (
+    advice,
+    attributes,
+    exports,
+    features,
+    forest,
+    ingest,
+    network,
+    refresh,
+    tagging,
+    tip_ratings,
+    tuning,
+)
 from starcast.operators.examples import commonest_width
 from starcast.operators.splits import TEST, TRAIN
 from starcast.plans.catalog import named_queries
 from starcast.session import build_session
-from starcast.sources import csv_matrix, inputs, outputs, tables
-from starcast.streaming import listings, scoring, tips
+from starcast.sources import arrivals, csv_matrix, inputs, outputs, tables
+from starcast.streaming import errors, listings, scoring, tips, vocabularies
 
 JOBS = {
     "ingest-listings": ingest.ingest_listings,
@@ -37,6 +48,8 @@ JOBS = {
     "category-vectors": features.learn_category_vectors,
     "noun-vectors": features.learn_noun_vectors,
     "export-nouns": features.export_nouns,
+    "train-tagger": tagging.train_tagger,
+    "tag-nouns": tagging.tag_nouns,
     "encode-other-states": features.encode_other_states,
     "export-training-set": exports.export_training_set,
     "export-holdout": exports.export_holdout,
@@ -48,6 +61,9 @@ JOBS = {
     "listings-to-forest": forest.listings_to_forest_ratings,
     "score-listings": forest.score_listings,
     "score-unrated": forest.score_unrated_businesses,
+    "tune-forest": tuning.tune_rating_model,
+    "train-with-tips": tip_ratings.train_with_tips,
+    "score-with-tips": tip_ratings.score_with_tips,
     "mlp-train": network.train_network,
     "mlp-fit": network.train_network_on_table,
     "mlp-validate": network.validate_network,
@@ -68,22 +84,31 @@ STREAMS = {
     "stream-listing-upsert": listings.upsert_listings,
     "stream-listing-ratings": listings.rate_listings,
     "stream-mlp-scoring": scoring.score_feature_lines,
+    "stream-prediction-error": errors.track_prediction_error,
+    "stream-state-vocabularies": vocabularies.follow_vocabularies,
 }
 
-CSV_PATHS = "a Parquet table of lines, or CSV files as train=PATH and test=PATH"
+CSV_PATHS = "a Parquet table of lines, or CSV files as any number of train=PATH and test=PATH"
+
+# The streams that jobs take, and the tables whose columns their Parquet files have.
+ARRIVALS = {
+    "arriving_tips": "tips",
+    "arriving_tip_lines": "tip_json",
+    "arriving_listing_lines": "business_json",
+    "arriving_feature_lines": "feature_csv",
+    "arriving_label_lines": "label_csv",
+}
 
 OPTIONS = {
     "listings": dict(help="listings, as Parquet or JSON lines"),
     "tips": dict(help="tips, as Parquet or JSON lines"),
     "lexicon": dict(help="a Parquet table of (word, tag)"),
+    "tagged_tips": dict(help="a Parquet table of (tagged_id, subset, text, tags)"),
     "dump": dict(help="JSON-lines files, or a Parquet table of raw lines"),
     "examples": dict(help="a Parquet table of label and features"),
     "feature_lines": dict(nargs="+", help=CSV_PATHS),
     "label_lines": dict(nargs="+", help=CSV_PATHS),
-    "arriving_tips": dict(help="a folder in which Parquet files of tips arrive"),
-    "arriving_tip_lines": dict(help="a folder in which Parquet files of raw lines arrive"),
-    "arriving_listing_lines": dict(help="a folder in which Parquet files of raw lines arrive"),
-    "arriving_feature_lines": dict(help="a folder in which Parquet files of raw lines arrive"),
+    **{name: dict(help="a folder in which files arrive") for name in ARRIVALS},
     "model": dict(help="a saved model"),
     "output": dict(help="where to write"),
     "nouns_output": dict(help="where to write the nouns as text"),
@@ -96,6 +121,16 @@ OPTIONS = {
     "min_examples": dict(type=int, help="the fewest examples for which a state gets a forest"),
     "min_rise": dict(type=float, help="the least rise in stars that is worth a change"),
     "updates": dict(type=int, help="how many full-batch updates to make"),
+    "category_width": dict(type=int, help="numbers per category vector"),
+    "tip_width": dict(type=int, help="numbers per token vector"),
+    "false_markers": dict(nargs="+", help="the texts that make an attribute entry 0"),
+    "max_depth": dict(type=int, help="how deep a tree may grow"),
+    "trees": dict(type=int, help="how many trees a forest has"),
+    "max_levels": dict(type=int, help="the most values that make a slot a category"),
+    "widths": dict(type=int, nargs="+", help="the category widths to try"),
+    "marker_sets": dict(type=json.loads, help="the lists of false markers to try, as JSON"),
+    "depths": dict(type=int, nargs="+", help="the tree depths to try"),
+    "tree_counts": dict(type=int, nargs="+", help="the numbers of trees to try"),
     "strict": dict(action="store_true", help="fail on the first bad line"),
     "single_file": dict(action="store_true", help="write the predictions as one file"),
     "keyed": dict(action=argparse.BooleanOptionalAction, help="CSV lines start with a key"),
@@ -106,10 +141,7 @@ READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "tips": inputs.read_tips,
     "lexicon": partial(tables.read_parquet, name="lexicon"),
     "dump": inputs.read_dump,
-    "arriving_tips": partial(tables.watch, name="tips"),
-    "arriving_tip_lines": partial(tables.watch, name="tip_json"),
-    "arriving_listing_lines": partial(tables.watch, name="business_json"),
-    "arriving_feature_lines": partial(tables.watch, name="feature_csv"),
+    "tagged_tips": partial(inputs.read_table, name="tagged_tips"),
 }
 
 
@@ -121,11 +153,11 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 
 
-def _add_training_options(command: argparse.ArgumentParser) -> None:
-    group = command.add_argument_group("training")
-    for field in fields(TrainingSettings):
-        option = dict(type=field.type, default=field.default, help="default: %(default)s")
-        group.add_argument(_flag(field.name), **option)
+def _add_settings(command: argparse.ArgumentParser, title: str, defaults: Any) -> None:
+    group = command.add_argument_group(title)
+    for field in fields(defaults):
+        option = OPTIONS.get(field.name, dict(type=field.type, help="default: %(default)s"))
+        group.add_argument(_flag(field.name), default=field.default, **option)
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
@@ -133,8 +165,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in parameters.items():
         if name == "spark":
             continue
-        if name == "settings":
-            _add_training_options(command)
+        if is_dataclass(parameter.default):
+            _add_settings(command, name, parameter.default)
         elif parameter.default is not parameter.empty:
             command.add_argument(_flag(name), **{"default": parameter.default, **OPTIONS[name]})
         else:
@@ -142,6 +174,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(_flag(name), required=not is_optional, **OPTIONS[name])
     if "feature_lines" in parameters:
         command.add_argument("--keyed", default=False, **OPTIONS["keyed"])
+    if parameters.keys() & ARRIVALS:
+        option = dict(action="store_true", help="the files are JSON lines or CSV, not Parquet")
+        command.add_argument("--text-files", **option)
     if "state" in parameters and parameters["state"].annotation == str | None:
         option = dict(dest="state", action="store_const", const=None, help="take every state")
         command.add_argument("--all-states", **option)
@@ -166,17 +201,26 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _by_subset(paths: Sequence[str], untagged: str) -> dict[str, str]:
-    tags = (f"{TRAIN}=", f"{TEST}=")
-    return dict(path.split("=", 1) if path.startswith(tags) else (untagged, path) for path in paths)
+def _by_subset(paths: Sequence[str], untagged: str) -> dict[str, list[str]]:
+    tags, subsets = (f"{TRAIN}=", f"{TEST}="), {}
+    for given in paths:
+        subset, path = given.split("=", 1) if given.startswith(tags) else (untagged, given)
+        subsets.setdefault(subset, []).append(path)
+    return subsets
 
 
 def _job_arguments(spark: SparkSession, job: Callable, options: dict[str, Any]) -> dict[str, Any]:
+    parameters = inspect.signature(job).parameters
+
     def argument(name: str) -> Any:
         if name == "spark":
             return spark
-        if name == "settings":
-            return TrainingSettings(*(options[field.name] for field in fields(TrainingSettings)))
+        if is_dataclass(kind := parameters[name].annotation):
+            return kind(*(options[field.name] for field in fields(kind)))
+        if name in ARRIVALS and options["text_files"]:
+            return arrivals.watch_text(spark, options[name])
+        if name in ARRIVALS:
+            return tables.watch(spark, options[name], ARRIVALS[name])
         if name == "examples":
             return outputs.read_examples(spark, options[name], options.get("key", EXAMPLE_KEY))
         if name in ("feature_lines", "label_lines"):
@@ -186,7 +230,7 @@ def _job_arguments(spark: SparkSession, job: Callable, options: dict[str, Any])
             return READERS[name](spark, options[name])
         return options[name]
 
-    arguments = {name: argument(name) for name in inspect.signature(job).parameters}
+    arguments = {name: argument(name) for name in parameters}
     if arguments.get("width", 0) is None:
         if "examples" in arguments:
             arguments["width"] = commonest_width(arguments["examples"], "features")

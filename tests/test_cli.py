@@ -4,6 +4,8 @@ from types import SimpleNamespace
 import pytest
 
 from starcast import cli
+from starcast.models.forest import read_forest_nodes
+from starcast.models.tip_vectors import CombinedEncoder
 from starcast.plans import network
 from starcast.plans.streams_sql import STREAM_MONTHLY_TIPS
 from starcast.session import scratch_path
@@ -56,6 +58,31 @@ def test_from_json_files_to_predictions(spark, command, raw, small_tables, tmp_p
         assert scored["n_predictions"] == len(lines_of(f"{csv}/scores/predictions")) == 9
 
 
+def test_several_files_of_a_subset_are_paired_in_the_given_order(spark, command, tmp_path):
+    for name, lines in {"b": "1,1\n2,2\n", "a": "3,3\n", "y": "1\n", "x": "2\n3\n"}.items():
+        (tmp_path / name).write_text(lines)
+    command(
+        f"ingest-pairs --feature-lines train={tmp_path}/b train={tmp_path}/a "
+        f"--label-lines train={tmp_path}/y train={tmp_path}/x --output {tmp_path}/pairs"
+    )
+    pairs = spark.read.parquet(f"{tmp_path}/pairs").select("line_no", "label", "features")
+    assert sorted(pairs.collect()) == [(n, n, [n, n]) for n in (1, 2, 3)]
+
+
+def test_a_model_of_chosen_settings_rates_other_states_by_tips(spark, command, raw, tmp_path):
+    inputs, model = f"--listings {raw}/businesses --tips {raw}/tips", tmp_path / "model"
+    trained = command(
+        f"train-with-tips {inputs} --output {model} --category-width 3 --tip-width 4 "
+        "--trees 2 --max-depth 1 --false-markers False no"
+    )
+    encoder = CombinedEncoder.load(spark, f"{model}/examples/_encoder")
+    assert (encoder.listings.embedding.width, encoder.tokens.width) == (3, 4)
+    assert encoder.listings.layout.false_markers == ("False", "no")
+    assert read_forest_nodes(spark, f"{model}/forest").count() == 6
+    scored = command(f"score-with-tips {inputs} --model {model} --output {tmp_path}/scores")
+    assert scored["n_predictions"] > 2 * trained["n_train"] > 0
+
+
 def test_a_saved_forest_ranks_plans(spark, command, small_tables, tmp_path):
     command(f"listings-to-forest --listings {small_tables}/businesses.parquet --output {tmp_path}")
     report = command(f"rank-strategies --model {tmp_path}/model --output {tmp_path}/plans")
