@@ -113,9 +113,11 @@ def _shared_buckets(sketches: DataFrame, settings: DuplicateSettings) -> DataFra
     )
     banded = sketches.select(F.explode(F.array(*keys)).alias("group"), "id")
     buckets = banded.groupBy("group").agg(
-        F.count("*").alias("members"), F.bit_xor(F.xxhash64("id")).alias("signature")
+        F.count("*").alias("members"),
+        F.min("id").alias("lowest"),
+        F.sum(F.hash("id")).alias("checksum"),
     )
-    shared = buckets.where(F.col("members") > 1).groupBy("members", "signature")
+    shared = buckets.where(F.col("members") > 1).groupBy("members", "lowest", "checksum")
     distinct = scratch_table(shared.agg(F.min("group").alias("group")).select("group"))
     return scratch_table(lookup(banded, distinct, "group", "left_semi"))
 
@@ -129,7 +131,7 @@ def _components(texts: DataFrame, sketches: DataFrame, settings: DuplicateSettin
     clusters = scratch_table(suspects.unionByName(roots).withColumnRenamed("root", "group"))
 
     weight = F.greatest(row_weight, F.octet_length("text") / settings.block_bytes)
-    members = scratch_table(lookup(texts, clusters, "id").withColumn("weight", weight))
+    members = scratch_table(lookup(texts, clusters, "id").distinct().withColumn("weight", weight))
     links = link_groups(
         members.drop("text"), members.select("id", "text"), partial(_Verifier, settings)
     )
@@ -159,12 +161,16 @@ def duplicate_classes(
 
     takes_part = F.isnotnull("id") & (F.col("n_shingles") > 0)
     equal_sets = sketches.where(takes_part).groupBy("fingerprint")
-    copied = equal_sets.agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    leaders = scratch_table(copied.where(F.col("first") < F.col("last")).drop("last"))
+    copied = equal_sets.agg(F.min("id").alias("first"), F.count("*").alias("rows"))
+    leaders = scratch_table(copied.where(F.col("rows") > 1).drop("rows"))
     led = lookup(sketches, leaders, "fingerprint", "left").withColumn(
         "leader", F.when(takes_part, F.coalesce("first", "id"))
     )
-    distinct = led.where(F.col("id") == F.col("leader")).select("id", "n_shingles", "registers")
+    alone, leading = (
+        led.where(chosen).select("id", "n_shingles", "registers")
+        for chosen in (takes_part & F.isnull("first"), F.col("id") == F.col("first"))
+    )
+    distinct = alone.union(leading.distinct())
 
     roots = _components(texts, distinct, settings).withColumnRenamed("id", "leader")
     component = F.coalesce("root", "leader", "id")

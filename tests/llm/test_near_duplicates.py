@@ -96,6 +96,13 @@ def test_one_row_of_each_class_stays_as_it_was(spark):
     assert_same_rows(kept.collect(), [rows[1], *rows[3:]])
 
 
+def test_a_table_whose_rows_all_come_twice_loses_no_link(spark):
+    texts = [edited(words(base, 100), seed, 1) for base in range(5) for seed in range(2)]
+    docs = documents(spark, texts)
+    classes = duplicate_classes(docs.union(docs), DuplicateSettings(shingle_words=2))
+    assert in_order(classes) == sorted(compare_all_pairs(texts, 2) * 2)
+
+
 def test_components_of_a_long_shuffled_path_and_a_hub(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     path = random.Random(1).sample(range(100), 100)
