@@ -160,7 +160,8 @@ class QualityModel:
         inputs = docs.select(key, text, *_field_buckets(metadata)).toDF("key", "text", *names)
         returns = "features array<int>, values array<float>"
         row = batches.text_function(docs.sparkSession, _feature_lists, returns)("text", *names)
-        examples = inputs.join(F.broadcast(chosen), "key").select("draw", "label", row.alias("row"))
+        sampled = inputs.join(F.broadcast(chosen), "key").distinct()
+        examples = sampled.select("draw", "label", row.alias("row"))
         so_far = Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
         sample = (
             examples.withColumn("cells", F.sum(F.array_size("row.features")).over(so_far))

@@ -74,11 +74,12 @@ def test_held_out_accuracy(spark, medium_tables):
     assert np.mean([row.predicted == labels[row.doc_id]["quality"] for row in judged]) > 0.97
 
 
-def test_held_out_labels_and_partitioning_do_not_change_the_model(spark, examples):
+def test_held_out_labels_repeats_and_partitioning_do_not_change_the_model(spark, examples):
     docs, labels = examples
     flipped = [(at, (at + (zlib.crc32(b"%d" % at) % 5 == 0)) % 2) for at in range(80)]
     one = queries.fit_quality_model(docs, labels)
-    other = queries.fit_quality_model(docs.repartition(3), frame(spark, flipped * 2, LABELS))
+    twice = docs.union(docs).repartition(3)
+    other = queries.fit_quality_model(twice, frame(spark, flipped * 2, LABELS))
     assert np.array_equal(one.machine.factors, other.machine.factors)
 
 
