@@ -39,17 +39,20 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     lets a flood of null keys be split as well.
     """
     ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    # The helper columns get names longer than any that the two tables have.
+    padding = "_" * max(map(len, facts.columns + table.columns))
+    hash_name, ways_name, salt_name = (padding + name for name in ("key_hash", "ways", "salt"))
+    key_hash = F.xxhash64(*keys).alias(hash_name)
     sampled = facts.sample(SAMPLE_SHARE, SEED).groupBy(key_hash).count()
     commonest = checkpoint(sampled.orderBy(F.desc("count")).limit(SALTED_KEYS))
-    hot = F.broadcast(commonest.select("_key_hash", F.lit(ways).alias("_ways")))
-    key_ways = F.coalesce("_ways", F.lit(1))
+    hot = F.broadcast(commonest.select(hash_name, F.lit(ways).alias(ways_name)))
+    key_ways = F.coalesce(ways_name, F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.select("*", key_hash).join(hot, "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_ways")
+        marked = rows.select("*", key_hash).join(hot, hash_name, "left")
+        return marked.withColumn(salt_name, salt).drop(hash_name, ways_name)
 
     # The input partition tells even identical rows apart, and a retried task gets the same one.
     left = salted(facts, F.spark_partition_id() % key_ways)
     right = salted(table, F.explode(F.sequence(F.lit(0), key_ways - 1)))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return left.join(right, [*keys, salt_name], how).drop(salt_name)
