@@ -190,12 +190,30 @@ def test_the_loss_of_every_epoch_is_kept_and_falls(spark, small_tables):
     assert epochs == tuple(range(1, 201)) and losses[-1] < losses[9] < losses[0]
 
 
-def test_a_network_fits_a_stored_table(spark, folder):
-    weights, _ = flat(queries.mlp_fit(spark, folder).collect())
-    features, labels = examples_of(USABLE, folder)
+def test_a_network_fits_a_stored_table(spark, small_tables):
+    weights, _ = flat(queries.mlp_fit(spark, small_tables).collect())
+    features, labels = examples_of(USABLE, small_tables)
     assert rmse(plain_predict(weights, features), labels) < 0.5 * labels.std()
 
 
+def test_a_table_of_one_short_batch_ends_exactly_as_in_one_process(spark, awkward_tables):
+    settings = TrainingSettings()
+    usable = table(spark, "rated_examples", run_sql(USABLE, awkward_tables)[1])
+    rows = usable.orderBy(random_draw("example_id", settings.seed, "shuffle")).collect()
+    batch = np.array([[*row.features, 1, row.label] for row in rows])
+    weights, velocity = Network.initial(59).weights, np.zeros(611)
+    loss = network_math.SquaredError(weights[None], 10, np.pad(batch, [(0, 38), (0, 0)])[None])
+    for update in range(1, 2001):
+        loss.evaluate()
+        network_math.nesterov_update(weights, velocity, 0.02 / 62 * loss.half_gradient[0], 0.9)
+        if update % 200 == 0:
+            # Averaging a single replica still rounds the last digit, which training amplifies.
+            weights[:], velocity[:] = weights * 62 / 62, velocity * 62 / 62
+    trained = flat(queries.mlp_fit(spark, awkward_tables).collect())
+    assert np.allclose(trained, [weights, velocity], rtol=0, atol=1e-9)
+    assert rmse(plain_predict(weights, batch[:, :59]), batch[:, -1]) < 0.9 * batch[:, -1].std()
+
+
 def test_huge_values_train_and_divergence_is_an_error(spark, tmp_path):
     examples = table(spark, "rated_examples", [(1, 3.0, [1e60, 1.0]), (2, 4.0, [0.0, 1.0])])
     settings = TrainingSettings(epochs=20, batch_size=2)
