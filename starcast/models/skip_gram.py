@@ -140,6 +140,11 @@ def _average(copies: pa.Table) -> pa.Table:
     return copies.drop_columns(["part", "vector"]).append_column("vector", _as_lists(means[owners]))
 
 
+def _average_once(copies: pa.Table) -> pa.Table:
+    averaged = _average(copies)
+    return averaged.take(np.unique(averaged["id"], return_index=True)[1])
+
+
 def train(sentences: DataFrame, column: str, width: int, seed: int) -> DataFrame:
     """(word, vector) for every word of the lists in `column`, which hold no nulls.
 
@@ -154,9 +159,9 @@ def train(sentences: DataFrame, column: str, width: int, seed: int) -> DataFrame
     side = max(MIN_GRID_SIDE, math.ceil(math.sqrt(2 * WINDOW * length / PAIRS_PER_BLOCK)))
     pairs = _count_pairs(sentences, column, side)
 
-    def averaged(copies: DataFrame) -> DataFrame:
+    def averaged(copies: DataFrame, average=_average) -> DataFrame:
         parts = copies.withColumn("part", F.pmod("id", side * side))
-        return parts.groupBy("is_context", "part").applyInArrow(_average, COPIES)
+        return parts.groupBy("is_context", "part").applyInArrow(average, COPIES)
 
     copies = pairs.groupBy(*BLOCK).applyInArrow(
         lambda block: _train_block(width, seed, 0, block, None), COPIES
@@ -164,5 +169,6 @@ def train(sentences: DataFrame, column: str, width: int, seed: int) -> DataFrame
     for number in range(1, PASSES):
         both = pairs.groupBy(*BLOCK).cogroup(averaged(copies).groupBy(*BLOCK))
         copies = both.applyInArrow(partial(_train_block, width, seed, number), COPIES)
-    rounded = F.transform(F.any_value("vector"), lambda x: F.rint(x / PRECISION) * PRECISION)
-    return averaged(copies.where(~F.col("is_context"))).groupBy("word").agg(rounded.alias("vector"))
+    rounded = F.transform("vector", lambda x: F.rint(x / PRECISION) * PRECISION)
+    final = averaged(copies.where(~F.col("is_context")), _average_once)
+    return final.select("word", rounded.alias("vector"))
