@@ -14,6 +14,9 @@ from starcast.session import ship_library
 SLICE_BYTES = 2**20
 ROW_BYTES = 512
 
+# Spark's own batches of 64 MiB are held several times over, outside the heap and in each worker.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+
 
 def text_function(
     spark: SparkSession, kernel: Callable[..., pa.Array], returns: str
@@ -21,9 +24,12 @@ def text_function(
     """A column function that calls `kernel` on slices of its columns.
 
     The first column, of texts or of token lists, decides where slices end. The kernel is broadcast
-    with the model that it is a method of, and stays loaded in each worker.
+    with the model that it is a method of, and stays loaded in each worker. Unless the session has
+    a BATCH_SETTING of its own, it is given BATCH_BYTES.
     """
     ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     shared = spark.sparkContext.broadcast(kernel)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -31,6 +37,7 @@ def text_function(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in _slices(columns[0]):
                 yield shared.value(*(column[rows] for column in columns))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, returns)
 

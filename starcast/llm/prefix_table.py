@@ -6,8 +6,8 @@ one is compatible with the last token of the text before it, and no merge has to
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from functools import cache, lru_cache
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, lru_cache, partial
 
 import numpy as np
 
@@ -20,6 +20,9 @@ CACHED_PAIRS = 2**18
 
 NEVER = -math.inf
 
+Pieces = Mapping[int, tuple[str, float]]
+History = list[tuple[str, str, float]]
+
 
 def _automaton(spellings: Mapping[bytes, int], no_token: int) -> tuple[np.ndarray, ...]:
     """An Aho-Corasick automaton as tables.
@@ -46,11 +49,51 @@ def _automaton(spellings: Mapping[bytes, int], no_token: int) -> tuple[np.ndarra
     return moves, longest, shorter
 
 
+def _merge_history(pieces: Pieces, scores: Mapping[str, float], token: int) -> History:
+    """The first symbol, last symbol and next merge's score at each step of forming a piece.
+
+    Empty if merging its characters ends elsewhere: such a piece is in no encoding.
+    """
+    symbols, steps = list(pieces[token][0]), []
+    while len(symbols) > 1:
+        merges = [scores.get(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
+        best = max(merges)
+        if best == NEVER:
+            return []
+        steps.append((symbols[0], symbols[-1], best))
+        at = merges.index(best)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return [*steps, (symbols[0], symbols[0], NEVER)]
+
+
+def _form_apart(
+    history: Callable[[int], History], scores: Mapping[str, float], no_token: int, pair: int
+) -> bool:
+    """Whether the tokens in `left << 31 | right` both form before any merge between them."""
+    left, right = divmod(pair, 2**31)
+    if no_token in (left, right):
+        return right == no_token or bool(history(right))
+    if not history(right):
+        return False
+    left_steps, right_steps = iter(history(left)), iter(history(right))
+    _, left_edge, left_merge = next(left_steps)
+    right_edge, _, right_merge = next(right_steps)
+    while True:
+        across = scores.get(left_edge + right_edge, NEVER)
+        if across > left_merge and across >= right_merge:
+            return False
+        if right_merge > left_merge:
+            right_edge, _, right_merge = next(right_steps)
+        elif left_merge > NEVER:
+            _, left_edge, left_merge = next(left_steps)
+        else:
+            return True
+
+
 class PrefixTableEncoder:
     """Encodes UTF-8 with pieces that merge by descending score, and leftmost first on a tie."""
 
-    def __init__(self, pieces: Mapping[int, tuple[str, float]], byte_ids: Sequence[int]):
-        self._pieces, self._scores = pieces, dict(pieces.values())
+    def __init__(self, pieces: Pieces, byte_ids: Sequence[int]):
         self._byte_ids = np.array(byte_ids, np.int32)
         # Stands before a segment, and for a byte that ends no piece.
         self._no_token = max(pieces, default=0) + 1
@@ -58,47 +101,13 @@ class PrefixTableEncoder:
         self._moves, self._longest, self._shorter = _automaton(spellings, self._no_token)
         self._lengths = np.ones(self._no_token + 1, np.int64)
         self._lengths[list(spellings.values())] = list(map(len, spellings))
-        self._history = cache(self._merge_history)
-        self._is_compatible = lru_cache(CACHED_PAIRS)(self._form_apart)
+        # The caches do not refer back to the encoder, so its tables are freed as soon as it is.
+        scores = dict(pieces.values())
+        history = cache(partial(_merge_history, pieces, scores))
+        pair_test = partial(_form_apart, history, scores, self._no_token)
+        self._is_compatible = lru_cache(CACHED_PAIRS)(pair_test)
         self._verdicts = np.full(PAIR_SLOTS, -1)
 
-    def _merge_history(self, token: int) -> list[tuple[str, str, float]]:
-        """The first symbol, last symbol and next merge's score at each step of forming a piece.
-
-        Empty if merging its characters ends elsewhere: such a piece is in no encoding.
-        """
-        symbols, steps = list(self._pieces[token][0]), []
-        while len(symbols) > 1:
-            scores = [self._scores.get(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
-            best = max(scores)
-            if best == NEVER:
-                return []
-            steps.append((symbols[0], symbols[-1], best))
-            at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return [*steps, (symbols[0], symbols[0], NEVER)]
-
-    def _form_apart(self, pair: int) -> bool:
-        """Whether the tokens in `left << 31 | right` both form before any merge between them."""
-        left, right = divmod(pair, 2**31)
-        if self._no_token in (left, right):
-            return right == self._no_token or bool(self._history(right))
-        if not self._history(right):
-            return False
-        left_steps, right_steps = iter(self._history(left)), iter(self._history(right))
-        _, left_edge, left_merge = next(left_steps)
-        right_edge, _, right_merge = next(right_steps)
-        while True:
-            across = self._scores.get(left_edge + right_edge, NEVER)
-            if across > left_merge and across >= right_merge:
-                return False
-            if right_merge > left_merge:
-                right_edge, _, right_merge = next(right_steps)
-            elif left_merge > NEVER:
-                _, left_edge, left_merge = next(left_steps)
-            else:
-                return True
-
     def _are_compatible(self, pairs: np.ndarray) -> np.ndarray:
         """The test for many pairs. Most are answered by a slot with a pair and its verdict."""
         verdicts = self._verdicts[pairs % PAIR_SLOTS]

@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -110,6 +111,14 @@ def _feature_lists(texts: pa.Array, *fields: pa.Array) -> pa.Array:
     )
 
 
+def _fit_machine(
+    sample: pa.Table, width: int, settings: MachineSettings, seed: int
+) -> FactorisationMachine:
+    cells = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "values"))
+    rows = SparseRows(*cells, batches.offsets_of(pc.list_value_length(sample["values"]).to_numpy()))
+    return FactorisationMachine.fit(rows, sample["label"].to_numpy(), width, settings, seed)
+
+
 def _scores(machine: FactorisationMachine, texts: pa.Array, *fields: pa.Array) -> pa.Array:
     return pa.array(machine.probabilities(features_of(texts, *fields)))
 
@@ -167,13 +176,10 @@ class QualityModel:
             examples.withColumn("cells", F.sum(F.array_size("row.features")).over(so_far))
             .where(F.col("cells") <= max_training_cells)
             .select("label", "row.*")
-            .toArrow()
         )
-        features, values = sample["features"].combine_chunks(), sample["values"].combine_chunks()
-        offsets = batches.offsets_of(features.value_lengths().to_numpy())
-        rows = SparseRows(features.flatten().to_numpy(), values.flatten().to_numpy(), offsets)
-        targets, width = sample["label"].to_numpy(), _width(len(metadata))
-        return cls(FactorisationMachine.fit(rows, targets, width, settings, seed), tuple(metadata))
+        machine = _fit_machine(sample.toArrow(), _width(len(metadata)), settings, seed)
+        pa.default_memory_pool().release_unused()
+        return cls(machine, tuple(metadata))
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The probability of label 1, computed from the text and the metadata alone."""
