@@ -3,12 +3,16 @@
 Both sides are normalised alike: A-Z is lower-cased, and every run of ASCII characters other than
 letters and digits becomes one space. The patterns are all windows of consecutive words of each
 question and answer. One that has fewer words than a window, but some, is a pattern as a whole.
+
+A benchmark whose automaton would not fit a worker is taken part by part, with one scan for each
+part and the same result. Only the hits of those scans are stored and merged.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import chain
 
 import ahocorasick
@@ -19,11 +23,13 @@ from pyspark.sql import functions as F
 
 from starcast.llm import batches
 from starcast.llm.words import AT_ASCII_SIGNS, SPACE, Words
+from starcast.operators.joins import lookup
+from starcast.session import checkpoint, scratch_table
 
 WINDOW_WORDS = 10
 
-# Every Python worker holds the automaton, which takes up to about 500 times the benchmark's size.
-MAX_BENCHMARK_BYTES = 8 * 2**20
+# Every Python worker holds the automaton, which takes up to about 500 times the size of its items.
+MAX_BENCHMARK_BYTES = 2 * 2**20
 
 FINDINGS = {
     "n_words": "bigint",
@@ -32,6 +38,12 @@ FINDINGS = {
     "spans": "array<struct<start: bigint, end: bigint>>",
 }
 
+# A scan also tells the first and the last word of each span, by which several scans are merged.
+SCAN_FIELDS = FINDINGS | {"word_ranges": "array<struct<first: bigint, last: bigint>>"}
+SCAN = ", ".join(f"{name} {kind}" for name, kind in SCAN_FIELDS.items())
+
+Item = tuple[str | None, str]
+
 
 def _code_points(words: Words, positions: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Turn positions in the buffer into offsets in their original texts."""
@@ -41,11 +53,36 @@ def _code_points(words: Words, positions: np.ndarray, owners: np.ndarray) -> np.
     return positions - origins - skipped
 
 
+def _findings(
+    words: Words, owners: np.ndarray, first: np.ndarray, last: np.ndarray, items: list[set[str]]
+) -> pa.Array:
+    """The SCAN_FIELDS of each text, from its items and occurrences. Those sharing a word merge."""
+    order = np.argsort(first)
+    first, reached = first[order], np.maximum.accumulate(last[order])
+    opening = np.flatnonzero(first > np.r_[-1, reached][:-1])
+    owners, first = owners[order][opening], first[opening]
+    last = np.maximum.reduceat(reached, opening)
+    spans = batches.struct(
+        start=_code_points(words, words.starts[first], owners),
+        end=_code_points(words, words.ends[last], owners),
+    )
+    origins = words.word_offsets[owners]
+    word_ranges = batches.struct(first=first - origins, last=last - origins)
+    offsets = np.searchsorted(owners, np.arange(len(items) + 1))
+    return batches.struct(
+        n_words=words.counts,
+        n_hit=np.bincount(owners, last - first + 1, len(items)).astype(np.int64),
+        item_ids=pa.array(list(map(sorted, items)), pa.list_(pa.string())),
+        spans=batches.lists(offsets, spans),
+        word_ranges=batches.lists(offsets, word_ranges),
+    )
+
+
 @dataclass
 class BenchmarkScanner:
     """The (id, text) pairs of a benchmark. Each worker builds the automaton from them once."""
 
-    items: list[tuple[str | None, str]]
+    items: list[Item]
     window: int
 
     @cached_property
@@ -77,74 +114,114 @@ class BenchmarkScanner:
         return patterns[within_text], owners[within_text], first[within_text], last[within_text]
 
     def scan(self, texts: pa.Array) -> pa.Array:
-        """The FINDINGS of each text."""
+        """The SCAN_FIELDS of each text."""
         words = Words.split(texts, AT_ASCII_SIGNS)
         patterns, owners, first, last = self._matches(words)
         items = [set() for _ in range(len(texts))]
         for owner, pattern in set(zip(owners.tolist(), patterns.tolist())):
             items[owner] |= self._patterns[2][pattern]
+        return _findings(words, owners, first, last, items)
+
+
+def _merge_scans(texts: pa.Array, word_ranges: pa.Array, item_ids: pa.Array) -> pa.Array:
+    """The SCAN_FIELDS of each text, from what several scans found in it. Null is no hit."""
+    words = Words.split(texts, AT_ASCII_SIGNS)
+    owners = batches.owners_of(word_ranges.value_lengths().fill_null(0).to_numpy())
+    origins = words.word_offsets[owners]
+    first, last = (origins + places.to_numpy() for places in word_ranges.flatten().flatten())
+    return _findings(words, owners, first, last, [set(ids or ()) for ids in item_ids.to_pylist()])
+
+
+def _parts(items: DataFrame, size: int, max_bytes: int) -> Iterator[list[Item]]:
+    """The items in lists of at most `max_bytes`, fetched as needed. A longer item is alone."""
+    part, filled = [], 0
+    for item in checkpoint(items.repartition(math.ceil(size / max_bytes))).toLocalIterator():
+        if part and filled + item.size > max_bytes:
+            yield part
+            part, filled = [], 0
+        part.append((item.id, item.text))
+        filled += item.size
+    yield part
+
+
+def _scan(docs: DataFrame, text: str, items: list[Item], window: int) -> Column:
+    scanner = BenchmarkScanner(items, window)
+    return batches.text_function(docs.sparkSession, scanner.scan, SCAN)(text)
+
+
+def _scan_by_parts(
+    docs: DataFrame, text: str, parts: Iterable[list[Item]], window: int
+) -> tuple[DataFrame, Column]:
+    """The rows with two helper columns, and the merged scans as a column of those.
 
-        # Occurrences that share a word merge into one span.
-        order = np.argsort(first)
-        first, reached = first[order], np.maximum.accumulate(last[order])
-        opening = np.flatnonzero(first > np.r_[-1, reached][:-1])
-        owners, first = owners[order][opening], first[opening]
-        last = np.maximum.reduceat(reached, opening)
-        spans = batches.struct(
-            start=_code_points(words, words.starts[first], owners),
-            end=_code_points(words, words.ends[last], owners),
-        )
-        return batches.struct(
-            n_words=words.counts,
-            n_hit=np.bincount(owners, last - first + 1, len(texts)).astype(np.int64),
-            item_ids=pa.array(list(map(sorted, items)), pa.list_(pa.string())),
-            spans=batches.lists(np.searchsorted(owners, np.arange(len(texts) + 1)), spans),
-        )
-
-
-def benchmark_findings(
-    text: Column | str,
+    Hits go by the digest of their text, so a text has one per part however often it is repeated.
+    """
+    padding = "_" * max(map(len, docs.columns))
+    digest, hits = f"{padding}digest", f"{padding}hits"
+    keyed = docs.withColumn(digest, F.unhex(F.sha2(text, 256)))
+
+    def stored_hits(part: list[Item]) -> DataFrame:
+        scanned = keyed.select(digest, _scan(docs, text, part, window).alias("scan"))
+        # A filter on the scan would be pushed below this projection, and scan a second time.
+        if_hit = F.filter(F.array("scan"), lambda scan: scan["n_hit"] > 0)
+        found = scanned.select(digest, F.inline_outer(if_hit)).where(F.isnotnull("n_hit"))
+        return scratch_table(found.select(digest, "word_ranges", "item_ids").distinct())
+
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("word_ranges", "item_ids"))
+    by_text = reduce(DataFrame.union, map(stored_hits, parts)).groupBy(digest)
+    merged = scratch_table(by_text.agg(F.struct(*gathered).alias(hits)))
+    rows = lookup(keyed, merged, digest, "left")
+    merge = batches.text_function(docs.sparkSession, _merge_scans, SCAN)
+    return rows, merge(text, rows[hits]["word_ranges"], rows[hits]["item_ids"])
+
+
+def _scanned(
+    docs: DataFrame,
     benchmark: DataFrame,
+    text: str,
     item_key: str = "item_id",
     item_fields: Sequence[str] = ("text",),
     window: int = WINDOW_WORDS,
     max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
-) -> Column:
-    """A struct of what a text holds of the benchmark's `item_fields`, such as question and answer.
-
-    `n_words` counts the text's words and `n_hit` those inside any occurrence of a window.
-    `item_ids` names the items that occur, sorted as strings, and `spans` gives the hit stretches as
-    code point offsets into the original text, with the end excluded.
-
-    A null or empty text has no words, and a long one is scanned whole. A window that several items
-    share counts for all of them, and repeated items count once. An item with a null id hits words
-    but is not named, and a null field has no windows. An empty benchmark hits nothing. One of more
-    than `max_benchmark_bytes`, measured before it is broadcast, is an error and is never cut.
-    """
+) -> tuple[DataFrame, Column]:
+    """The rows, perhaps with helper columns, and a struct of their SCAN_FIELDS."""
     fields = F.explode(F.array(*(F.col(field).cast("string") for field in item_fields)))
     items = benchmark.select(F.col(item_key).cast("string").alias("id"), fields.alias("text"))
     items = items.where(F.col("text") != "").distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "id", "text")))).first()[0] or 0
-    if size > max_benchmark_bytes:
-        raise ValueError(f"the benchmark has {size:,} bytes, more than {max_benchmark_bytes:,}")
-    scanner = BenchmarkScanner(list(map(tuple, items.collect())), window)
-    returns = ", ".join(f"{name} {kind}" for name, kind in FINDINGS.items())
-    return batches.text_function(benchmark.sparkSession, scanner.scan, returns)(text)
+    sized = items.withColumn("size", F.octet_length(F.concat_ws(" ", "id", "text")))
+    size = sized.agg(F.sum("size")).first()[0] or 0
+    if size <= max_benchmark_bytes:
+        return docs, _scan(docs, text, list(map(tuple, items.collect())), window)
+    return _scan_by_parts(docs, text, _parts(sized, size, max_benchmark_bytes), window)
 
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", **options
 ) -> DataFrame:
-    """Add the fields of `benchmark_findings` as columns, in place of any of the same name.
+    """Add what each text holds of the benchmark, in place of any columns of the same names.
+
+    `n_words` counts the text's words and `n_hit` those inside any occurrence of a window.
+    `item_ids` names the items that occur, sorted as strings, and `spans` gives the hit stretches as
+    code point offsets into the original text, with the end excluded.
+
+    The options are the benchmark's `item_key` and `item_fields` (such as question and answer), the
+    words in a `window`, and `max_benchmark_bytes`. A benchmark is measured first. Up to that size
+    it is broadcast whole and nothing is shuffled; a larger one is taken in parts of that size.
 
-    Repeated rows stay repeated, and nothing is shuffled.
+    A null or empty text has no words, a long one is scanned whole, and repeated rows stay repeated.
+    A window that several items share counts for all of them, and repeated items count once. An item
+    with a null id hits words but is not named, and a null field has no windows. An empty benchmark
+    hits nothing.
     """
-    found = benchmark_findings(text, benchmark, **options)
-    return docs.withColumns({name: found[name] for name in FINDINGS})
+    rows, found = _scanned(docs, benchmark, text, **options)
+    helpers = set(rows.columns) - set(docs.columns)
+    return rows.withColumns({name: found[name] for name in FINDINGS}).drop(*helpers)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", **options
 ) -> DataFrame:
-    """The rows in which no window of the benchmark occurs, with their columns as they are."""
-    return docs.where(benchmark_findings(text, benchmark, **options)["n_hit"] == 0)
+    """The rows in which `find_contamination` finds nothing, with their columns as they are."""
+    rows, found = _scanned(docs, benchmark, text, **options)
+    helpers = set(rows.columns) - set(docs.columns)
+    return rows.where(found["n_hit"] == 0).drop(*helpers)

@@ -5,8 +5,11 @@ import re
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from starcast.llm import decontamination
 from starcast.llm.decontamination import BenchmarkScanner, drop_contaminated, find_contamination
+from starcast.session import scratch_table
 from tests.llm.corpus import ODD_TEXTS, documents, frame, in_order, prose
 
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -60,7 +63,39 @@ def test_questions_and_answers_are_found_in_the_original_text(spark):
     assert kept == [(2, "The little"), (3, "ouse")]
 
 
-def test_a_benchmark_beyond_the_bound_is_refused(spark):
-    benchmark = frame(spark, [(1, prose(1))], "item_id int, text string")
-    with pytest.raises(ValueError, match="more than 100"):
-        find_contamination(documents(spark, ["text"]), benchmark, max_benchmark_bytes=100)
+def test_a_large_benchmark_is_taken_in_parts_with_the_same_result(spark):
+    # The items overlap in one passage, so hits of different parts have to merge.
+    passage = prose(1, 40, "cc").split()
+    items = [(at, " ".join(passage[at : at + 14])) for at in (0, 0, 7, 26)] + [(None, "two spaces")]
+    benchmark = frame(spark, items, "item_id int, text string")
+    leak = f"{prose(2, 3000)} « {', '.join(passage)} »"
+    texts = [*ODD_TEXTS, leak, leak, f"{leak} {leak}", prose(3)]
+    docs = documents(spark, texts).withColumns(dict.fromkeys(["_hits", "scan", "spans"], F.lit(1)))
+    whole = find_contamination(docs, benchmark)
+    by_parts = find_contamination(docs, benchmark, max_benchmark_bytes=200)
+    rows = in_order(by_parts)
+    assert (by_parts.columns, rows) == (whole.columns, in_order(whole))
+    assert [row.n_hit for row in rows if row.n_hit] == [2, 35, 35, 70]
+    kept = drop_contaminated(docs, benchmark, max_benchmark_bytes=400)
+    assert kept.columns == docs.columns
+    assert [row.doc_id for row in in_order(kept)] == [row.doc_id for row in rows if not row.n_hit]
+
+
+@pytest.mark.parametrize("texts", [[], [None, "nothing of note"]])
+def test_parts_that_hit_nothing(spark, texts):
+    benchmark = frame(spark, [(1, prose(1)), (2, prose(2))], "item_id int, text string")
+    found = find_contamination(documents(spark, texts), benchmark, max_benchmark_bytes=100)
+    assert [(row.n_hit, row.item_ids) for row in found.collect()] == [(0, [])] * len(texts)
+
+
+def test_each_part_scans_the_texts_once(spark, monkeypatch):
+    plans = []
+
+    def store(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return scratch_table(rows)
+
+    monkeypatch.setattr(decontamination, "scratch_table", store)
+    benchmark = frame(spark, [(1, prose(1)), (2, prose(2))], "item_id int, text string")
+    find_contamination(documents(spark, [prose(1)]), benchmark, max_benchmark_bytes=100)
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1, 1, 0]
