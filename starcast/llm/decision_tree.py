@@ -41,7 +41,7 @@ def grow(
     min_leaf: int,
     strata: Sequence[str] = (),
 ) -> Tree:
-    """Split greedily by Gini impurity, on the features in `strata` before any other.
+    """Split greedily by Gini impurity, but first on the features in `strata`, in their order.
 
     Ties go to the feature named first, and to class False.
     """
@@ -50,7 +50,7 @@ def grow(
         return majority
     cuts = {name: _best_cut(values, labels, min_leaf) for name, values in features.items()}
     unsplit = [name for name in strata if cuts[name][0] < np.inf]
-    feature = min(unsplit or cuts, key=lambda name: cuts[name][0])
+    feature = min(unsplit[:1] or cuts, key=lambda name: cuts[name][0])
     impurity, threshold = cuts[feature]
     if impurity == np.inf:
         return majority

@@ -2,6 +2,7 @@
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -48,6 +49,11 @@ LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # Chinese, Japanese and Thai letters, which are written without spaces: about two make a word.
 UNSPACED = re.compile("[฀-๿぀-ヿ一-鿿]")
 
+# A block of so many unlinked words is running text, and no mere date or byline.
+PROSE_WORDS = 10
+# Content marks that cover no more of a page's words than this are taken for an accident.
+MIN_CONTENT_SHARE = 0.03
+
 
 class Block(NamedTuple):
     """Text between two block boundaries, and what the markup around it says."""
@@ -59,14 +65,30 @@ class Block(NamedTuple):
     is_paragraph: bool
     in_furniture: bool
     in_content: bool
+    page_marks_content: bool
+    with_headline: bool
     sibling_share: float
-    content_share: float
+    sibling_link_share: float
+
+
+class _Container(NamedTuple):
+    tag: str = ""
+    start: int = -1
+    parent: "_Container | None" = None
+
+    def lineage(self) -> Iterator[int]:
+        """Where it and those around it start. A section is only part of a text, so is left out."""
+        container = self
+        while container:
+            if container.tag != "section":
+                yield container.start
+            container = container.parent
 
 
 class _Context(NamedTuple):
     tag: str = ""
     block: str = ""
-    containers: tuple[int, int] = (-1, -1)
+    container: _Container = _Container()
     is_unseen: bool = False
     in_link: bool = False
     in_furniture: bool = False
@@ -74,6 +96,18 @@ class _Context(NamedTuple):
     in_lead: bool = False
 
 
+class _Run(NamedTuple):
+    text: str
+    words: int
+    link_density: float
+    context: _Context
+
+    @property
+    def free_words(self) -> float:
+        """Its unlinked words outside furniture."""
+        return 0 if self.context.in_furniture else self.words * (1 - self.link_density)
+
+
 @lru_cache(4096)
 def _marks(tag: str, markup: str) -> tuple[bool, bool, bool]:
     """Whether an element is marked as unseen, as furniture and as content."""
@@ -102,7 +136,7 @@ def _inside(outer: _Context, tag: str, start: re.Match) -> _Context:
     return _Context(
         tag,
         tag if tag in BLOCKS else outer.block,
-        (start.start(), outer.containers[0]) if tag in CONTAINERS else outer.containers,
+        _Container(tag, start.start(), outer.container) if tag in CONTAINERS else outer.container,
         outer.is_unseen or is_unseen,
         outer.in_link or (tag == "a" and "href" in start[3].lower()),
         in_furniture,
@@ -147,13 +181,7 @@ def _text_runs(page: str) -> Iterator[list[tuple[str, _Context]]]:
             open_tags[tag] += 1
 
 
-def text_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, with references decoded and white space collapsed.
-
-    Of the page's unlinked words outside furniture, `sibling_share` is the part that lies in the
-    block's own container, and `content_share` the part that is marked as content.
-    """
-    found = []
+def _measured_runs(page: str) -> Iterator[_Run]:
     for pieces in _text_runs(page):
         if words := "".join(text for text, _ in pieces).split():
             shown = [(size, context) for text, context in pieces if (size := len(text.strip()))]
@@ -161,21 +189,61 @@ def text_blocks(page: str) -> list[Block]:
             context = next((it for _, it in shown if not it.in_furniture), shown[0][1])
             text = " ".join(words)
             count = len(words) + (0 if text.isascii() else len(UNSPACED.findall(text)) // 2)
-            found.append((text, count, linked / sum(size for size, _ in shown), context))
+            yield _Run(text, count, linked / sum(size for size, _ in shown), context)
 
-    # Text that has a container to itself, as in a div per paragraph, counts in the one around that.
-    occupants = Counter(context.containers[0] for *_, context in found)
-    homes, by_home, in_content = [], Counter(), 0
+
+def _story(runs: list[_Run], marks_content: bool) -> range:
+    """From the headline to the end of the container that it shares with the first running text.
+
+    Both must lie in the content, if the page marks that. Without them, the story is all blocks.
+    """
+    free = (
+        (at, run)
+        for at, run in enumerate(runs)
+        if run.free_words and (run.context.in_content or not marks_content)
+    )
+    headline = next((at for at, run in free if run.context.block == "h1"), None)
+    opening = next((at for at, run in free if run.free_words >= PROSE_WORDS), None)
+    if opening is None:
+        return range(len(runs))
+
+    def around(run: _Run) -> set[int]:
+        return set(run.context.container.lineage())
+
+    shared = max(around(runs[headline]) & around(runs[opening]))
+    end = bisect_left(runs, True, opening, key=lambda run: shared not in around(run))
+    return range(headline, end)
+
+
+def _homes(runs: list[_Run]) -> Iterator[int]:
+    """Each block's container. Text with one to itself, as in a div per paragraph, gets the next."""
+    occupants = Counter(run.context.container.start for run in runs)
+    for *_, context in runs:
+        inner = context.container
+        is_alone = context.block in CONTAINERS and occupants[inner.start] == 1
+        yield (inner.parent if is_alone else inner).start
+
+
+def text_blocks(page: str) -> list[Block]:
+    """The blocks of a page in order, with references decoded and white space collapsed.
+
+    Of the page's unlinked words outside furniture, `sibling_share` is the part that lies in the
+    block's own container. Of the blocks there, `sibling_link_share` is the part that is mostly
+    links. `with_headline` tells the headline's own article or container from what stands beside it.
+    """
+    runs = list(_measured_runs(page))
+    homes = list(_homes(runs))
     # An article with a headline outranks any wrapper that is merely named like content.
-    has_lead = any(context.in_lead for *_, context in found)
+    has_lead = any(run.context.in_lead for run in runs)
     is_content = attrgetter("in_lead" if has_lead else "in_content")
-    for _, count, link_density, context in found:
-        inner, outer = context.containers
-        homes.append(outer if context.block in CONTAINERS and occupants[inner] == 1 else inner)
-        free_words = 0 if context.in_furniture else count * (1 - link_density)
-        by_home[homes[-1]] += free_words
-        in_content += free_words * is_content(context)
-    total = by_home.total() or 1
+    blocks, words, links, in_content = Counter(homes), Counter(), Counter(), 0
+    for run, home in zip(runs, homes):
+        words[home] += run.free_words
+        links[home] += run.link_density > 0.5
+        in_content += run.free_words * is_content(run.context)
+    total = words.total() or 1
+    marks_content = in_content / total > MIN_CONTENT_SHARE
+    story = _story(runs, marks_content)
     return [
         Block(
             *measures,
@@ -183,8 +251,10 @@ def text_blocks(page: str) -> list[Block]:
             context.block in PARAGRAPHS,
             context.in_furniture,
             is_content(context) and not context.in_furniture,
-            by_home[home] / total,
-            in_content / total,
+            marks_content,
+            context.in_lead if has_lead else at in story,
+            words[home] / total,
+            links[home] / blocks[home],
         )
-        for (*measures, context), home in zip(found, homes)
+        for at, ((*measures, context), home) in enumerate(zip(runs, homes))
     ]

@@ -26,6 +26,8 @@ from starcast.operators.sizing import collect_bounded
 MAX_LABELLED_BLOCKS = 200_000
 MAX_DEPTH = 7
 MIN_LEAF = 3
+# A bundled block appears in up to four variants of its page, so this also means three blocks.
+MIN_BUNDLED_LEAF = 9
 
 ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64(), bool: pa.bool_()}
 BLOCKS = pa.list_(
@@ -33,7 +35,7 @@ BLOCKS = pa.list_(
 )
 
 # The tree splits on these first, since a word count means something else in each zone.
-ZONES = ("in_furniture", "in_content")
+ZONES = ("in_furniture", "in_content", "page_marks_content", "with_headline")
 NEIGHBOURS = {"previous": -1, "next": 1}
 NEIGHBOUR_FEATURES = ("words", "link_density")
 
@@ -77,8 +79,8 @@ def block_table(pages: DataFrame, html: str = "html") -> DataFrame:
 def _labelled_pages() -> Iterator[dict]:
     """The bundled pages and their main blocks.
 
-    Each also appears without its telling markup, and as its bare article, so that the tree learns
-    to do with what is there.
+    Each also appears without its telling markup, like that but all inside `<main>`, and as its bare
+    article, so that the tree learns to do with what is there.
     """
     source = resources.files(__package__).joinpath("labelled_pages.txt").read_text("utf-8")
     for page in source.strip().split("\n\n")[1:]:
@@ -87,7 +89,8 @@ def _labelled_pages() -> Iterator[dict]:
         article = "".join(line[1:] for line in lines if line.startswith("+"))
         plain = "".join(line[1:] for line in lines if not line.startswith("!"))
         main = [block.text for block in text_blocks(article)]
-        for html in (whole, TELLING_TAG.sub(r"\1div", TELLING_ATTRIBUTE.sub("", plain)), article):
+        plain = TELLING_TAG.sub(r"\1div", TELLING_ATTRIBUTE.sub("", plain))
+        for html in (whole, plain, f"<main>{plain}", article):
             yield {"html": html, "main": main}
 
 
@@ -112,6 +115,11 @@ def fit_tree(
     return decision_tree.grow(features, labels > 0, max_depth, min_leaf, ZONES)
 
 
+def default_tree(spark: SparkSession) -> decision_tree.Tree:
+    """The tree that the bundled pages give."""
+    return fit_tree(labelled_blocks(spark), min_leaf=MIN_BUNDLED_LEAF)
+
+
 def extract_main_text(
     pages: DataFrame, tree: decision_tree.Tree | None = None, html: str = "html"
 ) -> DataFrame:
@@ -120,7 +128,7 @@ def extract_main_text(
     Without a tree, one is grown on the bundled pages.
     """
     if tree is None:
-        tree = fit_tree(labelled_blocks(pages.sparkSession))
+        tree = default_tree(pages.sparkSession)
     blocks = F.col("text")
 
     def is_main(block: Column, position: Column) -> Column:

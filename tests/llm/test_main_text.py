@@ -20,6 +20,9 @@ LINKS = "<ul>" + "".join(f"<li><a href=/{at}>{prose(at, 2)}</a>" for at in range
 ASIDE = f"<p>{prose(6, 30)}</p>"
 # Reader comments, made up for the test.
 COMMENTS = "".join(f"<div><b>Reader {at}</b><p>{prose(at, 70)}</p></div>" for at in range(4))
+SIGNED = "".join(f"<div><div><a href=/>Reader</a></div><p>{prose(at, 40)}</div>" for at in range(3))
+UNNAMED = f"<div><h3>{prose(8, 2)}</h3>{SIGNED}</div><div><h3>More</h3>{ASIDE}{LINKS}</div>"
+OPENING, REST = BODY.split(f"<p>{ARTICLE[2]}</p>")
 SOUP = [" ", *"< > </ <!-- --> p a li td article h1 svg = ' & # x".split()]
 
 LAYOUTS = [
@@ -32,13 +35,18 @@ LAYOUTS = [
     f"<div class=x1>{ASIDE}</div><ARTICLE>{BODY}</ARTICLE><div class=x2>{COMMENTS}</div>",
     f"<div>{LINKS}</div><div>{''.join(f'<div>{text}</div>' for text in ARTICLE)}</div>",
     f"<table><tr><td>{LINKS}<td>{BODY}<td class=sidebar>{ASIDE}</table>",
+    f"<main><div>{BODY}</div>{UNNAMED}</main>",
+    f"<div>{LINKS}</div><div>{BODY}</div>{UNNAMED}",
+    f"<main><div>{OPENING}</div><div><p>{ARTICLE[2]}</p>{REST}</div>{UNNAMED}</main>",
+    f"<main><section>{OPENING}</section><section><p>{ARTICLE[2]}</section>{REST}</main>",
+    f"<div><h1>{prose(9, 2)}</h1>{ASIDE}</div>{LINKS}<article>{BODY.replace('h1', 'h2')}</article>",
     BODY,
 ]
 
 
 @pytest.fixture(scope="module")
 def tree(spark):
-    return main_text.fit_tree(main_text.labelled_blocks(spark))
+    return main_text.default_tree(spark)
 
 
 def extract(spark, tree, pages):
