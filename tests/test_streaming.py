@@ -143,13 +143,13 @@ def test_a_very_old_copy_costs_only_its_own_bucket(spark, tmp_path):
         return literal_table(spark, rows, SCHEMAS["tips"])
 
     job = tips.count_monthly_tips(batch_of(), str(tmp_path))
-    for number in range(18):
+    for number in range(40):
         job.process(batch_of(number), number)
-    late = batch_of(1, 18)
-    read = tips.seen_tips(spark, str(tmp_path)).candidates(late, 18).inputFiles()
+    late = batch_of(1, 40)
+    read = tips.seen_tips(spark, str(tmp_path)).candidates(late, 40).inputFiles()
     assert [path.split("/")[-3:-1] for path in read] == [["0000000000-0000000008", "bucket=1"]]
-    job.process(late, 18)
-    assert job.read().first().n_tips == 19
+    job.process(late, 40)
+    assert job.read().first().n_tips == 41
 
 
 def test_labels_and_features_meet_in_either_order_as_csv_files(spark, awkward_tables, tmp_path):
