@@ -40,6 +40,12 @@ def fingerprint(*inputs: DataFrame) -> str:
     return f"{count}-{int(total or 0) % 2**64:016X}"
 
 
+def files_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short name for the paths, sizes and times of some files, none of which is read."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return fingerprint(listing.select("path", "length", "modificationTime"))
+
+
 def pinned_settings(spark: SparkSession, folder: str) -> dict[str, Any]:
     """The settings of a folder's first run."""
     return files.read_json(spark, f"{folder}/{SETTINGS_FILE}")
