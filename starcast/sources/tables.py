@@ -47,7 +47,7 @@ def _spread_like(rows: DataFrame, stored: DataFrame) -> DataFrame:
     if not MIN_SPREAD_BYTES <= size <= MAX_SPREAD_BYTES or 2 * len(stored.inputFiles()) > tasks:
         return rows
     # A row's place in its file is never skewed, and dealing by it needs no local sort.
-    return rows.repartition(tasks, "_metadata.row_index")
+    return rows.repartition(tasks, rows.metadataColumn("_metadata")["row_index"])
 
 
 def spread(scanned: DataFrame) -> DataFrame:
