@@ -122,8 +122,8 @@ def _shared_buckets(sketches: DataFrame, settings: DuplicateSettings) -> DataFra
     return scratch_table(lookup(banded, distinct, "group", "left_semi"))
 
 
-def _components(texts: DataFrame, sketches: DataFrame, settings: DuplicateSettings) -> DataFrame:
-    """For distinct sets, each `id` that is not the smallest of its class with that `root`."""
+def _near_links(texts: DataFrame, sketches: DataFrame, settings: DuplicateSettings) -> DataFrame:
+    """Confirmed edges (`id`, `root`) that connect all near copies among distinct sets."""
     row_weight = F.lit(1 / settings.block_rows)
     buckets = _shared_buckets(sketches, settings).withColumn("weight", row_weight)
     suspects = connected_components(link_groups(buckets, sketches, partial(_Screen, settings)))
@@ -132,10 +132,9 @@ def _components(texts: DataFrame, sketches: DataFrame, settings: DuplicateSettin
 
     weight = F.greatest(row_weight, F.octet_length("text") / settings.block_bytes)
     members = scratch_table(lookup(texts, clusters, "id").distinct().withColumn("weight", weight))
-    links = link_groups(
+    return link_groups(
         members.drop("text"), members.select("id", "text"), partial(_Verifier, settings)
     )
-    return connected_components(links)
 
 
 def duplicate_classes(
@@ -149,9 +148,9 @@ def duplicate_classes(
     Documents are linked if the Jaccard similarity of their shingle sets reaches the threshold, ties
     included. `component_id` is the smallest key that links lead to, and that document is `kept`.
 
-    A null or wordless text has no shingles and is a class of its own. Long texts are read whole. A
-    row with a null key is linked with nothing and kept. Rows that share a key are taken to be the
-    same document: they stay repeated and get the same class. Other columns are ignored.
+    A null or wordless text has no shingles and no links. Long texts are read whole. A row with a
+    null key is linked with nothing and kept. Rows that share a key are one document, which has the
+    links of all their texts: they stay repeated and get the same class. Other columns are ignored.
     """
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     returns = "n_shingles bigint, fingerprint binary, registers binary"
@@ -163,18 +162,17 @@ def duplicate_classes(
     equal_sets = sketches.where(takes_part).groupBy("fingerprint")
     copied = equal_sets.agg(F.min("id").alias("first"), F.count("*").alias("rows"))
     leaders = scratch_table(copied.where(F.col("rows") > 1).drop("rows"))
-    led = lookup(sketches, leaders, "fingerprint", "left").withColumn(
-        "leader", F.when(takes_part, F.coalesce("first", "id"))
-    )
+    led = lookup(sketches.where(takes_part), leaders, "fingerprint", "left")
     alone, leading = (
         led.where(chosen).select("id", "n_shingles", "registers")
-        for chosen in (takes_part & F.isnull("first"), F.col("id") == F.col("first"))
+        for chosen in (F.isnull("first"), F.col("id") == F.col("first"))
     )
     distinct = alone.union(leading.distinct())
+    copies = led.where(F.col("id") > F.col("first")).select("id", F.col("first").alias("root"))
 
-    roots = _components(texts, distinct, settings).withColumnRenamed("id", "leader")
-    component = F.coalesce("root", "leader", "id")
-    return lookup(led, roots, "leader", "left").select(
+    roots = connected_components(copies.union(_near_links(texts, distinct, settings)))
+    component = F.coalesce("root", "id")
+    return lookup(sketches, roots, "id", "left").select(
         F.col("id").alias(key),
         "n_shingles",
         component.alias("component_id"),
@@ -188,13 +186,16 @@ def drop_near_duplicates(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """One row of each of the `duplicate_classes`, with its columns as they are."""
+    """The kept document of each of the `duplicate_classes`, with its columns as they are.
+
+    If several rows have its key, one stays for each different text among them.
+    """
     classes = duplicate_classes(docs, settings, key, text).where(F.isnotnull(key))
     by_key = classes.groupBy(key).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     special = scratch_table(by_key.where(~F.col("kept") | (F.col("rows") > 1)))
     survivors = lookup(docs, special.select(key), key, "left_anti")
     repeated = special.where("kept").select(key)
     if not repeated.isEmpty():
-        once = lookup(docs, repeated, key, "left_semi").dropDuplicates([key])
+        once = lookup(docs, repeated, key, "left_semi").dropDuplicates([key, text])
         survivors = survivors.unionByName(once)
     return survivors.to(docs.schema)

@@ -103,6 +103,14 @@ def test_a_table_whose_rows_all_come_twice_loses_no_link(spark):
     assert in_order(classes) == sorted(compare_all_pairs(texts, 2) * 2)
 
 
+def test_different_texts_under_one_key_share_a_class_and_stay_together(spark):
+    rows = [(0, prose(1)), (1, prose(1)), (1, prose(2)), (1, None), (2, prose(2))]
+    rows += [(3, prose(3)), (3, prose(4)), (3, prose(4)), (4, f"{prose(4)} more")]
+    docs = frame(spark, rows, "doc_id bigint, text string")
+    assert [row.component_id for row in in_order(duplicate_classes(docs))] == [0] * 5 + [3] * 4
+    assert_same_rows(drop_near_duplicates(docs).collect(), [rows[0], *rows[5:7]])
+
+
 def test_components_of_a_long_shuffled_path_and_a_hub(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     path = random.Random(1).sample(range(100), 100)
