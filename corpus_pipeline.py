@@ -6,14 +6,18 @@ keep with all columns as they came, whatever those are named. An empty table sta
 """
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.jobs.run import files_fingerprint, pin_settings
 from starcast.llm import decontamination, language, near_duplicates, pieces, queries
 from starcast.session import build_session, scratch_path
 from starcast.sources import files, tables
 
+INPUTS = ("documents", "labels", "benchmark")
+
 # Below this score no language stands out in a text.
 MIN_LANGUAGE_SCORE = 0.4
 
@@ -70,9 +74,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to `documents`, writing each as Parquet and reading it for the next.
 
     The tables go under `output`, or else into the shared scratch folder. A run that was stopped can
-    be given the same `output` again, and goes on after its last finished stage.
+    be given the same `output` again, and goes on after its last finished stage. That is refused if
+    any input file has changed since.
     """
     output = output or scratch_path(spark, "corpus")
+    inputs = files_fingerprint(spark, *(tables.table_path(sf_dir, name) for name in INPUTS))
+    pin_settings(spark, output, inputs=inputs, stages=[name for name, _ in STAGES])
     docs = queries.scan(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path, source = f"{output}/{name}", tables.spread(docs)
@@ -82,15 +89,25 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def report(spark: SparkSession, sf_dir: str, output: str) -> dict:
+    """How many documents a finished run read, how many each stage kept, and the tokens in all."""
+    written = {name: spark.read.parquet(f"{output}/{name}") for name, _ in STAGES}
+    return {
+        "documents": queries.scan(spark, sf_dir, "documents").count(),
+        "kept": {name: table.count() for name, table in written.items()},
+        "tokens": written["tokens"].agg(F.sum("n_tokens")).first()[0] or 0,
+    }
+
+
 def main() -> None:
-    """Run the pipeline from the command line and print how many documents and tokens remain."""
+    """Run the pipeline from the command line and print its `report` as one line of JSON."""
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="folder of the documents, labels and benchmark tables")
     parser.add_argument("output", help="folder that gets one Parquet table per stage")
     options = parser.parse_args()
-    tokens = run(build_session(), options.tables, options.output)
-    totals = tokens.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
-    print(totals.toJSON().first())
+    spark = build_session()
+    run(spark, options.tables, options.output)
+    print(json.dumps(report(spark, options.tables, options.output)))
 
 
 if __name__ == "__main__":

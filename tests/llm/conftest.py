@@ -17,8 +17,9 @@ SCHEMAS = {
     "labels": dict(doc_id="int64", quality="int32"),
 }
 
-# Every table gets these as extra columns, since the operators use the same names.
+# Every table gets these as extra columns: names that the operators or Spark use, and awkward ones.
 CLASHING = "id ids key score label root host rule kept group size draw name n_hit vector".split()
+CLASHING += ["_metadata", "Verdict", "dotted.name", "back`tick"]
 
 LONG_PAGE = f"<article><p>{prose(1, 300)}</p></article>"
 TEXTS = [*ODD_TEXTS, *ODD_TEXTS, prose(1), prose(1).upper(), prose(1) + " end", prose(2, 30_000)]

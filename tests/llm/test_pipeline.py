@@ -1,6 +1,7 @@
 """The corpus pipeline on planted, odd and empty documents."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.helpers import file_stamps
@@ -29,9 +30,15 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     removed = [before - after for before, after in zip(kept, kept[1:])]
     assert removed == [set(range(100, 130)), set(range(200, 210)), {300, 301}, {400}, set()]
     assert all(row.is_lossless and row.n_tokens == len(row.ids) > 0 for row in tokens)
+    report = corpus_pipeline.report(spark, folder, str(output))
+    assert [report["documents"], *report["kept"].values()] == list(map(len, kept))
+    assert report["tokens"] == sum(row.n_tokens for row in tokens)
 
     finished = file_stamps(output)
     assert corpus_pipeline.run(spark, folder, str(output)).count() == len(languages)
+    write_tables(tmp_path, rows | {"benchmark": [(1, prose(5, 15))]})
+    with pytest.raises(ValueError, match="was started with"):
+        corpus_pipeline.run(spark, folder, str(output))
     assert file_stamps(output) == finished
 
 
