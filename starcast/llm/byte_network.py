@@ -28,20 +28,28 @@ class NetworkSettings:
 class ByteNetwork:
     """Byte embeddings, filters of several widths, max pooling over positions, ReLU and softmax."""
 
-    def __init__(self, classes: int, settings: NetworkSettings, random: np.random.Generator):
-        widths = np.repeat(settings.widths, settings.filters_per_width)
-        self.reach = max(settings.widths)
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.weights = weights
+        self.reach = len(weights["filters"]) // weights["embedding"].shape[1]
         # All filters share one matrix, in which the narrower ones end in zeros.
-        self._mask = np.repeat(np.arange(self.reach), settings.embedding_size)[:, None] < widths
-        scale = self._mask / np.sqrt(widths * settings.embedding_size)
+        self._mask = weights["filters"] != 0
+
+    @classmethod
+    def initial(
+        cls, classes: int, settings: NetworkSettings, random: np.random.Generator
+    ) -> "ByteNetwork":
+        """An untrained network with random weights."""
+        widths = np.repeat(settings.widths, settings.filters_per_width)
+        places = np.repeat(np.arange(max(settings.widths)), settings.embedding_size)
+        scale = (places[:, None] < widths) / np.sqrt(widths * settings.embedding_size)
         start = {
             "embedding": random.normal(0, 0.5, (256, settings.embedding_size)),
-            "filters": random.normal(0, 1, self._mask.shape) * scale,
+            "filters": random.normal(0, 1, scale.shape) * scale,
             "filter_bias": np.zeros(len(widths)),
             "output": random.normal(0, 0.05, (len(widths), classes)),
             "output_bias": np.zeros(classes),
         }
-        self.weights = {name: values.astype(np.float32) for name, values in start.items()}
+        return cls({name: values.astype(np.float32) for name, values in start.items()})
 
     def _patches(self, windows: np.ndarray) -> np.ndarray:
         """The bytes under the filters, by position and window."""

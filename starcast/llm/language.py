@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.defaults import SEED
-from starcast.llm import batches, sampling
+from starcast.llm import batches, model_files, sampling
 from starcast.llm.byte_network import ByteNetwork, NetworkSettings
 from starcast.llm.words import SPACE
 from starcast.operators.sizing import collect_bounded
@@ -95,7 +95,7 @@ class LanguageModel:
         classes = labels.indices.to_numpy()
         data, offsets = _lowered_bytes(sample["text"].combine_chunks())
         random = np.random.default_rng(seed)
-        network = ByteNetwork(max(1, len(labels.dictionary)), settings, random)
+        network = ByteNetwork.initial(max(1, len(labels.dictionary)), settings, random)
 
         def next_batch() -> tuple[np.ndarray, np.ndarray]:
             rows = random.integers(len(classes), size=settings.batch_size)
@@ -137,6 +137,18 @@ class LanguageModel:
         """A struct of `lang_pred` and `score`, computed from the text alone."""
         return batches.text_function(spark, self.identify, "lang_pred string, score double")(text)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model into a new file, to identify texts that come without labels."""
+        languages = np.array(self.languages, str)
+        model_files.save_arrays(spark, path, languages=languages, **self.network.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read what `save` wrote."""
+        weights = model_files.load_arrays(spark, path)
+        languages = tuple(weights.pop("languages").tolist())
+        return cls(languages, ByteNetwork(weights))
+
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1. Nothing is shuffled."""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.defaults import SEED
-from starcast.llm import batches, sampling
+from starcast.llm import batches, model_files, sampling
 from starcast.llm.factorisation import FactorisationMachine, MachineSettings, SparseRows
 from starcast.llm.words import Words
 
@@ -186,6 +186,22 @@ class QualityModel:
         scorer = batches.text_function(spark, partial(_scores, self.machine), "double")
         return scorer(text, *_field_buckets(self.metadata))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the machine into a new file, to score texts that come without labels."""
+        model_files.save_arrays(spark, path, **vars(self.machine))
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, path: str, metadata: Sequence[Column | str] = ()
+    ) -> "QualityModel":
+        """Read what `save` wrote. `metadata` has the same order and types as it had in `fit`."""
+        saved = model_files.load_arrays(spark, path)
+        fields = (len(saved["weights"]) - _width(0)) // BUCKETS_PER_FIELD
+        if fields != len(metadata):
+            raise ValueError(f"{path} takes {fields} metadata columns, not {len(metadata)}")
+        machine = FactorisationMachine(float(saved["bias"]), saved["weights"], saved["factors"])
+        return cls(machine, tuple(metadata))
+
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """Add `score`, from 0 to 1. Nothing is shuffled."""

@@ -23,7 +23,7 @@ def model(spark):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    network = ByteNetwork(3, NetworkSettings(filters_per_width=2, embedding_size=3), random)
+    network = ByteNetwork.initial(3, NetworkSettings(filters_per_width=2, embedding_size=3), random)
     network.weights = {name: values.astype(float) for name, values in network.weights.items()}
     windows, classes = random.integers(0, 9, (5, 12), np.uint8), random.integers(0, 3, 5)
 
@@ -75,3 +75,13 @@ def test_a_rare_language_has_its_place_in_a_small_sample(spark):
     rows = [(prose(seed, 20), "aa") for seed in range(2000)] + [(prose(1, 60, "cc"), "cc")]
     model = LanguageModel.fit(frame(spark, rows, LABELLED), max_training_docs=20, settings=BRIEFLY)
     assert model.identify(pa.array([prose(5, 10, "cc")]))[0]["lang_pred"].as_py() == "cc"
+
+
+def test_a_saved_model_predicts_alike(spark, model, tmp_path):
+    path, docs = f"{tmp_path}/model", documents(spark, [None, prose(77, 9, "bb"), prose(78)])
+    model.save(spark, path)
+    rows = in_order(identify_languages(docs, LanguageModel.load(spark, path)))
+    assert rows == in_order(identify_languages(docs, model))
+    assert [row.lang_pred for row in rows] == ["und", "bb", "aa"]
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)

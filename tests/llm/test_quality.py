@@ -109,3 +109,14 @@ def test_metadata_can_decide(spark):
 def test_without_labels_every_score_is_a_half(spark, examples):
     model = QualityModel.fit(examples[0], frame(spark, [(1, None), (None, 1), (999, 0)], LABELS))
     assert {row.score for row in score_quality(examples[0], model).collect()} == {0.5}
+
+
+def test_a_saved_model_scores_alike_and_needs_its_metadata(spark, examples, tmp_path):
+    path, metadata = f"{tmp_path}/model", [quality.size_class()]
+    model = QualityModel.fit(*examples, metadata)
+    model.save(spark, path)
+    docs = documents(spark, [*ODD_TEXTS, prose(100), junk(101)])
+    loaded = QualityModel.load(spark, path, metadata)
+    assert in_order(score_quality(docs, loaded)) == in_order(score_quality(docs, model))
+    with pytest.raises(ValueError, match="takes 1 metadata"):
+        QualityModel.load(spark, path)
