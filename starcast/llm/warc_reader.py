@@ -28,7 +28,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starcast.llm import batches, zip_directory
 from starcast.llm.zip_directory import Member
-from starcast.session import ship_library
+from starcast.operators.joins import lookup
+from starcast.session import scratch_table, ship_library
 
 ARCHIVE_NAME = re.compile(r"\.warc(\.gz)?$")
 INDEX_NAME = re.compile(r"\.cdxj?(\.gz)?$")
@@ -214,3 +215,18 @@ def fetch_records(entries: DataFrame) -> DataFrame:
 def read_packages(spark: SparkSession, path: str) -> DataFrame:
     """All indexed records of a package, or of the `.wacz` and `.zip` files in a folder."""
     return fetch_records(index_entries(spark, path))
+
+
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The same records, with each revisit given the `payload` of the record that it refers to.
+
+    That is null if the record is not among them. Only revisits and the payloads that they need are
+    joined, so a payload may be revisited any number of times. Repeated records stay repeated.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits = scratch_table(records.where(is_revisit).drop("payload"))
+    others = records.where(~is_revisit)
+    offered = others.select(F.col("record_id").alias("refers_to"), "payload")
+    needed = lookup(offered, revisits.select("refers_to").distinct(), "refers_to", "left_semi")
+    payloads = scratch_table(needed.dropDuplicates(["refers_to"]))
+    return others.unionByName(lookup(revisits, payloads, "refers_to", "left"))

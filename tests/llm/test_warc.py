@@ -64,6 +64,17 @@ def test_null_keys_and_repeated_rows(spark, tmp_path):
     assert kinds == ["response", "revisit", "revisit", "response", "response"]
 
 
+def test_revisits_get_their_payloads_back_or_null_without_the_response(spark, tmp_path, at_scale):
+    rows = [(at, f"urn:{at}", prose(at if at % 3 else 0, 300)) for at in range(12)]
+    rows += [rows[0], rows[9], (12, "urn:12", "")]
+    write_packages(frame(spark, rows, PAGES), f"{tmp_path}/out")
+    records = warc_reader.read_packages(spark, f"{tmp_path}/out")
+    whole = warc_reader.resolve_revisits(records).select("url", "payload")
+    assert sorted(whole.collect()) == sorted((url, html.encode()) for _, url, html in rows)
+    orphans = warc_reader.resolve_revisits(records.where("url != 'urn:9'")).where("payload IS NULL")
+    assert sorted(row.url for row in orphans.collect()) == ["urn:0", "urn:0", "urn:3", "urn:6"]
+
+
 @pytest.mark.parametrize("index", ["indexes/index.cdx", "indexes/index.cdx.gz"])
 def test_a_zip64_package_of_another_writer(spark, tmp_path, monkeypatch, index):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
