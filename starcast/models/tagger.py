@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from starcast.functions.evaluation import evaluated_once
 from starcast.functions.text import NOUN_TAG, first_word, split_tokens
 from starcast.operators.nouns import tag_tokens
+from starcast.operators.sizing import fits_broadcast, shard_count
 from starcast.sources import files
 
 FEATURE_BUCKETS = 2**17
 ITERATIONS = 15
 PENALTY = 0.02
 
+# The learner caches about 180 bytes per token, and a task rereads its whole shard in every pass.
+# That is some 50 times the size of the stored tips, so the size of input splits is no guide.
+MAX_SHARD_TOKENS = 2**19
+MIN_SHARD_TOKENS = 2**14
+
 # The words that make up each feature, by their distance from the token.
 CONTEXTS = ((0,), (-1,), (1,), (-2, -1), (-1, 0), (0, 1), (-1, 1), (1, 2))
 
@@ -60,11 +66,17 @@ class NounTagger:
     def fit(cls, tagged: DataFrame, lexicon: DataFrame) -> Self:
         """Learn from every token with a tag in usable rows of `text` and `tags`."""
         label = (F.get("tags", F.col("pos")) == NOUN_TAG).cast("double").alias("label")
-        if tagged.where(F.exists("tags", F.isnotnull)).isEmpty():
+        n_tokens = tagged.agg(F.sum(F.array_size(F.array_compact("tags")))).first()[0]
+        if not n_tokens:
             return cls(None)
-        examples = tokens_in_context(tagged.select("text", "tags"), lexicon)
+        shards = shard_count(n_tokens, MAX_SHARD_TOKENS, MIN_SHARD_TOKENS)
+        tokens = tokens_in_context(tagged.select("text", "tags").repartition(shards), lexicon)
+        examples = tokens.select("features", label).dropna(subset="label")
+        if not fits_broadcast(lexicon):
+            # A large lexicon is joined by a shuffle, which undoes the shards.
+            examples = examples.repartition(shards)
         learner = LogisticRegression(maxIter=ITERATIONS, regParam=PENALTY, family="binomial")
-        return cls(learner.fit(examples.select("features", label).dropna(subset="label")))
+        return cls(learner.fit(examples))
 
     def tag(self, tips: DataFrame, lexicon: DataFrame) -> DataFrame:
         """Replace `text` by a row per token: `pos`, `token` and `is_noun`."""

@@ -5,10 +5,13 @@ from collections import Counter, defaultdict
 from pathlib import Path
 from statistics import fmean
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from starcast.jobs import tagging
-from starcast.models.tagger import is_usable
+from starcast.models.tagger import NounTagger, is_usable
 from starcast.operators.context_nouns import parse_nouns_in_context
 from starcast.operators.nouns import extract_nouns, noun_pieces, noun_vocabulary
 from starcast.operators.tips import tokenize_tips, tokens_by_business, tokens_in_vocabulary
@@ -100,6 +103,33 @@ def test_a_saved_tagger_finds_nouns_in_new_tips(spark, awkward_tables, tmp_path)
     assert nouns.collect() == [("b", 0, 3, "order.")]
 
 
+@pytest.mark.parametrize("has_large_lexicon", [False, True])
+def test_a_tagger_learns_the_same_from_shards_of_bounded_size(
+    spark, request, monkeypatch, has_large_lexicon
+):
+    copies = [("We order the order.", ["PRP", "VBP", "DT", "NN"])] * 900
+    others = [(f"Good soup {'o' * length}", ["JJ", "NN", None]) for length in range(1, 101)]
+    rows = [(at, "train", *tip) for at, tip in enumerate(copies + others)]
+    tagged = table(spark, "tagged_tips", rows).coalesce(1)
+    lexicon = table(spark, "lexicon", [("order", "NN"), ("the", "DT")])
+    whole = NounTagger.fit(tagged, lexicon).model
+    sizes, fit = [], LogisticRegression.fit
+
+    def count_and_fit(learner, examples):
+        by_task = examples.select(F.spark_partition_id().alias("task")).collect()
+        sizes.extend(Counter(by_task).values())
+        return fit(learner, examples)
+
+    if has_large_lexicon:
+        request.getfixturevalue("at_scale")
+    monkeypatch.setattr(LogisticRegression, "fit", count_and_fit)
+    monkeypatch.setattr("starcast.models.tagger.MAX_SHARD_TOKENS", 300, raising=False)
+    sharded = NounTagger.fit(tagged, lexicon).model
+    assert sum(sizes) == 3800 and max(sizes) <= 300
+    assert np.allclose(sharded.coefficients.toArray(), whole.coefficients.toArray(), atol=1e-6)
+    assert sharded.intercept == pytest.approx(whole.intercept)
+
+
 def test_context_nouns_agree_with_a_lexicon_that_was_never_seen(spark, medium_tables):
     tags = {(tip, pos): tag for tip, pos, tag in run_sql(LEXICON_TAGS, medium_tables)[1]}
     rows = queries.parse_nouns_in_context(spark, medium_tables).collect()
