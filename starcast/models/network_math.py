@@ -5,7 +5,8 @@ then the output weights and the output bias.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,14 @@ def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def unpack(batches: Iterator[pa.RecordBatch], inputs: int) -> Iterator[np.ndarray]:
-    """The matrices in a column of packed `block`s, with rows of (features, 1, label)."""
+    """Views of the matrices in a column of packed `block`s, with rows of (features, 1, label)."""
     for batch in batches:
-        for block in batch["block"]:
-            yield np.frombuffer(block.as_py()).reshape(-1, inputs + 2)
+        # Taking a value out of a binary column would copy it.
+        column = batch["block"].cast(pa.large_binary())
+        _, offsets, content = column.buffers()
+        bounds = np.frombuffer(offsets, np.int64, column.offset + len(column) + 1)
+        for start, end in pairwise(bounds[column.offset :]):
+            yield np.frombuffer(content[start:end]).reshape(-1, inputs + 2)
 
 
 def layers(parameters: np.ndarray, hidden: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,11 +134,33 @@ def nesterov_update(
     weights += momentum * velocity - step
 
 
+def _deal_batches(
+    blocks: Iterable[np.ndarray], replicas: int, batch_size: int
+) -> Iterator[np.ndarray]:
+    """The blocks' rows in order, as stacks of one batch per replica. Zeros fill the last batch.
+
+    Only the last stack and those that span blocks are copies, so a shard is in memory once.
+    """
+    pieces, missing = [], replicas * batch_size
+    for block in blocks:
+        while len(block) >= missing:
+            rows = np.concatenate([*pieces, block[:missing]]) if pieces else block[:missing]
+            yield rows.reshape(replicas, batch_size, -1)
+            block, pieces, missing = block[missing:], [], replicas * batch_size
+        if len(block):
+            pieces.append(block)
+            missing -= len(block)
+    if pieces:
+        width = pieces[0].shape[1]
+        rows = np.concatenate([*pieces, np.zeros((missing % batch_size, width))])
+        yield rows.reshape(-1, batch_size, width)
+
+
 def train_replicas(
     weights: np.ndarray,
     velocity: np.ndarray,
     hidden: int,
-    examples: np.ndarray,
+    blocks: Iterable[np.ndarray],
     *,
     replicas: int,
     epochs: int,
@@ -148,15 +175,15 @@ def train_replicas(
     velocities at the end and their weights after each epoch, summed by their numbers of examples.
     Every batch steps by the gradient of its own mean squared error, however short it is.
     """
-    padded = np.pad(examples, [(0, -len(examples) % batch_size), (0, 0)])
-    batches = padded.reshape(-1, batch_size, examples.shape[1])
-    sizes = np.bincount(np.arange(len(examples)) // batch_size % replicas, minlength=replicas)
-    scales = 2 * rate / batches[:, :, -2].sum(axis=1, keepdims=True)
+    stacks, sizes = [], np.zeros(replicas)
+    for dealt in _deal_batches(blocks, replicas, batch_size):
+        counts = dealt[:, :, -2].sum(axis=1)
+        sizes[: len(dealt)] += counts
+        stacks.append((dealt, 2 * rate / counts[:, None]))
     weights, velocity = np.tile(weights, (replicas, 1)), np.tile(velocity, (replicas, 1))
     after_epochs = []
     for _ in range(epochs):
-        for start in range(0, len(batches), replicas):
-            dealt, scale = batches[start : start + replicas], scales[start : start + replicas]
+        for dealt, scale in stacks:
             busy_weights, busy_velocity = weights[: len(dealt)], velocity[: len(dealt)]
             loss = SquaredError(busy_weights, hidden, dealt)
             for _ in range(updates_per_batch):
@@ -164,7 +191,7 @@ def train_replicas(
                 nesterov_update(busy_weights, busy_velocity, scale * loss.half_gradient, momentum)
             velocity[np.abs(velocity) < NEGLIGIBLE_VELOCITY] = 0
         after_epochs.append(sizes @ weights)
-    return np.concatenate([[len(examples)], sizes @ velocity, *after_epochs])
+    return np.concatenate([[sizes.sum()], sizes @ velocity, *after_epochs])
 
 
 def squared_errors(networks: np.ndarray, hidden: int, examples: np.ndarray) -> np.ndarray:

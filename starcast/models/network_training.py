@@ -95,8 +95,8 @@ def _mix_shards(
     }
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        examples = np.concatenate(list(network_math.unpack(batches, inputs)))
-        return network_math.train_replicas(*start, examples, **schedule)
+        shard = network_math.unpack(batches, inputs)
+        return network_math.train_replicas(*start, shard, **schedule)
 
     totals = sum_over_partitions(blocks, train_shard)
     means = (totals[1:] / totals[0]).reshape(-1, len(network.weights))

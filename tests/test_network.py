@@ -1,9 +1,11 @@
 """The network against a plain, loop-by-loop version of the same mathematics."""
 
+import tracemalloc
 from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,6 +144,48 @@ def test_minibatch_training_averages_plain_sgd(
     assert network.losses == pytest.approx([rmse(it, rows.label) ** 2 for it in answers])
 
 
+def random_examples(count):
+    examples = np.random.default_rng(3).normal(size=(count, 61))
+    examples[:, -2] = 1
+    return examples
+
+
+def packed(examples, block_rows):
+    blocks = np.split(examples, range(block_rows, len(examples), block_rows))
+    return pa.record_batch({"block": [block.tobytes() for block in blocks]})
+
+
+@pytest.fixture
+def train_one_shard(monkeypatch):
+    """Run the work of one task on its Arrow batches, in this process."""
+    monkeypatch.setattr(network_training, "sum_over_partitions", lambda it, task: task(iter(it)))
+    start, settings = Network.initial(59), TrainingSettings(epochs=2, updates_per_batch=1)
+    return lambda batches: network_training._mix_shards(batches, start, settings, 8)
+
+
+def test_a_task_makes_no_copy_of_its_shard(train_one_shard):
+    shard = packed(random_examples(120_050), 10_000)
+    tracemalloc.start()
+    try:
+        train_one_shard([shard])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < shard.nbytes / 4
+    received = np.frombuffer(shard["block"].buffers()[-1])
+    assert all(np.shares_memory(block, received) for block in network_math.unpack([shard], 59))
+
+
+@pytest.mark.parametrize("count", [2400, 2500, 2537])
+@pytest.mark.parametrize("block_rows", [33, 800, 1000])
+def test_the_cut_into_blocks_does_not_change_the_model(train_one_shard, count, block_rows):
+    examples = random_examples(count)
+    blocks = packed(examples, block_rows)
+    cut = train_one_shard([blocks.slice(0, 1), blocks.slice(1)])
+    whole = train_one_shard([packed(examples, count)])
+    assert np.array_equal([cut.weights, cut.velocity], [whole.weights, whole.velocity])
+
+
 def test_stopped_training_goes_on_from_its_last_save(spark, medium_tables, tmp_path, monkeypatch):
     features, labels = csv_inputs(spark, medium_tables)
     mix = network_training._mix_shards
