Shuffle most nouns only once in top_nouns_by_business

Symptom: top_nouns_by_business wrote and read 159 MB of shuffle for 64 MB of input.
Evidence: 3.0M rows (101 MB) moved to be counted, then 2.3M (59 MB) to be ranked; most businesses have too few tips for partial counts or the early top ten to remove much.
Fix: Count and rank an ordinary business's nouns after one shuffle by business; hot businesses keep the two steps that spread them over many tasks.
Effect: at 1 GB of input CPU 509 -> 520 s, shuffle 1.70 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.12 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 671 -> 571 MB; at 6 GB of input CPU 1982 -> 1756 s, shuffle 14.51 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 7.66 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 579 -> 512 MB; with hot keys, at 1 GB of input CPU 484 -> 492 s, shuffle 1.43 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 1.04 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 638 -> 537 MB.

@@ -14,6 +14,7 @@ from starcast.functions.text import (
     split_pieces,
     split_tokens,
 )
+from starcast.operators.hot_keys import is_hot_key
 from starcast.operators.joins import lookup
 from starcast.operators.listings import business_ids_in_state
 from starcast.operators.numbering import with_position
@@ -81,12 +82,37 @@ def noun_counts(tips: DataFrame, lexicon: DataFrame, *more: Column) -> DataFrame
     return keep_nouns(counts, lexicon)
 
 
-def noun_counts_per(tips: DataFrame, lexicon: DataFrame, *group: str) -> DataFrame:
-    """(*group, token, n). Few of these repeat, so other words are dropped before counting."""
+def noun_counts_per(
+    tips: DataFrame, lexicon: DataFrame, *group: str, gather: bool = False
+) -> DataFrame:
+    """(*group, token, n). Few of these repeat, so other words are dropped before counting.
+
+    With `gather`, each group is counted in one task, so further work per group needs no shuffle.
+    Keep hot groups out of that.
+    """
     found = keep_nouns(explode_tokens(tips), lexicon)
+    if gather:
+        return _count_gathered(found, group)
     return found.groupBy(*group, "token").agg(F.count("*").alias("n"))
 
 
+def _count_gathered(nouns: DataFrame, group: Sequence[str]) -> DataFrame:
+    """(*group, token, n) from one shuffle by group.
+
+    Sorting takes less memory here than `groupBy`, whose partial and final counts would share a
+    task. That task also does the caller's work per group, so it gets half the usual rows.
+    """
+    partitions = 2 * int(nouns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    uses = Window.partitionBy(*group, "token").orderBy("token")
+    n = F.count("*").over(uses.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        nouns.repartition(partitions, *group)
+        .select(*group, "token", n.alias("n"), F.row_number().over(uses).alias("use"))
+        .where(F.col("use") == 1)
+        .drop("use")
+    )
+
+
 def noun_vocabulary(nouns: DataFrame) -> DataFrame:
     """The distinct tokens of a noun table, however rare."""
     return nouns.where(F.col("token") != "").select("token").distinct()
@@ -97,18 +123,26 @@ def nouns_by_frequency(counts: DataFrame) -> DataFrame:
     return with_position(counts, [F.desc("n"), "token"], "rank", start=1)
 
 
-def top_nouns_by_business(tips: DataFrame, lexicon: DataFrame, top: int = 10) -> DataFrame:
+def top_nouns_by_business(
+    tips: DataFrame, lexicon: DataFrame, top: int = 10, is_hot: Column | None = None
+) -> DataFrame:
     """Each business's commonest nouns: (business_id, rank, token, n).
 
-    Spark applies the rank limit inside each task before the shuffle, so even the most talked-about
-    business sends only `top` rows from each.
+    An ordinary business's nouns are shuffled once, to the task that counts and ranks them. Those of
+    a hot one are counted by many tasks, and each sends on only `top` rows. `is_hot` tells the two
+    apart and comes from `is_hot_key`, by default for these tips, which are read more than once.
     """
+    if is_hot is None:
+        is_hot = is_hot_key(tips, "business_id")
     by_use = Window.partitionBy("business_id").orderBy(F.desc("n"), "token")
-    return (
-        noun_counts_per(tips, lexicon, "business_id")
-        .select("business_id", F.row_number().over(by_use).alias("rank"), "token", "n")
-        .where(F.col("rank") <= top)
-    )
+    rank = F.row_number().over(by_use).alias("rank")
+
+    def commonest(counts: DataFrame) -> DataFrame:
+        return counts.select("business_id", rank, "token", "n").where(F.col("rank") <= top)
+
+    ordinary = noun_counts_per(tips.where(~is_hot), lexicon, "business_id", gather=True)
+    hot = noun_counts_per(tips.where(is_hot), lexicon, "business_id")
+    return commonest(ordinary).union(commonest(hot))
 
 
 def vocabulary_coverage(

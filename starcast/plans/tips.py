@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.defaults import STATE
 from starcast.jobs.features import export_nouns
 from starcast.jobs.tagging import train_tagger
-from starcast.operators import context_nouns, nouns, sketches, tips
+from starcast.operators import context_nouns, hot_keys, nouns, sketches, tips
 from starcast.session import checkpoint, scratch_path, scratch_table
 from starcast.sources.tables import load, scan, tip_inputs
 
@@ -91,7 +91,11 @@ def tokens_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_nouns_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nouns that customers use most about each listed business."""
     listings, all_tips, lexicon = tip_inputs(spark, data_dir)
-    return nouns.top_nouns_by_business(tips.tips_in_state(all_tips, listings, None), lexicon)
+    # Found before the join, so that the listings are not broadcast or shuffled once more for it.
+    is_hot = hot_keys.is_hot_key(all_tips, "business_id")
+    return nouns.top_nouns_by_business(
+        tips.tips_in_state(all_tips, listings, None), lexicon, is_hot=is_hot
+    )
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
